@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from funnelspark.session import default_settings
+from funnelspark.sources.raw import literal_table
 from funnelspark.sources.table import Table
 
 # State that is never evicted belongs on disk, not on the heap.
@@ -13,20 +14,22 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def run_stream(
     rows: DataFrame,
     table: Table,
-    take_batch: Callable[[DataFrame, int], None],
+    take_batch: Callable[[DataFrame, int | None], None],
     every_seconds: int | None = None,
 ) -> DataFrame:
     """Hand each batch of new or updated rows to `take_batch`, and return the table's rows after.
 
     The stream ends when its input is exhausted, or with `every_seconds` keeps looking for more
     until it is stopped. Its progress is saved inside the table's folder, so the two can't get out
-    of step. After a stop the last batch may come again, under the same number.
+    of step. After a stop the last batch may come again, under the same number. If nothing has
+    arrived yet, an empty batch without a number creates the table.
     """
     writer = (
         rows.writeStream.outputMode("update")
@@ -43,4 +46,6 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    if not table.exists():
+        take_batch(literal_table(table.spark, [], rows.schema), None)
     return table.read()

@@ -35,7 +35,7 @@ def stream_fact_events(
     dimensions = [star.read(name) for name in DIMENSIONS]
     fact = star.table("fact_opportunity_events")
 
-    def take_batch(events: DataFrame, batch: int) -> None:
+    def take_batch(events: DataFrame, batch: int | None) -> None:
         append(fact, event_fact(events, *dimensions), batch=batch)
 
     return run_stream(_event_stream(sources, files_per_batch), fact, take_batch, every_seconds)
@@ -68,7 +68,7 @@ def stream_daily_stage_counts(
     )
     table = Warehouse(spark, warehouse_dir).table("streamed_daily_stage_counts")
 
-    def take_batch(updated: DataFrame, _batch: int) -> None:
+    def take_batch(updated: DataFrame, _batch: int | None) -> None:
         delete_insert(table, updated, ["window_start", "stage_id"])
 
     return run_stream(counts, table, take_batch, every_seconds)
@@ -91,7 +91,7 @@ def stream_funnel(
     funnel = count_funnel(funnel_entries(events, staged(sources, "stages"), "stage_id"))
     table = Warehouse(spark, warehouse_dir).table("streamed_funnel")
 
-    def take_batch(updated: DataFrame, _batch: int) -> None:
+    def take_batch(updated: DataFrame, _batch: int | None) -> None:
         delete_insert(table, updated, FUNNEL_KEY)
 
     return run_stream(funnel, table, take_batch, every_seconds)

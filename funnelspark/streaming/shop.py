@@ -24,7 +24,7 @@ def stream_orders_upsert(
     changes = Sources(spark, source_dir).stream("shop_orders", files_per_batch)
     table = Warehouse(spark, warehouse_dir).table("streamed_orders")
 
-    def take_batch(rows: DataFrame, batch: int) -> None:
+    def take_batch(rows: DataFrame, batch: int | None) -> None:
         orders = rows.select("order_id", "change_seq", *ORDER_COLUMNS)
         apply_changes(table, orders, ["order_id"], "change_seq", batch)
 
@@ -54,7 +54,7 @@ def stream_product_history(
         .dropna(subset="updated_at")
     )
 
-    def take_batch(rows: DataFrame, batch: int) -> None:
+    def take_batch(rows: DataFrame, batch: int | None) -> None:
         append(change_log, rows, batch=batch)
         products = rows.select("product_id").distinct()
         affected = lookup(change_log.read(), products, ["product_id"], "semi")
