@@ -72,6 +72,12 @@ JOB_MODULES = (
 # Jobs whose result, once shown, also decides the exit code.
 VERDICTS = {sales_checks.star_data_tests: require_passed}
 
+_FOLDERS = {
+    "source_dir": "the folder of raw sources",
+    "warehouse_dir": "the folder of stored tables (default: a new one in shared storage)",
+    "table_dir": "the folder of one stored table",
+}
+
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
@@ -94,7 +100,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in find_jobs():
         about = inspect.getdoc(job)
-        command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(
+            job.__name__,
+            help=about.splitlines()[0],
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
@@ -130,8 +141,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    if parameter.default is parameter.empty:
-        command.add_argument(parameter.name)
+    """Folders are given by position, as in Python; keyword parameters become options."""
+    if parameter.kind is not parameter.KEYWORD_ONLY:
+        count = None if parameter.default is parameter.empty else "?"
+        command.add_argument(parameter.name, nargs=count, help=_FOLDERS.get(parameter.name))
         return
     if parameter.annotation is bool:
         kind = {"action": argparse.BooleanOptionalAction}

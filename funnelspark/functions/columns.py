@@ -1,6 +1,7 @@
 """Helpers for passing columns around."""
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -15,6 +16,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def array_literal(values: Sequence, element_type: str) -> Column:
+    """A constant array. As one JSON text it stays cheap to plan with thousands of elements."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition is; true everywhere if there are none."""
     return reduce(and_, conditions, F.lit(True))

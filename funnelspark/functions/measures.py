@@ -25,6 +25,11 @@ def total_or_zero(amount: ColumnOrName) -> Column:
     return or_zero(total(amount))
 
 
+def array_total(amounts: ColumnOrName) -> Column:
+    """The exact sum of an array of amounts: 0 if it is empty, null if any amount is null."""
+    return F.aggregate(amounts, F.lit(0).cast(TOTAL_TYPE), lambda so_far, more: so_far + more)
+
+
 def mean(amount: ColumnOrName, count: ColumnOrName) -> Column:
     """A sum over its count, null for a count of 0. Spark's `avg` would cut decimals at 6 places."""
     return F.try_divide(as_column(amount).cast("double"), count)

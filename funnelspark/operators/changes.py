@@ -7,9 +7,12 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType
 
 DELETE = "D"
 
+_FIXED_WIDTH = (NumericType, DateType, TimestampNTZType)
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that is greatest in the `order` columns, null being lowest.
@@ -18,7 +21,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """
     values = F.struct(*(name for name in rows.columns if name not in keys))
     latest = rows.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*rows.columns)
+    return latest.select(*(name if name in keys else f"_latest.{name}" for name in rows.columns))
 
 
 def is_delete() -> Column:
@@ -30,7 +33,8 @@ def is_delete() -> Column:
 class ChangeFeed:
     """Whole images of source rows, ordered by `change_seq` and delivered in numbered loads.
 
-    Changes may be sent twice, and an older change may come in a later load than a newer one.
+    Changes may be sent twice, and an older change may come in a later load than a newer one. A
+    feed with the column `change_type` can also delete keys.
     """
 
     rows: DataFrame
@@ -41,15 +45,16 @@ class ChangeFeed:
         return replace(self, rows=self.rows.where(condition))
 
     def select(self, *columns: str) -> ChangeFeed:
-        """The feed narrowed to its key, its sequence number and `columns`."""
-        names = dict.fromkeys([self.key, "change_seq", *columns])
+        """The feed narrowed to `columns` and those that say which change decides, and how."""
+        kind = ["change_type"] if self._has_deletes() else []
+        names = dict.fromkeys([self.key, "change_seq", *kind, *columns])
         return replace(self, rows=self.rows.select(*names))
 
-    def through(self, load: int) -> ChangeFeed:
+    def through(self, load: int | None) -> ChangeFeed:
         """The feed as it stood after a load."""
         return self.where(F.col("load_no") <= load)
 
-    def delivery(self, load: int) -> DataFrame:
+    def delivery(self, load: int | None) -> DataFrame:
         """The rows that one load brought."""
         return self.rows.where(F.col("load_no") == load)
 
@@ -58,25 +63,34 @@ class ChangeFeed:
         pending = self.rows if after is None else self.rows.where(F.col("load_no") > after)
         return sorted(load for (load,) in pending.select("load_no").distinct().collect())
 
+    def last_load(self) -> int | None:
+        """The number of the newest load; None if the feed is empty."""
+        return self.rows.agg(F.max("load_no")).first()[0]
+
     def current(self, *columns: str) -> DataFrame:
-        """The key and `columns` of each key's newest change."""
-        latest = latest_per_key(self.select(*columns).rows, [self.key], ["change_seq"])
+        """The key and `columns` of each key's newest change, unless that is a delete."""
+        rows = self.select(*columns).rows
+        values = [field for field in rows.schema if field.name != self.key]
+        if all(isinstance(field.dataType, _FIXED_WIDTH) for field in values):
+            # Taken one by one, such values are aggregated by hashing, where a struct needs a sort.
+            newest = (F.max_by(field.name, "change_seq").alias(field.name) for field in values)
+            latest = rows.groupBy(self.key).agg(*newest)
+        else:
+            latest = latest_per_key(rows, [self.key], ["change_seq"])
+        if self._has_deletes():
+            latest = latest.where(~is_delete())
         return latest.select(self.key, *columns)
 
-    def live(self, *columns: str) -> DataFrame:
-        """Like `current`, without the keys whose newest change is a delete."""
-        return self.current("change_type", *columns).where(~is_delete()).drop("change_type")
-
-    def advanced_by(self, load: int, *columns: str) -> DataFrame:
+    def advanced_by(self, load: int | None, *columns: str) -> DataFrame:
         """The rows that became current with a load: all that an incremental run has to look at.
 
         Earlier loads only have to show that a late change is outdated, so just their keys and
         sequence numbers are read.
         """
-        delivered = replace(self, rows=self.delivery(load)).select(*columns).rows
-        earlier = self.where(F.col("load_no") < load).select().rows
-        contenders = delivered.withColumn("_delivered", F.lit(True)).unionByName(
-            earlier, allowMissingColumns=True
-        )
-        latest = latest_per_key(contenders, [self.key], ["change_seq"])
-        return latest.where("_delivered").select(self.key, *columns)
+        delivered = self.delivery(load).withColumn("_delivered", F.lit(True))
+        earlier = self.rows.where(F.col("load_no") < load).select(self.key, "change_seq")
+        contenders = replace(self, rows=delivered.unionByName(earlier, allowMissingColumns=True))
+        return contenders.current(*columns, "_delivered").where("_delivered").drop("_delivered")
+
+    def _has_deletes(self) -> bool:
+        return "change_type" in self.rows.columns

@@ -1,17 +1,19 @@
-"""Declared uniqueness, not-null and relationship tests, all measured in one pass."""
+"""Declared uniqueness, not-null and relationship tests, all measured in one pass.
 
-from collections.abc import Callable, Sequence
+Each table is scanned once. The values that its columns use and the keys that they refer to meet in
+a single aggregation, so there is no join, and a hot value is counted before it is shuffled.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.errors import DataQualityError, SchemaError
-from funnelspark.operators.joins import lookup
-from funnelspark.operators.quality import orphan_rows, repeated_keys
 
-ReadTable = Callable[[str], DataFrame]
+Tables = Mapping[str, DataFrame]
 
 
 @dataclass(frozen=True)
@@ -30,48 +32,49 @@ def own_key(model: str, column: str) -> ColumnRule:
     return ColumnRule(model, column, unique=True, not_null=True)
 
 
-def profile_columns(read: ReadTable, rules: Sequence[ColumnRule]) -> DataFrame:
+def profile_columns(tables: Tables, rules: Sequence[ColumnRule]) -> DataFrame:
     """One row per rule, with the fields of the rule and what was measured for it.
 
-    The measures are `row_count`, `null_rows`, `repeated_values`, `orphan_rows` and
-    `orphan_values`. Each model is scanned once. Its values and the keys they refer to meet in a
-    single aggregation, so there is no join, and a hot value is counted before it is shuffled.
+    The measures are `row_count`, `null_rows`, `repeated_values`, `orphan_rows` and `orphan_values`.
     """
-    read = cache(read)
-    sightings = reduce(DataFrame.unionByName, _sightings(read, rules))
-    values = sightings.groupBy("rule", "value").agg(
-        F.sum("uses").alias("uses"), F.max("listed").alias("listed")
-    )
     filled, uses = F.col("value").isNotNull(), F.col("uses")
     orphan = filled & ~F.col("listed")
-    measured = values.groupBy("rule").agg(
+    per_rule = _value_usage(tables, rules).groupBy("rule")
+    measured = per_rule.agg(
         F.sum(uses).alias("row_count"),
         F.sum(F.when(filled, 0).otherwise(uses)).alias("null_rows"),
         F.count_if(filled & (uses > 1)).alias("repeated_values"),
         F.sum(F.when(orphan, uses).otherwise(0)).alias("orphan_rows"),
         F.count_if(orphan).alias("orphan_values"),
     )
-    described = measured.withColumn("rule", F.get(F.array(*map(_described, rules)), "rule"))
-    return described.select("rule.*", *measured.columns[1:])
+    return _with_rule_fields(measured, rules)
 
 
-def run_data_tests(read: ReadTable, rules: Sequence[ColumnRule]) -> DataFrame:
-    """One row per declared test with its number of `failures`, passing tests included."""
-    tests = {
-        "unique": (F.col("unique"), "repeated_values"),
-        "not_null": (F.col("not_null"), "null_rows"),
-        "relationships": (F.col("refers_to").isNotNull(), "orphan_rows"),
+def run_data_tests(tables: Tables, rules: Sequence[ColumnRule]) -> DataFrame:
+    """One row per declared test with its number of `failures`, passing tests included.
+
+    'unique' counts the repeated values, 'not_null' the rows with null, and 'relationships' the rows
+    whose value the other table lacks. Null fails only 'not_null'.
+    """
+    failures = {
+        "unique": F.when(F.col("unique"), F.col("repeated_values")),
+        "not_null": F.when(F.col("not_null"), F.col("null_rows")),
+        "relationships": F.when(F.col("refers_to").isNotNull(), F.col("orphan_rows")),
     }
-    outcomes = profile_columns(read, rules).select(
-        "model",
-        F.col("column").alias("column_name"),
-        *(F.when(wanted, F.col(count)).alias(test) for test, (wanted, count) in tests.items()),
-    )
-    return (
-        outcomes.unpivot(["model", "column_name"], list(tests), "test", "failures")
-        .where(F.col("failures").isNotNull())
-        .withColumn("passed", F.col("failures") == 0)
-    )
+    results = _per_test(profile_columns(tables, rules), [], failures, "failures")
+    return results.withColumn("passed", F.col("failures") == 0)
+
+
+def failing_values(tables: Tables, rules: Sequence[ColumnRule]) -> DataFrame:
+    """One row per declared test and `value`, as text, that fails it, with its `row_count`."""
+    filled, uses = F.col("value").isNotNull(), F.col("uses")
+    row_counts = {
+        "unique": F.when(F.col("unique") & filled & (uses > 1), uses),
+        "not_null": F.when(F.col("not_null") & ~filled & (uses > 0), uses),
+        "relationships": F.when(filled & ~F.col("listed"), uses),
+    }
+    values = _with_rule_fields(_value_usage(tables, rules), rules)
+    return _per_test(values, ["value"], row_counts, "row_count")
 
 
 def require_passed(results: DataFrame) -> None:
@@ -82,35 +85,25 @@ def require_passed(results: DataFrame) -> None:
         raise DataQualityError(f"failed data tests: {', '.join(names)}")
 
 
-def failing_rows(read: ReadTable, rule: ColumnRule) -> dict[str, DataFrame]:
-    """Per test of a rule, the rows that make it fail."""
-    rows, failing = read(rule.model), {}
-    if rule.unique:
-        repeated = repeated_keys(rows.select(rule.column), rule.column).select(rule.column)
-        failing["unique"] = lookup(rows, repeated, [rule.column], "semi")
-    if rule.not_null:
-        failing["not_null"] = rows.where(F.col(rule.column).isNull())
-    if rule.refers_to:
-        failing["relationships"] = orphan_rows(rows, read(rule.refers_to), rule.column)
-    return failing
-
-
-def _sightings(read: ReadTable, rules: Sequence[ColumnRule]) -> list[DataFrame]:
-    """Per table, the values that its columns use and the keys that it lists for other tables."""
+def _value_usage(tables: Tables, rules: Sequence[ColumnRule]) -> DataFrame:
+    """Per `rule` number and `value`: its `uses` in the column and whether it is a `listed` key."""
     per_table: dict[str, list[Column]] = {}
     for number, rule in enumerate(rules):
         value = F.col(rule.column).cast("string")
         if rule.refers_to:
-            _require_same_type(read, rule)
+            _require_same_type(tables, rule)
             per_table.setdefault(rule.refers_to, []).append(_sighting(number, value, 0, True))
         elif not rule.unique:
+            # Only nulls matter here, so all other values travel as one.
             value = F.when(F.col(rule.column).isNotNull(), "filled")
         per_table.setdefault(rule.model, []).append(_sighting(number, value, 1, not rule.refers_to))
-    frames = [read(name).select(F.inline(F.array(*parts))) for name, parts in per_table.items()]
+    frames = [tables[name].select(F.inline(F.array(*parts))) for name, parts in per_table.items()]
 
     # A null that no row uses gives the rules of empty tables their row of zeros.
-    unused = (_sighting(n, F.lit(None).cast("string"), 0, False) for n in range(len(rules)))
-    return [*frames, frames[0].sparkSession.tvf.inline(F.array(*unused))]
+    numbers = frames[0].sparkSession.range(0, len(rules), numPartitions=1)
+    frames.append(numbers.selectExpr("int(id) rule", "null value", "0 uses", "false listed"))
+    sightings = reduce(DataFrame.unionByName, frames).groupBy("rule", "value")
+    return sightings.agg(F.sum("uses").alias("uses"), F.max("listed").alias("listed"))
 
 
 def _sighting(rule: int, value: Column, uses: int, listed: bool) -> Column:
@@ -122,11 +115,25 @@ def _sighting(rule: int, value: Column, uses: int, listed: bool) -> Column:
     )
 
 
-def _described(rule: ColumnRule) -> Column:
-    return F.struct(*(F.lit(value).alias(name) for name, value in vars(rule).items()))
+def _with_rule_fields(rows: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame:
+    """Replace each row's rule number by the fields of that rule."""
+    fields = {
+        name: F.get(F.lit([getattr(rule, name) for rule in rules]), "rule")
+        for name in vars(rules[0])
+    }
+    return rows.withColumns(fields).drop("rule")
+
+
+def _per_test(
+    rows: DataFrame, details: Sequence[str], counts: Mapping[str, Column], name: str
+) -> DataFrame:
+    """Turn each row into one row per test whose count isn't null."""
+    ids = ["model", F.col("column").alias("column_name"), *details]
+    tests = rows.unpivot(ids, [count.alias(test) for test, count in counts.items()], "test", name)
+    return tests.dropna(subset=name).select("model", "column_name", "test", *details, name)
 
 
-def _require_same_type(read: ReadTable, rule: ColumnRule) -> None:
-    own, other = (dict(read(name).dtypes)[rule.column] for name in (rule.model, rule.refers_to))
+def _require_same_type(tables: Tables, rule: ColumnRule) -> None:
+    own, other = (dict(tables[name].dtypes)[rule.column] for name in (rule.model, rule.refers_to))
     if own != other:
         raise SchemaError(f"{rule.column} is {own} in {rule.model} but {other} in {rule.refers_to}")

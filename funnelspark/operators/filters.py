@@ -15,7 +15,9 @@ COMPARISONS = {
 }
 
 
-def optional_filter(rows: DataFrame, column: str, value: object, comparison: str = "=") -> DataFrame:
+def optional_filter(
+    rows: DataFrame, column: str, value: object, comparison: str = "="
+) -> DataFrame:
     """Keep the rows whose column compares to `value` as asked; null passes no comparison."""
     if comparison not in COMPARISONS:
         raise ValueError(f"comparison must be one of {' '.join(COMPARISONS)}, not {comparison!r}")

@@ -24,7 +24,7 @@ def hierarchy_bridge(links: DataFrame, node: str, parent: str) -> DataFrame:
         to_itself.withColumn("distance", F.lit(0)), to_parent.withColumn("distance", F.lit(1))
     )
     reach = 1
-    while (longest := bridge.where(F.col("distance") == reach)).count():
+    while not (longest := bridge.where(F.col("distance") == reach)).isEmpty():
         onward = bridge.where(F.col("distance") > 0).withColumnRenamed("member", "_via")
         extended = lookup(
             longest.select("member", F.col("ancestor").alias("_via")), onward, ["_via"], "inner"

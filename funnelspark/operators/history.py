@@ -1,18 +1,26 @@
-"""Type-2 history: one row per version of a key, valid from `valid_from` until before `valid_to`."""
+"""Type-2 history: one row per version of a key, valid from `valid_from` until before `valid_to`.
+
+A stored history is partitioned by `is_current`. A closed version never changes again, so a run
+reads and rewrites only the open versions, however long the history has grown.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelspark.functions.dates import wall_clock
 from funnelspark.functions.keys import hash_key
-from funnelspark.operators.incremental import merge
+from funnelspark.functions.measures import or_zero
+from funnelspark.operators.changes import ChangeFeed, latest_per_key
 from funnelspark.operators.joins import lookup
 from funnelspark.operators.neighbours import with_previous
+from funnelspark.operators.quality import require_unique
 from funnelspark.sources.table import Table
 
+IS_CURRENT = "is_current"
+
 
 def snapshot(
     history: Table,
@@ -22,32 +30,55 @@ def snapshot(
     updated_at: str = "updated_at",
     check_columns: Sequence[str] | None = None,
     batch: int | None = None,
+    keys_are_unique: bool = False,
 ) -> None:
-    """Record the state of a source, one row per key, in a stored history.
+    """Record the state of a source in a stored history; fail if the source repeats a key.
 
     With `check_columns`, a key gets a new version when one of them differs from its open version.
     Without, it gets one when `updated_at` has moved forward. The old version closes in the same
     commit. Keys missing from `source` are left alone, so it may hold just the rows that changed.
+    Rows without a key or a time are ignored.
+    """
+    if history.has_batch(batch):
+        return
+    states = source.dropna(subset=[key, updated_at]).withColumnRenamed(updated_at, "valid_from")
+    if not keys_are_unique:
+        require_unique(states, [key], f"the source of {history.path}")
+    values = [name for name in states.columns if name not in (key, "valid_from")]
+    never = F.lit(None).cast(states.schema["valid_from"].dataType)
+    first_versions = states.withColumns({"version_no": F.lit(1), "valid_to": never})
+    if not history.exists():
+        history.replace(_as_stored(first_versions, key, values), IS_CURRENT, batch)
+        return
+
+    stored = history.files()
+    still_open = stored.in_partitions(lambda is_current: is_current == "true")
+    versions = _advance(still_open.read(), first_versions, key, check_columns)
+    staged = history.stage(_as_stored(versions, key, values), IS_CURRENT)
+    history.commit(stored - still_open + staged, batch)
+
+
+def replay_snapshots(
+    feed: ChangeFeed, values: Sequence[str], check_columns: Sequence[str]
+) -> DataFrame:
+    """The history that one `snapshot` per load of a feed without deletes would leave, in one pass.
+
+    Changes are first reduced to one per key and load, so the number of loads bounds each window.
     """
-    values = [name for name in source.columns if name not in (key, updated_at)]
-    rows = source.withColumnRenamed(updated_at, "valid_from")
-    still_open = F.lit(None).cast(rows.schema["valid_from"].dataType)
-
-    def version(number: Column, row: Column, valid_to: Column) -> Column:
-        fields = (row[name].alias(name) for name in (*values, "valid_from"))
-        return F.struct(number.alias("version_no"), *fields, valid_to.alias("valid_to"))
-
-    new, old = F.struct(*values, "valid_from"), F.col("_open")
-    versions = F.array(version(F.lit(1), new, still_open))
-    if history.exists():
-        open_versions = current_versions(history.read()).select(key, F.struct("*").alias("_open"))
-        rows = lookup(rows, open_versions, [key], nulls_match=True)
-        rows = rows.where(old.isNull() | _has_changed(old, check_columns))
-        closed = version(old["version_no"], old, F.col("valid_from"))
-        opened = version(old["version_no"] + 1, new, still_open)
-        versions = F.when(old.isNull(), versions).otherwise(F.array(closed, opened))
-    changes = rows.select(key, F.inline(versions)).withColumn("scd_id", hash_key(key, "version_no"))
-    merge(history, changes, [key, "version_no"], batch=batch)
+    changes = feed.select("load_no", *values, "updated_at").rows.dropna(subset="updated_at")
+    runs = Window.partitionBy(feed.key).orderBy("load_no")
+    checked = F.struct(*check_columns)
+    versions = (
+        latest_per_key(changes, [feed.key, "load_no"], ["change_seq"])
+        .withColumn("_is_late", F.col("change_seq") < F.max("change_seq").over(runs))
+        .where(~F.col("_is_late"))
+        .withColumn("_is_same", checked.eqNullSafe(F.lag(checked).over(runs)))
+        .where(~F.col("_is_same"))
+        .withColumnRenamed("updated_at", "valid_from")
+        .withColumn("version_no", F.row_number().over(runs))
+        .withColumn("valid_to", F.lead("valid_from").over(runs))
+    )
+    return _as_stored(versions, feed.key, values)
 
 
 def versions_from_changes(
@@ -67,12 +98,12 @@ def versions_from_changes(
 
 
 def current_versions(history: DataFrame) -> DataFrame:
-    """The versions that are still open."""
-    return history.where(F.col("valid_to").isNull())
+    """The versions of a stored history that are still open. Closed ones aren't read."""
+    return history.where(F.col(IS_CURRENT))
 
 
 def versions_as_of(history: DataFrame, moment: datetime) -> DataFrame:
-    """The versions valid at a moment. One that starts exactly then counts; one that ends doesn't."""
+    """The versions valid at a moment, including one that starts then but not one that ends then."""
     return history.where(_covers(F.col("valid_from"), F.col("valid_to"), wall_clock(moment)))
 
 
@@ -92,11 +123,39 @@ def with_version(
     return matched.select(*rows.columns, *(f"_valid.{name}" for name in ("version_no", *columns)))
 
 
-def _has_changed(open_version: Column, check_columns: Sequence[str] | None) -> Column:
+def _advance(
+    open_versions: DataFrame, candidates: DataFrame, key: str, check_columns: Sequence[str] | None
+) -> DataFrame:
+    """The open versions, closed where a candidate succeeds them, and the candidates that open."""
+    version = F.struct(*(name for name in candidates.columns if name != key))
+    pairs = open_versions.select(key, version.alias("_old")).join(
+        candidates.select(key, version.alias("_new")), key, "full"
+    )
+    old, new = F.col("_old"), F.col("_new")
     if check_columns is None:
-        return F.col("valid_from") > open_version["valid_from"]
-    stored = F.struct(*(open_version[name].alias(name) for name in check_columns))
-    return F.struct(*check_columns) != stored
+        has_changed = new["valid_from"] > old["valid_from"]
+    else:
+        before, after = (F.struct(*(side[name] for name in check_columns)) for side in (old, new))
+        has_changed = before != after
+    opens = new.isNotNull() & (old.isNull() | has_changed)
+    versions = F.array(
+        old.withField("valid_to", F.when(opens, new["valid_from"])),
+        F.when(opens, new.withField("version_no", or_zero(old["version_no"]) + 1)),
+    )
+    exploded = pairs.select(key, F.explode(versions).alias("_version"))
+    return exploded.where(F.col("_version").isNotNull()).select(key, "_version.*")
+
+
+def _as_stored(versions: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    return versions.select(
+        key,
+        "version_no",
+        *values,
+        "valid_from",
+        "valid_to",
+        hash_key(key, "version_no").alias("scd_id"),
+        F.col("valid_to").isNull().alias(IS_CURRENT),
+    )
 
 
 def _covers(valid_from: Column, valid_to: Column, moment: Column) -> Column:

@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from funnelspark.functions.dates import day_of, within_days
 from funnelspark.operators.changes import ChangeFeed, latest_per_key
@@ -21,8 +22,8 @@ from funnelspark.sources.table import FileSet, Table
 
 BATCH_DATE = "batch_date"
 
-# Up to this size, rewriting all files is cheaper than first searching for the ones affected.
-REWRITE_WHOLE_BYTES = 32 * 2**20
+# Up to this many files, rewriting them all is cheaper than first searching for those affected.
+MAX_FILES_WITHOUT_SEARCH = 24
 
 
 def pending_loads(feed: ChangeFeed, table: Table) -> list[int | None]:
@@ -34,17 +35,22 @@ def pending_loads(feed: ChangeFeed, table: Table) -> list[int | None]:
     return loads if loads or table.exists() else [None]
 
 
-def high_water_mark(table: Table, column: str) -> Column | None:
-    """The greatest stored value as a literal; None if there is no table or no value in it."""
+def beyond_mark(table: Table, column: str) -> Column | None:
+    """The condition that `column` lies strictly beyond the table's greatest value in it.
+
+    None if there is no table or no value yet. Values compare in the stored column's type, so a
+    time is beyond a stored date only from the next day on.
+    """
     if not table.exists():
         return None
     stored = table.files()
-    if column == stored.partition_by:
-        mark = max(stored.days() - {None}, default=None)
+    kind = stored.schema[column].dataType
+    if column == stored.partition_by and kind == DateType():
+        mark = max(stored.partitions() - {None}, default=None)
     else:
         # As text, a time reaches Python and comes back without passing through a time zone.
         (mark,) = stored.read().agg(F.max(column).cast("string")).first()
-    return None if mark is None else F.lit(str(mark)).cast(stored.schema[column].dataType)
+    return None if mark is None else F.col(column).cast(kind) > F.lit(mark).cast(kind)
 
 
 def new_rows(rows: DataFrame, table: Table, column: str) -> DataFrame:
@@ -52,8 +58,20 @@ def new_rows(rows: DataFrame, table: Table, column: str) -> DataFrame:
 
     Late rows, rows tied with the mark and nulls are missed; a full refresh repairs that.
     """
-    mark = high_water_mark(table, column)
-    return rows if mark is None else rows.where(F.col(column) > mark)
+    is_new = beyond_mark(table, column)
+    return rows if is_new is None else rows.where(is_new)
+
+
+def unseen_rows(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows that the table doesn't hold yet. Only the partitions they would go to are read."""
+    if not table.exists():
+        return rows
+    stored = table.files()
+    if stored.partition_by:
+        values = rows.select(F.col(stored.partition_by).cast("string")).distinct()
+        touched = {value for (value,) in values.collect()}
+        stored = stored.in_partitions(lambda value: value in touched)
+    return lookup(rows, stored.read(), rows.columns, "anti", nulls_match=True)
 
 
 def append(
@@ -85,7 +103,7 @@ def delete_insert(
         return
     stored = _stored_files(table, rows, partition_by, on_schema_change)
     added = _stage_like(stored, table, rows)
-    table.commit(_without_keys_of(added, table, stored, keys) + added, batch)
+    table.commit(_displace(table, stored, added, keys, keys_are_unique=False), batch)
 
 
 def merge(
@@ -96,10 +114,12 @@ def merge(
     batch: int | None = None,
     partition_by: str | None = None,
     on_schema_change: SchemaPolicy | str = SchemaPolicy.IGNORE,
+    keys_are_unique: bool = False,
 ) -> None:
     """Update or add one row per key, null matching null; fail if `rows` repeats a key.
 
-    Stored columns that `rows` lacks keep their values.
+    Stored columns that `rows` lacks keep their values. `keys_are_unique` spares the check for rows
+    that were just grouped by their keys.
     """
     if table.has_batch(batch):
         return
@@ -107,8 +127,9 @@ def merge(
     if kept := [name for name in stored.schema.names if name not in rows.columns]:
         rows = lookup(rows, stored.read().select(*keys, *kept), keys, nulls_match=True)
     added = _stage_like(stored, table, rows)
-    require_unique(added.read(), keys, f"the batch for {table.path}")
-    table.commit(_without_keys_of(added, table, stored, keys) + added, batch)
+    if not keys_are_unique:
+        require_unique(added.read(), keys, f"the batch for {table.path}")
+    table.commit(_displace(table, stored, added, keys, keys_are_unique=True), batch)
 
 
 def apply_changes(
@@ -123,7 +144,19 @@ def apply_changes(
         applied = table.read().select(*keys, F.col(sequence).alias("_applied"))
         outdated = F.col(sequence) <= F.col("_applied")
         newest = lookup(newest, applied, keys, "anti", nulls_match=True, where=outdated)
-    delete_insert(table, newest, keys, batch=batch)
+    merge(table, newest, keys, batch=batch, keys_are_unique=True)
+
+
+def add_counts(
+    table: Table, counts: DataFrame, keys: Sequence[str], batch: int | None = None
+) -> None:
+    """Add each count to the stored count of its keys. All columns but the keys are counts."""
+    if table.has_batch(batch):
+        return
+    if table.exists():
+        sums = (F.sum(name).alias(name) for name in counts.columns if name not in keys)
+        counts = counts.unionByName(table.read()).groupBy(*keys).agg(*sums)
+    table.commit(table.stage(counts), batch)
 
 
 def load_missing_days(table: Table, rows: DataFrame, event_time: str) -> None:
@@ -134,7 +167,8 @@ def load_missing_days(table: Table, rows: DataFrame, event_time: str) -> None:
     """
     batched = _with_batch_date(rows, event_time)
     if table.exists():
-        batched = batched.where(~F.col(BATCH_DATE).isin(sorted(table.files().days())))
+        loaded = sorted(map(date.fromisoformat, table.files().partitions()))
+        batched = batched.where(~F.col(BATCH_DATE).isin(loaded))
     append(table, batched, partition_by=BATCH_DATE)
 
 
@@ -142,16 +176,15 @@ def backfill_days(table: Table, rows: DataFrame, event_time: str, first: date, l
     """Replace the batches from `first` to `last` by those days of `rows`; others aren't touched."""
     batched = _with_batch_date(rows.where(within_days(event_time, first, last)), event_time)
     stored = _stored_files(table, batched, BATCH_DATE, SchemaPolicy.IGNORE)
-    untouched = stored.on_days(lambda day: not first <= day <= last)
-    table.commit(untouched + _stage_like(stored, table, batched))
+    replaced = stored.in_partitions(lambda day: first <= date.fromisoformat(day) <= last)
+    table.commit(stored - replaced + _stage_like(stored, table, batched))
 
 
 def delete_where(table: Table, condition: Column) -> None:
     """Delete the rows for which `condition` is true, rewriting only the files that hold any."""
     stored = table.files()
-    affected = stored.holding(lambda rows: rows.where(condition))
-    if affected.sizes:
-        survivors = affected.read().where(~condition.eqNullSafe(True))
+    if affected := stored.holding(lambda rows: rows.where(condition)):
+        survivors = affected.read().where(~condition | condition.isNull())
         table.commit(stored - affected + _stage_like(stored, table, survivors))
 
 
@@ -164,11 +197,12 @@ def _stored_files(
 ) -> FileSet:
     """The table's files under the schema that it has once it takes in `rows`."""
     if not table.exists():
-        return FileSet(table.spark, table.path, rows.schema.toNullable(), partition_by, {})
+        return FileSet(table.spark, table.path, rows.schema.toNullable(), partition_by)
     stored = table.files()
     schema = evolve_schema(stored.schema, rows.schema, policy)
-    if schema == stored.schema:
-        return stored
+    if set(stored.schema) <= set(schema):
+        # Parquet reads a column that a file lacks as null, so adding columns rewrites nothing.
+        return FileSet(table.spark, table.path, schema, stored.partition_by, stored.names)
     return table.stage(conform(stored.read(), schema), stored.partition_by)
 
 
@@ -176,20 +210,24 @@ def _stage_like(stored: FileSet, table: Table, rows: DataFrame) -> FileSet:
     return table.stage(conform(rows, stored.schema), stored.partition_by)
 
 
-def _without_keys_of(added: FileSet, table: Table, stored: FileSet, keys: Sequence[str]) -> FileSet:
-    """Files with the rows of `stored` whose keys aren't in `added`. Unaffected files are reused."""
+def _displace(
+    table: Table, stored: FileSet, added: FileSet, keys: Sequence[str], keys_are_unique: bool
+) -> FileSet:
+    """Files with `added` and the stored rows of all other keys. Unaffected files are reused."""
     affected = stored
     if stored.partition_by in keys:
-        affected = stored.on_days(added.days().__contains__)
-    if not affected.sizes:
-        return stored
-    replaced = added.read().select(*keys).distinct()
+        delivered = added.partitions()
+        affected = stored.in_partitions(lambda value: value in delivered)
+    if not affected:
+        return stored + added
+    new_keys = added.read().select(*keys)
+    new_keys = new_keys if keys_are_unique else new_keys.distinct()
 
     def matching(how: str) -> Callable[[DataFrame], DataFrame]:
-        return lambda rows: lookup(rows, replaced, keys, how, nulls_match=True)
+        return lambda rows: lookup(rows, new_keys, keys, how, nulls_match=True)
 
-    if sum(affected.sizes.values()) > REWRITE_WHOLE_BYTES:
+    if len(affected) > MAX_FILES_WITHOUT_SEARCH:
         affected = affected.holding(matching("semi"))
-    if not affected.sizes:
-        return stored
-    return stored - affected + _stage_like(stored, table, matching("anti")(affected.read()))
+    if affected:
+        added += _stage_like(stored, table, matching("anti")(affected.read()))
+    return stored - affected + added

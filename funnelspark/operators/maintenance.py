@@ -1,4 +1,4 @@
-"""Housekeeping of stored tables: retention, backup and restore."""
+"""Housekeeping of stored tables: retention, compaction, backup and restore."""
 
 from datetime import datetime, timedelta
 
@@ -19,6 +19,13 @@ def apply_retention(table: Table, column: str, days_to_keep: int, now: datetime)
     delete_where(table, F.col(column) < wall_clock(now - timedelta(days=days_to_keep)))
 
 
+def compact(table: Table) -> None:
+    """Rewrite a table into evenly sized files. Its rows and the batches it has taken in stay."""
+    files = table.files()
+    rows = files.read() if files.partition_by else files.read().hint("rebalance")
+    table.commit(table.stage(rows, files.partition_by))
+
+
 def back_up(table: Table, suffix: str = BACKUP_SUFFIX) -> Table:
     """Copy a table to its name plus `suffix`, refusing to overwrite an earlier backup."""
     backup = Table(table.spark, table.path + suffix)

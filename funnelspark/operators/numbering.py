@@ -1,16 +1,17 @@
 """Gapless numbers and ranks over a whole table, without sorting it in one task."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelspark.functions.columns import ColumnOrName
+from funnelspark.functions.columns import ColumnOrName, array_literal, as_column
 from funnelspark.functions.keys import sequential_id
 from funnelspark.operators.joins import lookup
 from funnelspark.session import checkpoint
 
+RANGE_BLOCK_SIZE = 10_000
+
 
 def add_row_number(rows: DataFrame, name: str, order: Sequence[ColumnOrName]) -> DataFrame:
     """Number the rows from 1 in the given order, as a new first column.
@@ -33,7 +34,7 @@ def add_row_number(rows: DataFrame, name: str, order: Sequence[ColumnOrName]) ->
     for index, first_place, size in ranges:
         shifts[index] = next_number - first_place
         next_number += size
-    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_range")
+    shift = F.get(array_literal(shifts, "bigint"), "_range")
     return placed.select((F.col("_place") + shift).alias(name), *rows.columns)
 
 
@@ -70,6 +71,24 @@ def top_ranked(rows: DataFrame, name: str, column: str, limit: int) -> DataFrame
     return rows.join(F.broadcast(ranks), column).select(name, *rows.columns)
 
 
+def explode_range(
+    rows: DataFrame,
+    name: str,
+    first: ColumnOrName,
+    last: ColumnOrName,
+    block_size: int = RANGE_BLOCK_SIZE,
+) -> DataFrame:
+    """Repeat each row once for every whole number from `first` to `last`, if there are any.
+
+    A long range is cut into blocks that are spread over the tasks, so none has to spell it out.
+    """
+    first, last, start = as_column(first), as_column(last), F.col(name)
+    starts = F.explode(F.sequence(first, last, F.lit(block_size)))
+    blocks = rows.where(first <= last).withColumn(name, starts)
+    numbers = F.explode(F.sequence(start, F.least(start + (block_size - 1), last)))
+    return blocks.repartition(*blocks.columns).withColumn(name, numbers)
+
+
 def repeat_per_member(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Repeat each row once per row of a code list, for results that are a full grid by definition.
 
@@ -77,5 +96,5 @@ def repeat_per_member(rows: DataFrame, members: DataFrame) -> DataFrame:
     list need not fit into memory.
     """
     numbered = add_row_number(members, "_member", members.columns)
-    numbers = F.sequence(F.lit(1), F.lit(max(numbered.count(), 1)).cast("bigint"))
-    return lookup(rows.withColumn("_member", F.explode(numbers)), numbered, ["_member"], "inner")
+    grid = explode_range(rows, "_member", F.lit(1), F.lit(numbered.count()).cast("bigint"))
+    return lookup(grid, numbered, ["_member"], "inner").drop("_member")

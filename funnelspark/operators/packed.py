@@ -29,7 +29,7 @@ class ListGroup:
 
 @dataclass(frozen=True)
 class Layout:
-    """The shape of an export. Rows with the same `key` are copies; values not in `types` are text."""
+    """An export's shape. Rows with the same `key` are copies; values not in `types` are text."""
 
     key: str
     groups: Sequence[ListGroup]

@@ -29,9 +29,7 @@ def evolve_schema(stored: StructType, batch: StructType, policy: SchemaPolicy |
             shared = [batch[name] for name in stored.names if name in batch.names]
             return StructType([*shared, *added])
         case SchemaPolicy.FAIL:
-            old, new = ({field.simpleString() for field in side} for side in (stored, batch))
-            if old != new:
-                raise SchemaError(f"the batch adds {sorted(new - old)} and lacks {sorted(old - new)}")
+            _require_same_columns(stored, batch)
     return stored
 
 
@@ -47,6 +45,12 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(_conformed(field, field.name in present) for field in schema))
 
 
+def _require_same_columns(stored: StructType, batch: StructType) -> None:
+    old, new = ({field.simpleString() for field in side} for side in (stored, batch))
+    if old != new:
+        raise SchemaError(f"the batch adds {sorted(new - old)} and lacks {sorted(old - new)}")
+
+
 def _conformed(field: StructField, present: bool) -> Column:
     value = (F.col(field.name) if present else F.lit(None)).cast(field.dataType)
     if not field.nullable:

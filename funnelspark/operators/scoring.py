@@ -2,15 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelspark.functions.columns import array_literal
+from funnelspark.functions.measures import or_zero
 from funnelspark.session import checkpoint
 
-HASHED_FEATURES = 2**14
+HASHED_FEATURES = 2**12
+
+# How many examples' worth of pull there is towards a weight of 0. It fades as examples grow.
+PRIOR_STRENGTH = 20.0
 
 
 def predict_probability(
@@ -19,27 +23,41 @@ def predict_probability(
     name: str,
     numbers: Sequence[str],
     categories: Sequence[str] = (),
-    penalty: float = 1.0,
 ) -> DataFrame:
     """Fit a logistic regression to the boolean `label` of `examples` and score `rows` with it.
 
-    `numbers` must not be null and should be of the order of 1. Categories are hashed into a fixed
-    number of weights, so the model doesn't grow with the data and unseen values do no harm. The
-    `penalty` on the weights doesn't grow with the number of examples either: a rare category stays
-    near the average, and a frequent one gets its own effect. Without examples of both outcomes,
-    every row gets the smoothed share of positive ones.
+    `numbers` must not be null and should be of the order of 1. Examples that agree to one decimal
+    are merged into one weighted example, so the passes of training run over the distinct kinds of
+    example, not over the data. Categories are hashed into a fixed number of weights, so the model
+    doesn't grow either, and unseen values do no harm. Without examples of both outcomes, every row
+    gets the smoothed share of positive ones.
     """
-    features = [*numbers, *categories]
-    examples = checkpoint(examples.select(F.col("label").cast("double"), *features))
-    count, positive = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    rounded = (F.round(number, 1).alias(number) for number in numbers)
+    label = F.col("label").cast("double").alias("label")
+    kinds = checkpoint(examples.groupBy(label, *rounded, *categories).count())
+    count, positive = kinds.agg(
+        or_zero(F.sum("count")), or_zero(F.sum(F.col("count") * F.col("label")))
+    ).first()
     if positive in (0, count):
         return rows.withColumn(name, F.lit((positive + 1) / (count + 2)))
     hasher = FeatureHasher(
-        inputCols=features,
+        inputCols=[*numbers, *categories],
         categoricalCols=list(categories),
         numFeatures=HASHED_FEATURES,
         outputCol="features",
     )
-    learner = LogisticRegression(regParam=penalty / count, standardization=False, tol=1e-4)
-    scored = learner.fit(hasher.transform(examples)).transform(hasher.transform(rows))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    learner = LogisticRegression(weightCol="count", regParam=PRIOR_STRENGTH / count, tol=1e-3)
+    model = learner.fit(hasher.transform(kinds))
+    return hasher.transform(rows).select(*rows.columns, _probability(model).alias(name))
+
+
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model's formula over the sparse `features`.
+
+    The model itself holds on to its session, which can't always be sent to the executors.
+    """
+    weights = array_literal(model.coefficients.toArray().tolist(), "double")
+    features = F.unwrap_udt("features")
+    terms = F.zip_with(features["indices"], features["values"], lambda i, x: F.get(weights, i) * x)
+    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda so_far, term: so_far + term)
+    return 1 / (1 + F.exp(-log_odds))

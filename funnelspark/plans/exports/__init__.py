@@ -1 +1,7 @@
-"""The shop's packed exports: their normal forms, and reports and checks that read them."""
+"""The shop's packed exports: their normal forms, and reports and checks that read them.
+
+An export packs repeating groups into parallel comma-separated lists. A row is *ragged* if lists
+that belong together differ in length, as when a name holds a comma. Its values can't be matched up,
+so every job leaves it out. A row exported twice counts once. Empty text, the text 'NULL' and
+malformed numbers and dates are read as null.
+"""

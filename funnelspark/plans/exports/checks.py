@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelspark.functions.measures import TOTAL_TYPE, line_total
+from funnelspark.functions.columns import names_where
+from funnelspark.functions.measures import array_total, line_total
 from funnelspark.operators.joins import lookup
 from funnelspark.operators.normalization import lost_values, violated_dependencies
 from funnelspark.plans.exports import order_entities
@@ -24,9 +25,23 @@ LINE_DEPENDENCIES = (
     ("category_id", "category_name"),
 )
 
+# Per entity: its key, how it is extracted, and which of the export's columns it must give back.
+REJOINED_ENTITIES = (
+    ("customer_id", order_entities.customers, order_entities.CUSTOMER_ATTRIBUTES),
+    ("address_id", order_entities.coded_addresses, order_entities.STREET_ATTRIBUTES),
+    ("product_id", order_entities.products, order_entities.PRODUCT_ATTRIBUTES),
+)
+
+SHIPPED = "shipped"
+
 
 def dependency_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find the ids in the order export that don't determine the attributes they should."""
+    """Find the ids in the order export that don't determine the attributes they should.
+
+    Normalising keeps one value per id, which is safe only where the id always comes with the same
+    value. One row per dependency and id for which that isn't so, with the number of different
+    values and of rows affected. Null counts as a value.
+    """
     export = order_export(Sources(spark, source_dir))
     orders = export.records(*sorted({name for pair in ORDER_DEPENDENCIES for name in pair}))
     lines = export.entries(LINES, *sorted({name for pair in LINE_DEPENDENCIES for name in pair}))
@@ -37,26 +52,18 @@ def dependency_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 def lossless_rejoin_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the order lines from the normalised tables and count the lost values per column.
 
-    Older variants of an entity are lost by design, and so is a line's warehouse, to which no
-    normalised table links it.
+    One row per column that normalising moves or drops. Older variants of an entity are lost by
+    design, and so are wrong subtotals and a line's warehouse, to which no normalised table links
+    it. The counts show what would be given up by discarding the export.
     """
     export = order_export(Sources(spark, source_dir))
-    entities = (
-        ("customer_id", order_entities.customers, order_entities.CUSTOMER_ATTRIBUTES),
-        ("address_id", order_entities.coded_addresses, {c: c for c in order_entities.STREET_COLUMNS}),
-        (
-            "product_id",
-            order_entities.products,
-            {"name": "product_name", "sku": "product_sku", "category_id": "category_id"},
-        ),
-    )
-    keys = [key for key, _, _ in entities]
-    originals = [name for _, _, attributes in entities for name in attributes.values()]
+    keys = [key for key, _, _ in REJOINED_ENTITIES]
+    originals = [name for _, _, attributes in REJOINED_ENTITIES for name in attributes.values()]
     originals += ["subtotal", "warehouse_id"]
     lines = export.entries(LINES, *keys, *originals, "quantity", "unit_price").withColumns(
         {"rebuilt_subtotal": line_total(), "rebuilt_warehouse_id": F.lit(None)}
     )
-    for key, extract, attributes in entities:
+    for key, extract, attributes in REJOINED_ENTITIES:
         rebuilt = (F.col(name).alias(f"rebuilt_{origin}") for name, origin in attributes.items())
         lines = lookup(lines, extract(export).select(key, *rebuilt), [key])
     losses = lost_values(lines, {name: f"rebuilt_{name}" for name in originals})
@@ -64,11 +71,14 @@ def lossless_rejoin_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_totals_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Recompute each order's total from its lines and judge the stored subtotals and total."""
+    """Recompute each order's total from its lines and judge the stored subtotals and total.
+
+    One row per order. `verdict` is 'ok', 'mismatch', or 'unknown' if the stored total or any line's
+    quantity or price is missing. `wrong_subtotals` counts the lines that don't add up.
+    """
     export = order_export(Sources(spark, source_dir))
     orders = export.records("quantity", "unit_price", "subtotal", "total_amount")
     is_wrong = F.zip_with("amounts", "subtotal", lambda computed, stored: computed != stored)
-    exact_sum = F.aggregate("amounts", F.lit(0).cast(TOTAL_TYPE), lambda so_far, more: so_far + more)
     computed, stored = F.col("computed_total"), F.col("stored_total")
     verdict = F.when(computed == stored, "ok").when(computed != stored, "mismatch")
     return (
@@ -76,7 +86,7 @@ def order_totals_check(spark: SparkSession, source_dir: str) -> DataFrame:
         .select(
             "order_id",
             F.size("amounts").alias("line_count"),
-            exact_sum.alias("computed_total"),
+            array_total("amounts").alias("computed_total"),
             F.col("total_amount").alias("stored_total"),
             F.size(F.filter(is_wrong, lambda wrong: wrong)).alias("wrong_subtotals"),
         )
@@ -85,12 +95,35 @@ def order_totals_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def inventory_shipped_twice(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find the stock units that appear in more than one shipment entry."""
+    """Find the stock units that appear in more than one shipment entry.
+
+    A unit is one physical item and can leave only once. One row per unit that breaks this, within a
+    shipment or across several, with the first and last shipment id involved.
+    """
     entries = shipment_export(Sources(spark, source_dir)).entries(ENTRIES, "inventory_id")
-    units = entries.dropna(subset="inventory_id").groupBy("inventory_id").agg(
+    per_unit = entries.dropna(subset="inventory_id").groupBy("inventory_id")
+    units = per_unit.agg(
         F.count("*").alias("entry_count"),
         F.count_distinct("shipment_id").alias("shipment_count"),
         F.min("shipment_id").alias("first_shipment_id"),
         F.max("shipment_id").alias("last_shipment_id"),
     )
     return units.where(F.col("entry_count") > 1)
+
+
+def inventory_status_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the shipment entries in which a stock unit's status and its dates contradict each other.
+
+    Such entries make stock figures depend on which of the two a report trusts. One row per entry;
+    `conflicts` names what is wrong with it.
+    """
+    entries = shipment_export(Sources(spark, source_dir)).entries(
+        ENTRIES, "inventory_id", "inventory_status", "received_date", "shipped_date"
+    )
+    is_shipped, left_on = F.col("inventory_status").eqNullSafe(SHIPPED), F.col("shipped_date")
+    conflicts = {
+        "shipped_without_date": is_shipped & left_on.isNull(),
+        "dated_but_not_shipped": ~is_shipped & left_on.isNotNull(),
+        "shipped_before_received": left_on < F.col("received_date"),
+    }
+    return entries.withColumn("conflicts", names_where(conflicts)).where(F.col("conflicts") != "")

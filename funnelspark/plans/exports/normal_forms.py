@@ -83,7 +83,13 @@ def shipment_models(export: PackedTable) -> list[Model]:
 def orders_normalize(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the order export as ten checked third-normal-form tables, ragged rows aside."""
+    """Store the order export as ten checked third-normal-form tables, ragged rows aside.
+
+    Orders, order lines, payments, shipments, customers, addresses, prefectures, products,
+    categories and warehouses each get a table in the folder `order_export`, so that each fact is
+    kept in one place. Ragged rows go to `quarantine` unchanged. The job fails if a stored key
+    repeats or a reference finds no row, and returns each table's row count.
+    """
     export = order_export(Sources(spark, source_dir))
     models = [Model("quarantine", export.ragged_rows), *order_models(export.cleaned())]
     return _build_and_check(_order_tables(spark, warehouse_dir), models, ORDER_RULES)
@@ -92,7 +98,12 @@ def orders_normalize(
 def shipments_normalize(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the shipment export as seven checked third-normal-form tables, ragged rows aside."""
+    """Store the shipment export as seven checked third-normal-form tables, ragged rows aside.
+
+    Shipments, their entries, stock units, products, categories, warehouses and prefectures each get
+    a table in the folder `shipment_export`. Ragged rows go to `quarantine` unchanged. The job fails
+    if a stored key repeats or a reference finds no row, and returns each table's row count.
+    """
     export = shipment_export(Sources(spark, source_dir))
     models = [Model("quarantine", export.ragged_rows), *shipment_models(export.cleaned())]
     return _build_and_check(_shipment_tables(spark, warehouse_dir), models, SHIPMENT_RULES)
@@ -101,7 +112,12 @@ def shipments_normalize(
 def orders_first_normal_form(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Unpack each order to its lines times its payment attempts; quarantine ragged rows."""
+    """Unpack each order to its lines times its payment attempts; quarantine ragged rows.
+
+    Every value becomes single and typed. Lines and attempts are independent, so an order has one
+    row per combination of `line_no` and `attempt_no`, and amounts must not be summed over these
+    rows. An order without lines or without attempts stays, with nulls for them.
+    """
     export = order_export(Sources(spark, source_dir))
     _order_tables(spark, warehouse_dir).store("quarantine", export.ragged_rows())
     return export.first_normal_form(without=["subtotal"])
@@ -110,14 +126,22 @@ def orders_first_normal_form(
 def shipments_first_normal_form(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Unpack each shipment to one row per entry; quarantine ragged rows."""
+    """Unpack each shipment to one row per entry; quarantine ragged rows.
+
+    All lists of a shipment run in parallel, so they are matched by position, `entry_no`. A shipment
+    without entries stays, as one row with nulls for them.
+    """
     export = shipment_export(Sources(spark, source_dir))
     _shipment_tables(spark, warehouse_dir).store("quarantine", export.ragged_rows())
     return export.first_normal_form()
 
 
 def normalized_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Extract each customer as of their latest order, and count the variants the export has."""
+    """Extract each customer as of their latest order, and count the variants the export has.
+
+    One row per customer id. A `variant_count` above 1 means that the customer's orders disagree on
+    name, email or phone.
+    """
     attributes = order_entities.CUSTOMER_ATTRIBUTES
     export = order_export(Sources(spark, source_dir)).with_copies()
     variants = (
@@ -136,41 +160,67 @@ def normalized_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def normalized_products(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the products of the order lines and, apart, their categories; return the products."""
+    """Store the products of the order lines and, apart, their categories; return the products.
+
+    One row per product id, with the name, SKU, category and price of its latest order line. A
+    category's name depends on the category and not on the product, so it moves to its own table.
+    """
     return _store_order_entities(spark, source_dir, warehouse_dir, "product", "category")
 
 
 def normalized_addresses(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the shipping addresses and the prefectures they refer to; return the addresses."""
+    """Store the shipping addresses and the prefectures they refer to; return the addresses.
+
+    One row per address id, as of its latest order. A prefecture's code and name move to a lookup
+    table with new ids like 'PREF001', given in order of code.
+    """
     return _store_order_entities(spark, source_dir, warehouse_dir, "shipping_address")
 
 
 def normalized_warehouses(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the order lines' warehouses and the prefectures they refer to; return the former."""
+    """Store the order lines' warehouses and the prefectures they refer to; return the former.
+
+    One row per warehouse id, as of its latest order line. `prefecture_id` is null if no order was
+    shipped to a prefecture of that name, since only addresses tell a prefecture's code.
+    """
     return _store_order_entities(spark, source_dir, warehouse_dir, "warehouse")
 
 
 def normalized_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Split the payment attempts off the order export and give them sequential ids."""
+    """Split the payment attempts off the order export and give them sequential ids.
+
+    One row per attempt, failed ones too, with ids like 'PAY001' in order of order id and position.
+    """
     return order_entities.payments(order_export(Sources(spark, source_dir)))
 
 
 def normalized_order_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Split each order's first shipment off the order export and give it a sequential id."""
+    """Split each order's first shipment off the order export and give it a sequential id.
+
+    One row per order that has a shipment date, with ids like 'SHIP001' in order of order id.
+    """
     return order_entities.shipments(order_export(Sources(spark, source_dir)))
 
 
 def normalized_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Extract each stock unit as of its latest entry in the shipment export."""
+    """Extract each stock unit as of its latest entry in the shipment export.
+
+    One row per inventory id, with its product, warehouse, status and dates. The latest entry is the
+    one with the greatest `last_updated_date`.
+    """
     return shipment_entities.inventory(shipment_export(Sources(spark, source_dir)))
 
 
 def pack_order_lists(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pack line items into one row of parallel lists per order: first normal form undone."""
+    """Pack line items into one row of parallel lists per order: first normal form undone.
+
+    It is for receivers that expect the packed layout. All lists have the same order, by line number
+    first, and a null is written 'NULL', so positions stay aligned.
+    """
     lines = Sources(spark, source_dir).read("lineitem")
     entries = lines.select(
         F.col("l_orderkey").alias("order_key"),
@@ -203,5 +253,5 @@ def _build_and_check(
     warehouse: Warehouse, models: Sequence[Model], rules: Sequence[ColumnRule]
 ) -> DataFrame:
     built = build_models(warehouse, models)
-    require_passed(run_data_tests(built.__getitem__, rules))
+    require_passed(run_data_tests(built, rules))
     return row_counts(models, built).select(F.col("model").alias("table_name"), "row_count")

@@ -16,8 +16,10 @@ from funnelspark.plans.exports.layouts import ATTEMPTS, LINES
 ORDER_RECENCY = ("order_date", "order_id")
 LINE_RECENCY = (*ORDER_RECENCY, "line_no")
 
-CUSTOMER_ATTRIBUTES = {"name": "customer_name", "email": "customer_email", "phone": "customer_phone"}
-STREET_COLUMNS = ("postal_code", "city", "street_address")
+# The columns of an entity, each with the export's column that it comes from.
+CUSTOMER_ATTRIBUTES = {name: f"customer_{name}" for name in ("name", "email", "phone")}
+STREET_ATTRIBUTES = {name: name for name in ("postal_code", "city", "street_address")}
+PRODUCT_ATTRIBUTES = {"category_id": "category_id", "name": "product_name", "sku": "product_sku"}
 
 
 def order_headers(export: PackedTable) -> DataFrame:
@@ -59,25 +61,19 @@ def prefectures(export: PackedTable) -> DataFrame:
 
 def coded_addresses(export: PackedTable) -> DataFrame:
     """One row per shipping address, still with its prefecture's `code`."""
-    attributes = {name: name for name in ("customer_id", *STREET_COLUMNS)}
-    return _from_orders(export, "address_id", {**attributes, "code": "prefecture_code"})
+    attributes = {"customer_id": "customer_id", "code": "prefecture_code", **STREET_ATTRIBUTES}
+    return _from_orders(export, "address_id", attributes)
 
 
 def addresses(export: PackedTable, prefecture_table: DataFrame) -> DataFrame:
     """One row per shipping address, referring to its prefecture by id."""
     located = lookup(coded_addresses(export), prefecture_table, ["code"])
-    return located.select("address_id", "customer_id", "prefecture_id", *STREET_COLUMNS)
+    return located.select("address_id", "customer_id", "prefecture_id", *STREET_ATTRIBUTES)
 
 
 def products(export: PackedTable) -> DataFrame:
     """One row per product, at the price of its latest line."""
-    attributes = {
-        "category_id": "category_id",
-        "name": "product_name",
-        "sku": "product_sku",
-        "price": "unit_price",
-    }
-    return _from_lines(export, "product_id", attributes)
+    return _from_lines(export, "product_id", {**PRODUCT_ATTRIBUTES, "price": "unit_price"})
 
 
 def categories(export: PackedTable) -> DataFrame:

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelspark.functions.dates import date_key, month_label, month_of
-from funnelspark.functions.measures import TOTAL_TYPE, line_total, or_zero, total_or_zero
+from funnelspark.functions.measures import (
+    TOTAL_TYPE,
+    array_total,
+    line_total,
+    or_zero,
+    total_or_zero,
+)
 from funnelspark.operators.joins import lookup
 from funnelspark.operators.periods import daily_balances
 from funnelspark.plans.exports.layouts import (
@@ -20,12 +26,19 @@ from funnelspark.plans.exports.shipment_entities import ENTRY_RECENCY
 from funnelspark.sources.raw import Sources
 from funnelspark.sources.table import Warehouse
 
+# The statuses of a payment attempt, and that of an order which needn't be paid.
 PAID = "paid"
 FAILED = "failed"
+REFUNDED = "refunded"
+CANCELLED = "cancelled"
 
 
 def payment_attempt_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per order: how many payment attempts it took, the latest, and the first that succeeded."""
+    """Per order: how many payment attempts it took, the latest, and the first that succeeded.
+
+    One row per order, also without attempts. Attempts are in the order of the export's lists, which
+    is reliable where their dates aren't.
+    """
     export = order_export(Sources(spark, source_dir))
     orders = export.records("payment_status", "payment_method", "payment_date", "payment_amount")
     first_paid = F.nullif(F.array_position("payment_status", PAID), F.lit(0)).cast("int")
@@ -41,8 +54,40 @@ def payment_attempt_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def order_payment_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Set each order's total against the money received for it, to find debts and double charges.
+
+    One row per order. `net_paid` sums its payments and refunds, and nothing is due for a cancelled
+    order. `standing` is 'settled', 'underpaid' or 'overpaid', or 'unknown' if an amount that it
+    depends on is missing.
+    """
+    export = order_export(Sources(spark, source_dir))
+    orders = export.records("status", "total_amount", "payment_status", "payment_amount")
+    moved = F.zip_with(
+        "payment_status",
+        "payment_amount",
+        lambda status, amount: F.when(status.isin(PAID, REFUNDED), amount).otherwise(0),
+    )
+    due = F.when(F.col("status") == CANCELLED, 0).otherwise(F.col("total_amount"))
+    balance = F.col("net_paid") - F.col("amount_due")
+    standing = (
+        F.when(balance == 0, "settled")
+        .when(balance < 0, "underpaid")
+        .when(balance > 0, "overpaid")
+        .otherwise("unknown")
+    )
+    balances = orders.select(
+        "order_id", "status", due.alias("amount_due"), array_total(moved).alias("net_paid")
+    )
+    return balances.withColumn("standing", standing)
+
+
 def payment_fees_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Total the successful payments per month and method, with the method's fees added."""
+    """Total the successful payments per month and method, with the method's fees added.
+
+    Every attempt with the status 'paid' counts, double charges too, in the month of its own date. A
+    method without a listed fee is free; of several listed fees the highest applies.
+    """
     sources = Sources(spark, source_dir)
     attempts = order_export(sources).entries(
         ATTEMPTS, "payment_method", "payment_status", "payment_amount", "payment_date"
@@ -65,11 +110,16 @@ def payment_fees_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def split_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find the orders that were sent in more than one shipment."""
+    """Find the orders that were sent in more than one shipment.
+
+    One row per such order, with how many shipments, stock units, carriers and warehouses it took,
+    and the days of its first and last shipment.
+    """
     entries = shipment_export(Sources(spark, source_dir)).entries(
         ENTRIES, "order_id", "shipment_date", "carrier", "warehouse_id", keep_empty=True
     )
-    orders = entries.dropna(subset="order_id").groupBy("order_id").agg(
+    per_order = entries.dropna(subset="order_id").groupBy("order_id")
+    orders = per_order.agg(
         F.count_if(or_zero("entry_no") <= 1).alias("shipment_count"),
         F.count("entry_no").alias("entry_count"),
         F.count_distinct("carrier").alias("carrier_count"),
@@ -81,7 +131,11 @@ def split_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def prefecture_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the orders, addresses, customers and warehouses in each prefecture."""
+    """Count the orders, addresses, customers and warehouses in each prefecture.
+
+    One row per prefecture name as the export writes it, so a misspelt name stands out with a row of
+    its own. It sets where demand is beside where stock is kept.
+    """
     export = order_export(Sources(spark, source_dir))
     destinations = (
         export.records("prefecture_name", "address_id", "customer_id")
@@ -106,10 +160,13 @@ def prefecture_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def ordered_vs_shipped(spark: SparkSession, source_dir: str) -> DataFrame:
     """Set what was ordered beside what was shipped, per month and product.
 
-    The two facts are stacked and then grouped, not joined, so neither can multiply the other.
+    Order lines count in the month of their order and stock units in the month they left; a side
+    without any shows 0. The two facts are stacked and then grouped, not joined, so neither can
+    multiply the other.
     """
     sources = Sources(spark, source_dir)
-    lines = order_export(sources).entries(LINES, "order_date", "product_id", "quantity", "unit_price")
+    orders = order_export(sources)
+    lines = orders.entries(LINES, "order_date", "product_id", "quantity", "unit_price")
     entries = shipment_export(sources).entries(ENTRIES, "shipped_date", "product_id")
     both = lines.withColumnRenamed("order_date", "day").unionByName(
         entries.withColumnRenamed("shipped_date", "day"), allowMissingColumns=True
@@ -136,13 +193,13 @@ def inventory_daily_snapshot(
 ) -> DataFrame:
     """Store the stock units on hand per day, product and warehouse.
 
-    A unit is on hand from the day it is received until the day before it is first shipped. It
-    enters the balance as those two movements, however long it stays.
+    One row per day of the period on which a warehouse held the product. A unit is on hand from the
+    day it is received until the day before it is first shipped. It enters the balance as those two
+    movements, however long it stays.
     """
     unit = ["product_id", "warehouse_id", "received_date"]
-    entries = shipment_export(Sources(spark, source_dir)).with_copies().entries(
-        ENTRIES, "inventory_id", *unit, "last_updated_date", "shipped_date"
-    )
+    export = shipment_export(Sources(spark, source_dir)).with_copies()
+    entries = export.entries(ENTRIES, "inventory_id", *unit, "last_updated_date", "shipped_date")
     stays = (
         entries.dropna(subset="inventory_id")
         .groupBy("inventory_id")

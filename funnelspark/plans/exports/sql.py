@@ -255,12 +255,38 @@ FROM ({EXPORTED_ORDERS}) LEFT JOIN ({PAYMENT_ATTEMPTS}) USING (order_id)
 GROUP BY order_id
 """
 
+PAYMENT_BALANCES = f"""
+SELECT *, coalesce(['underpaid', 'settled', 'overpaid'][sign(net_paid - amount_due) + 2], 'unknown')
+    AS standing
+FROM (
+    SELECT order_id, status, if(status = 'cancelled', 0, total_amount) AS amount_due,
+        if(count(payment_amount) = count(attempt_no), coalesce(sum(payment_amount), 0), NULL)
+            AS net_paid
+    FROM ({EXPORTED_ORDERS})
+    LEFT JOIN (FROM ({PAYMENT_ATTEMPTS}) WHERE payment_status IN ('paid', 'refunded'))
+        USING (order_id)
+    GROUP BY order_id, status, total_amount
+)
+"""
+
+CONTRADICTORY_ENTRIES = f"""
+SELECT shipment_id, entry_no, inventory_id, inventory_status, received_date, shipped_date,
+    concat_ws(',',
+        CASE WHEN shipped_date IS NULL
+            THEN if(inventory_status = 'shipped', 'shipped_without_date', NULL)
+            ELSE if(inventory_status = 'shipped', NULL, 'dated_but_not_shipped') END,
+        if(shipped_date < received_date, 'shipped_before_received', NULL)
+    ) AS conflicts
+FROM ({SHIPMENT_ENTRIES}) WHERE conflicts <> ''
+"""
+
 PAYMENTS_WITH_FEES = f"""
 SELECT strftime(payment_date, '%Y-%m') AS year_month, payment_method, count(*) AS payment_count,
     sum(coalesce(payment_amount, 0)) AS paid_amount, sum(coalesce(fee, 0)) AS fee_amount,
     paid_amount + fee_amount AS total_with_fee
 FROM ({PAYMENT_ATTEMPTS}) LEFT JOIN (
-    SELECT code_id, max(fee) AS fee FROM master_codes WHERE list_name = 'payment_method' GROUP BY ALL
+    SELECT code_id, max(fee) AS fee
+    FROM master_codes WHERE list_name = 'payment_method' GROUP BY ALL
 ) ON code_id = payment_method
 WHERE payment_status = 'paid'
 GROUP BY year_month, payment_method

@@ -22,14 +22,17 @@ def events_daily_microbatch(
 ) -> DataFrame:
     """Load the days of events not yet stored, load a range of days again, and sum up each day.
 
-    A row that arrives after its day was loaded gets in by a backfill of that day.
+    Each day of event time is a partition of the table `events_by_day`; rows without a time aren't
+    loaded. A row that arrives after its day was loaded gets in by a backfill, which replaces the
+    days from `backfill_from` to `backfill_to` and touches no other. Returns one row per stored day.
     """
     events = staged(Sources(spark, source_dir), "opportunity_events")
     table = Warehouse(spark, warehouse_dir).table("events_by_day")
     load_missing_days(table, events, "event_timestamp")
     if backfill_from is not None:
         backfill_days(table, events, "event_timestamp", backfill_from, backfill_to)
-    return table.read().groupBy(BATCH_DATE).agg(
+    per_day = table.read().groupBy(BATCH_DATE)
+    return per_day.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("event_id").alias("event_count"),
         total("expected_amount").alias("expected_amount"),

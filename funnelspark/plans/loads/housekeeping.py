@@ -1,15 +1,28 @@
-"""Operations on one stored table: retention, backup, restore and schema comparison."""
+"""Operations on one stored table: retention, compaction, backup, restore and schema comparison."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelspark.operators.maintenance import BACKUP_SUFFIX, apply_retention, back_up, restore
+from funnelspark.operators.maintenance import (
+    BACKUP_SUFFIX,
+    apply_retention,
+    back_up,
+    compact,
+    restore,
+)
 from funnelspark.operators.monitors import schema_drift
 from funnelspark.plans.models import clock
+from funnelspark.sources.raw import literal_table
+from funnelspark.sources.schemas import TEXT, schema_of
 from funnelspark.sources.table import Table
 
 
+def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Return the present rows of a table, to look at them or to export them as plain Parquet."""
+    return Table(spark, table_dir).read()
+
+
 def clean_table(
     spark: SparkSession,
     table_dir: str,
@@ -18,24 +31,55 @@ def clean_table(
     days_to_keep: int = 90,
     now: datetime | None = None,
 ) -> DataFrame:
-    """Delete the rows older than the retention period from a table and return those left."""
+    """Delete the rows older than the retention period from a table and return those left.
+
+    A row goes if its `column` lies more than `days_to_keep` days before `now`, by default the
+    present time in UTC. Rows without a time stay. Only the files that hold old rows are rewritten.
+    """
     table = Table(spark, table_dir)
     apply_retention(table, column, days_to_keep, now or clock())
     return table.read()
 
 
+def compact_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Merge the many small files that appends and streams leave in a table, and return it."""
+    table = Table(spark, table_dir)
+    compact(table)
+    return table.read()
+
+
+def list_obsolete_files(spark: SparkSession, table_dir: str) -> DataFrame:
+    """List the data files that a table no longer uses.
+
+    Jobs never remove a table's files, so that readers of an earlier version can finish. The files
+    listed here can be removed once no job is reading or writing the table.
+    """
+    paths = Table(spark, table_dir).obsolete_files()
+    return literal_table(spark, ([path] for path in paths), schema_of(path=TEXT))
+
+
 def back_up_table(spark: SparkSession, table_dir: str, *, suffix: str = BACKUP_SUFFIX) -> DataFrame:
-    """Copy a table to its name plus a suffix, unless that backup exists, and return the copy."""
+    """Copy a table to its name plus a suffix before a risky load, and return the copy.
+
+    The copy shares no file with the table. An existing backup is never overwritten: the job fails.
+    """
     return back_up(Table(spark, table_dir), suffix).read()
 
 
 def restore_table(spark: SparkSession, table_dir: str, *, suffix: str = BACKUP_SUFFIX) -> DataFrame:
-    """Roll a table back to its backup and return it."""
+    """Roll a table back to its backup and return it.
+
+    The loads that it took in since then count as not done, so its job's next run repeats them.
+    """
     table = Table(spark, table_dir)
     restore(table, suffix)
     return table.read()
 
 
 def compare_schemas(spark: SparkSession, old_dir: str, new_dir: str) -> DataFrame:
-    """Report added, removed and retyped columns between two Parquet deliveries of a source."""
+    """Report added, removed and retyped columns between two Parquet deliveries of a source.
+
+    Returns one row per column of either delivery, with its type and its number of non-null values
+    in each, which shows how much data a change affects. Both schemas are taken from the files.
+    """
     return schema_drift(spark.read.parquet(old_dir), spark.read.parquet(new_dir))

@@ -1,4 +1,9 @@
-"""The shop's customers and products over time: a replica, type-2 histories and their readers."""
+"""The shop's customers and products over time: a replica, type-2 histories and their readers.
+
+A history sees its source once per load, as a nightly snapshot would, so a change that is undone
+within one load leaves no version. A change without `updated_at` can't date a version and is
+ignored. `version_no` counts from 1 per key, and `scd_id` identifies a version for good.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -7,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelspark.operators.changes import ChangeFeed, is_delete
-from funnelspark.operators.history import current_versions, snapshot, versions_as_of, with_version
+from funnelspark.operators.history import (
+    IS_CURRENT,
+    current_versions,
+    replay_snapshots,
+    snapshot,
+    versions_as_of,
+    with_version,
+)
 from funnelspark.operators.incremental import apply_changes, pending_loads
 from funnelspark.plans.exports.layouts import LINES, order_export
 from funnelspark.plans.shop.feeds import (
@@ -23,11 +35,18 @@ from funnelspark.sources.table import Table, Warehouse
 TRACKED_CUSTOMER_COLUMNS = ("email", "city")
 TRACKED_PRODUCT_COLUMNS = ("product_name", "price", "category_id")
 
+PRODUCT_HISTORY = "product_history"
+
 
 def customer_replica_sync(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Mirror the shop's customers by applying their inserts, updates and deletes, load by load."""
+    """Mirror the shop's customers by applying their inserts, updates and deletes, load by load.
+
+    Returns one row per customer who isn't deleted. The change with the greatest `change_seq`
+    decides, whichever load brings it. The stored replica also keeps deletes, so that an older
+    change arriving late can't bring a customer back.
+    """
     feed = customer_feed(Sources(spark, source_dir))
     replica = Warehouse(spark, warehouse_dir).table("customer_replica")
     columns = ["customer_id", "change_seq", "change_type", *CUSTOMER_COLUMNS]
@@ -40,36 +59,49 @@ def customer_replica_sync(
 def customer_snapshot_check(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Keep a history of customers, with a new version whenever email or city changes."""
+    """Keep a history of customers, with a new version whenever email or city changes.
+
+    Returns one row per version. Comparing values catches changes for which the application didn't
+    move `updated_at` on. A deleted customer's last version stays open.
+    """
     history = Warehouse(spark, warehouse_dir).table("customer_history_by_check")
-    return _snapshot_customers(Sources(spark, source_dir), history, TRACKED_CUSTOMER_COLUMNS)
+    feed = customer_feed(Sources(spark, source_dir))
+    return _catch_up(history, feed, CUSTOMER_COLUMNS, TRACKED_CUSTOMER_COLUMNS).drop(IS_CURRENT)
 
 
 def customer_snapshot_timestamp(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Keep a history of customers, with a new version whenever `updated_at` moves forward."""
+    """Keep a history of customers, with a new version whenever `updated_at` moves forward.
+
+    Returns one row per version. This trusts the application's clock: it records a change in any
+    column, but misses one without a newer time. A deleted customer's last version stays open.
+    """
     history = Warehouse(spark, warehouse_dir).table("customer_history_by_timestamp")
-    return _snapshot_customers(Sources(spark, source_dir), history, None)
+    feed = customer_feed(Sources(spark, source_dir))
+    return _catch_up(history, feed, CUSTOMER_COLUMNS, None).drop(IS_CURRENT)
 
 
 def product_snapshot_check(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Keep a history of products, with a new version whenever name, price or category changes."""
-    feed = _dated(product_feed(Sources(spark, source_dir)))
-    history = Warehouse(spark, warehouse_dir).table("product_history")
-    for load in pending_loads(feed, history):
-        products = feed.advanced_by(load, *PRODUCT_COLUMNS)
-        snapshot(history, products, feed.key, check_columns=TRACKED_PRODUCT_COLUMNS, batch=load)
-    return history.read()
+    """Keep a history of products, with a new version whenever name, price or category changes.
+
+    Returns one row per version. A price that changes back opens a version like any other change.
+    """
+    history = Warehouse(spark, warehouse_dir).table(PRODUCT_HISTORY)
+    feed = product_feed(Sources(spark, source_dir))
+    return _catch_up(history, feed, PRODUCT_COLUMNS, TRACKED_PRODUCT_COLUMNS).drop(IS_CURRENT)
 
 
 def dim_products_current(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Bring the product history up to date and read the versions that are valid now."""
-    history = product_snapshot_check(spark, source_dir, warehouse_dir)
+    """Read each product's present name, price and category from the stored product history.
+
+    A history that doesn't exist yet is first built from all loads so far.
+    """
+    history = _product_history(Sources(spark, source_dir), warehouse_dir)
     return current_versions(history).select("product_id", *TRACKED_PRODUCT_COLUMNS)
 
 
@@ -80,18 +112,28 @@ def products_as_of(
     *,
     moment: datetime = datetime(2024, 1, 1),
 ) -> DataFrame:
-    """Bring the product history up to date and read the versions that were valid at a moment."""
-    history = product_snapshot_check(spark, source_dir, warehouse_dir)
-    return versions_as_of(history, moment).drop("created_at", "scd_id")
+    """Read the product versions that were valid at a moment from the stored product history.
+
+    Products whose history starts later are absent. Where a product's times ran backwards, several
+    of its versions may cover the moment, and all are returned. A history that doesn't exist yet is
+    first built from all loads so far.
+    """
+    history = _product_history(Sources(spark, source_dir), warehouse_dir)
+    return versions_as_of(history, moment).drop("created_at", "scd_id", IS_CURRENT)
 
 
 def order_lines_list_price(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Compare each order line's price with the list price valid at the start of its order day."""
-    history = product_snapshot_check(spark, source_dir, warehouse_dir)
-    export = order_export(Sources(spark, source_dir))
-    lines = export.entries(LINES, "product_id", "order_date", "unit_price")
+    """Compare each order line's price with the list price valid at the start of its order day.
+
+    Returns one row per order line; a negative `price_gap` is a discount. A line whose product had
+    no version at that time stays, with nulls. The prices come from the stored product history,
+    which is first built if it doesn't exist yet.
+    """
+    sources = Sources(spark, source_dir)
+    history = _product_history(sources, warehouse_dir)
+    lines = order_export(sources).entries(LINES, "product_id", "order_date", "unit_price")
     ordered_at = F.col("order_date").cast("timestamp_ntz")
     return (
         with_version(lines, history, "product_id", ordered_at, ["price"])
@@ -100,17 +142,28 @@ def order_lines_list_price(
     )
 
 
-def _snapshot_customers(
-    sources: Sources, history: Table, check_columns: Sequence[str] | None
+def _catch_up(
+    history: Table, feed: ChangeFeed, columns: Sequence[str], check_columns: Sequence[str] | None
 ) -> DataFrame:
-    feed = _dated(customer_feed(sources))
+    """Take one snapshot for each load that the history lacks, and return the stored history."""
+    feed = feed.where(F.col("updated_at").isNotNull())
     for load in pending_loads(feed, history):
-        changed = feed.advanced_by(load, "change_type", *CUSTOMER_COLUMNS)
-        customers = changed.where(~is_delete()).drop("change_type")
-        snapshot(history, customers, feed.key, check_columns=check_columns, batch=load)
+        snapshot(
+            history,
+            feed.advanced_by(load, *columns),
+            feed.key,
+            check_columns=check_columns,
+            batch=load,
+            keys_are_unique=True,
+        )
     return history.read()
 
 
-def _dated(feed: ChangeFeed) -> ChangeFeed:
-    """A change without a time can't start a version."""
-    return feed.where(F.col("updated_at").isNotNull())
+def _product_history(sources: Sources, warehouse_dir: str | None) -> DataFrame:
+    history = Warehouse(sources.spark, warehouse_dir).table(PRODUCT_HISTORY)
+    if history.exists():
+        return history.read()
+    feed = product_feed(sources)
+    values = [name for name in PRODUCT_COLUMNS if name != "updated_at"]
+    versions = replay_snapshots(feed, values, TRACKED_PRODUCT_COLUMNS)
+    return history.replace(versions, IS_CURRENT, feed.last_load())

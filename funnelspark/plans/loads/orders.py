@@ -8,8 +8,8 @@ from funnelspark.functions.measures import total
 from funnelspark.operators.changes import ChangeFeed
 from funnelspark.operators.incremental import (
     append,
+    beyond_mark,
     delete_insert,
-    high_water_mark,
     merge,
     new_rows,
     pending_loads,
@@ -33,24 +33,36 @@ def orders_incremental_merge(
 ) -> DataFrame:
     """Merge the orders updated after the table's high-water mark, or rebuild the table.
 
-    The mark misses late rows, rows tied with it and rows without a time. `full_refresh` ignores
-    what is stored and so picks those up; the old table stays readable until the new one is whole.
+    Returns one row per order, with the load that last wrote it as `merged_in_load`. The mark is
+    the greatest stored `updated_at`. It keeps each run small, but misses late rows, rows tied with
+    it and rows without a time. `full_refresh` ignores what is stored and so picks those up; the
+    old table stays readable until the new one is whole.
     """
     feed = order_feed(Sources(spark, source_dir))
     table = Warehouse(spark, warehouse_dir).table(MERGED_TABLE)
     if full_refresh:
-        load = max(feed.loads(), default=None)
+        load = feed.last_load()
         return table.replace(_stamped(feed.current(*MERGED_COLUMNS), load), batch=load)
     for load in pending_loads(feed, table):
-        rows = _stamped(_beyond_mark(feed, load, table, "updated_at"), load)
-        merge(table, rows, ["order_id"], batch=load, on_schema_change=on_schema_change)
+        merge(
+            table,
+            _stamped(_orders_beyond_mark(feed, load, table, "updated_at"), load),
+            ["order_id"],
+            batch=load,
+            on_schema_change=on_schema_change,
+            keys_are_unique=True,
+        )
     return table.read()
 
 
 def orders_full_refresh(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the merged order table and mark each row that the increments had missed."""
+    """Rebuild the merged order table and mark each row that the increments had missed.
+
+    Returns one row per order. `repair` is 'added' if the table lacked the order, 'changed' if it
+    held other values, and else 'same'. The share of repairs tells how often a rebuild is due.
+    """
     warehouse_dir = Warehouse(spark, warehouse_dir).path
     merged = orders_incremental_merge(spark, source_dir, warehouse_dir)
     rebuilt = orders_incremental_merge(spark, source_dir, warehouse_dir, full_refresh=True)
@@ -64,7 +76,11 @@ def orders_full_refresh(
 def orders_incremental_append(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Append to a log each load's order versions that were updated after the log's latest."""
+    """Append to a log each load's order versions that were updated after the log's latest.
+
+    Returns the whole log. This is the cheapest strategy, as no stored file is ever rewritten.
+    There is no key, so repeated rows and all versions of an order stay. Late rows are missed.
+    """
     feed = order_feed(Sources(spark, source_dir))
     table = Warehouse(spark, warehouse_dir).table("orders_appended")
     for load in pending_loads(feed, table):
@@ -75,7 +91,11 @@ def orders_incremental_append(
 def orders_delete_insert(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replace the stored rows of every order in a load by all the rows that the load has of it."""
+    """Replace the stored rows of every order in a load by all the rows that the load has of it.
+
+    Returns the whole table. It suits sources that deliver a key again as a whole: the last load
+    to mention an order wins, even with an older version, and its repeated rows stay.
+    """
     feed = order_feed(Sources(spark, source_dir))
     table = Warehouse(spark, warehouse_dir).table("orders_redelivered")
     for load in pending_loads(feed, table):
@@ -88,32 +108,39 @@ def daily_customer_orders_incremental(
 ) -> DataFrame:
     """Add the new days to a date-partitioned table of orders and sales per day and customer.
 
-    A stored day is never corrected, so a run writes only new partitions.
+    Returns one row per day and customer, null being a value of both. A run takes only the days
+    after the last one stored and so writes only new partitions. The price is that a stored day is
+    never corrected, even if it was incomplete.
     """
     feed = order_feed(Sources(spark, source_dir))
     table = Warehouse(spark, warehouse_dir).table("daily_customer_orders")
     for load in pending_loads(feed, table):
-        orders = _beyond_mark(feed, load, table, "order_date")
+        orders = _orders_beyond_mark(feed, load, table, "order_date")
         days = orders.groupBy(day_of("order_date").alias("order_date"), "customer_id").agg(
             F.count("*").alias("order_count"),
             total("total_amount").alias("total_sales"),
             F.max("updated_at").alias("last_updated"),
         )
-        keys = ["order_date", "customer_id"]
-        merge(table, _stamped(days, load), keys, batch=load, partition_by="order_date")
+        merge(
+            table,
+            _stamped(days, load),
+            ["order_date", "customer_id"],
+            batch=load,
+            partition_by="order_date",
+            keys_are_unique=True,
+        )
     return table.read()
 
 
-def _beyond_mark(feed: ChangeFeed, load: int | None, table: Table, column: str) -> DataFrame:
+def _orders_beyond_mark(feed: ChangeFeed, load: int | None, table: Table, column: str) -> DataFrame:
     """The current orders, as of a load, that lie beyond the table's mark on a column.
 
     An order that this load didn't change was already weighed by the run before.
     """
-    mark = high_water_mark(table, column)
-    if mark is None:
+    is_new = beyond_mark(table, column)
+    if is_new is None:
         return feed.through(load).current(*MERGED_COLUMNS)
-    as_stored = F.col(column).cast(table.files().schema[column].dataType)
-    return feed.advanced_by(load, *MERGED_COLUMNS).where(as_stored > mark)
+    return feed.advanced_by(load, *MERGED_COLUMNS).where(is_new)
 
 
 def _stamped(rows: DataFrame, load: int | None) -> DataFrame:

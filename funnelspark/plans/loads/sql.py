@@ -16,7 +16,7 @@ def _source_per_run(feed: str, key: str, condition: str = "true") -> str:
 
 
 def _beyond_mark(offered: str, column: str) -> str:
-    """A run takes its greatest value, so the mark is the greatest that earlier runs were offered."""
+    """A run takes its greatest value, so the mark is the greatest offered to earlier runs."""
     return f"""
     WITH offered AS ({offered}), marks AS (
         SELECT run, max(max({column})) OVER ({_EARLIER_RUNS}) AS mark FROM offered GROUP BY run

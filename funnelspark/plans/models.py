@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.errors import BuildError
+from funnelspark.functions.measures import or_zero
+from funnelspark.sources.raw import literal_table
+from funnelspark.sources.schemas import TEXT, schema_of
 from funnelspark.sources.table import Warehouse
 
 log = logging.getLogger(__name__)
@@ -98,13 +101,12 @@ def build_models(warehouse: Warehouse, models: Sequence[Model]) -> dict[str, Dat
 
 def row_counts(models: Sequence[Model], built: Mapping[str, DataFrame]) -> DataFrame:
     """One row per model: `model`, `layer`, `materialized` and its stored `row_count`."""
-    counts = (
-        built[model.name].agg(
-            F.lit(model.name).alias("model"),
-            F.lit(model.layer).alias("layer"),
-            F.lit(model.materialized).alias("materialized"),
-            F.count("*").alias("row_count"),
-        )
-        for model in models
+    labelled = (built[model.name].select(F.lit(model.name).alias("model")) for model in models)
+    counts = reduce(DataFrame.union, labelled).groupBy("model").count()
+    listed = literal_table(
+        counts.sparkSession,
+        ((model.name, model.layer, model.materialized) for model in models),
+        schema_of(model=TEXT, layer=TEXT, materialized=TEXT),
     )
-    return reduce(DataFrame.unionByName, counts)
+    row_count = or_zero("count").alias("row_count")
+    return listed.join(counts, "model", "left").select(*listed.columns, row_count)

@@ -14,7 +14,12 @@ CUSTOMER_MASKS = {"phone_number": mask_phone, "email": mask_email, "representati
 
 
 def customers_masked_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Offer the customer master as the view `customers_masked`, with personal columns masked."""
+    """Offer the customer master as the view `customers_masked`, with personal columns masked.
+
+    It is for readers who may see who the customers are but not how to reach people there. Phone
+    numbers keep their last four characters, email addresses their domain and the representative's
+    name its first character. The source isn't changed.
+    """
     customers = trim_text(Sources(spark, source_dir).read("crm_customers"))
     offered = customers.select("customer_id", "customer_name", *CUSTOMER_MASKS, "channel_id")
     masked = apply_to_columns(offered, CUSTOMER_MASKS)
@@ -34,7 +39,12 @@ def access_grants(sales_persons: DataFrame) -> DataFrame:
 def events_row_level_access(
     spark: SparkSession, source_dir: str, *, viewer_id: str | None = None
 ) -> DataFrame:
-    """List the events that each sales person may see, or only those of one viewer."""
+    """List the events that each sales person may see, or only those of one viewer.
+
+    People see their own events and those of their direct reports, and no further down. Returns one
+    row per viewer and visible event. A viewer who isn't in the master sees nothing, and nobody sees
+    the events of such a person.
+    """
     sources = Sources(spark, source_dir)
     grants = access_grants(staged(sources, "sales_persons"))
     grants = optional_filter(grants, "viewer_id", viewer_id)

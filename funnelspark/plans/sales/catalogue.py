@@ -47,10 +47,9 @@ def expand_catalogue(categories: DataFrame, services: DataFrame, seed: int = 0)
     """
     last_variant = F.pmod(F.hash("category_id", "service_id", F.lit(seed)), len(NAME_TEMPLATES))
     names = (F.format_string(name, "category_name", "service_name") for name in NAME_TEMPLATES)
+    offered = F.slice(F.array(*names), 1, last_variant + 1)
     variants = repeat_per_member(categories, services).select(
-        "category_id",
-        "service_id",
-        F.posexplode(F.slice(F.array(*names), 1, last_variant + 1)).alias("variant", "product_name"),
+        "category_id", "service_id", F.posexplode(offered).alias("variant", "product_name")
     )
     products = add_row_number(variants, "product_id", ["category_id", "service_id", "variant"])
     return products.select("product_id", "product_name", "category_id", "service_id")
@@ -74,14 +73,24 @@ def load_catalogue(sources: Sources, destination: Destination, seed: int = 0) ->
 def product_master_load(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, seed: int = 0
 ) -> DataFrame:
-    """Load the product master into a folder and list its products per category and service."""
+    """Load the product master into a folder and list its products per category and service.
+
+    Every category is offered with every service, as one to three products. The tables `categories`,
+    `services` and `products` are replaced, and the result is read back from them.
+    `product_master_delivery` does the same for a SQL warehouse.
+    """
     destination = FolderDestination(Warehouse(spark, warehouse_dir))
     load_catalogue(Sources(spark, source_dir), destination, seed)
     return _products_per_pair(destination)
 
 
 def product_master_delivery(spark: SparkSession, source_dir: str, *, seed: int = 0) -> DataFrame:
-    """Load the product master into the SQL warehouse or folder that the session's settings name."""
+    """Load the product master into the SQL warehouse or folder that the session's settings name.
+
+    Set either `spark.funnelspark.destination.folder`, or all of `.url`, `.schema`, `.user` and
+    `.password`; the job stops before reading anything if a setting is missing. Tables and result
+    are those of `product_master_load`.
+    """
     destination = destination_from_settings(spark)
     load_catalogue(Sources(spark, source_dir), destination, seed)
     return _products_per_pair(destination)

@@ -10,7 +10,7 @@ from funnelspark.functions.dates import month_label, month_of, within_days
 from funnelspark.functions.keys import product_number
 from funnelspark.functions.measures import or_zero, total_or_zero
 from funnelspark.operators.cleaning import trim_text
-from funnelspark.operators.data_tests import ColumnRule, own_key, run_data_tests
+from funnelspark.operators.data_tests import ColumnRule, failing_values, own_key, run_data_tests
 from funnelspark.operators.joins import lookup
 from funnelspark.operators.quality import null_profile, repeated_keys
 from funnelspark.plans.date_dimension import FIRST_DAY, LAST_DAY
@@ -33,6 +33,7 @@ STAR_RULES = (
     ColumnRule("mart_yoy_comparison", "year_month", not_null=True),
     *(ColumnRule("mart_funnel_long", column, not_null=True) for column in FUNNEL_KEY),
 )
+TESTED_TABLES = sorted({rule.model for rule in STAR_RULES})
 
 LARGE_SOURCES = ("opportunity_events", "crm_customers", "sales_persons")
 KEYED_SOURCES = (*LARGE_SOURCES, "branches", "stages")
@@ -41,10 +42,28 @@ KEYED_SOURCES = (*LARGE_SOURCES, "branches", "stages")
 def star_data_tests(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Run the declared tests on a stored sales warehouse; without one, on a fresh build."""
-    tested = {rule.model for rule in STAR_RULES}
-    warehouse = _given_or_built(Sources(spark, source_dir), warehouse_dir, *tested)
-    return run_data_tests(warehouse.read, STAR_RULES)
+    """Run the declared tests on a stored sales warehouse; without one, on a fresh build.
+
+    Returns one row per test, also stored as `data_test_results`. Each table's own key must be
+    unique and filled, the fact's keys must be filled and exist in their dimensions, and the marts'
+    grouping columns must be filled. All tests run even if some fail; on the command line, any
+    failure makes the exit code 1.
+    """
+    warehouse = _given_or_built(Sources(spark, source_dir), warehouse_dir, *TESTED_TABLES)
+    tables = {name: warehouse.read(name) for name in TESTED_TABLES}
+    return warehouse.store("data_test_results", run_data_tests(tables, STAR_RULES))
+
+
+def star_test_failures(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """List the values that make the sales warehouse's tests fail, so that they can be repaired.
+
+    Returns one row per test and offending value, such as a repeated event id or a date key outside
+    the calendar, with the number of rows that have it. Without a warehouse, a fresh build is used.
+    """
+    warehouse = _given_or_built(Sources(spark, source_dir), warehouse_dir, *TESTED_TABLES)
+    return failing_values({name: warehouse.read(name) for name in TESTED_TABLES}, STAR_RULES)
 
 
 def warehouse_reconciliation(
@@ -52,8 +71,9 @@ def warehouse_reconciliation(
 ) -> DataFrame:
     """Follow monthly rows and contract amounts from the source into the stored fact and funnel.
 
-    Without a warehouse, a fresh build is checked. A month doesn't match if repeated master rows
-    have multiplied its events, or if the source has moved on since the build.
+    One row per month in the source, events without a time forming one more. A month doesn't match
+    if repeated master rows have multiplied its events, or if the source has moved on since the
+    build. Without a warehouse, a fresh build is checked.
     """
     sources = Sources(spark, source_dir)
     warehouse = _given_or_built(sources, warehouse_dir, FACT, "mart_funnel_long")
@@ -79,7 +99,11 @@ def warehouse_reconciliation(
 
 
 def source_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the business ids that a sales source repeats, before they multiply fact rows."""
+    """List the business ids that a sales source repeats, before they multiply fact rows.
+
+    One row per source and trimmed id with several rows. A `variant_count` of 1 means harmless
+    copies; more means that the id stands for rows that disagree.
+    """
     sources = Sources(spark, source_dir)
 
     def duplicates(name: str) -> DataFrame:
@@ -91,7 +115,11 @@ def source_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def source_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count nulls, blanks and padded values in each column of the large sales sources."""
+    """Count nulls, blanks and padded values in each column of the large sales sources.
+
+    One row per source and column, measured before any cleaning. It shows how much staging has to
+    repair, and a jump between two runs points to a change in the source system.
+    """
     sources = Sources(spark, source_dir)
     profiles = (
         null_profile(sources.read(name)).select(F.lit(name).alias("table_name"), "*")
@@ -105,8 +133,9 @@ def event_quarantine(
 ) -> DataFrame:
     """Split the sales events into a clean table and a quarantine, and list what each row failed.
 
-    An event needs an id, a known person, customer, product, branch and stage, and a time within
-    the calendar.
+    An event needs an id, a known person, customer, product, branch and stage, and a time within the
+    calendar. Every source row ends up, with trimmed ids, in either `events_clean` or
+    `events_quarantine`. Returns the latter, where `failed_columns` names the reasons.
     """
     judged = materialize(_with_failed_columns(Sources(spark, source_dir)))
     is_clean = F.col("failed_columns") == ""

@@ -1,7 +1,8 @@
 """Following deals through the funnel.
 
 The sales system has no deal id: a deal is the events that share a customer, a product code and a
-sales person.
+sales person. Events that lack one of the three, or a time, belong to no deal. A deal is won by an
+event with a contract amount above 0 and lost by an event in a stage for lost deals.
 """
 
 from calendar import monthrange
@@ -33,8 +34,8 @@ def deal_events(sources: Sources) -> DataFrame:
     `is_won`, `is_lost` and `is_proposal` are never null. `step` is the furthest funnel step that
     the event's stage stands for.
     """
-    order = F.col("stage_order")
-    roles = staged(sources, "stages").groupBy("stage_id").agg(
+    stages, order = staged(sources, "stages"), F.col("stage_order")
+    roles = stages.groupBy("stage_id").agg(
         F.bool_or(order == PROPOSAL_ORDER).alias("is_proposal"),
         F.bool_or(order == LOST_ORDER).alias("is_lost"),
         F.max(F.when(order != LOST_ORDER, order)).alias("step"),
@@ -46,7 +47,11 @@ def deal_events(sources: Sources) -> DataFrame:
 def fact_deal_process(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store one row per deal with the days of its start, proposal, contract and loss."""
+    """Store one row per deal with the days of its start, proposal, contract and loss.
+
+    This accumulating snapshot shows how long deals take. A milestone is the first day on which it
+    was reached, else null. `outcome` is 'won', even after a loss, or else 'lost' or 'open'.
+    """
     milestones = {
         "start_date": F.lit(True),
         "proposal_date": F.col("is_proposal"),
@@ -70,9 +75,15 @@ def fact_deal_process(
 
 
 def funnel_cohort_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For the deals started in each month, count those that got at least as far as each step."""
+    """For the deals started in each month, count those that got at least as far as each step.
+
+    One row per starting month and funnel step. Unlike the funnel mart, which counts a month's
+    events, this follows the same deals through time. A deal that skipped a step counts as having
+    passed it, so `conversion_rate` never rises along the funnel.
+    """
     sources = Sources(spark, source_dir)
-    deals = deal_events(sources).groupBy(*DEAL).agg(
+    events = deal_events(sources)
+    deals = events.groupBy(*DEAL).agg(
         month_of(F.min("event_timestamp")).alias("cohort"), F.max("step").alias("furthest")
     )
     steps = staged(sources, "stages").select("stage_order").distinct()
@@ -87,7 +98,12 @@ def funnel_cohort_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the deals' moves from one stage to the next and measure how long they took."""
+    """Count the deals' moves from one stage to the next and measure how long they took.
+
+    One row per pair of stage ids that follow each other in some deal, steps back and stays
+    included, with the mean and the longest wait in seconds. It shows where deals stall. An event
+    that was sent twice counts once; events at the same time go by stage id.
+    """
     order = ["event_timestamp", "stage_id"]
     visits = _events_of_deals(Sources(spark, source_dir)).select(*DEAL, *order).dropna().distinct()
     moves = with_previous(visits, DEAL, order, order).where(F.col("previous").isNotNull())
@@ -111,12 +127,16 @@ def open_deals_month_end(
 ) -> DataFrame:
     """Store the open deals and their expected amount per stage at the end of each month.
 
+    One row per month and stage id. A deal is open until it is won or lost, and it counts once, with
+    the stage and amount of its latest event so far.
+
     A deal is first reduced to one state per month with events, earlier events falling into the
     first month, so the period bounds what one task sees of even the busiest deal.
     """
     first, last = first_month.replace(day=1), last_month.replace(day=1)
     last_day = last.replace(day=monthrange(last.year, last.month)[1])
     events = deal_events(Sources(spark, source_dir))
+    so_far = Window.partitionBy(*DEAL).orderBy("month")
     states = (
         events.where(within_days("event_timestamp", None, last_day))
         .groupBy(*DEAL, F.greatest(month_of("event_timestamp"), F.lit(first)).alias("month"))
@@ -124,7 +144,7 @@ def open_deals_month_end(
             F.max(F.struct("event_timestamp", "stage_id", "expected_amount")).alias("latest"),
             F.bool_or(F.col("is_won") | F.col("is_lost")).alias("closes"),
         )
-        .withColumn("is_closed", F.bool_or("closes").over(Window.partitionBy(*DEAL).orderBy("month")))
+        .withColumn("is_closed", F.bool_or("closes").over(so_far))
     )
     snapshot = (
         carry_forward(states, DEAL, "month", last, unit="month")

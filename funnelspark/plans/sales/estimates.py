@@ -18,7 +18,9 @@ PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def approx_customer_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the distinct customers per month and branch; null marks a subtotal.
 
-    Subtotals merge the sketches of the finest groups, so each event is handled once.
+    `row_count` is exact, and `approx_customers` is typically within 2%. Events without a time, a
+    branch or a customer are left out. Subtotals merge the sketches of the finest groups, so each
+    event is handled once.
     """
     events = staged(Sources(spark, source_dir), "opportunity_events")
     # The sketch would skip an empty id; its hash counts like any other.
@@ -36,7 +38,11 @@ def approx_customer_reach(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_contract_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of contract size per month."""
+    """Estimate the median and upper percentiles of contract size per month.
+
+    A few huge contracts distort the mean; these figures show the usual size and the tail. Each is
+    the amount of one of the month's contracts, off by at most a thousandth of them in rank.
+    """
     events = Sources(spark, source_dir).read("opportunity_events")
     sizes = F.percentile_approx("contract_amount", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     return (

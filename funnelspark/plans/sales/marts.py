@@ -51,16 +51,18 @@ def with_japanese_labels(mart: DataFrame) -> DataFrame:
 def funnel_entries(
     events: DataFrame, stages: DataFrame, stage: str, first_year: int = FIRST_YEAR
 ) -> DataFrame:
-    """Each event's id with its month and funnel stage, found by the id or key column `stage`."""
+    """Each event id once per month and funnel stage, found by the id or key column `stage`."""
     known = stages.select(stage, "stage_name", "stage_order")
-    return lookup(_from_year(events, first_year), known, [stage], "inner").select(
-        month_of("event_timestamp").alias("month"), "stage_name", "stage_order", "event_id"
+    return (
+        lookup(_from_year(events, first_year), known, [stage], "inner")
+        .select(month_of("event_timestamp").alias("month"), "stage_name", "stage_order", "event_id")
+        .distinct()
     )
 
 
 def count_funnel(entries: DataFrame) -> DataFrame:
-    """Distinct events per month and stage, from a table or a stream of `funnel_entries`."""
-    counts = entries.distinct().groupBy("month", "stage_name", "stage_order")
+    """The number of `funnel_entries` with an id, per month and stage."""
+    counts = entries.groupBy("month", "stage_name", "stage_order")
     return counts.agg(F.count("event_id").alias("event_count")).select(
         month_label("month").alias("year_month"), "stage_name", "stage_order", "event_count"
     )

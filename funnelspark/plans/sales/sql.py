@@ -219,42 +219,56 @@ FROM (
 """
 
 
-def _tests(model: str, column: str, *tests: str) -> str:
-    failing = {
-        "unique": f"SELECT 1 FROM {model} GROUP BY {column} HAVING count({column}) > 1",
-        "not_null": f"SELECT 1 FROM {model} WHERE {column} IS NULL",
+_DIMENSIONS = ("date", "sales_person", "customer", "branch", "product", "stage")
+
+_TESTED_COLUMNS = [
+    *((f"dim_{name}", f"{name}_key", "unique not_null") for name in _DIMENSIONS),
+    *(("fact_opportunity_events", f"{name}_key", "not_null relationships") for name in _DIMENSIONS),
+    ("fact_opportunity_events", "event_id", "unique not_null"),
+    ("fact_opportunity_events", "event_timestamp", "not_null"),
+    ("mart_yoy_comparison", "year_month", "not_null"),
+    ("mart_funnel_long", "year_month", "not_null"),
+    ("mart_funnel_long", "stage_name", "not_null"),
+    ("mart_funnel_long", "stage_order", "not_null"),
+]
+
+
+def _offenders(model: str, column: str, test: str) -> str:
+    fails = {
+        "unique": f"count({column}) > 1",
+        "not_null": f"{column} IS NULL",
         "relationships": f"""
-            SELECT 1 FROM {model} ANTI JOIN dim_{column.removesuffix("_key")} USING ({column})
-            WHERE {column} IS NOT NULL
+            {column} IS NOT NULL
+            AND {column} NOT IN (SELECT {column} FROM dim_{column.removesuffix("_key")})
         """,
     }
-    return " UNION ALL ".join(
-        f"SELECT '{model}', '{column}', '{test}', count(*) FROM ({failing[test]})" for test in tests
+    return f"""
+    SELECT {column}::VARCHAR AS value, count(*) AS row_count
+    FROM {model} GROUP BY {column} HAVING {fails[test]}
+    """
+
+
+def _per_test(columns: str) -> str:
+    results = " UNION ALL ".join(
+        f"""
+        SELECT '{model}' AS model, '{column}' AS column_name, '{test}' AS test, {columns}
+        FROM ({_offenders(model, column, test)})
+        """
+        for model, column, tests in _TESTED_COLUMNS
+        for test in tests.split()
     )
+    return f"WITH {_STAR_TABLES} {results}"
 
 
-_KEY_TESTS = " UNION ALL ".join(
-    f"""
-    {_tests(f"dim_{name}", f"{name}_key", "unique", "not_null")}
-    UNION ALL {_tests("fact_opportunity_events", f"{name}_key", "not_null", "relationships")}
+FAILING_VALUES = _per_test("value, row_count")
+
+DATA_TEST_FAILURES = _per_test(
+    """
+    if(test = 'unique', count(*), coalesce(sum(row_count), 0))::BIGINT AS failures,
+    count(*) = 0 AS passed
     """
-    for name in ("date", "sales_person", "customer", "branch", "product", "stage")
 )
 
-DATA_TEST_FAILURES = f"""
-WITH {_STAR_TABLES}
-SELECT *, failures = 0 AS passed
-FROM (
-    {_KEY_TESTS}
-    UNION ALL {_tests("fact_opportunity_events", "event_id", "unique", "not_null")}
-    UNION ALL {_tests("fact_opportunity_events", "event_timestamp", "not_null")}
-    UNION ALL {_tests("mart_yoy_comparison", "year_month", "not_null")}
-    UNION ALL {_tests("mart_funnel_long", "year_month", "not_null")}
-    UNION ALL {_tests("mart_funnel_long", "stage_name", "not_null")}
-    UNION ALL {_tests("mart_funnel_long", "stage_order", "not_null")}
-) results(model, column_name, test, failures)
-"""
-
 MONTHLY_RECONCILIATION = f"""
 WITH source AS (
     SELECT strftime(event_timestamp, '%Y-%m') AS year_month, count(*) AS source_rows,
@@ -425,7 +439,23 @@ FROM (SELECT trim(COLUMNS(*), ' ') FROM crm_customers)
 VISIBLE_EVENTS = f"""
 WITH people AS ({STAGED_SALES_PERSONS})
 SELECT viewer_id, event_id, sales_person_id, customer_id, event_timestamp, contract_amount
-FROM (SELECT DISTINCT unnest([sales_person_id, manager_id]) AS viewer_id, sales_person_id FROM people)
+FROM (
+    SELECT DISTINCT unnest([sales_person_id, manager_id]) AS viewer_id, sales_person_id FROM people
+)
 JOIN ({_TRIMMED_EVENTS}) USING (sales_person_id)
 WHERE viewer_id IN (SELECT sales_person_id FROM people)
 """
+
+EXACT_CUSTOMER_REACH = f"""
+SELECT strftime(event_timestamp, '%Y-%m') AS year_month, branch_id, count(*) AS row_count,
+    count(DISTINCT customer_id) AS customers
+FROM ({STAGED_EVENTS})
+WHERE event_timestamp IS NOT NULL AND branch_id IS NOT NULL AND customer_id IS NOT NULL
+GROUP BY CUBE (year_month, branch_id)
+"""
+
+CONTRACT_SIZES = """
+SELECT strftime(event_timestamp, '%Y-%m') AS year_month,
+    list(contract_amount ORDER BY contract_amount) AS amounts
+FROM opportunity_events WHERE contract_amount > 0 AND event_timestamp IS NOT NULL GROUP BY ALL
+"""

@@ -80,15 +80,25 @@ def create_staging_view(sources: Sources, name: str) -> DataFrame:
 
 
 def stg_opportunity_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Offer the sales events as a view, with trimmed ids and 0 for missing amounts."""
+    """Offer the sales events as a view, with trimmed ids and 0 for missing amounts.
+
+    The view `stg_opportunity_events` has one row per source row, repeats included, and shows files
+    that arrive later too. Only plain spaces are trimmed, and case is kept.
+    """
     return create_staging_view(Sources(spark, source_dir), "opportunity_events")
 
 
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Offer the customer master as a view, with trimmed text and lower-case email addresses."""
+    """Offer the customer master as a view, with trimmed text and lower-case email addresses.
+
+    The view `stg_customers` has one row per source row, repeats and null ids included.
+    """
     return create_staging_view(Sources(spark, source_dir), "customers")
 
 
 def stg_sales_persons(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Offer the sales people as a view, with trimmed text and lower-case email addresses."""
+    """Offer the sales people as a view, with trimmed text and lower-case email addresses.
+
+    The view `stg_sales_persons` has one row per source row, repeats and null ids included.
+    """
     return create_staging_view(Sources(spark, source_dir), "sales_persons")

@@ -64,7 +64,16 @@ def star_schema_build(
     calendar_file: str | None = None,
     first_year: int = marts.FIRST_YEAR,
 ) -> DataFrame:
-    """Build the whole sales warehouse and report each model's row count."""
+    """Build the whole sales warehouse and report each model's row count.
+
+    Creates ten staging views, then stores six dimensions, the event fact and the funnel and
+    year-over-year marts, each replacing its earlier version. Dirty rows never stop the build;
+    `star_data_tests` reports them. If a model fails, the others are still built unless they read
+    it, and the job then fails. Running it again completes a build that failed or was stopped.
+
+    `calendar_file` is a CSV file for the date dimension, by default the years 2020 to 2030. The
+    marts use events from `first_year` on.
+    """
     sources = Sources(spark, source_dir)
     models = sales_models(
         sources, create_views=True, calendar_file=calendar_file, first_year=first_year
@@ -75,38 +84,64 @@ def star_schema_build(
 def dim_sales_person(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the sales person dimension."""
+    """Store the sales person dimension.
+
+    One row per row of the master, with `sales_person_key` counting from 1 in order of id.
+    `manager_id` stays the manager's business id and isn't checked.
+    """
     return _build_table(spark, source_dir, warehouse_dir, "dim_sales_person")
 
 
 def dim_customer(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the customer dimension, with channel attributes."""
+    """Store the customer dimension, with channel attributes.
+
+    One row per row of the master, with `customer_key` counting from 1 in order of id. `channel_key`
+    numbers the channel ids that customers use, listed or not. A customer of an unlisted channel has
+    no `channel_name`.
+    """
     return _build_table(spark, source_dir, warehouse_dir, "dim_customer")
 
 
 def dim_branch(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store the branch dimension, with region attributes."""
+    """Store the branch dimension, with region attributes.
+
+    One row per branch and entry of its region, with `branch_key` counting from 1 in order of id.
+    `region_key` numbers the region ids that branches use, listed or not.
+    """
     return _build_table(spark, source_dir, warehouse_dir, "dim_branch")
 
 
 def dim_product(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the product dimension, with category and service."""
+    """Store the product dimension, with category and service.
+
+    One row per product, with `product_key` counting from 1 in order of id. An unlisted category or
+    service keeps its id as key and has no name.
+    """
     return _build_table(spark, source_dir, warehouse_dir, "dim_product")
 
 
 def dim_stage(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store the stage dimension, keyed in funnel order."""
+    """Store the stage dimension, keyed in funnel order.
+
+    One row per row of the stage list, with `stage_key` counting from 1 by `stage_order`. Stages
+    without an order come first.
+    """
     return _build_table(spark, source_dir, warehouse_dir, "dim_stage")
 
 
 def fact_opportunity_events(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the event fact, together with the five dimensions whose keys it holds."""
+    """Store the event fact, together with the five dimensions whose keys it holds.
+
+    One row each time a deal entered a stage, with its amounts and the day as `date_key`. No event
+    is dropped: a null, unknown or malformed id gives a null key. An id that a master repeats
+    multiplies its events; `source_key_duplicates` finds such ids beforehand.
+    """
     return _build_table(spark, source_dir, warehouse_dir, FACT)
 
 
@@ -118,7 +153,13 @@ def mart_funnel_long(
     first_year: int = marts.FIRST_YEAR,
     japanese_labels: bool = False,
 ) -> DataFrame:
-    """Store distinct events per month and stage, straight from staging, without the fact."""
+    """Store the sales funnel: the number of distinct events per month and stage.
+
+    The long form, one row per month, stage name and stage order, is what funnel charts read. Events
+    without a time or a known stage aren't counted, and stages without events have no row. Run
+    alone, the job reads the staged events and needs no fact. `japanese_labels` renames the returned
+    columns to the report headings.
+    """
     sources = Sources(spark, source_dir)
     events, stages = staged(sources, "opportunity_events"), staged(sources, "stages")
     funnel = marts.count_funnel(marts.funnel_entries(events, stages, "stage_id", first_year))
@@ -134,7 +175,14 @@ def mart_yoy_comparison(
     first_report_year: int = marts.FIRST_REPORT_YEAR,
     japanese_labels: bool = False,
 ) -> DataFrame:
-    """Store each month's results against a year earlier, straight from staging, without the fact."""
+    """Store each month's sales results beside those of the same month a year earlier.
+
+    One row per month with events. `deals` counts distinct events of any stage, `contracts` those
+    with a contract amount above 0, and `expected` and `amount` sum the two amounts. Each comes as
+    `_cur`, `_prev` and `_yoy`, the change in percent. Run alone, the job needs no fact: it weighs
+    each staged event by the number of rows that the fact would have for it. `japanese_labels`
+    renames the returned columns to the report headings.
+    """
     events = facts.events_with_copies(Sources(spark, source_dir))
     compared = marts.year_over_year(events, first_report_year=first_report_year)
     stored = Warehouse(spark, warehouse_dir).store("mart_yoy_comparison", compared)
@@ -144,7 +192,11 @@ def mart_yoy_comparison(
 def opportunity_events_wide(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the sales star as one flat event table, for analysis without joins."""
+    """Store the sales star as one flat event table, for analysis without joins.
+
+    One row per row of the event fact, with the names of its sales person, customer, product, branch
+    and stage in place of keys. An unknown id leaves its names null.
+    """
     wide = facts.wide_events(Sources(spark, source_dir))
     return Warehouse(spark, warehouse_dir).store("opportunity_events_wide", wide)
 
@@ -152,7 +204,12 @@ def opportunity_events_wide(
 def yoy_by_dimension(
     spark: SparkSession, source_dir: str, *, first_report_year: int = marts.FIRST_REPORT_YEAR
 ) -> DataFrame:
-    """Compare each month with a year earlier per region, branch, channel and service."""
+    """Compare each month with a year earlier per region, branch, channel and service.
+
+    One row per dimension, `member` name and month with events, measured as in
+    `mart_yoy_comparison`. Events without a name in a dimension form its null member. It shows where
+    a change in the totals comes from.
+    """
     wide = facts.wide_events(Sources(spark, source_dir))
     return marts.year_over_year_by_dimension(wide, first_report_year)
 

@@ -11,7 +11,12 @@ from funnelspark.sources.raw import Sources
 
 
 def sales_hierarchy_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show each sales person's own contracts and those of everyone who reports to them."""
+    """Show each sales person's own contracts and those of everyone who reports to them.
+
+    One row per person in the master. A team is the person and everybody below them at any depth,
+    each counted once even where people have two managers or manage each other. `levels_below` is
+    the team's depth.
+    """
     sources = Sources(spark, source_dir)
     contracts = (
         staged(sources, "opportunity_events")

@@ -17,23 +17,21 @@ from funnelspark.sources.raw import Sources
 NUMBERS = ("log_amount", "lacks_amount")
 CATEGORIES = ("channel_id", "category_id", "service_id", "branch_id")
 
-# Most categories have a small effect, so their weights are held back more than by default.
-PENALTY = 4.0
-
 
 def deal_win_scores(
     spark: SparkSession, source_dir: str, *, cutoff: date = date(2025, 1, 1)
 ) -> DataFrame:
     """Score the deals opened from `cutoff` on, learning from the deals closed before it.
 
-    A deal is described only by what was known when it was opened: its branch and expected amount,
-    its customer's channel and its product's category and service.
+    Returns one row per new deal with its `win_probability`, by which sales people can choose what
+    to work on. A deal is described only by what was known when it was opened: its branch and
+    expected amount, its customer's channel and its product's category and service.
     """
     sources = Sources(spark, source_dir)
     deals = materialize(_with_features(_deal_openings(sources, cutoff), sources))
     examples = deals.dropna(subset="label")
     opened = deals.where(F.col("started_at") >= wall_clock(cutoff))
-    scored = predict_probability(examples, opened, "win_probability", NUMBERS, CATEGORIES, PENALTY)
+    scored = predict_probability(examples, opened, "win_probability", NUMBERS, CATEGORIES)
     return scored.select(*DEAL, "started_at", "win_probability")
 
 

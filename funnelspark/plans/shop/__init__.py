@@ -1 +1,5 @@
-"""The web shop: its star schema, marts, daily run, monitors and customer models."""
+"""The web shop: its star schema, marts, daily run, monitors and customer models.
+
+An order, customer or product is *current* as its newest change in the feed left it. Figures include
+orders of every status, cancelled ones too. A *member* is a customer who isn't deleted.
+"""

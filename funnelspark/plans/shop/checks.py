@@ -31,7 +31,9 @@ CONFORMED_KEYS = (
 def conformed_dimension_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check that order lines, payments and shipment entries all fit the shared dimensions.
 
-    Fails outright if a fact's key column doesn't have the type of its dimension's.
+    Facts can be compared only through dimensions that cover them all. One row per fact and
+    dimension counts the rows without a key and those whose key is no present member, product or
+    calendar day. Fails outright if a fact's key column doesn't have the type of its dimension's.
     """
     sources = Sources(spark, source_dir)
     orders = order_export(sources)
@@ -41,11 +43,11 @@ def conformed_dimension_coverage(spark: SparkSession, source_dir: str) -> DataFr
         "order_lines": lines.withColumnRenamed("order_date", "date_value"),
         "payments": payments.withColumnRenamed("payment_date", "date_value"),
         "shipment_entries": shipment_export(sources).entries(ENTRIES, "product_id"),
-        "customer": customer_feed(sources).live(),
+        "customer": customer_feed(sources).current(),
         "product": product_feed(sources).rows,
         "date": date_dimension(spark),
     }
-    return profile_columns(tables.__getitem__, CONFORMED_KEYS).select(
+    return profile_columns(tables, CONFORMED_KEYS).select(
         F.col("model").alias("fact"),
         F.col("refers_to").alias("dimension"),
         F.col("row_count").alias("fact_rows"),
@@ -57,8 +59,12 @@ def conformed_dimension_coverage(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def default_address_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find the members who have more than one default shipping address."""
-    members = customer_feed(Sources(spark, source_dir)).live("addresses")
+    """Find the members who have more than one default shipping address.
+
+    Checkout can't tell where to ship for them. Only each member's current address list is judged,
+    and having no default is allowed.
+    """
+    members = customer_feed(Sources(spark, source_dir)).current("addresses")
     defaults = F.filter("addresses", lambda address: address["is_default"])
     return members.select(
         "customer_id",
@@ -68,7 +74,12 @@ def default_address_violations(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def orders_table_diff(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Report every order on which the feed's current rows differ from the order export."""
+    """Report every order on which the feed's current rows differ from the order export.
+
+    The export is taken as right. `difference` is 'missing' if the feed lacks the order,
+    'unexpected' if only the feed has it, and 'changed' if they disagree on customer, day, status or
+    total, which `changed_columns` then names.
+    """
     sources = Sources(spark, source_dir)
     columns = ["customer_id", "order_date", "status", "total_amount"]
     actual = order_feed(sources).current(*columns).withColumn("order_date", day_of("order_date"))
@@ -78,7 +89,12 @@ def orders_table_diff(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_volume_anomalies(
     spark: SparkSession, source_dir: str, *, sensitivity: float = 0.3, baseline_days: int = 30
 ) -> DataFrame:
-    """Flag the days whose number of orders is far from that of the days before."""
+    """Flag the days whose number of orders is far from that of the days before.
+
+    One row per day from the first order to the last, so an outage shows as a day with 0 orders. A
+    day is flagged if it lies more than 1/`sensitivity` standard deviations from the mean of the
+    `baseline_days` before it.
+    """
     orders = order_feed(Sources(spark, source_dir)).current("order_date")
     days = volume_anomalies(orders, "order_date", sensitivity, baseline_days)
     return days.withColumnsRenamed({"day": "order_date", "row_count": "order_count"})
@@ -87,7 +103,11 @@ def order_volume_anomalies(
 def order_freshness_anomalies(
     spark: SparkSession, source_dir: str, *, tolerance: float = 3.0, baseline_days: int = 7
 ) -> DataFrame:
-    """Flag the days on which the order source had gone unusually long without an update."""
+    """Flag the days on which the order source had gone unusually long without an update.
+
+    One row per day with updates. `max_gap_seconds` is the longest silence that ended on it. A day
+    is flagged if that exceeds `tolerance` times the mean of the `baseline_days` before it.
+    """
     changes = order_feed(Sources(spark, source_dir)).rows
     days = freshness_anomalies(changes, "updated_at", tolerance, baseline_days)
     return days.withColumnRenamed("day", "update_date")

@@ -27,8 +27,9 @@ def customer_churn_scores(
 ) -> DataFrame:
     """Estimate for each customer that they place no order in the `horizon_days` from `cutoff`.
 
-    The model learns from how customers looked on earlier days, whose horizon is already over.
-    Orders from the cutoff on are never read.
+    Returns one row per customer who ordered before the cutoff, so that those at risk can be won
+    back. The model learns from how recently and how often customers had ordered on earlier days,
+    whose horizon is already over. Orders from the cutoff on have no influence.
     """
     orders = order_feed(Sources(spark, source_dir)).current("customer_id", "order_date")
     past = orders.dropna().where(within_days("order_date", None, cutoff - timedelta(days=1)))

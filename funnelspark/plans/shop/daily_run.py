@@ -16,7 +16,12 @@ def shop_daily_run(
 ) -> DataFrame:
     """Build the daily order models, log the run and test it; return this run's audit entries.
 
-    An empty source fails the run before any mart is touched. Failed runs are logged too.
+    The models are the view `stg_orders` of current orders, `mart_orders` without guests and test
+    accounts, and `mart_daily_sales`. Each run appends the models' starts, ends, row counts and
+    durations to the table `audit_log`.
+
+    An empty source fails the run before any mart is touched. Failed runs are logged too. A run also
+    fails if staging doesn't have exactly one row per order in the source.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
 

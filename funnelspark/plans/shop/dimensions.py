@@ -19,7 +19,7 @@ def customer_dimension(
     first_orders = orders.groupBy("customer_id").agg(
         day_of(F.min("order_date")).alias("first_order_date")
     )
-    members = customers.live("full_name", "email", "created_at")
+    members = customers.current("full_name", "email", "created_at")
     is_new = F.col("first_order_date") >= F.lit(period_start)
     return lookup(members, first_orders, ["customer_id"]).select(
         "customer_id",

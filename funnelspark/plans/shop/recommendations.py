@@ -10,26 +10,37 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelspark.operators.joins import lookup
-from funnelspark.operators.numbering import add_row_number
+from funnelspark.operators.numbering import add_row_number, explode_range
 from funnelspark.plans.exports.layouts import LINES, order_export
 from funnelspark.plans.shop.feeds import product_feed
 from funnelspark.session import materialize
 from funnelspark.sources.raw import Sources
+from funnelspark.sources.table import Warehouse
 
 CLUSTERING_PASSES = 2
 
 
 def product_recommendations(
-    spark: SparkSession, source_dir: str, *, per_customer: int = 10
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    per_customer: int = 10,
 ) -> DataFrame:
-    """Recommend to each customer the catalogue products that suit them best and are new to them."""
+    """Recommend to each customer the catalogue products that suit them best and are new to them.
+
+    Returns up to `per_customer` rows for each customer who has ordered, `rank` 1 being the best.
+    The features learnt for the catalogue's products are stored as the table `product_features`.
+    Products that nobody has bought yet have none and aren't recommended.
+    """
     sources = Sources(spark, source_dir)
     lines = order_export(sources).entries(LINES, "customer_id", "product_id", keep_empty=True)
     purchases = count_purchases(lines)
     catalogue = product_feed(sources).current("product_name")
     offered = lookup(learn_taste_groups(purchases), catalogue, ["product_id"], "inner")
-    best = recommend(purchases, offered.drop("product_name"), per_customer)
-    return lookup(best, catalogue, ["product_id"]).select(
+    features = Warehouse(spark, warehouse_dir).store("product_features", offered)
+    best = recommend(purchases, features.drop("product_name"), per_customer)
+    return lookup(best, features, ["product_id"]).select(
         "customer_id", "rank", "product_id", "product_name", "score"
     )
 
@@ -51,18 +62,14 @@ def learn_taste_groups(purchases: DataFrame, passes: int = CLUSTERING_PASSES) ->
     products = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
     products = products.withColumn("taste_group", F.col("product_id"))
     for _ in range(passes):
-        rarity = F.log1p(customer_count / F.sum("buyers")).alias("rarity")
-        baskets = lookup(
-            _baskets(purchases, products), products.groupBy("taste_group").agg(rarity), ["taste_group"]
-        )
-        favourites = baskets.groupBy("customer_id").agg(_group_with_most(F.col("lines") * F.col("rarity")))
-        votes = (
-            lookup(purchases, favourites, ["customer_id"], "inner")
+        picks = _favourite_groups(purchases, products, customer_count)
+        products = materialize(
+            lookup(purchases, picks, ["customer_id"], "inner")
             .groupBy("product_id", "taste_group")
             .agg(F.sum("lines").alias("lines"), F.count("*").alias("buyers"))
+            .groupBy("product_id")
+            .agg(_group_with_most(F.col("lines")), F.sum("buyers").alias("buyers"))
         )
-        buyers = F.sum("buyers").alias("buyers")
-        products = materialize(votes.groupBy("product_id").agg(_group_with_most(F.col("lines")), buyers))
     return products
 
 
@@ -82,13 +89,16 @@ def recommend(purchases: DataFrame, products: DataFrame, per_customer: int) -> D
         F.max("place").alias("last_place"),
         F.sum("buyers").alias("shelf_buyers"),
     )
+    interests = _interests(purchases, products)
     deep_enough = F.col("first_place") + F.col("bought") + (per_customer - 1)
-    candidates = (
-        lookup(_interests(purchases, products), shelves, ["taste_group"], "inner", nulls_match=True)
-        .withColumn("place", F.explode(F.sequence("first_place", F.least(deep_enough, "last_place"))))
-        .select("customer_id", "place", (F.col("interest") / F.col("shelf_buyers")).alias("weight"))
+    visits = lookup(interests, shelves, ["taste_group"], "inner", nulls_match=True).select(
+        "customer_id",
+        (F.col("interest") / F.col("shelf_buyers")).alias("weight"),
+        "first_place",
+        F.least(deep_enough, "last_place").alias("last_place"),
     )
-    candidates = lookup(candidates, places, ["place"], "inner")
+    seen = explode_range(visits, "place", "first_place", "last_place")
+    candidates = lookup(seen, places, ["place"], "inner")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         lookup(candidates, purchases, ["customer_id", "product_id"], "anti")
@@ -99,9 +109,16 @@ def recommend(purchases: DataFrame, products: DataFrame, per_customer: int) -> D
     )
 
 
+def _favourite_groups(purchases: DataFrame, products: DataFrame, customer_count: int) -> DataFrame:
+    rarity = F.log1p(customer_count / F.sum("buyers")).alias("rarity")
+    groups = products.groupBy("taste_group").agg(rarity)
+    baskets = lookup(_baskets(purchases, products), groups, ["taste_group"])
+    return baskets.groupBy("customer_id").agg(_group_with_most(F.col("lines") * F.col("rarity")))
+
+
 def _baskets(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Per customer and taste group, the order `lines` and the number of products `bought`."""
-    grouped = lookup(purchases, products.select("product_id", "taste_group"), ["product_id"], "inner")
+    grouped = lookup(purchases, products, ["product_id"], "inner")
     return grouped.groupBy("customer_id", "taste_group").agg(
         F.sum("lines").alias("lines"), F.count("*").alias("bought")
     )

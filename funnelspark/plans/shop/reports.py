@@ -15,7 +15,11 @@ from funnelspark.sources.raw import Sources
 
 
 def orders_hash_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give each current order a key hashed from its id and date, the same in every load."""
+    """Give each current order a key hashed from its id and date, the same in every load.
+
+    `order_key` is the SHA-256 of `key_text`, the id and the order time to the second. Unlike a row
+    number it doesn't shift when other orders come or go, so incremental tables can keep it.
+    """
     columns = ["order_date", "customer_id", "total_amount"]
     to_the_second = F.substring_index(F.col("order_date").cast("string"), ".", 1)
     orders = order_feed(Sources(spark, source_dir)).current(*columns)
@@ -27,15 +31,22 @@ def orders_hash_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orders_with_customer_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the current orders of present members with the member's name, for order enquiries."""
+    """List the current orders of present members with the member's name, for order enquiries.
+
+    One row per order. Orders of guests and of unknown or deleted customers are left out.
+    """
     sources = Sources(spark, source_dir)
     orders = order_feed(sources).current("customer_id", "order_date", "total_amount")
-    named = lookup(orders, customer_feed(sources).live("full_name"), ["customer_id"], "inner")
+    named = lookup(orders, customer_feed(sources).current("full_name"), ["customer_id"], "inner")
     return named.withColumnRenamed("full_name", "customer_name")
 
 
 def customer_behavior(spark: SparkSession, source_dir: str, *, min_orders: int = 5) -> DataFrame:
-    """Rank the members who have more than `min_orders` orders by what they have spent."""
+    """Rank the members who have more than `min_orders` orders by what they have spent.
+
+    One row per such member, with their number of orders and their total and mean order value.
+    Members who spent the same share a `spend_rank`.
+    """
     sources = Sources(spark, source_dir)
     spending = (
         order_feed(sources)
@@ -48,12 +59,16 @@ def customer_behavior(spark: SparkSession, source_dir: str, *, min_orders: int =
         )
         .where(F.col("order_count") > min_orders)
     )
-    members = customer_feed(sources).live("full_name").join(spending, "customer_id")
+    members = customer_feed(sources).current("full_name").join(spending, "customer_id")
     return add_rank(members, "spend_rank", "total_spent")
 
 
 def new_vs_existing_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compare monthly purchases of customers in their first month with those of all others."""
+    """Compare monthly purchases of customers in their first month with those of all others.
+
+    One row per month and `customer_type`, 'new' or 'existing', which shows whether growth comes
+    from winning customers or from keeping them. Guests and undated orders are left out.
+    """
     orders = order_feed(Sources(spark, source_dir)).current(
         "customer_id", "order_date", "total_amount"
     )
@@ -81,7 +96,11 @@ def new_vs_existing_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_sales_ranking(spark: SparkSession, source_dir: str, *, top: int = 100) -> DataFrame:
-    """Rank the best-selling products; products tied at the limit all stay."""
+    """Rank the best-selling products; products tied at the limit all stay.
+
+    Sales are quantity times unit price over all order lines that have both, returns counting
+    negative. Products that sold the same share a `sales_rank`.
+    """
     export = order_export(Sources(spark, source_dir))
     products = (
         export.entries(LINES, "product_id", "quantity", "unit_price")
@@ -97,7 +116,12 @@ def product_sales_ranking(spark: SparkSession, source_dir: str, *, top: int = 10
 
 
 def category_tree_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Roll sales up the category hierarchy, so that each category includes all below it."""
+    """Roll sales up the category hierarchy, so that each category includes all below it.
+
+    One row per listed category, with its own sales and those of its subtree. A line counts under
+    the category that the export gives it, and once per subtree even where categories have several
+    parents or form a cycle.
+    """
     sources = Sources(spark, source_dir)
     own = (
         order_export(sources)

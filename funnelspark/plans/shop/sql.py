@@ -261,7 +261,8 @@ days AS (
 )
 SELECT order_date, order_count,
     if(count(*) OVER baseline = 30, avg(order_count) OVER baseline, NULL) AS baseline_mean,
-    if(count(*) OVER baseline = 30, stddev_samp(order_count) OVER baseline, NULL) AS baseline_stddev,
+    if(count(*) OVER baseline = 30, stddev_samp(order_count) OVER baseline, NULL)
+        AS baseline_stddev,
     coalesce(0.3 * abs(order_count - baseline_mean) > baseline_stddev, false) AS is_anomaly
 FROM (
     SELECT order_date, count(order_id) AS order_count
@@ -284,3 +285,11 @@ FROM (
 )
 GROUP BY update_date
 """
+
+CUSTOMERS_AT_NEW_YEAR = f"""
+SELECT customer_id, count(*) FILTER (age > 0) AS order_count,
+    min(age) FILTER (age > 0) AS days_since_last_order,
+    NOT bool_or(age BETWEEN -179 AND 0) AS stayed_away
+FROM (SELECT customer_id, DATE '2025-01-01' - order_date::DATE AS age FROM ({CURRENT_ORDERS}))
+WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING order_count > 0
+"""

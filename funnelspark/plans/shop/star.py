@@ -62,7 +62,12 @@ def shop_star_build(
     *,
     period_start: date = NEW_CUSTOMER_START,
 ) -> DataFrame:
-    """Build the shop's dimensions, fact and marts, and report each table's row count."""
+    """Build the shop's dimensions, fact and marts, and report each table's row count.
+
+    Stores the date, customer and product dimensions, the order line fact, and the wide, category
+    and segment marts, each replacing its earlier version. Running it again completes a build that
+    failed or was stopped.
+    """
     models = shop_models(Sources(spark, source_dir), period_start)
     built = build_models(Warehouse(spark, warehouse_dir), models)
     return row_counts(models, built).drop("materialized")
@@ -75,49 +80,78 @@ def dim_shop_customers(
     *,
     period_start: date = NEW_CUSTOMER_START,
 ) -> DataFrame:
-    """Store the customer dimension, flagging those who first ordered from `period_start` on."""
+    """Store the customer dimension, flagging those who first ordered from `period_start` on.
+
+    One row per member, with the day of their registration and of their first order. A member who
+    has never ordered isn't new.
+    """
     return _build_table(spark, source_dir, warehouse_dir, "dim_shop_customers", period_start)
 
 
 def dim_shop_products(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the product dimension, with each product's category and that category's parent."""
+    """Store the product dimension, with each product's category and that category's parent.
+
+    One row per product, as it is now. A product whose category or parent isn't listed stays,
+    without that name.
+    """
     return _build_table(spark, source_dir, warehouse_dir, "dim_shop_products")
 
 
 def fact_order_lines(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the transaction fact, one row per order line."""
+    """Store the transaction fact, one row per order line.
+
+    Lines come from the order export, whatever the order's status. `total_amount` is computed from
+    quantity and unit price, since the export's own subtotals can be wrong. Ids aren't checked here;
+    `conformed_dimension_coverage` does that.
+    """
     return _build_table(spark, source_dir, warehouse_dir, "fact_order_lines")
 
 
 def mart_orders_wide(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the star as one flat table of order lines, for analysis without joins."""
+    """Store the star as one flat table of order lines, for analysis without joins.
+
+    One row per order line, with the attributes of its customer, product and day. A line that a
+    dimension doesn't know stays, with nulls, so the totals equal the fact's.
+    """
     return _build_table(spark, source_dir, warehouse_dir, "mart_orders_wide")
 
 
 def mart_monthly_category_sales(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store sales per month and product category."""
+    """Store sales per month and product category.
+
+    A line counts under its product's present category, so that months stay comparable when products
+    are moved. Lines of unknown products form the null category; undated lines are left out.
+    """
     return _build_table(spark, source_dir, warehouse_dir, "mart_monthly_category_sales")
 
 
 def mart_customer_segment_sales(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store monthly sales of premium, regular and light orders."""
+    """Store monthly sales of premium, regular and light orders.
+
+    One row per month and segment. An order is premium from 10,000, regular from 1,000 and otherwise
+    light, so one customer can count in several segments.
+    """
     return _build_table(spark, source_dir, warehouse_dir, "mart_customer_segment_sales")
 
 
 def mart_daily_sales(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the order count and sales of each calendar day."""
+    """Store the order count and sales of each calendar day.
+
+    Every current order counts, those of guests and test accounts too. Orders without a date form
+    one row with a null day.
+    """
     orders = order_feed(Sources(spark, source_dir)).current("order_date", "total_amount")
     return Warehouse(spark, warehouse_dir).store("mart_daily_sales", marts.daily_sales(orders))
 
@@ -125,7 +159,11 @@ def mart_daily_sales(
 def mart_period_sales(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the order count and sales of each month and each quarter."""
+    """Store the order count and sales of each month and each quarter.
+
+    `grain` tells the two kinds of row apart, and `period` reads like '2024-03' or '2024-Q1'. Orders
+    without a date are left out.
+    """
     orders = order_feed(Sources(spark, source_dir)).current("order_date", "total_amount")
     return Warehouse(spark, warehouse_dir).store("mart_period_sales", marts.period_sales(orders))
 
@@ -142,7 +180,12 @@ def mart_orders_filtered(
     include_test_orders: bool = False,
     exclude_columns: Sequence[str] = ("change_seq", "load_no"),
 ) -> DataFrame:
-    """Store the current orders that the run's parameters choose; None switches a filter off."""
+    """Store the current orders that the run's parameters choose; None switches a filter off.
+
+    Both ends of the date range and the minimum amount are included. An order with null in a
+    filtered column is left out, so leaving out test accounts also leaves out guests. The filters
+    judge an order as it is now, never an older version of it.
+    """
     selection = marts.OrderSelection(
         start_date,
         end_date,
@@ -158,7 +201,11 @@ def mart_orders_filtered(
 def fact_order_process(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store each order's days of ordering, shipping, delivery and arrival, and the days between."""
+    """Store each order's days of ordering, shipping, delivery and arrival, and the days between.
+
+    This accumulating snapshot measures lead times. A milestone is the first day on which the order
+    had that status, and null if the status was skipped or hasn't come yet.
+    """
     fact = facts.order_process_fact(order_feed(Sources(spark, source_dir)))
     return Warehouse(spark, warehouse_dir).store("fact_order_process", fact)
 
@@ -171,7 +218,11 @@ def member_count_snapshot(
     first_day: date = date(2024, 1, 1),
     last_day: date = date(2024, 12, 31),
 ) -> DataFrame:
-    """Store the number of members at the end of each day, with that day's joins and departures."""
+    """Store the number of members at the end of each day, with that day's joins and departures.
+
+    One row for every day of the period, quiet days too. A customer's state on a day is that of
+    their newest change dated up to that day, however late it was delivered.
+    """
     fact = facts.member_count_fact(customer_feed(Sources(spark, source_dir)), first_day, last_day)
     return Warehouse(spark, warehouse_dir).store("member_count_snapshot", fact)
 

@@ -11,16 +11,22 @@ from funnelspark.errors import SettingsError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Joins leave broadcasting and the splitting of hot keys to adaptive execution.
-SESSION_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Joins leave broadcasting and the splitting of hot keys to adaptive execution, which Spark has on
+# by default. These make it act earlier; a cluster's own values take precedence.
+JOIN_SETTINGS = {
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+}
+
+# Fixed when a session starts. Jobs run many short queries, so each one's overhead is kept low.
+STARTUP_SETTINGS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -28,8 +34,10 @@ SESSION_SETTINGS = {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the package's settings, overridden by `settings`."""
-    options = {**SESSION_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    options = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    _fill_in(spark, JOIN_SETTINGS)
+    return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -60,20 +68,31 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet, for wide rows of which each reader needs few columns."""
-    path = scratch_dir(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Like `checkpoint`, but as Parquet, for wide rows of which each reader needs few columns.
+
+    The copy gets a new folder of its own, which is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path = scratch_dir(spark, "rows")
+    rows.write.parquet(path, mode="errorifexists")
+    written = spark._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of `settings` for which the session has no value of its own."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    applied = _fill_in(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
+
+
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

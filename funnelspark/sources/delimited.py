@@ -61,7 +61,7 @@ def _escape(text: Column) -> Column:
 
 def _unescape(text: Column) -> Column:
     # Escaped backslashes wait as '\s' until last, or '\\n' would be taken for a line break.
-    text = F.replace(text, F.lit(r"\\"), F.lit(r"\s"))
+    plain = F.replace(text, F.lit(r"\\"), F.lit(r"\s"))
     for character, sequence in {**_ESCAPES, "\\": r"\s"}.items():
-        text = F.replace(text, F.lit(sequence), F.lit(character))
-    return text
+        plain = F.replace(plain, F.lit(sequence), F.lit(character))
+    return F.when(text.contains("\\"), plain).otherwise(text)

@@ -42,7 +42,7 @@ class FolderDestination:
 class JdbcDestination:
     """A schema in a SQL warehouse, reached over JDBC."""
 
-    spark: SparkSession
+    spark: SparkSession = field(repr=False)
     url: str = field(repr=False)
     schema: str
     credentials: Mapping[str, str] = field(repr=False)

@@ -9,19 +9,21 @@ class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._apache = spark._jvm.org.apache
+        self._new_path = self._apache.hadoop.fs.Path
         root = self._new_path(path)
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(root).toString()
 
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """The size in bytes of each file that matches a glob pattern."""
-        return {self._name(status): status.getLen() for status in self._matches(pattern)}
-
-    def last(self, pattern: str) -> str | None:
-        """The alphabetically last name that matches a glob pattern."""
-        matches = self._matches(pattern)
-        return self._name(matches[-1]) if matches else None
+    def names(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, in alphabetical order."""
+        matches = self._files.globStatus(self._child(pattern))
+        if not matches:
+            return []
+        # As the text '{a,b,c}', a long listing reaches Python in one call, not several per file.
+        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(matches)
+        listing = self._apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return sorted(listing.removeprefix(f"{self.path}/").split(f",{self.path}/"))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -44,9 +46,3 @@ class Folder:
 
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")
-
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._child(pattern)) or []
-
-    def _name(self, status) -> str:
-        return status.getPath().toString().removeprefix(f"{self.path}/")

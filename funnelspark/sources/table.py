@@ -1,8 +1,8 @@
 """Parquet tables whose changes take effect all at once.
 
 Spark can't overwrite Parquet files that it is reading, and a plain overwrite that stops halfway
-loses the table. So every write goes to a new folder, and a small version file then names the data
-files that make up the table:
+loses the table. So Spark writes each change to a new folder, and a small version file then names
+the data files that make up the table:
 
     <table>/data/_write=<id>/[<column>=<value>/]part-*.parquet
     <table>/versions/0000000001.json
@@ -14,10 +14,10 @@ removed. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,63 +29,68 @@ from funnelspark.session import default_settings, scratch_dir
 from funnelspark.sources.folder import Folder
 from funnelspark.sources.raw import literal_table
 
+log = logging.getLogger(__name__)
+
 _WRITE = StructField("_write", StringType())
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Many small partitions take long to write however few bytes they hold, so tasks share them.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 @dataclass(frozen=True)
 class FileSet:
-    """Data files of one table, with their sizes in bytes. `partition_by` names a date column."""
+    """Data files of one table. A partition is known by its value as text, or None for null."""
 
     spark: SparkSession
     root: str
     schema: StructType
-    partition_by: str | None
-    sizes: Mapping[str, int]
+    partition_by: str | None = None
+    names: frozenset[str] = frozenset()
 
     def __add__(self, other: FileSet) -> FileSet:
-        return replace(self, sizes={**self.sizes, **other.sizes})
+        return replace(self, names=self.names | other.names)
 
     def __sub__(self, other: FileSet) -> FileSet:
-        return self._only(lambda name: name not in other.sizes)
+        return replace(self, names=self.names - other.names)
+
+    def __len__(self) -> int:
+        return len(self.names)
 
     def read(self) -> DataFrame:
         """The rows in these files."""
-        if not self.sizes:
+        if not self.names:
             return literal_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(StructType([*self.schema, _WRITE]))
         reader = reader.option("basePath", f"{self.root}/data")
         # Left alone, Spark would start one task per file merely to look the files up.
         tasks = str(self.spark.sparkContext.defaultParallelism)
         with default_settings(self.spark, {_LISTING_TASKS: tasks}):
-            rows = reader.parquet(*(f"{self.root}/{name}" for name in self.sizes))
-        return rows.select(*self.schema.names)
+            rows = reader.parquet(*(f"{self.root}/{name}" for name in sorted(self.names)))
+        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
 
-    def days(self) -> set[date | None]:
+    def partitions(self) -> set[str | None]:
         """The values of the partition column, known without reading a row."""
-        return {_partition_day(name) for name in self.sizes}
+        return {_partition_of(name) for name in self.names}
 
-    def on_days(self, wanted: Callable[[date | None], bool]) -> FileSet:
+    def in_partitions(self, wanted: Callable[[str | None], bool]) -> FileSet:
         """The files of the partitions that `wanted` accepts."""
-        return self._only(lambda name: wanted(_partition_day(name)))
+        return replace(self, names=frozenset(n for n in self.names if wanted(_partition_of(n))))
 
     def holding(self, select: Callable[[DataFrame], DataFrame]) -> FileSet:
         """The files that hold any row kept by `select`. Only the columns it uses are read."""
-        if not self.sizes:
+        if not self.names:
             return self
         rows = select(self.read().withColumn("_file", F.col("_metadata.file_path")))
         paths = rows.select(F.substring_index("_file", f"/{_WRITE.name}=", -1)).distinct()
-        found = {f"data/{_WRITE.name}={unquote(path)}" for (path,) in paths.collect()}
-        return self._only(lambda name: name in found)
+        found = (f"data/{_WRITE.name}={unquote(path)}" for (path,) in paths.collect())
+        return replace(self, names=frozenset(found))
 
-    def _only(self, wanted: Callable[[str], bool]) -> FileSet:
-        return replace(self, sizes={name: n for name, n in self.sizes.items() if wanted(name)})
 
-
-def _partition_day(file_name: str) -> date | None:
+def _partition_of(file_name: str) -> str | None:
     value = file_name.split("/")[-2].partition("=")[2]
-    return None if value == _NULL_PARTITION else date.fromisoformat(value)
+    return None if value == _NULL_PARTITION else unquote(value)
 
 
 class Table:
@@ -98,15 +103,15 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self._folder.last("versions/*.json") is not None
+        return bool(self._folder.names("versions/*.json"))
 
     def files(self) -> FileSet:
         """The files that make up the table now. They stay readable after later changes."""
         version = self._version()
         if not version:
             raise TableError(f"there is no table at {self.path}")
-        schema = StructType.fromJson(version["schema"])
-        return FileSet(self.spark, self.path, schema, version["partition_by"], version["files"])
+        schema, names = StructType.fromJson(version["schema"]), frozenset(version["files"])
+        return FileSet(self.spark, self.path, schema, version["partition_by"], names)
 
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
@@ -124,20 +129,19 @@ class Table:
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> FileSet:
         """Write `rows` to new files, which readers of the table don't see before `commit`."""
         folder = f"data/{_WRITE.name}={uuid.uuid4().hex}"
-        if partition_by is None:
-            writer, pattern = rows.write, "part-*"
-        elif dict(rows.dtypes)[partition_by] == "date":
-            # Rebalancing gives a quiet day one file and shares a busy day among several tasks.
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-            pattern = "*/part-*"
+        if partition_by is None or dict(rows.dtypes)[partition_by] == "boolean":
+            rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
         else:
-            raise TableError(f"the partition column {partition_by} must be a date")
-        writer.parquet(f"{self.path}/{folder}")
-        sizes = self._folder.sizes(f"{folder}/{pattern}")
-        return FileSet(self.spark, self.path, rows.schema.toNullable(), partition_by, sizes)
+            # Rebalancing gives a quiet day one file and shares a busy day among several tasks.
+            with default_settings(rows.sparkSession, _SMALL_TASKS):
+                gathered = rows.hint("rebalance", partition_by)
+                gathered.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
+        names = self._folder.names(f"{folder}/*/part-*" if partition_by else f"{folder}/part-*")
+        schema = rows.schema.toNullable()
+        return FileSet(self.spark, self.path, schema, partition_by, frozenset(names))
 
     def commit(self, files: FileSet, batch: int | None = None) -> None:
-        """Make `files` the table's content and record `batch`, if any, as taken in, in one step."""
+        """Make `files` the table's content and, in the same step, record `batch` as taken in."""
         self._publish(files, self.last_batch() if batch is None else batch)
 
     def replace(
@@ -150,12 +154,12 @@ class Table:
 
     def obsolete_files(self) -> list[str]:
         """Data files that only earlier versions or stopped jobs used, for storage housekeeping."""
-        written = {*self._folder.sizes("data/*/part-*"), *self._folder.sizes("data/*/*/part-*")}
-        return sorted(f"{self.path}/{name}" for name in written - set(self.files().sizes))
+        written = {*self._folder.names("data/*/part-*"), *self._folder.names("data/*/*/part-*")}
+        return sorted(f"{self.path}/{name}" for name in written - self.files().names)
 
     def _version(self) -> dict:
-        name = self._folder.last("versions/*.json")
-        return json.loads(self._folder.read_text(name)) if name else {}
+        names = self._folder.names("versions/*.json")
+        return json.loads(self._folder.read_text(names[-1])) if names else {}
 
     def _publish(self, files: FileSet, batch: int | None) -> None:
         version = {
@@ -163,7 +167,7 @@ class Table:
             "batch": batch,
             "schema": files.schema.jsonValue(),
             "partition_by": files.partition_by,
-            "files": dict(files.sizes),
+            "files": sorted(files.names),
         }
         self._folder.publish_text(f"versions/{version['number']:010d}.json", json.dumps(version))
 
@@ -174,6 +178,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = path or scratch_dir(spark, "warehouse")
+        if not path:
+            log.info("no warehouse was given, so tables go to %s", self.path)
 
     def schema(self, name: str) -> Warehouse:
         """A subfolder, for tables whose names would clash with others."""

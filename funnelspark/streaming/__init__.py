@@ -1,5 +1,10 @@
 """Streaming twins of the batch jobs.
 
+Each reads a source's files as they arrive and keeps a stored table current. By default a stream
+takes all files that are waiting and then ends, which suits a scheduler; `files_per_batch` bounds a
+batch, and with `every_seconds` the stream keeps running. Started again on the same warehouse, it
+resumes where it was, losing and doubling nothing.
+
 None uses a watermark: the sources deliver rows months late and carry far-future placeholder times,
 and no row may be dropped for that.
 """

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from funnelspark.functions.dates import day_of
 from funnelspark.functions.measures import total
-from funnelspark.operators.incremental import append, delete_insert
+from funnelspark.operators.incremental import add_counts, append, merge, unseen_rows
 from funnelspark.plans.sales.facts import DIMENSIONS, event_fact
-from funnelspark.plans.sales.marts import FUNNEL_KEY, count_funnel, funnel_entries
+from funnelspark.plans.sales.marts import FIRST_YEAR, FUNNEL_KEY, count_funnel, funnel_entries
 from funnelspark.plans.sales.staging import STAGING, staged
 from funnelspark.plans.sales.star import build_tables
 from funnelspark.sources.raw import Sources
@@ -25,8 +25,9 @@ def stream_fact_events(
 ) -> DataFrame:
     """Stage arriving sales events, look up their keys and append them to a fact, exactly once.
 
-    The stream builds its own dimensions on its first run and keeps them, since rebuilding them
-    would shift the keys under the rows already stored.
+    Returns the stored fact, which has the rows that the batch build would give it. The stream
+    builds its own dimensions on its first run and keeps them, since rebuilding them would shift
+    the keys under the rows already stored. An id added to a master later gets a null key.
     """
     sources = Sources(spark, source_dir)
     star = Warehouse(spark, warehouse_dir).schema("streamed_star")
@@ -51,7 +52,8 @@ def stream_daily_stage_counts(
 ) -> DataFrame:
     """Keep running counts and contract amounts per day of event time and stage.
 
-    The state is one row per day and stage, whatever the number of events.
+    Returns one row per day and stage id, known or not. Repeated rows each count, and rows without
+    a time don't. The state is one row per day and stage, whatever the number of events.
     """
     events = _event_stream(Sources(spark, source_dir), files_per_batch)
     counts = (
@@ -68,8 +70,9 @@ def stream_daily_stage_counts(
     )
     table = Warehouse(spark, warehouse_dir).table("streamed_daily_stage_counts")
 
+    # A batch that comes again is merged again: that is harmless, and only then is its state saved.
     def take_batch(updated: DataFrame, _batch: int | None) -> None:
-        delete_insert(table, updated, ["window_start", "stage_id"])
+        merge(table, updated, ["window_start", "stage_id"], keys_are_unique=True)
 
     return run_stream(counts, table, take_batch, every_seconds)
 
@@ -79,22 +82,29 @@ def stream_funnel(
     source_dir: str,
     warehouse_dir: str | None = None,
     *,
+    first_year: int = FIRST_YEAR,
     files_per_batch: int | None = None,
     every_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the funnel mart current, counting an event once however much later it is sent again.
 
-    That takes one entry of state per event, spread over the executors by its id.
+    Returns the stored mart, one row per month and stage, equal to the batch mart. No id may ever
+    be forgotten, so the ids already counted are kept in a table, not in the executors' state. It
+    is partitioned by month, and a batch reads only the months in which it has events.
     """
-    sources = Sources(spark, source_dir)
-    events = _event_stream(sources, files_per_batch)
-    funnel = count_funnel(funnel_entries(events, staged(sources, "stages"), "stage_id"))
-    table = Warehouse(spark, warehouse_dir).table("streamed_funnel")
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    stages = staged(sources, "stages")
+    mart = warehouse.table("streamed_funnel")
+    counted = warehouse.schema("streamed_funnel").table("counted_events")
 
-    def take_batch(updated: DataFrame, _batch: int | None) -> None:
-        delete_insert(table, updated, FUNNEL_KEY)
+    def take_batch(events: DataFrame, batch: int | None) -> None:
+        entries = funnel_entries(events, stages, "stage_id", first_year)
+        fresh = counted.stage(unseen_rows(entries, counted), partition_by="month")
+        # The mart goes first. After a stop between the two commits, it skips the repeated batch.
+        add_counts(mart, count_funnel(fresh.read()), FUNNEL_KEY, batch)
+        counted.commit(counted.files() + fresh if counted.exists() else fresh, batch)
 
-    return run_stream(funnel, table, take_batch, every_seconds)
+    return run_stream(_event_stream(sources, files_per_batch), mart, take_batch, every_seconds)
 
 
 def _event_stream(sources: Sources, files_per_batch: int | None) -> DataFrame:

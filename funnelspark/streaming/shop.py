@@ -20,7 +20,11 @@ def stream_orders_upsert(
     files_per_batch: int | None = None,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep a table of current orders from the order feed, in whatever order changes arrive."""
+    """Keep a table of current orders from the order feed, in whatever order changes arrive.
+
+    Returns the stored table, one row per order. A change replaces the stored row only if its
+    `change_seq` is greater, so unlike a load by high-water mark this misses no late row.
+    """
     changes = Sources(spark, source_dir).stream("shop_orders", files_per_batch)
     table = Warehouse(spark, warehouse_dir).table("streamed_orders")
 
@@ -41,8 +45,10 @@ def stream_product_history(
 ) -> DataFrame:
     """Keep a version for every change of a product, repairing the history when one comes late.
 
-    A change that altered nothing may matter once an older one arrives, so all changes are logged.
-    Each batch derives the history anew from that log, for its own products only.
+    Returns the stored history, one row per change of name, price or category; unlike a snapshot per
+    load it misses none. A change that altered nothing may matter once an older one arrives, so all
+    changes are logged. Each batch derives the history anew from that log, for its own products
+    only.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     history = warehouse.table("streamed_product_history")

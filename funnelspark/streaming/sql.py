@@ -12,7 +12,8 @@ FROM ({CURRENT_ORDERS})
 """
 
 DAILY_STAGE_COUNTS = f"""
-SELECT event_timestamp::DATE::TIMESTAMP AS window_start, window_start + INTERVAL 1 DAY AS window_end,
+SELECT event_timestamp::DATE::TIMESTAMP AS window_start,
+    window_start + INTERVAL 1 DAY AS window_end,
     stage_id, count(*) AS row_count, sum(contract_amount) AS contract_amount
 FROM ({STAGED_EVENTS}) WHERE event_timestamp IS NOT NULL GROUP BY window_start, stage_id
 """

@@ -45,14 +45,15 @@ TIMES = [
         ],
     ),
 ]
-PRODUCT_CODES = [None, "", "1", "PROD001", " PROD2 ", "PROD3", "PROD3\n", "prod1", "9" * 19, "PROD9"]
+PRODUCTS = [None, "", "1", "PROD001", " PROD2 ", "PROD3", "PROD3\n", "prod1", "9" * 19, "PROD9"]
 
 PACKED_TEXTS = ["", "NULL", "null", "a", " a", "b", "ｚ", "😀"]
 PACKED_DATES = [
     *("2023-12-30", "2024-01-01", "2024-02-29", "2024-03-10", "2024-12-31", "2025-01-01") * 2,
-    *("", "NULL", "2023-02-29", "0000-01-01", "0001-01-01", "9999-12-31", "2024-1-5", "2024-01-05\n"),
+    *("", "NULL", "2023-02-29", "0000-01-01", "0001-01-01", "9999-12-31"),
+    *("2024-1-5", "2024-01-05\n"),
 ]
-PACKED_QUANTITIES = ["1", "1", "2", "2", "-1", "007", "999999999", "1000000000", "+1", "２", "1\n", ""]
+QUANTITIES = ["1", "1", "2", "2", "-1", "007", "999999999", "1000000000", "+1", "２", "1\n", ""]
 PACKED_AMOUNTS = ["10", "10", "20.0", "0", "-0.05", "9999999999999.99", "1.234", "1e3", ".5", " 1"]
 
 
@@ -87,12 +88,12 @@ def odd_tables(seed: int) -> dict[str, list]:
             if column.endswith("_date"):
                 return pick(PACKED_DATES)
             if column in layout.types:
-                return pick(PACKED_QUANTITIES if column == "quantity" else PACKED_AMOUNTS)
+                return pick(QUANTITIES if column == "quantity" else PACKED_AMOUNTS)
             return pick(pools.get(column, PACKED_TEXTS)) or "NULL"
 
-        rows = []
+        rows, columns = [], SOURCE_SCHEMAS[name].names
         for key in keys:
-            row = {column: pick([None, *[value(column)] * 9]) for column in SOURCE_SCHEMAS[name].names}
+            row = {column: pick([None, *[value(column)] * 9]) for column in columns}
             for group in layout.groups:
                 size = pick([0, 1, 1, 2, 4])
                 for entry, column in group.lists.items():
@@ -115,7 +116,8 @@ def odd_tables(seed: int) -> dict[str, list]:
         "order_id": [*orders[:25], None],
         "inventory_id": ids("U", 70, padded=False),
     }
-    codes, none = [None, 1, 2, 3, 4], [None]
+    codes, none, channels = [None, 1, 2, 3, 4], [None], ids("N", 3)
+    buyers, flags = [*members, None, "stranger"], [None, "", "A", "a,b", "😀"]
     statuses = [None, "a", "shipped", "Shipped", "delivered", "arrived"]
     return {
         "opportunity_events": [
@@ -124,7 +126,7 @@ def odd_tables(seed: int) -> dict[str, list]:
                 ids("E", 120),
                 people,
                 customers,
-                PRODUCT_CODES,
+                PRODUCTS,
                 branches,
                 TIMES,
                 stages,
@@ -144,19 +146,19 @@ def odd_tables(seed: int) -> dict[str, list]:
                 [Decimal(70), *none * 20],
             ),
         ],
-        "crm_customers": table(9, customers, TEXTS, TEXTS, PHONES, EMAILS, TEXTS, ids("N", 3), TEXTS),
+        "crm_customers": table(9, customers, TEXTS, TEXTS, PHONES, EMAILS, TEXTS, channels, TEXTS),
         "sales_persons": table(12, people, TEXTS, PHONES, EMAILS, people),
         "branches": table(8, branches, TEXTS, ids("R", 3)),
         "stages": table(12, stages, TEXTS[:5], [None, 1, 2, 3, 3, 7, 99, 100]),
         "products": table(5, lambda number: number, TEXTS[1:], codes, codes),
         "master_codes": [
-            *table(5, ["channel"], ids("N", 3), none, TEXTS, none, none),
+            *table(5, ["channel"], channels, none, TEXTS, none, none),
             *table(5, ["region"], ids("R", 3), none, TEXTS, none, none),
             *table(10, ["category", "service"], none, codes, TEXTS, none, none),
             *table(12, ["shop_category"], shop_categories, none, TEXTS, shop_categories, none),
             *table(6, ["payment_method"], methods, none, TEXTS, none, AMOUNTS),
         ],
-        "shop_orders": feed(330, orders[5:], [*members, None, "stranger"], TIMES, statuses, AMOUNTS),
+        "shop_orders": feed(330, orders[5:], buyers, TIMES, statuses, AMOUNTS),
         "shop_customers": feed(
             70, "IUUUXD", members, TEXTS, EMAILS[:3], TEXTS[:1] + ["a"], addresses, TIMES
         ),
@@ -165,5 +167,5 @@ def odd_tables(seed: int) -> dict[str, list]:
         "packed_shipments": export(
             "packed_shipments", SHIPMENT_LAYOUT, [*(f"H{n}" for n in range(60)), "", "NULL"]
         ),
-        "lineitem": table(60, range(-1, 9), codes, codes, codes, [None, "", "A", "a,b", "😀"], TIMES),
+        "lineitem": table(60, range(-1, 9), codes, codes, codes, flags, TIMES),
     }

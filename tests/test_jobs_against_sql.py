@@ -46,6 +46,7 @@ STATEMENTS = {
     access.customers_masked_view: sales_sql.MASKED_CUSTOMERS,
     access.events_row_level_access: sales_sql.VISIBLE_EVENTS,
     sales_checks.star_data_tests: sales_sql.DATA_TEST_FAILURES,
+    sales_checks.star_test_failures: sales_sql.FAILING_VALUES,
     sales_checks.warehouse_reconciliation: sales_sql.MONTHLY_RECONCILIATION,
     sales_checks.source_key_duplicates: sales_sql.REPEATED_BUSINESS_IDS,
     sales_checks.source_null_profile: sales_sql.NULL_PROFILE,
@@ -79,6 +80,8 @@ STATEMENTS = {
     exports_checks.lossless_rejoin_check: exports_sql.VALUES_LOST_BY_REJOINING,
     exports_checks.order_totals_check: exports_sql.ORDER_TOTAL_VERDICTS,
     exports_checks.inventory_shipped_twice: exports_sql.UNITS_IN_SEVERAL_ENTRIES,
+    exports_checks.inventory_status_conflicts: exports_sql.CONTRADICTORY_ENTRIES,
+    exports_reports.order_payment_balance: exports_sql.PAYMENT_BALANCES,
     exports_reports.payment_attempt_summary: exports_sql.PAYMENT_ATTEMPTS_PER_ORDER,
     exports_reports.payment_fees_by_method: exports_sql.PAYMENTS_WITH_FEES,
     exports_reports.split_shipments: exports_sql.ORDERS_IN_SEVERAL_SHIPMENTS,
@@ -126,7 +129,8 @@ def results(request, spark, sample_dir, odd_dir, empty_dir):
         columns, rows = run_sql(folders[sources], STATEMENTS[job])
         return (result.columns, bag(result)), (columns, bag(rows))
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(6)
     yield {(case["job"], case["sources"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
