@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from funnelspark.session import build_session
+from funnelspark.sources.folder import Folder
 from funnelspark.sources.table import Table
 from tests.odd_sources import odd_tables
 from tests.support import write_sources
@@ -19,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # Most code runs only once here, which the quick compiler alone does best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -61,6 +64,25 @@ def table(spark: SparkSession, warehouse_dir: str) -> Table:
     return Table(spark, f"{warehouse_dir}/table")
 
 
+@pytest.fixture
+def stop_at_commit(monkeypatch: pytest.MonkeyPatch):
+    """Stops a job once, just before or just after a given commit of a table."""
+    publish = Folder.publish_text
+
+    def arm(table_name: str, number: int, committed: bool = False) -> None:
+        def interrupted(folder: Folder, name: str, text: str) -> None:
+            if not f"{folder.path}/{name}".endswith(f"/{table_name}/versions/{number:010d}.json"):
+                return publish(folder, name, text)
+            monkeypatch.setattr(Folder, "publish_text", publish)
+            if committed:
+                publish(folder, name, text)
+            raise InterruptedError("stopped by the test")
+
+        monkeypatch.setattr(Folder, "publish_text", interrupted)
+
+    return arm
+
+
 @pytest.fixture
 def set_conf(spark: SparkSession):
     """Sets session settings for the length of one test."""
