@@ -1,13 +1,17 @@
 """Equi-joins that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.functions.columns import all_of
 
-MAX_BROADCAST_BYTES = 10 * 2**20
+# The memory that one broadcast table may take, and what its hash table needs besides the text.
+MAX_BROADCAST_BYTES = 160 * 2**20
+_BYTES_PER_ROW = 80
+_BYTES_PER_VALUE = 12
 
 
 def lookup(
@@ -38,13 +42,22 @@ def lookup(
     return joined.drop(*twins.values())
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Measure a table that is usually tiny and broadcast it if so; otherwise return it unchanged.
+def broadcast_small(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Measure lookup tables of text and numbers in one job, and mark for broadcast those that fit.
 
-    For a small result of a large computation Spark's own estimate is far too high, and it would
-    start shuffling the other side of a join before it learns better.
+    Spark has to guess from file sizes and so dares to broadcast little, which makes it shuffle a
+    large table for the sake of a medium one. A table beyond `MAX_BROADCAST_BYTES` is returned as it
+    is. So are all of them if the session sets its own broadcast threshold.
     """
-    head = table.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return table
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+    spark = next(iter(tables.values())).sparkSession
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None:
+        return dict(tables)
+    row_sizes = (rows.select(F.lit(name), _bytes_in_memory(rows)) for name, rows in tables.items())
+    measured = reduce(DataFrame.union, row_sizes).toDF("name", "bytes").groupBy("name").sum()
+    too_large = {name for name, size in measured.collect() if size > MAX_BROADCAST_BYTES}
+    return {name: rows if name in too_large else F.broadcast(rows) for name, rows in tables.items()}
+
+
+def _bytes_in_memory(rows: DataFrame) -> Column:
+    texts = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
+    return F.octet_length(texts) + (_BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns))

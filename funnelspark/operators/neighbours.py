@@ -68,7 +68,9 @@ def with_previous(
     `order` must tell all rows of a group apart. Without keys the whole table is one group.
     """
     sliced = slice_groups(rows, keys, order, columns, rows_per_slice)
-    in_slice = F.lag(F.struct(*columns)).over(Window.partitionBy(*keys, "_slice").orderBy(*order))
+    # Led by a hash, the sort rarely has to compare whole keys, which often start alike.
+    slices = Window.partitionBy(F.xxhash64(*keys, "_slice"), *keys, "_slice").orderBy(*order)
+    in_slice = F.lag(F.struct(*columns)).over(slices)
     cut = F.col("_cut")
     before_slice = F.when(cut.isNotNull(), F.struct(*(cut[c].alias(c) for c in columns)))
     return sliced.select(*rows.columns, F.coalesce(in_slice, before_slice).alias(name))

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelspark.functions.columns import names_where
-from funnelspark.functions.dates import month_label, month_of, within_days
-from funnelspark.functions.keys import product_number
-from funnelspark.functions.measures import or_zero, total_or_zero
+from funnelspark.functions.dates import month_label, within_days
+from funnelspark.functions.measures import or_zero
 from funnelspark.operators.cleaning import trim_text
 from funnelspark.operators.data_tests import ColumnRule, failing_values, own_key, run_data_tests
 from funnelspark.operators.joins import lookup
 from funnelspark.operators.quality import null_profile, repeated_keys
 from funnelspark.plans.date_dimension import FIRST_DAY, LAST_DAY
-from funnelspark.plans.models import Model, build_models, with_inputs
-from funnelspark.plans.sales.facts import MASTERS
-from funnelspark.plans.sales.marts import FUNNEL_KEY
+from funnelspark.plans.models import Model, build_models
+from funnelspark.plans.sales.facts import MASTERS, events_with_copies, with_dimensions
+from funnelspark.plans.sales.marts import FUNNEL_KEY, count_funnel, funnel_entries, monthly_totals
 from funnelspark.plans.sales.staging import staged
 from funnelspark.plans.sales.star import FACT, sales_models
 from funnelspark.session import materialize
@@ -49,7 +48,7 @@ def star_data_tests(
     grouping columns must be filled. All tests run even if some fail; on the command line, any
     failure makes the exit code 1.
     """
-    warehouse = _given_or_built(Sources(spark, source_dir), warehouse_dir, *TESTED_TABLES)
+    warehouse = _tested_warehouse(Sources(spark, source_dir), warehouse_dir)
     tables = {name: warehouse.read(name) for name in TESTED_TABLES}
     return warehouse.store("data_test_results", run_data_tests(tables, STAR_RULES))
 
@@ -62,26 +61,31 @@ def star_test_failures(
     Returns one row per test and offending value, such as a repeated event id or a date key outside
     the calendar, with the number of rows that have it. Without a warehouse, a fresh build is used.
     """
-    warehouse = _given_or_built(Sources(spark, source_dir), warehouse_dir, *TESTED_TABLES)
+    warehouse = _tested_warehouse(Sources(spark, source_dir), warehouse_dir)
     return failing_values({name: warehouse.read(name) for name in TESTED_TABLES}, STAR_RULES)
 
 
 def warehouse_reconciliation(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Follow monthly rows and contract amounts from the source into the stored fact and funnel.
+    """Follow monthly rows and contract amounts from the source into the fact and the funnel.
 
     One row per month in the source, events without a time forming one more. A month doesn't match
     if repeated master rows have multiplied its events, or if the source has moved on since the
-    build. Without a warehouse, a fresh build is checked.
+    build. Without a warehouse this is a dry run, which reports what a build would give.
     """
     sources = Sources(spark, source_dir)
-    warehouse = _given_or_built(sources, warehouse_dir, FACT, "mart_funnel_long")
-    funnel = warehouse.read("mart_funnel_long").groupBy("year_month")
-    months = _monthly_totals(sources.read("opportunity_events"), "source")
+    events = staged(sources, "opportunity_events")
+    if warehouse_dir:
+        warehouse = Warehouse(spark, warehouse_dir)
+        fact, funnel = warehouse.read(FACT), warehouse.read("mart_funnel_long")
+    else:
+        fact = events_with_copies(sources)
+        funnel = count_funnel(funnel_entries(events, staged(sources, "stages"), "stage_id"))
+    months = _rows_and_amounts(events, "source")
     for other in (
-        _monthly_totals(warehouse.read(FACT), "fact"),
-        funnel.agg(F.sum("event_count").alias("funnel_events")),
+        _rows_and_amounts(fact, "fact"),
+        funnel.groupBy("year_month").agg(F.sum("event_count").alias("funnel_events")),
     ):
         months = lookup(months, other, ["year_month"], nulls_match=True)
     months = months.withColumns({name: or_zero(name) for name in ("fact_rows", "fact_amount")})
@@ -149,30 +153,30 @@ def event_quarantine(
 
 def _with_failed_columns(sources: Sources) -> DataFrame:
     events = trim_text(sources.read("opportunity_events"))
-    rows = events.withColumn("product_number", product_number("product_id"))
     valid = {
         "event_id": F.col("event_id").isNotNull(),
         "event_timestamp": within_days("event_timestamp", FIRST_DAY, LAST_DAY),
     }
-    for dimension, masters in MASTERS.items():
-        master, column = next(iter(masters.items()))
-        key = "product_number" if dimension == "product" else column
-        ids = staged(sources, master).select(F.col(column).alias(key)).distinct()
-        rows = lookup(rows, ids.withColumn(f"{dimension}_known", F.lit(True)), [key])
-        valid[column] = F.col(f"{dimension}_known")
+    known = {}
+    for dimension, (master, *_) in MASTERS.items():
+        ids = staged(sources, master).select(f"{dimension}_id").distinct()
+        known[dimension] = ids.withColumn(f"{dimension}_known", F.lit(True))
+        valid[f"{dimension}_id"] = F.col(f"{dimension}_known")
     failed = {name: ~valid[name].eqNullSafe(True) for name in events.columns if name in valid}
-    return rows.select(*events.columns, names_where(failed).alias("failed_columns"))
+    judged = with_dimensions(events, known)
+    return judged.select(*events.columns, names_where(failed).alias("failed_columns"))
 
 
-def _given_or_built(sources: Sources, warehouse_dir: str | None, *names: str) -> Warehouse:
+def _tested_warehouse(sources: Sources, warehouse_dir: str | None) -> Warehouse:
     warehouse = Warehouse(sources.spark, warehouse_dir)
-    if warehouse_dir is None:
-        build_models(warehouse, with_inputs(sales_models(sources), *names))
+    if not warehouse_dir:
+        build_models(warehouse, sales_models(sources))
     return warehouse
 
 
-def _monthly_totals(events: DataFrame, side: str) -> DataFrame:
-    totals = events.groupBy(month_of("event_timestamp").alias("year_month")).agg(
-        F.count("*").alias(f"{side}_rows"), total_or_zero("contract_amount").alias(f"{side}_amount")
+def _rows_and_amounts(events: DataFrame, side: str) -> DataFrame:
+    return monthly_totals(events).select(
+        month_label("month").alias("year_month"),
+        F.col("rows").alias(f"{side}_rows"),
+        F.col("amount").alias(f"{side}_amount"),
     )
-    return totals.withColumn("year_month", month_label("year_month"))

@@ -4,15 +4,17 @@ An event with an unknown id stays. An id that a master repeats multiplies its ev
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
+from operator import mul
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.functions.dates import date_key, day_of
 from funnelspark.functions.keys import product_number
-from funnelspark.operators.joins import broadcast_if_small, lookup
+from funnelspark.operators.joins import broadcast_small, lookup
 from funnelspark.plans.sales.staging import staged
+from funnelspark.session import checkpoint
 from funnelspark.sources.raw import Sources
 
 MEASURES = ("event_timestamp", "expected_amount", "contract_amount")
@@ -28,13 +30,35 @@ MASTERS: Mapping[str, Mapping[str, str]] = {
 }
 DIMENSIONS: Sequence[str] = tuple(f"dim_{name}" for name in MASTERS)
 
+WIDE_NAMES = (
+    "sales_person_name",
+    "customer_name",
+    "account_name",
+    "product_name",
+    "service_name",
+    "stage_name",
+    "region_name",
+    "branch_name",
+    "channel_name",
+)
+
+
+def with_dimensions(events: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Left-join a table per dimension to the events, each by its dimension's business id."""
+    code = F.col("product_id")
+    rows = events.withColumns({"_code": code, "product_id": product_number(code)})
+    for name, table in broadcast_small(tables).items():
+        rows = lookup(rows, table, [f"{name}_id"])
+    return rows.withColumn("product_id", F.col("_code")).drop("_code")
+
 
 def event_fact(events: DataFrame, *dimensions: DataFrame) -> DataFrame:
     """Staged events with surrogate keys for their ids; dimensions come as in `DIMENSIONS`."""
-    rows = events.withColumn("product_id", product_number("product_id"))
-    for name, dimension in zip(MASTERS, dimensions, strict=True):
-        rows = lookup(rows, dimension.select(f"{name}_id", f"{name}_key"), [f"{name}_id"])
-    return rows.select(
+    keys = {
+        name: dimension.select(f"{name}_id", f"{name}_key")
+        for name, dimension in zip(MASTERS, dimensions, strict=True)
+    }
+    return with_dimensions(events, keys).select(
         "event_id",
         *(f"{name}_key" for name in MASTERS),
         date_key("event_timestamp").alias("date_key"),
@@ -42,29 +66,21 @@ def event_fact(events: DataFrame, *dimensions: DataFrame) -> DataFrame:
     )
 
 
-def wide_events(sources: Sources) -> DataFrame:
-    """The fact's rows with names in place of keys.
+def wide_events(sources: Sources, names: Sequence[str] = WIDE_NAMES) -> DataFrame:
+    """The fact's rows with the dimensions' `names` in place of keys.
 
     Joining by business id gives what the fact joined to its dimensions would, without numbering
     the dimensions and with one join for each instead of two.
     """
-    rows = _numbered_products(sources)
-    for masters in MASTERS.values():
-        for master, key in masters.items():
-            table = staged(sources, master).drop("phone_number", "email")
-            rows = lookup(rows, table, [key])
-    return rows.select(
+    named = {}
+    for dimension in MASTERS:
+        members = _members(sources, dimension)
+        wanted = (name for name in names if name in members.columns)
+        named[dimension] = members.select(f"{dimension}_id", *wanted)
+    return with_dimensions(staged(sources, "opportunity_events"), named).select(
         "event_id",
         "event_timestamp",
-        "sales_person_name",
-        "customer_name",
-        "account_name",
-        "product_name",
-        "service_name",
-        "stage_name",
-        "region_name",
-        "branch_name",
-        "channel_name",
+        *names,
         "expected_amount",
         "contract_amount",
         F.year(day_of("event_timestamp")).alias("year"),
@@ -78,29 +94,23 @@ def events_with_copies(sources: Sources) -> DataFrame:
     Only repeated ids make copies. There are usually few, and then no event is shuffled.
     """
     per_dimension = (_repeated_ids(sources, name) for name in MASTERS)
-    repeated = broadcast_if_small(reduce(DataFrame.unionByName, per_dimension))
-    rows = _numbered_products(sources).withColumn("copies", F.lit(1))
-    id_types = dict(rows.dtypes)
-    for name in MASTERS:
-        key = f"{name}_id"
-        ids = repeated.where(F.col("dimension") == name)
-        ids = ids.select(F.col("id").try_cast(id_types[key]).alias(key), "matches")
-        copies = F.col("copies") * F.coalesce("matches", F.lit(1))
-        rows = lookup(rows, ids, [key]).withColumn("copies", copies).drop("matches")
-    return rows.select("event_id", *MEASURES, "copies")
-
-
-def _numbered_products(sources: Sources) -> DataFrame:
-    events = staged(sources, "opportunity_events")
-    return events.withColumn("product_id", product_number("product_id"))
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    stacked = checkpoint(reduce(stack, per_dimension))
+    repeated = {name: stacked.select(f"{name}_id", f"{name}_rows").dropna() for name in MASTERS}
+    copies = reduce(mul, (F.coalesce(f"{name}_rows", F.lit(1)) for name in MASTERS))
+    events = with_dimensions(staged(sources, "opportunity_events"), repeated)
+    return events.select("event_id", *MEASURES, copies.alias("copies"))
 
 
-def _repeated_ids(sources: Sources, dimension: str) -> DataFrame:
-    (master, key), *code_lists = MASTERS[dimension].items()
+def _members(sources: Sources, dimension: str) -> DataFrame:
+    """A dimension's rows without their keys: its master joined to its code lists."""
+    (master, _), *code_lists = MASTERS[dimension].items()
     members = staged(sources, master)
     for code_list, code in code_lists:
         members = lookup(members, staged(sources, code_list), [code])
-    counts = members.dropna(subset=key).groupBy(key).agg(F.count("*").alias("matches"))
-    return counts.where(F.col("matches") > 1).select(
-        F.lit(dimension).alias("dimension"), F.col(key).cast("string").alias("id"), "matches"
-    )
+    return members
+
+
+def _repeated_ids(sources: Sources, dimension: str) -> DataFrame:
+    counts = _members(sources, dimension).groupBy(f"{dimension}_id").count()
+    return counts.where(F.col("count") > 1).withColumnRenamed("count", f"{dimension}_rows")

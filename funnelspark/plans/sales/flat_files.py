@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelspark.functions.dates import date_key
-from funnelspark.operators.joins import lookup
+from funnelspark.operators.joins import broadcast_small, lookup
 from funnelspark.operators.numbering import add_row_number
 from funnelspark.plans.models import Model, build_models
 from funnelspark.plans.sales.facts import MEASURES
@@ -67,8 +67,9 @@ def _dimension(events: DataFrame, name: str) -> DataFrame:
 
 
 def _fact(events: DataFrame, *dimensions: DataFrame) -> DataFrame:
+    tables = broadcast_small(dict(zip(FLAT_DIMENSIONS, dimensions, strict=True)))
     # Backwards, the small dimensions replace their names by keys before a large one may shuffle.
-    for names, dimension in reversed(list(zip(FLAT_DIMENSIONS.values(), dimensions, strict=True))):
-        events = lookup(events, dimension, names, nulls_match=True)
+    for name in reversed(FLAT_DIMENSIONS):
+        events = lookup(events, tables[name], FLAT_DIMENSIONS[name], nulls_match=True)
     keys = (f"{name}_key" for name in FLAT_DIMENSIONS)
     return events.select(*keys, date_key("event_timestamp").alias("date_key"), *MEASURES)

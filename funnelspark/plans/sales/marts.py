@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelspark.functions.dates import month_label, month_of, within_days
@@ -68,50 +68,51 @@ def count_funnel(entries: DataFrame) -> DataFrame:
     )
 
 
-def monthly_summary(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per month and `keys`: distinct events, distinct events with a contract, and both amounts.
+def monthly_totals(events: DataFrame) -> DataFrame:
+    """Per month: the number of `rows` and the sums of their `expected` and contract `amount`.
 
-    If `events` has a column `copies`, each row stands for that many. Grouping by event first
-    yields both distinct counts from one shuffle.
+    If `events` has a column `copies`, each row stands for that many.
     """
-    copies = F.col("copies") if "copies" in events.columns else F.lit(1)
-    per_event = events.groupBy(*keys, month_of("event_timestamp").alias("month"), "event_id").agg(
-        F.sum(F.col("expected_amount") * copies).alias("expected"),
-        F.sum(F.col("contract_amount") * copies).alias("amount"),
-        F.bool_or(F.col("contract_amount") > 0).alias("is_contract"),
-    )
-    return per_event.groupBy(*keys, "month").agg(
-        F.count("event_id").alias("deals"),
-        total("expected").alias("expected"),
-        F.count(F.when(F.col("is_contract"), F.col("event_id"))).alias("contracts"),
-        total("amount").alias("amount"),
+    if "copies" not in events.columns:
+        events = events.withColumn("copies", F.lit(1))
+    copies = F.col("copies")
+    return (
+        events.groupBy(month_of("event_timestamp").alias("month"), copies)
+        .agg(
+            (F.count("*") * copies).alias("rows"),
+            (F.sum("expected_amount") * copies).alias("expected"),
+            (F.sum("contract_amount") * copies).alias("amount"),
+        )
+        .groupBy("month")
+        .agg(F.sum("rows").alias("rows"), *(total(n).alias(n) for n in ("expected", "amount")))
     )
 
 
+def monthly_counts(events: DataFrame) -> DataFrame:
+    """Per month: distinct events as `deals`, and those with a contract amount as `contracts`.
+
+    Grouping by event first yields both from one shuffle, which carries little more than the ids.
+    """
+    per_event = events.groupBy(month_of("event_timestamp").alias("month"), "event_id")
+    return per_event.agg(_is_contract()).groupBy("month").agg(*_event_counts())
+
+
 def year_over_year(
-    events: DataFrame, keys: Sequence[str] = (), first_report_year: int = FIRST_REPORT_YEAR
+    events: DataFrame, first_report_year: int = FIRST_REPORT_YEAR, weighted: DataFrame | None = None
 ) -> DataFrame:
-    """Each month's summary beside that of a year earlier, with the change in percent.
+    """Each month's counts and totals beside those of a year earlier, with the change in percent.
 
-    Where the earlier month has no events, its counts are null but its sums are 0.
+    The totals are taken from `weighted`, the same events with their `copies`, if that is given.
     """
+    counts = monthly_counts(_from_year(events, first_report_year - 1))
+    summed = _from_year(events if weighted is None else weighted, first_report_year - 1)
+    monthly = counts.join(monthly_totals(summed), "month")
     measures = ("deals", "expected", "contracts", "amount")
-    monthly = monthly_summary(_from_year(events, first_report_year - 1), keys)
-    compared = (
-        with_previous_year(monthly, keys, "month", measures)
-        .where(F.year("month") >= first_report_year)
-        .withColumns({name: or_zero(name) for name in ("expected_prev", "amount_prev")})
-    )
-    columns = []
-    for name in measures:
-        current, previous = f"{name}_cur", f"{name}_prev"
-        columns += [current, previous, percent_change(current, previous).alias(f"{name}_yoy")]
-    return compared.select(
-        *keys,
-        month_label("month").alias("year_month"),
+    return _compared(monthly, [], measures, first_report_year).select(
+        "year_month",
         F.year("month").alias("cur_year"),
         (F.year("month") - 1).alias("prev_year"),
-        *columns,
+        *(f"{name}_{part}" for name in measures for part in ("cur", "prev", "yoy")),
         rounded_ratio("amount_cur", "contracts_cur").alias("per_contract_cur"),
         rounded_ratio("amount_prev", "contracts_prev").alias("per_contract_prev"),
     )
@@ -121,25 +122,70 @@ def year_over_year_by_dimension(
     wide: DataFrame, first_report_year: int = FIRST_REPORT_YEAR
 ) -> DataFrame:
     """Deals, contracts and contract amount against a year earlier, per member of each dimension."""
-    members = wide.unpivot(
-        ["event_id", "event_timestamp", "expected_amount", "contract_amount"],
-        [F.col(f"{name}_name").alias(name) for name in YOY_DIMENSIONS],
-        "dimension",
-        "member",
-    )
-    return year_over_year(members, ["dimension", "member"], first_report_year).select(
-        "dimension",
-        "member",
+    monthly = _monthly_per_member(_from_year(wide, first_report_year - 1))
+    keys, measures = ("dimension", "member"), ("deals", "contracts", "amount")
+    return _compared(monthly, keys, measures, first_report_year).select(
+        *keys,
         "year_month",
-        "deals_cur",
-        "deals_prev",
-        "contracts_cur",
-        "contracts_prev",
-        "amount_cur",
-        "amount_prev",
+        *(f"{name}_{part}" for name in measures for part in ("cur", "prev")),
         "amount_yoy",
     )
 
 
+def _monthly_per_member(wide: DataFrame) -> DataFrame:
+    """Distinct counts for all dimensions at once, without shuffling each event once for each.
+
+    Nearly every event has one combination of members, and such events can simply be added up. Only
+    an id that is split over several combinations has to be carried along to be counted once.
+    """
+    month = month_of("event_timestamp").alias("month")
+    amount = total("amount").alias("amount")
+    # Ids that merely share a hash are carried along too, which costs little and changes no count.
+    is_split = F.count("*").over(Window.partitionBy(F.xxhash64("month", "event_id"))) > 1
+    combinations = (
+        wide.groupBy(month, "event_id", *(F.col(f"{d}_name").alias(d) for d in YOY_DIMENSIONS))
+        .agg(_is_contract(), F.sum("contract_amount").alias("amount"))
+        .withColumn("split_id", F.when(is_split, F.col("event_id")))
+        .groupBy("month", "split_id", *YOY_DIMENSIONS)
+        .agg(*_event_counts(), amount)
+    )
+    counts = ("deals", "contracts")
+    once_per_id = (
+        F.when(F.col("split_id").isNull(), F.sum(name)).otherwise(F.max(name)).alias(name)
+        for name in counts
+    )
+    carried = ["month", "split_id", *counts, "amount"]
+    return (
+        combinations.unpivot(carried, list(YOY_DIMENSIONS), "dimension", "member")
+        .groupBy("dimension", "member", "month", "split_id")
+        .agg(*once_per_id, amount)
+        .groupBy("dimension", "member", "month")
+        .agg(*(F.sum(name).alias(name) for name in counts), amount)
+    )
+
+
+def _compared(
+    monthly: DataFrame, keys: Sequence[str], measures: Sequence[str], first_report_year: int
+) -> DataFrame:
+    """Where the month a year earlier has no events, its counts are null but its sums are 0."""
+    sums = [f"{name}_prev" for name in ("expected", "amount") if name in measures]
+    changes = {f"{name}_yoy": percent_change(f"{name}_cur", f"{name}_prev") for name in measures}
+    return (
+        with_previous_year(monthly, keys, "month", measures)
+        .where(F.year("month") >= first_report_year)
+        .withColumns({name: or_zero(name) for name in sums})
+        .withColumns({"year_month": month_label("month"), **changes})
+    )
+
+
+def _is_contract() -> Column:
+    return F.bool_or(F.col("contract_amount") > 0).alias("is_contract")
+
+
+def _event_counts() -> list[Column]:
+    contract_id = F.when(F.col("is_contract"), F.col("event_id"))
+    return [F.count("event_id").alias("deals"), F.count(contract_id).alias("contracts")]
+
+
 def _from_year(events: DataFrame, year: int) -> DataFrame:
     return events.where(within_days("event_timestamp", date(year, 1, 1), None))

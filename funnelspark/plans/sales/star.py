@@ -183,8 +183,9 @@ def mart_yoy_comparison(
     each staged event by the number of rows that the fact would have for it. `japanese_labels`
     renames the returned columns to the report headings.
     """
-    events = facts.events_with_copies(Sources(spark, source_dir))
-    compared = marts.year_over_year(events, first_report_year=first_report_year)
+    sources = Sources(spark, source_dir)
+    events = staged(sources, "opportunity_events")
+    compared = marts.year_over_year(events, first_report_year, facts.events_with_copies(sources))
     stored = Warehouse(spark, warehouse_dir).store("mart_yoy_comparison", compared)
     return marts.with_japanese_labels(stored) if japanese_labels else stored
 
@@ -210,7 +211,8 @@ def yoy_by_dimension(
     `mart_yoy_comparison`. Events without a name in a dimension form its null member. It shows where
     a change in the totals comes from.
     """
-    wide = facts.wide_events(Sources(spark, source_dir))
+    names = [f"{dimension}_name" for dimension in marts.YOY_DIMENSIONS]
+    wide = facts.wide_events(Sources(spark, source_dir), names)
     return marts.year_over_year_by_dimension(wide, first_report_year)
 
 

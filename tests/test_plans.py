@@ -3,12 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from funnelspark.operators.joins import broadcast_if_small, lookup
+from funnelspark.operators import joins
+from funnelspark.operators.joins import lookup
 from funnelspark.plans.sales import marts
+from funnelspark.plans.sales.facts import wide_events
+from funnelspark.plans.sales.sql import WIDE_EVENTS
 from funnelspark.plans.sales.staging import staged
 from funnelspark.plans.shop.feeds import order_feed
 from funnelspark.sources.raw import Sources
-from tests.support import executed_plan
+from tests.support import assert_matches_sql, executed_plan
 
 
 @pytest.fixture
@@ -31,22 +34,36 @@ def test_a_hot_key_is_split_even_against_a_table_just_grouped_by_it(
     assert "skew=true" in executed_plan(lookup(rows, table, ["key"], how, nulls_match=nulls_match))
 
 
+def is_marked_for_broadcast(table):
+    return "strategy=broadcast" in table._jdf.queryExecution().analyzed().toString()
+
+
+def test_tables_are_marked_for_broadcast_by_their_measured_size(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 5000)
+    tables = {
+        "empty": spark.range(0),
+        "small": spark.range(10).selectExpr("id", "string(null) AS text"),
+        "many rows": spark.range(100),
+        "long text": spark.range(1).selectExpr("repeat('x', 5000) AS text"),
+    }
+    marked = joins.broadcast_small(tables)
+    assert [name for name in tables if is_marked_for_broadcast(marked[name])] == ["empty", "small"]
+
+
 @pytest.mark.usefixtures("nothing_is_small")
-@pytest.mark.parametrize(("size", "is_broadcast"), [(10, True), (11, False)])
-def test_a_table_is_broadcast_only_within_its_bound(spark, size, is_broadcast):
-    table = broadcast_if_small(spark.range(size), max_rows=10)
-    joined = lookup(spark.range(100), table, ["id"], "inner")
-    assert ("Broadcast" in executed_plan(joined)) == is_broadcast
-    assert joined.count() == size
+def test_a_session_that_forbids_broadcasts_gets_the_same_rows_without_them(spark, odd_dir):
+    wide = wide_events(Sources(spark, odd_dir))
+    assert "Broadcast" not in executed_plan(wide)
+    assert_matches_sql(wide, odd_dir, WIDE_EVENTS)
 
 
-def test_year_over_year_scans_once_with_the_years_pushed_down(spark, sample_dir, set_conf):
+def test_year_over_year_reads_only_its_years_and_columns(spark, sample_dir, set_conf):
     set_conf("spark.sql.maxMetadataStringLength", "1000")
     events = staged(Sources(spark, sample_dir), "opportunity_events")
     plan = executed_plan(marts.year_over_year(events))
 
-    assert plan.count("FileScan") == 1
-    assert "GreaterThanOrEqual(event_timestamp,2023-01-01" in plan
+    assert plan.count("FileScan") == 2, "one scan for the distinct counts and one for the sums"
+    assert plan.count("GreaterThanOrEqual(event_timestamp,2023-01-01") == 2
     assert "customer_id" not in plan and "SinglePartition" not in plan
 
 
