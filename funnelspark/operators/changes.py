@@ -51,17 +51,14 @@ class ChangeFeed:
         return replace(self, rows=self.rows.select(*names))
 
     def through(self, load: int | None) -> ChangeFeed:
-        """The feed as it stood after a load."""
+        """The feed as it stood after the load of that number."""
         return self.where(F.col("load_no") <= load)
 
-    def delivery(self, load: int | None) -> DataFrame:
-        """The rows that one load brought."""
-        return self.rows.where(F.col("load_no") == load)
-
-    def loads(self, after: int | None = None) -> list[int]:
-        """The numbers of the loads, ascending."""
+    def loads(self, after: int | None = None) -> list[Load]:
+        """The loads, oldest first."""
         pending = self.rows if after is None else self.rows.where(F.col("load_no") > after)
-        return sorted(load for (load,) in pending.select("load_no").distinct().collect())
+        starts = pending.groupBy("load_no").min("change_seq").collect()
+        return [Load(self, number, oldest_change) for number, oldest_change in sorted(starts)]
 
     def last_load(self) -> int | None:
         """The number of the newest load; None if the feed is empty."""
@@ -81,16 +78,30 @@ class ChangeFeed:
             latest = latest.where(~is_delete())
         return latest.select(self.key, *columns)
 
-    def advanced_by(self, load: int | None, *columns: str) -> DataFrame:
-        """The rows that became current with a load: all that an incremental run has to look at.
-
-        Earlier loads only have to show that a late change is outdated, so just their keys and
-        sequence numbers are read.
-        """
-        delivered = self.delivery(load).withColumn("_delivered", F.lit(True))
-        earlier = self.rows.where(F.col("load_no") < load).select(self.key, "change_seq")
-        contenders = replace(self, rows=delivered.unionByName(earlier, allowMissingColumns=True))
-        return contenders.current(*columns, "_delivered").where("_delivered").drop("_delivered")
-
     def _has_deletes(self) -> bool:
         return "change_type" in self.rows.columns
+
+
+@dataclass(frozen=True)
+class Load:
+    """One delivery of a feed. Without a number it is empty."""
+
+    feed: ChangeFeed
+    number: int | None = None
+    oldest_change: int | None = None
+
+    def rows(self) -> DataFrame:
+        """The rows that it brought."""
+        return self.feed.rows.where(F.col("load_no") == self.number)
+
+    def newly_current(self, *columns: str) -> DataFrame:
+        """The rows that became current with it: all that an incremental run has to look at.
+
+        Earlier loads only have to show that a late change is outdated. So just their keys and
+        sequence numbers are read, and no further back than this load's oldest change.
+        """
+        may_outdate = (F.col("load_no") < self.number) & (F.col("change_seq") > self.oldest_change)
+        rivals = self.feed.rows.where(may_outdate).select(self.feed.key, "change_seq")
+        own = self.rows().withColumn("_is_own", F.lit(True))
+        contest = replace(self.feed, rows=own.unionByName(rivals, allowMissingColumns=True))
+        return contest.current(*columns, "_is_own").where("_is_own").drop("_is_own")

@@ -18,18 +18,23 @@ Tables = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class ColumnRule:
-    """What must hold for a column. `refers_to` names a table with a key of the same name."""
+    """What must hold for a column.
+
+    `refers_to` names a table with a key of the same name. A column that tells rows apart only
+    `within` the values of another one, like a line number, is tested together with that.
+    """
 
     model: str
     column: str
     unique: bool = False
     not_null: bool = False
     refers_to: str | None = None
+    within: str | None = None
 
 
-def own_key(model: str, column: str) -> ColumnRule:
+def own_key(model: str, column: str, within: str | None = None) -> ColumnRule:
     """The rule for a table's own key: unique and never null."""
-    return ColumnRule(model, column, unique=True, not_null=True)
+    return ColumnRule(model, column, unique=True, not_null=True, within=within)
 
 
 def profile_columns(tables: Tables, rules: Sequence[ColumnRule]) -> DataFrame:
@@ -90,6 +95,8 @@ def _value_usage(tables: Tables, rules: Sequence[ColumnRule]) -> DataFrame:
     per_table: dict[str, list[Column]] = {}
     for number, rule in enumerate(rules):
         value = F.col(rule.column).cast("string")
+        if rule.within:
+            value = F.concat(rule.within, F.lit("/"), value)
         if rule.refers_to:
             _require_same_type(tables, rule)
             per_table.setdefault(rule.refers_to, []).append(_sighting(number, value, 0, True))

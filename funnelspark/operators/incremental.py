@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from funnelspark.functions.dates import day_of, within_days
-from funnelspark.operators.changes import ChangeFeed, latest_per_key
+from funnelspark.operators.changes import ChangeFeed, Load, latest_per_key
 from funnelspark.operators.joins import lookup
 from funnelspark.operators.quality import require_unique
 from funnelspark.operators.schema_changes import SchemaPolicy, conform, evolve_schema
@@ -26,13 +26,13 @@ BATCH_DATE = "batch_date"
 MAX_FILES_WITHOUT_SEARCH = 24
 
 
-def pending_loads(feed: ChangeFeed, table: Table) -> list[int | None]:
+def pending_loads(feed: ChangeFeed, table: Table) -> list[Load]:
     """The loads of a feed that a table has yet to take in, oldest first.
 
-    A new table on an empty feed gets the empty load None, so that it comes to exist.
+    A new table on an empty feed gets one empty load, so that it comes to exist.
     """
     loads = feed.loads(after=table.last_batch())
-    return loads if loads or table.exists() else [None]
+    return loads if loads or table.exists() else [Load(feed)]
 
 
 def beyond_mark(table: Table, column: str) -> Column | None:

@@ -29,12 +29,7 @@ def add_row_number(rows: DataFrame, name: str, order: Sequence[ColumnOrName]) ->
             *rows.columns,
         )
     )
-    ranges = sorted(placed.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
-    shifts, next_number = [0] * (ranges[-1][0] + 1 if ranges else 0), 1
-    for index, first_place, size in ranges:
-        shifts[index] = next_number - first_place
-        next_number += size
-    shift = F.get(array_literal(shifts, "bigint"), "_range")
+    shift = F.get(array_literal(_range_shifts(placed), "bigint"), "_range")
     return placed.select((F.col("_place") + shift).alias(name), *rows.columns)
 
 
@@ -83,7 +78,7 @@ def explode_range(
     A long range is cut into blocks that are spread over the tasks, so none has to spell it out.
     """
     first, last, start = as_column(first), as_column(last), F.col(name)
-    starts = F.explode(F.sequence(first, last, F.lit(block_size)))
+    starts = F.explode(F.sequence(first, F.greatest(first, last), F.lit(block_size)))
     blocks = rows.where(first <= last).withColumn(name, starts)
     numbers = F.explode(F.sequence(start, F.least(start + (block_size - 1), last)))
     return blocks.repartition(*blocks.columns).withColumn(name, numbers)
@@ -98,3 +93,14 @@ def repeat_per_member(rows: DataFrame, members: DataFrame) -> DataFrame:
     numbered = add_row_number(members, "_member", members.columns)
     grid = explode_range(rows, "_member", F.lit(1), F.lit(numbered.count()).cast("bigint"))
     return lookup(grid, numbered, ["_member"], "inner").drop("_member")
+
+
+def _range_shifts(placed: DataFrame) -> list[int]:
+    """Per range, what must be added to a row's place to give its number."""
+    shifts, next_number = [1] * placed.rdd.getNumPartitions(), 1
+    if len(shifts) > 1:
+        ranges = placed.groupBy("_range").agg(F.min("_place"), F.count("*"))
+        for index, first_place, size in sorted(ranges.collect()):
+            shifts[index] = next_number - first_place
+            next_number += size
+    return shifts

@@ -16,6 +16,7 @@ from funnelspark.sources.table import Warehouse
 
 ORDER_RULES = (
     own_key("order_header", "order_id"),
+    own_key("order_detail", "line_no", within="order_id"),
     own_key("payment", "payment_id"),
     own_key("shipment", "shipment_id"),
     own_key("customer", "customer_id"),
@@ -37,6 +38,7 @@ ORDER_RULES = (
 )
 SHIPMENT_RULES = (
     own_key("shipment", "shipment_id"),
+    own_key("shipment_detail", "entry_no", within="shipment_id"),
     own_key("inventory", "inventory_id"),
     own_key("product", "product_id"),
     own_key("category", "category_id"),

@@ -51,8 +51,8 @@ def customer_replica_sync(
     replica = Warehouse(spark, warehouse_dir).table("customer_replica")
     columns = ["customer_id", "change_seq", "change_type", *CUSTOMER_COLUMNS]
     for load in pending_loads(feed, replica):
-        changes = feed.delivery(load).select(*columns)
-        apply_changes(replica, changes, ["customer_id"], "change_seq", load)
+        changes = load.rows().select(*columns)
+        apply_changes(replica, changes, ["customer_id"], "change_seq", load.number)
     return replica.read().where(~is_delete()).drop("change_type")
 
 
@@ -150,10 +150,10 @@ def _catch_up(
     for load in pending_loads(feed, history):
         snapshot(
             history,
-            feed.advanced_by(load, *columns),
+            load.newly_current(*columns),
             feed.key,
             check_columns=check_columns,
-            batch=load,
+            batch=load.number,
             keys_are_unique=True,
         )
     return history.read()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelspark.functions.dates import day_of
 from funnelspark.functions.measures import total
-from funnelspark.operators.changes import ChangeFeed
+from funnelspark.operators.changes import Load
 from funnelspark.operators.incremental import (
     append,
     beyond_mark,
@@ -41,14 +41,14 @@ def orders_incremental_merge(
     feed = order_feed(Sources(spark, source_dir))
     table = Warehouse(spark, warehouse_dir).table(MERGED_TABLE)
     if full_refresh:
-        load = feed.last_load()
-        return table.replace(_stamped(feed.current(*MERGED_COLUMNS), load), batch=load)
+        last = feed.last_load()
+        return table.replace(_stamped(feed.current(*MERGED_COLUMNS), last), batch=last)
     for load in pending_loads(feed, table):
         merge(
             table,
-            _stamped(_orders_beyond_mark(feed, load, table, "updated_at"), load),
+            _stamped(_orders_beyond_mark(load, table, "updated_at"), load.number),
             ["order_id"],
-            batch=load,
+            batch=load.number,
             on_schema_change=on_schema_change,
             keys_are_unique=True,
         )
@@ -84,7 +84,7 @@ def orders_incremental_append(
     feed = order_feed(Sources(spark, source_dir))
     table = Warehouse(spark, warehouse_dir).table("orders_appended")
     for load in pending_loads(feed, table):
-        append(table, new_rows(feed.delivery(load), table, "updated_at"), batch=load)
+        append(table, new_rows(load.rows(), table, "updated_at"), batch=load.number)
     return table.read()
 
 
@@ -99,7 +99,7 @@ def orders_delete_insert(
     feed = order_feed(Sources(spark, source_dir))
     table = Warehouse(spark, warehouse_dir).table("orders_redelivered")
     for load in pending_loads(feed, table):
-        delete_insert(table, feed.delivery(load), ["order_id"], batch=load)
+        delete_insert(table, load.rows(), ["order_id"], batch=load.number)
     return table.read()
 
 
@@ -115,7 +115,7 @@ def daily_customer_orders_incremental(
     feed = order_feed(Sources(spark, source_dir))
     table = Warehouse(spark, warehouse_dir).table("daily_customer_orders")
     for load in pending_loads(feed, table):
-        orders = _orders_beyond_mark(feed, load, table, "order_date")
+        orders = _orders_beyond_mark(load, table, "order_date")
         days = orders.groupBy(day_of("order_date").alias("order_date"), "customer_id").agg(
             F.count("*").alias("order_count"),
             total("total_amount").alias("total_sales"),
@@ -123,24 +123,24 @@ def daily_customer_orders_incremental(
         )
         merge(
             table,
-            _stamped(days, load),
+            _stamped(days, load.number),
             ["order_date", "customer_id"],
-            batch=load,
+            batch=load.number,
             partition_by="order_date",
             keys_are_unique=True,
         )
     return table.read()
 
 
-def _orders_beyond_mark(feed: ChangeFeed, load: int | None, table: Table, column: str) -> DataFrame:
+def _orders_beyond_mark(load: Load, table: Table, column: str) -> DataFrame:
     """The current orders, as of a load, that lie beyond the table's mark on a column.
 
     An order that this load didn't change was already weighed by the run before.
     """
     is_new = beyond_mark(table, column)
     if is_new is None:
-        return feed.through(load).current(*MERGED_COLUMNS)
-    return feed.advanced_by(load, *MERGED_COLUMNS).where(is_new)
+        return load.feed.through(load.number).current(*MERGED_COLUMNS)
+    return load.newly_current(*MERGED_COLUMNS).where(is_new)
 
 
 def _stamped(rows: DataFrame, load: int | None) -> DataFrame:

@@ -31,6 +31,12 @@ FLAT_EVENT_SCHEMA = schema_of(
     month=INT,
 )
 
+# The Japanese headings of the flat files' columns, in the same order.
+JAPANESE_HEADER = """
+event_timestamp 営業担当者 顧客名 アカウント名 商品名 サービス名 ステージ 地域 支店 チャネル
+予想契約金額 契約金額 年 月
+""".split()
+
 FLAT_DIMENSIONS = {
     "sales_person": ("sales_person_name",),
     "customer": ("customer_name", "account_name", "channel_name"),
@@ -46,14 +52,21 @@ def export_flat_events(wide: DataFrame, path: str) -> None:
 
 
 def star_from_flat_files(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    japanese_header: bool = False,
 ) -> DataFrame:
     """Split the flat event files in a folder into five dimensions and a fact; return the fact.
 
-    A dimension's members are the distinct combinations of its names, null being a value. The text
-    is parsed once, and each dimension then reads only its own columns.
+    It is for event lists kept as tab-separated text, such as spreadsheets, which have names but no
+    ids. A dimension's members are the distinct combinations of its names, null being a value, so
+    every line becomes a fact row with all five keys. The text is parsed once, and each dimension
+    then reads only its own columns.
     """
-    events = materialize(read_flat_files(spark, source_dir, FLAT_EVENT_SCHEMA))
+    header = JAPANESE_HEADER if japanese_header else None
+    events = materialize(read_flat_files(spark, source_dir, FLAT_EVENT_SCHEMA, header))
     dimensions = [
         Model(f"flat_dim_{name}", partial(_dimension, events, name)) for name in FLAT_DIMENSIONS
     ]

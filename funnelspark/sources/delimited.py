@@ -1,10 +1,10 @@
 """Delimited text files with a header: comma-separated seeds and tab-separated flat files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 # A header that doesn't match the schema, or a value that doesn't fit its type, is an error.
 _STRICT = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"}
@@ -42,10 +42,17 @@ def write_flat_files(rows: DataFrame, path: str) -> None:
     _map_text(rows, _escape).write.options(**_FLAT_FILE, header="true").csv(path)
 
 
-def read_flat_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read tab-separated files, as `write_flat_files` writes them, under a declared schema."""
-    rows = spark.read.schema(schema).options(**_FLAT_FILE, **_STRICT).csv(path)
-    return _map_text(rows, _unescape)
+def read_flat_files(
+    spark: SparkSession, path: str, schema: StructType, header: Sequence[str] | None = None
+) -> DataFrame:
+    """Read tab-separated files, as `write_flat_files` writes them, under a declared schema.
+
+    `header` lists the files' headings where they aren't the names in `schema`.
+    """
+    headings = zip(header or schema.names, schema, strict=True)
+    as_headed = StructType([StructField(heading, field.dataType) for heading, field in headings])
+    rows = spark.read.schema(as_headed).options(**_FLAT_FILE, **_STRICT).csv(path)
+    return _map_text(rows.toDF(*schema.names), _unescape)
 
 
 def _map_text(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:

@@ -56,4 +56,4 @@ def test_dirty_rows_fail_the_data_tests_but_not_the_build(tmp_path, warehouse_di
     deliver(tmp_path, "opportunity_events", sales_tables()["opportunity_events"][:1])
     assert cli.main(["star_schema_build", *folders]) == 0
     assert cli.main(["star_data_tests", *folders]) == 1
-    assert "failed data tests: unique of fact_opportunity_events.event_id\n" in caplog.text
+    assert caplog.messages[-1].endswith("tests: unique of fact_opportunity_events.event_id")

@@ -17,7 +17,7 @@ CALENDAR_HEADER = ",".join(CALENDAR_SCHEMA.names)
 
 
 def test_flat_files_keep_every_value(spark, tmp_path):
-    pieces = ["", "\\", "n", "N", "s", '"', "\t", "\n", "\r", "\0", " ", "#", "﻿", "😀"]
+    pieces = ["", *'\\nNs"\t\n\r\0 #😀', "\N{BYTE ORDER MARK}"]
     texts = [None, *sorted({"".join(parts) for parts in product(pieces, repeat=3)})]
     times = [None, datetime(2024, 3, 10, 2, 30), datetime(1, 1, 1, 0, 0, 0, 1)]
     amounts = [None, Decimal("-9999999999999.99")]
@@ -51,6 +51,15 @@ def test_a_star_from_flat_files_numbers_null_as_a_member(spark, tmp_path, wareho
     assert bag(people) == bag([(1, None), (2, ""), (3, "b")])
 
 
+def test_a_hand_kept_file_with_japanese_headings_and_blank_cells_is_read(spark, tmp_path):
+    cells = ["2024-01-15 10:30:00", *"abcdefghi", "500", "", "2024", "1"]
+    lines = ("\t".join(line) + "\r\n" for line in (flat_files.JAPANESE_HEADER, cells))
+    (tmp_path / "events.tsv").write_text("".join(lines), encoding="utf-8")
+
+    fact = flat_files.star_from_flat_files(spark, str(tmp_path), japanese_header=True)
+    assert bag(fact) == bag([(1, 1, 1, 1, 1, 20240115, datetime(2024, 1, 15, 10, 30), 500, None)])
+
+
 def test_the_standard_calendar_has_every_day_from_2020_to_2030(spark):
     days = sorted(load_calendar(spark).collect())
     assert len(days) == 4018

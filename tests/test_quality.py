@@ -45,6 +45,13 @@ def test_the_values_behind_failures_are_listed(tables):
     )
 
 
+def test_a_line_number_has_to_be_unique_only_within_its_order(spark):
+    lines = frame(spark, "order_id string, line_no int", [("a", 1), ("b", 1), ("b", 1), ("b", 2)])
+    rule = own_key("lines", "line_no", within="order_id")
+    failing = data_tests.failing_values({"lines": lines}, [rule])
+    assert bag(failing) == bag([("lines", "line_no", "unique", "b/1", 2)])
+
+
 def test_a_reference_of_another_type_is_refused(spark, tables):
     tables["child"] = frame(spark, "id string", [("1",)])
     with pytest.raises(SchemaError, match="string in child but int in parent"):

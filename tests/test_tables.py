@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from funnelspark.errors import TableError
 from funnelspark.operators.incremental import append
-from funnelspark.plans.loads import housekeeping
-from funnelspark.sources.table import Table
+from funnelspark.plans.loads import housekeeping, rehearsals
+from funnelspark.sources.table import Table, Warehouse
 from tests.support import bag, frame
 
 
@@ -102,6 +102,31 @@ def test_restoring_without_a_backup_changes_nothing(spark, table):
     assert bag(table.read()) == bag([(0,)])
 
 
+def test_a_rollback_rehearsal_leaves_the_table_as_it_was(spark, table):
+    schema = "order_id string, change_seq int, total_amount decimal(15,2), updated_at timestamp_ntz"
+    old, new = datetime(2024, 1, 1), datetime(2024, 2, 1)
+    table.replace(frame(spark, schema, [("a", 1, 10, old)]))
+    changes = frame(spark, schema, [("a", 2, 30, new), ("b", 3, None, None)])
+
+    states = [("updated", 2, 30, new), ("backup", 1, 10, old), ("restored", 1, 10, old)]
+    assert bag(rehearsals.rehearse_rollback(table, changes)) == bag(states)
+    assert bag(table.read()) == bag([("a", 1, 10, old)])
+
+
+def test_schema_policies_can_be_tried_side_by_side(spark):
+    target = frame(spark, "id int, old int", [(1, 5)])
+    batch = frame(spark, "id int, new int", [(1, 6)])
+
+    assert bag(rehearsals.try_schema_policies(Warehouse(spark), target, batch, ["id"])) == bag(
+        [
+            ("ignore", 1, 5, None, "id,old"),
+            ("fail", 1, 5, None, "id,old"),
+            ("append_new_columns", 1, 5, 6, "id,new,old"),
+            ("sync_all_columns", 1, None, 6, "id,new"),
+        ]
+    )
+
+
 def test_schemas_are_compared_by_name(spark, tmp_path):
     old, new = str(tmp_path / "old"), str(tmp_path / "new")
     frame(spark, "id int, gone string, n int", [(1, "a", 1), (2, None, 2)]).write.parquet(old)
