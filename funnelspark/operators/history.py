@@ -17,6 +17,7 @@ from funnelspark.operators.changes import ChangeFeed, latest_per_key
 from funnelspark.operators.joins import lookup
 from funnelspark.operators.neighbours import with_previous
 from funnelspark.operators.quality import require_unique
+from funnelspark.session import checkpoint
 from funnelspark.sources.table import Table
 
 IS_CURRENT = "is_current"
@@ -86,7 +87,7 @@ def versions_from_changes(
 ) -> DataFrame:
     """The complete history in a log of changes: a version for each change that alters `columns`."""
     distinct = changes.select(key, sequence, *columns, updated_at).distinct()
-    openers = (
+    openers = checkpoint(
         with_previous(distinct, [key], [sequence], columns)
         .where(~F.col("previous").eqNullSafe(F.struct(*columns)))
         .drop("previous")

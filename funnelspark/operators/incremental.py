@@ -226,8 +226,11 @@ def _displace(
     def matching(how: str) -> Callable[[DataFrame], DataFrame]:
         return lambda rows: lookup(rows, new_keys, keys, how, nulls_match=True)
 
-    if len(affected) > MAX_FILES_WITHOUT_SEARCH:
-        affected = affected.holding(matching("semi"))
-    if affected:
-        added += _stage_like(stored, table, matching("anti")(affected.read()))
-    return stored - affected + added
+    if len(affected) <= MAX_FILES_WITHOUT_SEARCH:
+        survivors = matching("anti")(affected.read())
+    elif affected := affected.holding(matching("semi")):
+        # In key order, keys that have stopped changing gather in files that later merges skip.
+        survivors = matching("anti")(affected.read()).repartitionByRange(*keys, F.xxhash64("*"))
+    else:
+        return stored + added
+    return stored - affected + added + _stage_like(stored, table, survivors)

@@ -15,6 +15,8 @@ from funnelspark.session import materialize
 
 SEPARATOR = ","
 
+_WELL_FORMED = "_is_well_formed"
+
 
 @dataclass(frozen=True)
 class ListGroup:
@@ -51,20 +53,20 @@ class PackedTable:
 
     rows: DataFrame
     layout: Layout
-    may_be_ragged: bool = True
     drops_copies: bool = True
 
     def ragged_rows(self) -> DataFrame:
         """The ragged rows, unchanged, each once."""
-        return self.rows.where(~self._is_well_formed()).distinct()
+        return self.rows.where(~self._is_well_formed()).drop(_WELL_FORMED).distinct()
 
     def with_copies(self) -> PackedTable:
         """The same export without the shuffle that drops copies, for work they can't affect."""
         return replace(self, drops_copies=False)
 
-    def cleaned(self) -> PackedTable:
+    def checked(self) -> PackedTable:
         """The same export, checked and deduplicated once in shared storage for several readers."""
-        return PackedTable(materialize(self._packed(self.rows.columns)), self.layout, False, False)
+        judged = self.rows.distinct().withColumn(_WELL_FORMED, self._is_well_formed())
+        return PackedTable(materialize(judged), self.layout, drops_copies=False)
 
     def records(self, *columns: str) -> DataFrame:
         """One row per key with the decoded `columns`. The name of an entry gives an array."""
@@ -89,7 +91,7 @@ class PackedTable:
         """One row per combination of a row's positions in all groups; an empty group has one."""
         entries = {packed: name for g in self.layout.groups for name, packed in g.lists.items()}
         names = (entries.get(column, column) for column in self.rows.columns)
-        columns = [name for name in names if name not in (self.layout.key, *without)]
+        columns = [name for name in names if name not in (self.layout.key, _WELL_FORMED, *without)]
         return self._unpacked(self.layout.groups, columns, keep_empty=True)
 
     def _unpacked(
@@ -113,7 +115,7 @@ class PackedTable:
         return rows.select(self.layout.key, *(group.position for group in groups), *columns)
 
     def _packed(self, columns: Sequence[str]) -> DataFrame:
-        rows = self.rows.where(self._is_well_formed()) if self.may_be_ragged else self.rows
+        rows = self.rows.where(self._is_well_formed())
         rows = rows.select(*dict.fromkeys([self.layout.key, *columns]))
         return rows.distinct() if self.drops_copies else rows
 
@@ -121,21 +123,20 @@ class PackedTable:
         return self.layout.decoder(name)(text).alias(name)
 
     def _is_well_formed(self) -> Column:
-        agreements = []
-        for group in self.layout.groups:
-            first, *others = map(_entry_count, group.lists.values())
-            agreements += [count == first for count in others]
-        return all_of(agreements)
+        if _WELL_FORMED in self.rows.columns:
+            return F.col(_WELL_FORMED)
+        counts = (", ".join(map(_entry_count, g.lists.values())) for g in self.layout.groups)
+        return all_of(F.expr(f"size(array_distinct(array({sizes}))) = 1") for sizes in counts)
 
 
 def _entries_of(packed: str) -> Column:
     return F.coalesce(F.split(packed, SEPARATOR), F.array())
 
 
-def _entry_count(packed: str) -> Column:
-    """Counting separators by length is much cheaper than splitting the list."""
+def _entry_count(packed: str) -> str:
+    """SQL for the length of a list. Counting its separators is cheaper than splitting it."""
     separators = f"octet_length(`{packed}`) - octet_length(replace(`{packed}`, '{SEPARATOR}'))"
-    return F.expr(f"coalesce({separators} + 1, 0)")
+    return f"coalesce({separators} + 1, 0)"
 
 
 def pack_lists(

@@ -92,8 +92,8 @@ def orders_normalize(
     kept in one place. Ragged rows go to `quarantine` unchanged. The job fails if a stored key
     repeats or a reference finds no row, and returns each table's row count.
     """
-    export = order_export(Sources(spark, source_dir))
-    models = [Model("quarantine", export.ragged_rows), *order_models(export.cleaned())]
+    export = order_export(Sources(spark, source_dir)).checked()
+    models = [Model("quarantine", export.ragged_rows), *order_models(export)]
     return _build_and_check(_order_tables(spark, warehouse_dir), models, ORDER_RULES)
 
 
@@ -106,8 +106,8 @@ def shipments_normalize(
     a table in the folder `shipment_export`. Ragged rows go to `quarantine` unchanged. The job fails
     if a stored key repeats or a reference finds no row, and returns each table's row count.
     """
-    export = shipment_export(Sources(spark, source_dir))
-    models = [Model("quarantine", export.ragged_rows), *shipment_models(export.cleaned())]
+    export = shipment_export(Sources(spark, source_dir)).checked()
+    models = [Model("quarantine", export.ragged_rows), *shipment_models(export)]
     return _build_and_check(_shipment_tables(spark, warehouse_dir), models, SHIPMENT_RULES)
 
 

@@ -20,10 +20,12 @@ JOIN_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Fixed when a session starts. Jobs run many short queries, so each one's overhead is kept low.
 STARTUP_SETTINGS = {
+    # Beyond 2,000 shuffle partitions, Spark would otherwise average a hot key's size away.
+    "spark.shuffle.accurateBlockSkewedFactor": "3",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs run many short queries, so the overhead of each is kept low.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

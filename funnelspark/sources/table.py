@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from funnelspark.errors import TableError
-from funnelspark.session import default_settings, scratch_dir
+from funnelspark.session import JOIN_SETTINGS, default_settings, scratch_dir
 from funnelspark.sources.folder import Folder
 from funnelspark.sources.raw import literal_table
 
@@ -129,13 +129,12 @@ class Table:
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> FileSet:
         """Write `rows` to new files, which readers of the table don't see before `commit`."""
         folder = f"data/{_WRITE.name}={uuid.uuid4().hex}"
-        if partition_by is None or dict(rows.dtypes)[partition_by] == "boolean":
-            rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
-        else:
+        settings = JOIN_SETTINGS
+        if partition_by and dict(rows.dtypes)[partition_by] != "boolean":
             # Rebalancing gives a quiet day one file and shares a busy day among several tasks.
-            with default_settings(rows.sparkSession, _SMALL_TASKS):
-                gathered = rows.hint("rebalance", partition_by)
-                gathered.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
+            rows, settings = rows.hint("rebalance", partition_by), settings | _SMALL_TASKS
+        with default_settings(rows.sparkSession, settings):
+            rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
         names = self._folder.names(f"{folder}/*/part-*" if partition_by else f"{folder}/part-*")
         schema = rows.schema.toNullable()
         return FileSet(self.spark, self.path, schema, partition_by, frozenset(names))

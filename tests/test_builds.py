@@ -45,6 +45,8 @@ def test_a_rerun_completes_a_stopped_star_build(spark, odd_dir, warehouse_dir, s
     assert_matches_sql(warehouse.read(star.FACT), odd_dir, sales_sql.EVENT_FACT)
     assert_matches_sql(warehouse.read("mart_funnel_long"), odd_dir, sales_sql.FUNNEL)
     assert_matches_sql(warehouse.read("mart_yoy_comparison"), odd_dir, sales_sql.YEAR_OVER_YEAR)
+    reconciled = checks.warehouse_reconciliation(spark, odd_dir, warehouse_dir)
+    assert_matches_sql(reconciled, odd_dir, sales_sql.MONTHLY_RECONCILIATION)
 
     # The data tests judge what is stored, so they notice damage done after the build.
     warehouse.store("dim_stage", warehouse.read("dim_stage").limit(0))

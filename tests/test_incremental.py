@@ -35,6 +35,15 @@ def test_merge_rewrites_only_the_files_that_hold_its_keys(spark, table):
     assert bag(table.read()) == bag((n, "new" if n == 3 else "old") for n in range(2 * count))
 
 
+def test_a_merge_that_touches_every_file_sorts_the_table_for_later_ones(spark, table, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table.replace(spark.range(1000).repartition(incremental.MAX_FILES_WITHOUT_SEARCH + 1))
+    merge(table, spark.range(0, 1000, 2, numPartitions=1), ["id"])
+
+    assert len(table.files().holding(lambda rows: rows.where("id >= 950"))) == 2
+    assert bag(table.read()) == bag(spark.range(1000))
+
+
 def test_merge_on_the_partition_column_leaves_other_partitions_alone(spark, table):
     schema, monday, keys = "day date, id int, n int", date(2024, 1, 1), ["day", "id"]
     stored = frame(spark, schema, [(monday, 1, 0), (None, 1, 0), (None, 2, 0)])

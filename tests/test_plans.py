@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelspark.operators import joins
+from funnelspark.operators.incremental import append
 from funnelspark.operators.joins import lookup
 from funnelspark.plans.sales import marts
 from funnelspark.plans.sales.facts import wide_events
@@ -11,6 +12,7 @@ from funnelspark.plans.sales.sql import WIDE_EVENTS
 from funnelspark.plans.sales.staging import staged
 from funnelspark.plans.shop.feeds import order_feed
 from funnelspark.sources.raw import Sources
+from funnelspark.streaming.runner import run_stream
 from tests.support import assert_matches_sql, executed_plan
 
 
@@ -67,6 +69,17 @@ def test_year_over_year_reads_only_its_years_and_columns(spark, sample_dir, set_
     assert "customer_id" not in plan and "SinglePartition" not in plan
 
 
+def test_the_batches_of_a_stateless_stream_run_with_adaptive_execution(spark, sample_dir, table):
+    plans = []
+
+    def take_batch(rows, batch):
+        plans.append(executed_plan(rows.groupBy("status").count()))
+        append(table, rows, batch=batch)
+
+    run_stream(Sources(spark, sample_dir).stream("shop_orders"), table, take_batch)
+    assert plans and all("AdaptiveSparkPlan" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("column", ["total_amount", "status"])
 def test_current_rows_are_reduced_before_the_shuffle(spark, sample_dir, column):
     plan = executed_plan(order_feed(Sources(spark, sample_dir)).current(column))
