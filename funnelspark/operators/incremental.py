@@ -229,8 +229,16 @@ def _displace(
     if len(affected) <= MAX_FILES_WITHOUT_SEARCH:
         survivors = matching("anti")(affected.read())
     elif affected := affected.holding(matching("semi")):
-        # In key order, keys that have stopped changing gather in files that later merges skip.
-        survivors = matching("anti")(affected.read()).repartitionByRange(*keys, F.xxhash64("*"))
+        survivors = _in_key_ranges(matching("anti")(affected.read()), keys)
     else:
         return stored + added
     return stored - affected + added + _stage_like(stored, table, survivors)
+
+
+def _in_key_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Gather neighbouring keys, so that those that stop changing fill files which merges skip.
+
+    Ties go by input partition, which spreads a hot key over several ranges.
+    """
+    placed = rows.withColumn("_origin", F.spark_partition_id())
+    return placed.repartitionByRange(*keys, "_origin").drop("_origin")

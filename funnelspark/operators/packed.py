@@ -37,6 +37,10 @@ class Layout:
     groups: Sequence[ListGroup]
     types: Mapping[str, Callable[[Column], Column]]
 
+    def lists(self) -> dict[str, str]:
+        """The list column of every entry, whatever its group."""
+        return {name: packed for group in self.groups for name, packed in group.lists.items()}
+
     def decoder(self, name: str) -> Callable[[Column], Column]:
         """The function that turns the text of a single value or an entry into its value."""
         return self.types.get(name, decode_text)
@@ -70,26 +74,19 @@ class PackedTable:
 
     def records(self, *columns: str) -> DataFrame:
         """One row per key with the decoded `columns`. The name of an entry gives an array."""
-        lists = {name: packed for g in self.layout.groups for name, packed in g.lists.items()}
-        decoded = (
-            F.transform(_entries_of(lists[name]), self.layout.decoder(name)).alias(name)
-            if name in lists
-            else self._decoded(name, F.col(name))
-            for name in columns
-        )
-        packed = self._packed([lists.get(name, name) for name in columns])
-        return packed.select(self.layout.key, *decoded)
+        return self._packed(columns).select(self.layout.key, *map(self._per_row, columns))
 
     def entries(self, group: ListGroup, *columns: str, keep_empty: bool = False) -> DataFrame:
-        """One row per position of a group: key, position and `columns`, single values or entries.
+        """One row per position of a group, with the key, the position and the decoded `columns`.
 
-        With `keep_empty`, a row without entries stays as one row whose position is null.
+        Columns that aren't entries of the group come as in `records`. With `keep_empty`, a row
+        without entries stays as one row whose position is null.
         """
         return self._unpacked([group], columns, keep_empty)
 
     def first_normal_form(self, without: Sequence[str] = ()) -> DataFrame:
         """One row per combination of a row's positions in all groups; an empty group has one."""
-        entries = {packed: name for g in self.layout.groups for name, packed in g.lists.items()}
+        entries = {packed: name for name, packed in self.layout.lists().items()}
         names = (entries.get(column, column) for column in self.rows.columns)
         columns = [name for name in names if name not in (self.layout.key, _WELL_FORMED, *without)]
         return self._unpacked(self.layout.groups, columns, keep_empty=True)
@@ -100,10 +97,9 @@ class PackedTable:
         # Positions need a list to come from, even where none of the group's entries is asked for.
         wanted = [[n for n in g.lists if n in columns] or list(g.lists)[:1] for g in groups]
         lists = [g.lists[name] for g, names in zip(groups, wanted, strict=True) for name in names]
-        singles = [name for name in columns if not any(name in g.lists for g in groups)]
-        rows = self._packed([*singles, *lists]).select(
-            self.layout.key, *lists, *(self._decoded(name, F.col(name)) for name in singles)
-        )
+        others = [name for name in columns if not any(name in g.lists for g in groups)]
+        rows = self._packed([*others, *lists])
+        rows = rows.select(self.layout.key, *lists, *map(self._per_row, others))
         explode = F.posexplode_outer if keep_empty else F.posexplode
         for group, names in zip(groups, wanted, strict=True):
             zipped = F.arrays_zip(*(F.split(group.lists[n], SEPARATOR).alias(n) for n in names))
@@ -116,9 +112,15 @@ class PackedTable:
 
     def _packed(self, columns: Sequence[str]) -> DataFrame:
         rows = self.rows.where(self._is_well_formed())
-        rows = rows.select(*dict.fromkeys([self.layout.key, *columns]))
+        stored_as = (self.layout.lists().get(name, name) for name in columns)
+        rows = rows.select(*dict.fromkeys([self.layout.key, *stored_as]))
         return rows.distinct() if self.drops_copies else rows
 
+    def _per_row(self, name: str) -> Column:
+        if packed := self.layout.lists().get(name):
+            return F.transform(_entries_of(packed), self.layout.decoder(name)).alias(name)
+        return self._decoded(name, F.col(name))
+
     def _decoded(self, name: str, text: Column) -> Column:
         return self.layout.decoder(name)(text).alias(name)
 

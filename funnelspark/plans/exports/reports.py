@@ -1,8 +1,8 @@
-"""Reports on payments, shipments and stock, read straight from the exports."""
+"""Reports on orders, payments, shipments and stock, read straight from the exports."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelspark.functions.dates import date_key, month_label, month_of
@@ -32,6 +32,32 @@ FAILED = "failed"
 REFUNDED = "refunded"
 CANCELLED = "cancelled"
 
+PURCHASE_DETAILS = {
+    "who": ("customer_id", "customer_name"),
+    "what": ("product_id", "product_name"),
+    "when": ("order_date",),
+    "where": ("address_id", "prefecture_name", "warehouse_id"),
+    "how many": ("quantity", "unit_price"),
+    "how": ("payment_method", "carrier"),
+}
+
+
+def order_event_table(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store each purchase as a business event: who bought what, when, where, how many and how.
+
+    One row per order line, with names as they were at the time. Business users can read it without
+    knowing any model, and so agree on what a star should hold. `payment_method` is that of the
+    order's first successful payment, null without one.
+    """
+    circumstances = [name for names in PURCHASE_DETAILS.values() for name in names]
+    export = order_export(Sources(spark, source_dir))
+    lines = export.entries(LINES, *circumstances, "payment_status")
+    paid_by = F.try_element_at("payment_method", _first_paid_attempt())
+    events = lines.withColumns({"payment_method": paid_by, "amount": line_total().cast(TOTAL_TYPE)})
+    return Warehouse(spark, warehouse_dir).store("order_events", events.drop("payment_status"))
+
 
 def payment_attempt_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order: how many payment attempts it took, the latest, and the first that succeeded.
@@ -41,8 +67,7 @@ def payment_attempt_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     export = order_export(Sources(spark, source_dir))
     orders = export.records("payment_status", "payment_method", "payment_date", "payment_amount")
-    first_paid = F.nullif(F.array_position("payment_status", PAID), F.lit(0)).cast("int")
-    return orders.withColumn("first_paid_attempt", first_paid).select(
+    return orders.withColumn("first_paid_attempt", _first_paid_attempt()).select(
         "order_id",
         F.size("payment_status").alias("attempt_count"),
         F.size(F.filter("payment_status", lambda status: status == FAILED)).alias("failed_count"),
@@ -223,3 +248,7 @@ def inventory_daily_snapshot(
         )
     )
     return Warehouse(spark, warehouse_dir).store("inventory_daily_snapshot", snapshot)
+
+
+def _first_paid_attempt() -> Column:
+    return F.nullif(F.array_position("payment_status", PAID), F.lit(0)).cast("int")

@@ -255,6 +255,16 @@ FROM ({EXPORTED_ORDERS}) LEFT JOIN ({PAYMENT_ATTEMPTS}) USING (order_id)
 GROUP BY order_id
 """
 
+PURCHASE_EVENTS = f"""
+SELECT order_id, line_no, customer_id, customer_name, product_id, product_name, order_date,
+    address_id, prefecture_name, warehouse_id, quantity, unit_price, payment_method, carrier,
+    {LINE_AMOUNT} AS amount
+FROM ({ORDER_LINES}) LEFT JOIN (
+    SELECT order_id, first(payment_method ORDER BY attempt_no) AS payment_method
+    FROM ({PAYMENT_ATTEMPTS}) WHERE payment_status = 'paid' GROUP BY order_id
+) USING (order_id)
+"""
+
 PAYMENT_BALANCES = f"""
 SELECT *, coalesce(['underpaid', 'settled', 'overpaid'][sign(net_paid - amount_due) + 2], 'unknown')
     AS standing

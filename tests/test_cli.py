@@ -1,6 +1,7 @@
 """The command line: options become parameters, and outcomes become exit codes."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -21,6 +22,11 @@ def test_every_job_has_its_own_name_and_explains_itself(capsys):
         assert inspect.getdoc(job) in capsys.readouterr().out
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [job.__name__ for job in cli.find_jobs() if f"`{job.__name__}`" not in readme] == []
+
+
 def test_options_reach_the_job_typed(spark, odd_dir, tmp_path):
     output = str(tmp_path / "result")
     options = """

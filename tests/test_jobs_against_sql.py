@@ -81,6 +81,7 @@ STATEMENTS = {
     exports_checks.order_totals_check: exports_sql.ORDER_TOTAL_VERDICTS,
     exports_checks.inventory_shipped_twice: exports_sql.UNITS_IN_SEVERAL_ENTRIES,
     exports_checks.inventory_status_conflicts: exports_sql.CONTRADICTORY_ENTRIES,
+    exports_reports.order_event_table: exports_sql.PURCHASE_EVENTS,
     exports_reports.order_payment_balance: exports_sql.PAYMENT_BALANCES,
     exports_reports.payment_attempt_summary: exports_sql.PAYMENT_ATTEMPTS_PER_ORDER,
     exports_reports.payment_fees_by_method: exports_sql.PAYMENTS_WITH_FEES,
