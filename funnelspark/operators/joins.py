@@ -25,10 +25,10 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to the rows of `table` that have equal `keys` and meet `where`.
 
-    `how` is 'left', 'inner', 'semi' or 'anti'. Nothing is broadcast by decree: Spark broadcasts
-    `table` if it finds it small, and otherwise shuffles both sides and splits the partitions of
-    hot keys among tasks. It can split them only if both sides come straight from a shuffle, which
-    a table just aggregated by the key would not. Deriving that side's key anew forces the shuffle.
+    `how` is 'left', 'inner', 'semi' or 'anti'. Spark broadcasts `table` if it is small, and
+    otherwise shuffles both sides and splits the partitions of hot keys among tasks. It can split
+    them only if both sides come straight from a shuffle, which a table just aggregated by the key
+    would not. Deriving that side's key anew forces the shuffle.
     """
     twins = {key: f"_lookup_{key}" for key in keys}
     derived = {twin: F.when(F.col(key).isNotNull(), F.col(key)) for key, twin in twins.items()}

@@ -96,7 +96,7 @@ def repeat_per_member(rows: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _range_shifts(placed: DataFrame) -> list[int]:
-    """Per range, what must be added to a row's place to give its number."""
+    """Per range, what turns a place into a number. A lone range starts at 0 and needs no count."""
     shifts, next_number = [1] * placed.rdd.getNumPartitions(), 1
     if len(shifts) > 1:
         ranges = placed.groupBy("_range").agg(F.min("_place"), F.count("*"))

@@ -1,4 +1,8 @@
-"""Jobs that build the sales star, as a whole or one table at a time."""
+"""Jobs that build the sales star, as a whole or one table at a time.
+
+A dimension's keys shift when its master grows. So where a warehouse already has the fact, a job
+that stores a dimension rebuilds the fact with it.
+"""
 
 from functools import partial
 
@@ -219,4 +223,6 @@ def yoy_by_dimension(
 def _build_table(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None, name: str
 ) -> DataFrame:
-    return build_tables(Sources(spark, source_dir), Warehouse(spark, warehouse_dir), name)[name]
+    warehouse = Warehouse(spark, warehouse_dir)
+    names = [name, FACT] if warehouse.table(FACT).exists() else [name]
+    return build_tables(Sources(spark, source_dir), warehouse, *names)[name]

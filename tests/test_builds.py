@@ -55,6 +55,16 @@ def test_a_rerun_completes_a_stopped_star_build(spark, odd_dir, warehouse_dir, s
     assert orphans.failures == warehouse.read(star.FACT).dropna(subset="stage_key").count() > 0
 
 
+def test_rebuilding_a_dimension_keeps_the_stored_fact_in_step(spark, tmp_path, warehouse_dir):
+    rows = [{"branch_id": "west"}]
+    sources = write_sources(tmp_path, branches=rows, opportunity_events=rows)
+    assert star.fact_opportunity_events(spark, sources, warehouse_dir).first().branch_key == 1
+
+    deliver(tmp_path, "branches", [{"branch_id": "east"}])
+    star.dim_branch(spark, sources, warehouse_dir)
+    assert Warehouse(spark, warehouse_dir).read(star.FACT).first().branch_key == 2
+
+
 def test_a_staging_view_shows_files_that_arrive_later(spark, tmp_path):
     sources = write_sources(tmp_path, opportunity_events=[{"event_id": " early "}])
     staging.stg_opportunity_events(spark, sources)
