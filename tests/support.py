@@ -41,7 +41,9 @@ def deliver(folder: Path, name: str, rows: Iterable[Sequence | Mapping]) -> None
     source = folder / f"{name}.parquet"
     source.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist(records, to_arrow_schema(schema))
-    pq.write_table(table, source / f"{uuid.uuid4().hex}.parquet")
+    # Spark skips names that start with '_', so a running stream never sees half a file.
+    pq.write_table(table, source / "_arriving")
+    (source / "_arriving").rename(source / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_sources(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:

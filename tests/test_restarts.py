@@ -1,5 +1,8 @@
 """Loads and streams that are stopped, restarted and fed in pieces end as if they had run once."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from funnelspark.plans.loads import masters, orders
@@ -96,3 +99,27 @@ def test_a_stream_survives_a_stop_between_a_commit_and_saving_its_progress(
 
     deliver_third(2)
     assert_matches_sql(job(spark, sources, warehouse_dir, files_per_batch=1), sources, statement)
+
+
+def test_a_stream_that_keeps_running_takes_in_files_as_they_arrive(spark, tmp_path, warehouse_dir):
+    sources = write_sources(tmp_path, **feed_rows(1))
+    table = Warehouse(spark, warehouse_dir).table("streamed_orders")
+
+    def wait_for(batch):
+        deadline = time.monotonic() + 120
+        while not table.has_batch(batch):
+            assert time.monotonic() < deadline and not stream.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = shop.stream_orders_upsert
+        stream = pool.submit(job, spark, sources, warehouse_dir, every_seconds=1)
+        try:
+            wait_for(0)
+            deliver(tmp_path, "shop_orders", feed_rows(2, 5)["shop_orders"])
+            wait_for(1)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_matches_sql(stream.result(), sources, streaming_sql.UPSERTED_ORDERS)
