@@ -58,6 +58,16 @@ def broadcast_small(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: rows if name in too_large else F.broadcast(rows) for name, rows in tables.items()}
 
 
+def broadcast_if_fits(table: DataFrame) -> DataFrame:
+    """Measure a stored table of text and numbers, and mark it for broadcast if it fits.
+
+    This is for joins whose other side holds whole documents, which are worth keeping out of a
+    shuffle whatever threshold the session has for ordinary joins.
+    """
+    size = table.agg(F.sum(_bytes_in_memory(table))).first()[0] or 0
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+
+
 def _bytes_in_memory(rows: DataFrame) -> Column:
     texts = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
     return F.octet_length(texts) + (_BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns))

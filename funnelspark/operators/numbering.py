@@ -96,11 +96,10 @@ def repeat_per_member(rows: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _range_shifts(placed: DataFrame) -> list[int]:
-    """Per range, what turns a place into a number. A lone range starts at 0 and needs no count."""
-    shifts, next_number = [1] * placed.rdd.getNumPartitions(), 1
-    if len(shifts) > 1:
-        ranges = placed.groupBy("_range").agg(F.min("_place"), F.count("*"))
-        for index, first_place, size in sorted(ranges.collect()):
-            shifts[index] = next_number - first_place
-            next_number += size
+    """Per range, what turns a place into a number."""
+    ranges = sorted(placed.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
+    shifts, next_number = [0] * (ranges[-1][0] + 1 if ranges else 0), 1
+    for index, first_place, size in ranges:
+        shifts[index] = next_number - first_place
+        next_number += size
     return shifts

@@ -69,17 +69,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet, for wide rows of which each reader needs few columns.
-
-    The copy gets a new folder of its own, which is removed when the application ends.
-    """
+def write_scratch(rows: DataFrame) -> str:
+    """Write `rows` as Parquet to a new shared folder, which is removed when the application ends."""
     spark = rows.sparkSession
     path = scratch_dir(spark, "rows")
     rows.write.parquet(path, mode="errorifexists")
     written = spark._jvm.org.apache.hadoop.fs.Path(path)
     written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
-    return spark.read.schema(rows.schema).parquet(path)
+    return path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, for wide rows of which each reader needs few columns."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows))
 
 
 @contextmanager
