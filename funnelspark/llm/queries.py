@@ -3,10 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelspark.llm.chat import format_conversations, loss_texts, parse_conversation
 from funnelspark.llm.decontamination import find_contamination
+from funnelspark.llm.language_id import document_evidence, identify_languages, page_evidence
+from funnelspark.llm.language_model import fit_language_model
+from funnelspark.llm.near_duplicates import near_duplicate_groups
 from funnelspark.llm.packing import pack_by_retrieval
+from funnelspark.llm.pii import find_personal_data, fit_span_classifier
+from funnelspark.llm.pii_rules import KINDS
+from funnelspark.llm.quality import fit_quality_model, score_quality
 from funnelspark.llm.search import bm25_top_k
 from funnelspark.llm.sharding import assign_shards
+from funnelspark.llm.web_archive import WebArchive
+from funnelspark.session import scratch_dir
 
 # What a row takes in a shard besides its text.
 ROW_OVERHEAD_BYTES = 8
@@ -46,6 +55,34 @@ def ring_shards(spark: SparkSession, source_dir: str, shards: int = 24) -> DataF
     return sharded.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the number of base spans of each kind, their digest, and all spans found."""
+    docs = read_corpus_table(spark, source_dir, "documents")
+    spans, fields = F.col("pii_spans"), ("kind", "start", "end")
+    base = F.filter(spans, lambda span: span["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    return find_personal_data(docs, fit_span_classifier(docs)).select(
+        "doc_id",
+        *(count(kind.name).alias(f"n_{kind.name}") for kind in KINDS if kind.check),
+        _sha256(_joined_spans(base, *fields)).alias("base_sha256"),
+        _joined_spans(spans, *fields).alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's quality score, learnt without labels, and whether to keep it."""
+    docs = read_corpus_table(spark, source_dir, "documents").select("doc_id", "text")
+    return score_quality(docs, fit_quality_model(docs)).drop("text")
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return near_duplicate_groups(read_corpus_table(spark, source_dir, "documents"))
+
+
 def retrieval_packing(
     spark: SparkSession, source_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
@@ -72,6 +109,50 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def warc_round_trip(spark: SparkSession, source_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive all pages, look each address up in the index, and describe the records read back.
+
+    Without `archive_dir`, the archive goes to a new folder in shared storage.
+    """
+    pages = read_corpus_table(spark, source_dir, "pages")
+    archive = WebArchive(spark, archive_dir or scratch_dir(spark, "archive"))
+    archive.write(pages)
+    records = archive.records(archive.captures_of(pages))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of each document (with a `doc_id`) and of each web page (with a `page_id`).
+
+    The text model learns from a sample of the documents' `lang`, which is no evidence otherwise.
+    """
+    docs = read_corpus_table(spark, source_dir, "documents")
+    pages = read_corpus_table(spark, source_dir, "pages").select("page_id", "url", "html")
+    evidence = document_evidence(docs, "doc_id").unionByName(page_evidence(pages), True)
+    identified = identify_languages(evidence, fit_language_model(docs))
+    return identified.select("doc_id", "page_id", "declared", "language", "confidence", "accepted")
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and the masked text read back from the output."""
+    formatted, spans = F.col("formatted"), F.col("loss_spans")
+    read_back = format_conversations(turns).select(
+        "*",
+        parse_conversation(formatted).alias("turns"),
+        F.array_join(loss_texts(formatted, spans), "").alias("trained"),
+    )
+    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"]))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        _sha256(F.array_join(lines, "")).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        _sha256(F.col("trained")).alias("loss_sha256"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+        "escaped_turns",
+    )
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
