@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType
 
+from funnelspark.operators.joins import lookup
+
 DELETE = "D"
 
 _FIXED_WIDTH = (NumericType, DateType, TimestampNTZType)
@@ -44,6 +46,11 @@ class ChangeFeed:
         """The feed with only the changes that meet a condition."""
         return replace(self, rows=self.rows.where(condition))
 
+    def of_keys_with(self, condition: Column) -> ChangeFeed:
+        """The feed with all changes of the keys that have any change which meets a condition."""
+        keys = self.rows.where(condition).select(self.key).distinct()
+        return replace(self, rows=lookup(self.rows, keys, [self.key], "semi"))
+
     def select(self, *columns: str) -> ChangeFeed:
         """The feed narrowed to `columns` and those that say which change decides, and how."""
         kind = ["change_type"] if self._has_deletes() else []
@@ -55,14 +62,21 @@ class ChangeFeed:
         return self.where(F.col("load_no") <= load)
 
     def loads(self, after: int | None = None) -> list[Load]:
-        """The loads, oldest first."""
-        pending = self.rows if after is None else self.rows.where(F.col("load_no") > after)
-        starts = pending.groupBy("load_no").min("change_seq").collect()
-        return [Load(self, number, oldest_change) for number, oldest_change in sorted(starts)]
-
-    def last_load(self) -> int | None:
-        """The number of the newest load; None if the feed is empty."""
-        return self.rows.agg(F.max("load_no")).first()[0]
+        """All loads, oldest first. Of those up to the number `after`, only the rows are counted."""
+        changes = self.rows.select("load_no", "change_seq")
+        if after is not None:
+            done = self.through(after).rows.select("load_no", F.lit(None))
+            changes = changes.where(F.col("load_no") > after).union(done)
+        found = changes.groupBy("load_no").agg(F.min("change_seq"), F.count("*")).collect()
+        loads, sizes = [], {}
+        for number, oldest_change, size in sorted(found):
+            sizes = sizes | {str(number): size}
+            loads.append(Load(self, number, oldest_change, sizes))
+        return loads
+
+    def last_load(self) -> Load:
+        """The newest load, or an empty one."""
+        return [Load(self), *self.loads()][-1]
 
     def current(self, *columns: str) -> DataFrame:
         """The key and `columns` of each key's newest change, unless that is a delete."""
@@ -84,11 +98,16 @@ class ChangeFeed:
 
 @dataclass(frozen=True)
 class Load:
-    """One delivery of a feed. Without a number it is empty."""
+    """One delivery of a feed, with the `sizes` of all up to it. Without a number it is empty."""
 
     feed: ChangeFeed
     number: int | None = None
     oldest_change: int | None = None
+    sizes: Mapping[str, int] | None = None
+
+    def progress(self) -> dict:
+        """What a table records when it takes this load in."""
+        return {"batch": self.number, "load_sizes": self.sizes or {}}
 
     def rows(self) -> DataFrame:
         """The rows that it brought."""

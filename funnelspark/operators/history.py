@@ -1,7 +1,6 @@
 """Type-2 history: one row per version of a key, valid from `valid_from` until before `valid_to`.
 
-A stored history is partitioned by `is_current`. A closed version never changes again, so a run
-reads and rewrites only the open versions, however long the history has grown.
+A run writes only the versions that it opens and closes, however long the history has grown.
 """
 
 from collections.abc import Sequence
@@ -14,6 +13,7 @@ from funnelspark.functions.dates import wall_clock
 from funnelspark.functions.keys import hash_key
 from funnelspark.functions.measures import or_zero
 from funnelspark.operators.changes import ChangeFeed, latest_per_key
+from funnelspark.operators.incremental import merge
 from funnelspark.operators.joins import lookup
 from funnelspark.operators.neighbours import with_previous
 from funnelspark.operators.quality import require_unique
@@ -30,8 +30,8 @@ def snapshot(
     *,
     updated_at: str = "updated_at",
     check_columns: Sequence[str] | None = None,
-    batch: int | None = None,
     keys_are_unique: bool = False,
+    **progress,
 ) -> None:
     """Record the state of a source in a stored history; fail if the source repeats a key.
 
@@ -40,23 +40,20 @@ def snapshot(
     commit. Keys missing from `source` are left alone, so it may hold just the rows that changed.
     Rows without a key or a time are ignored.
     """
-    if history.has_batch(batch):
+    if history.has_batch(progress.get("batch")):
         return
     states = source.dropna(subset=[key, updated_at]).withColumnRenamed(updated_at, "valid_from")
     if not keys_are_unique:
         require_unique(states, [key], f"the source of {history.path}")
     values = [name for name in states.columns if name not in (key, "valid_from")]
     never = F.lit(None).cast(states.schema["valid_from"].dataType)
-    first_versions = states.withColumns({"version_no": F.lit(1), "valid_to": never})
-    if not history.exists():
-        history.replace(_as_stored(first_versions, key, values), IS_CURRENT, batch)
-        return
-
-    stored = history.files()
-    still_open = stored.in_partitions(lambda is_current: is_current == "true")
-    versions = _advance(still_open.read(), first_versions, key, check_columns)
-    staged = history.stage(_as_stored(versions, key, values), IS_CURRENT)
-    history.commit(stored - still_open + staged, batch)
+    versions = states.withColumns({"version_no": F.lit(1), "valid_to": never})
+    if history.exists():
+        opened = current_versions(history.content().every_row())
+        opened = lookup(opened, states.select(key), [key], "semi")
+        versions = _advance(opened, versions, key, check_columns)
+    stored = _as_stored(versions, key, values)
+    merge(history, stored, [key, "version_no"], keys_are_unique=True, **progress)
 
 
 def replay_snapshots(
@@ -99,7 +96,7 @@ def versions_from_changes(
 
 
 def current_versions(history: DataFrame) -> DataFrame:
-    """The versions of a stored history that are still open. Closed ones aren't read."""
+    """The versions of a stored history that are still open."""
     return history.where(F.col(IS_CURRENT))
 
 
@@ -113,24 +110,27 @@ def with_version(
 ) -> DataFrame:
     """Add `version_no` and `columns` of the version valid at each row's `moment`, else nulls.
 
-    Where times ran backwards and versions overlap, the newest wins. Each key's versions travel as
-    one list, so no row is multiplied; `snapshot` adds at most one entry to it per run.
+    Where times ran backwards and versions overlap, the newest wins. Each distinct key and moment is
+    resolved once, so the rows themselves meet just one version each.
     """
-    version = F.struct("version_no", "valid_from", "valid_to", *columns)
-    newest_first = F.sort_array(F.collect_list(version), asc=False)
-    versions = history.groupBy(key).agg(newest_first.alias("_versions"))
-    valid = F.filter("_versions", lambda v: _covers(v["valid_from"], v["valid_to"], moment))
-    matched = lookup(rows, versions, [key]).select(*rows.columns, F.get(valid, 0).alias("_valid"))
-    return matched.select(*rows.columns, *(f"_valid.{name}" for name in ("version_no", *columns)))
+    dated = rows.withColumn("_moment", moment)
+    is_valid = _covers(F.col("valid_from"), F.col("valid_to"), F.col("_moment"))
+    valid = lookup(dated.select(key, "_moment").distinct(), history, [key], "inner", where=is_valid)
+    valid = valid.select(key, "_moment", "version_no", *columns)
+    resolved = latest_per_key(valid, [key, "_moment"], ["version_no"])
+    return lookup(dated, resolved, [key, "_moment"]).drop("_moment")
 
 
 def _advance(
-    open_versions: DataFrame, candidates: DataFrame, key: str, check_columns: Sequence[str] | None
+    opened: DataFrame, candidates: DataFrame, key: str, check_columns: Sequence[str] | None
 ) -> DataFrame:
-    """The open versions, closed where a candidate succeeds them, and the candidates that open."""
+    """The candidates that open a version, and the last `opened` version of their keys, closed."""
     version = F.struct(*(name for name in candidates.columns if name != key))
-    pairs = open_versions.select(key, version.alias("_old")).join(
-        candidates.select(key, version.alias("_new")), key, "full"
+    pairs = (
+        opened.select(key, version.alias("_old"))
+        .unionByName(candidates.select(key, version.alias("_new")), allowMissingColumns=True)
+        .groupBy(key)
+        .agg(F.max_by("_old", "_old.version_no").alias("_old"), F.first("_new", True).alias("_new"))
     )
     old, new = F.col("_old"), F.col("_new")
     if check_columns is None:
@@ -140,10 +140,10 @@ def _advance(
         has_changed = before != after
     opens = new.isNotNull() & (old.isNull() | has_changed)
     versions = F.array(
-        old.withField("valid_to", F.when(opens, new["valid_from"])),
-        F.when(opens, new.withField("version_no", or_zero(old["version_no"]) + 1)),
+        old.withField("valid_to", new["valid_from"]),
+        new.withField("version_no", or_zero(old["version_no"]) + 1),
     )
-    exploded = pairs.select(key, F.explode(versions).alias("_version"))
+    exploded = pairs.where(opens).select(key, F.explode(versions).alias("_version"))
     return exploded.where(F.col("_version").isNotNull()).select(key, "_version.*")
 
 

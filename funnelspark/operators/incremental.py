@@ -1,38 +1,41 @@
 """Ways to bring new rows into a stored table.
 
-Each function changes the table in a single commit. One that is given a `batch` number records it in
-that commit and does nothing for a batch that the table already has, so a restarted job neither
-loses nor doubles rows. New rows are computed once: they are written first, and whatever else needs
-their keys reads them back from those files.
+Each function writes only the rows that it is given, and changes the table in a single commit. That
+commit also records the `progress` passed in. A function whose progress names a `batch` that the
+table already has does nothing, so a restarted job neither loses nor doubles rows.
 """
 
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
-from funnelspark.functions.dates import day_of, within_days
+from funnelspark.errors import DataQualityError
 from funnelspark.operators.changes import ChangeFeed, Load, latest_per_key
 from funnelspark.operators.joins import lookup
 from funnelspark.operators.quality import require_unique
 from funnelspark.operators.schema_changes import SchemaPolicy, conform, evolve_schema
-from funnelspark.sources.table import FileSet, Table
-
-BATCH_DATE = "batch_date"
-
-# Up to this many files, rewriting them all is cheaper than first searching for those affected.
-MAX_FILES_WITHOUT_SEARCH = 24
+from funnelspark.session import materialize
+from funnelspark.sources.table import Content, Table
 
 
 def pending_loads(feed: ChangeFeed, table: Table) -> list[Load]:
     """The loads of a feed that a table has yet to take in, oldest first.
 
-    A new table on an empty feed gets one empty load, so that it comes to exist.
+    Fails if a load has grown since it was taken in, as its later rows would be lost. A new table on
+    an empty feed gets one empty load, so that it comes to exist.
     """
-    loads = feed.loads(after=table.last_batch())
-    return loads if loads or table.exists() else [Load(feed)]
+    progress = table.progress()
+    last, taken = progress.get("batch"), progress.get("load_sizes", {})
+    loads = feed.loads(after=last)
+    sizes = loads[-1].sizes if loads else {}
+    if grown := [n for n, size in sizes.items() if taken and int(n) <= last and size > taken.get(n, 0)]:
+        raise DataQualityError(
+            f"load {', '.join(grown)} has grown since {table.path} took it in; do a full refresh"
+        )
+    pending = [load for load in loads if last is None or load.number > last]
+    return pending if pending or table.exists() else [Load(feed)]
 
 
 def beyond_mark(table: Table, column: str) -> Column | None:
@@ -41,16 +44,10 @@ def beyond_mark(table: Table, column: str) -> Column | None:
     None if there is no table or no value yet. Values compare in the stored column's type, so a
     time is beyond a stored date only from the next day on.
     """
-    if not table.exists():
+    if (mark := _mark(table, column)) is None:
         return None
-    stored = table.files()
-    kind = stored.schema[column].dataType
-    if column == stored.partition_by and kind == DateType():
-        mark = max(stored.partitions() - {None}, default=None)
-    else:
-        # As text, a time reaches Python and comes back without passing through a time zone.
-        (mark,) = stored.read().agg(F.max(column).cast("string")).first()
-    return None if mark is None else F.col(column).cast(kind) > F.lit(mark).cast(kind)
+    kind = table.content().schema[column].dataType
+    return F.col(column).cast(kind) > F.lit(mark).cast(kind)
 
 
 def new_rows(rows: DataFrame, table: Table, column: str) -> DataFrame:
@@ -66,27 +63,18 @@ def unseen_rows(rows: DataFrame, table: Table) -> DataFrame:
     """The rows that the table doesn't hold yet. Only the partitions they would go to are read."""
     if not table.exists():
         return rows
-    stored = table.files()
+    rows, stored = materialize(rows), table.content()
     if stored.partition_by:
         values = rows.select(F.col(stored.partition_by).cast("string")).distinct()
         touched = {value for (value,) in values.collect()}
         stored = stored.in_partitions(lambda value: value in touched)
-    return lookup(rows, stored.read(), rows.columns, "anti", nulls_match=True)
+    seen = lookup(stored.read(), rows, rows.columns, "semi", nulls_match=True)
+    return lookup(rows, seen, rows.columns, "anti", nulls_match=True)
 
 
-def append(
-    table: Table,
-    rows: DataFrame,
-    *,
-    batch: int | None = None,
-    partition_by: str | None = None,
-    on_schema_change: SchemaPolicy | str = SchemaPolicy.IGNORE,
-) -> None:
-    """Add rows without touching the stored ones."""
-    if table.has_batch(batch):
-        return
-    stored = _stored_files(table, rows, partition_by, on_schema_change)
-    table.commit(stored + _stage_like(stored, table, rows), batch)
+def append(table: Table, rows: DataFrame, **options) -> None:
+    """Add rows without touching the stored ones. The options are those of `delete_insert`."""
+    delete_insert(table, rows, [], **options)
 
 
 def delete_insert(
@@ -94,57 +82,63 @@ def delete_insert(
     rows: DataFrame,
     keys: Sequence[str],
     *,
-    batch: int | None = None,
     partition_by: str | None = None,
     on_schema_change: SchemaPolicy | str = SchemaPolicy.IGNORE,
+    mark_on: str | None = None,
+    **progress,
 ) -> None:
-    """Delete the stored rows of every key in `rows`, null matching null, and add all of `rows`."""
-    if table.has_batch(batch):
+    """Delete the stored rows of every key in `rows`, null matching null, and add all of `rows`.
+
+    For rows that lie beyond the table's mark on a column, `mark_on` names that column. The new mark
+    is then taken while they are written and recorded, so the next load needn't look for it.
+    """
+    if table.has_batch(progress.get("batch")):
         return
-    stored = _stored_files(table, rows, partition_by, on_schema_change)
-    added = _stage_like(stored, table, rows)
-    table.commit(_displace(table, stored, added, keys, keys_are_unique=False), batch)
+    stored = _ready_for(table, rows, keys, partition_by, on_schema_change)
+    rows, marks = conform(rows, stored.schema), Observation()
+    if mark_on:
+        # As text, a time reaches Python and comes back without passing through a time zone.
+        before = F.lit(_mark(table, mark_on)).cast(stored.schema[mark_on].dataType)
+        rows = rows.observe(marks, F.greatest(F.max(mark_on), before).cast("string").alias(mark_on))
+    table.commit(stored.plus(rows), marks=marks.get if mark_on else {}, **progress)
 
 
 def merge(
-    table: Table,
-    rows: DataFrame,
-    keys: Sequence[str],
-    *,
-    batch: int | None = None,
-    partition_by: str | None = None,
-    on_schema_change: SchemaPolicy | str = SchemaPolicy.IGNORE,
-    keys_are_unique: bool = False,
+    table: Table, rows: DataFrame, keys: Sequence[str], *, keys_are_unique: bool = False, **options
 ) -> None:
     """Update or add one row per key, null matching null; fail if `rows` repeats a key.
 
     Stored columns that `rows` lacks keep their values. `keys_are_unique` spares the check for rows
-    that were just grouped by their keys.
+    that were just grouped by their keys. The other options are those of `delete_insert`.
     """
-    if table.has_batch(batch):
+    if table.has_batch(options.get("batch")):
         return
-    stored = _stored_files(table, rows, partition_by, on_schema_change)
-    if kept := [name for name in stored.schema.names if name not in rows.columns]:
-        rows = lookup(rows, stored.read().select(*keys, *kept), keys, nulls_match=True)
-    added = _stage_like(stored, table, rows)
     if not keys_are_unique:
-        require_unique(added.read(), keys, f"the batch for {table.path}")
-    table.commit(_displace(table, stored, added, keys, keys_are_unique=True), batch)
+        rows = materialize(rows)
+        require_unique(rows, keys, f"the batch for {table.path}")
+    if table.exists():
+        policy = options.get("on_schema_change", SchemaPolicy.IGNORE)
+        schema = evolve_schema(table.content().schema, rows.schema, policy)
+        if kept := [name for name in schema.names if name not in rows.columns]:
+            rows = lookup(rows, table.read().select(*keys, *kept), keys, nulls_match=True)
+    delete_insert(table, rows, keys, **options)
 
 
 def apply_changes(
-    table: Table, changes: DataFrame, keys: Sequence[str], sequence: str, batch: int | None = None
+    table: Table, changes: DataFrame, keys: Sequence[str], sequence: str, **progress
 ) -> None:
     """Keep, per key, the change with the greatest `sequence`, in whatever order changes arrive.
 
-    A delete is stored like any other change, so that a late older change can't revive its key.
+    A delete is stored like any other change, so that a late older change can't revive its key. Of
+    the stored rows, only keys and sequence numbers are read, and only those of the batch shuffled.
     """
     newest = latest_per_key(changes, keys, [sequence])
     if table.exists():
-        applied = table.read().select(*keys, F.col(sequence).alias("_applied"))
+        applied = table.content().every_row().select(*keys, F.col(sequence).alias("_applied"))
+        applied = lookup(applied, changes.select(*keys).distinct(), keys, "semi", nulls_match=True)
         outdated = F.col(sequence) <= F.col("_applied")
         newest = lookup(newest, applied, keys, "anti", nulls_match=True, where=outdated)
-    merge(table, newest, keys, batch=batch, keys_are_unique=True)
+    merge(table, newest, keys, keys_are_unique=True, **progress)
 
 
 def add_counts(
@@ -156,89 +150,31 @@ def add_counts(
     if table.exists():
         sums = (F.sum(name).alias(name) for name in counts.columns if name not in keys)
         counts = counts.unionByName(table.read()).groupBy(*keys).agg(*sums)
-    table.commit(table.stage(counts), batch)
-
-
-def load_missing_days(table: Table, rows: DataFrame, event_time: str) -> None:
-    """Store each day of event time that the table lacks as a partition of its own.
-
-    The days are independent batches, but one Spark job writes them all. Rows without a time belong
-    to no batch.
-    """
-    batched = _with_batch_date(rows, event_time)
-    if table.exists():
-        loaded = sorted(map(date.fromisoformat, table.files().partitions()))
-        batched = batched.where(~F.col(BATCH_DATE).isin(loaded))
-    append(table, batched, partition_by=BATCH_DATE)
-
-
-def backfill_days(table: Table, rows: DataFrame, event_time: str, first: date, last: date) -> None:
-    """Replace the batches from `first` to `last` by those days of `rows`; others aren't touched."""
-    batched = _with_batch_date(rows.where(within_days(event_time, first, last)), event_time)
-    stored = _stored_files(table, batched, BATCH_DATE, SchemaPolicy.IGNORE)
-    replaced = stored.in_partitions(lambda day: first <= date.fromisoformat(day) <= last)
-    table.commit(stored - replaced + _stage_like(stored, table, batched))
-
-
-def delete_where(table: Table, condition: Column) -> None:
-    """Delete the rows for which `condition` is true, rewriting only the files that hold any."""
-    stored = table.files()
-    if affected := stored.holding(lambda rows: rows.where(condition)):
-        survivors = affected.read().where(~condition | condition.isNull())
-        table.commit(stored - affected + _stage_like(stored, table, survivors))
+    table.replace(counts, batch=batch)
 
 
-def _with_batch_date(rows: DataFrame, event_time: str) -> DataFrame:
-    return rows.where(F.col(event_time).isNotNull()).withColumn(BATCH_DATE, day_of(event_time))
+def _mark(table: Table, column: str) -> str | None:
+    """The recorded mark. Only a table last written without one has to be scanned."""
+    marks = table.progress().get("marks", {})
+    if column in marks or not table.exists():
+        return marks.get(column)
+    return table.read().agg(F.max(column).cast("string")).first()[0]
 
 
-def _stored_files(
-    table: Table, rows: DataFrame, partition_by: str | None, policy: SchemaPolicy | str
-) -> FileSet:
-    """The table's files under the schema that it has once it takes in `rows`."""
+def _ready_for(
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    partition_by: str | None,
+    policy: SchemaPolicy | str,
+) -> Content:
+    """The table's content under the schema and the keys that it has once it takes in `rows`."""
     if not table.exists():
-        return FileSet(table.spark, table.path, rows.schema.toNullable(), partition_by)
-    stored = table.files()
-    schema = evolve_schema(stored.schema, rows.schema, policy)
-    if set(stored.schema) <= set(schema):
-        # Parquet reads a column that a file lacks as null, so adding columns rewrites nothing.
-        return FileSet(table.spark, table.path, schema, stored.partition_by, stored.names)
-    return table.stage(conform(stored.read(), schema), stored.partition_by)
-
-
-def _stage_like(stored: FileSet, table: Table, rows: DataFrame) -> FileSet:
-    return table.stage(conform(rows, stored.schema), stored.partition_by)
-
-
-def _displace(
-    table: Table, stored: FileSet, added: FileSet, keys: Sequence[str], keys_are_unique: bool
-) -> FileSet:
-    """Files with `added` and the stored rows of all other keys. Unaffected files are reused."""
-    affected = stored
-    if stored.partition_by in keys:
-        delivered = added.partitions()
-        affected = stored.in_partitions(lambda value: value in delivered)
-    if not affected:
-        return stored + added
-    new_keys = added.read().select(*keys)
-    new_keys = new_keys if keys_are_unique else new_keys.distinct()
-
-    def matching(how: str) -> Callable[[DataFrame], DataFrame]:
-        return lambda rows: lookup(rows, new_keys, keys, how, nulls_match=True)
-
-    if len(affected) <= MAX_FILES_WITHOUT_SEARCH:
-        survivors = matching("anti")(affected.read())
-    elif affected := affected.holding(matching("semi")):
-        survivors = _in_key_ranges(matching("anti")(affected.read()), keys)
-    else:
-        return stored + added
-    return stored - affected + added + _stage_like(stored, table, survivors)
-
-
-def _in_key_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Gather neighbouring keys, so that those that stop changing fill files which merges skip.
-
-    Ties go by input partition, which spreads a hot key over several ranges.
-    """
-    placed = rows.withColumn("_origin", F.spark_partition_id())
-    return placed.repartitionByRange(*keys, "_origin").drop("_origin")
+        return table.empty(rows.schema, partition_by, keys)
+    stored = table.content()
+    wanted = replace(stored, schema=evolve_schema(stored.schema, rows.schema, policy), keys=(*keys,))
+    # Parquet reads a column that a file lacks as null, so adding columns rewrites nothing.
+    keeps_columns = set(stored.schema) <= set(wanted.schema)
+    if keeps_columns and (wanted.keys == stored.keys or len(stored.writes()) < 2):
+        return wanted
+    return wanted.rewritten(conform(stored.read(), wanted.schema))

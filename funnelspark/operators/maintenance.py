@@ -1,12 +1,13 @@
 """Housekeeping of stored tables: retention, compaction, backup and restore."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from funnelspark.errors import TableError
 from funnelspark.functions.dates import wall_clock
-from funnelspark.operators.incremental import delete_where
 from funnelspark.sources.table import Table
 
 BACKUP_SUFFIX = "_backup"
@@ -19,11 +20,29 @@ def apply_retention(table: Table, column: str, days_to_keep: int, now: datetime)
     delete_where(table, F.col(column) < wall_clock(now - timedelta(days=days_to_keep)))
 
 
+def delete_where(table: Table, condition: Column) -> None:
+    """Delete the rows for which `condition` is true, by rewriting the rest if there are any.
+
+    Where rows replace no others, partitions without such rows stay as they are.
+    """
+    stored = affected = table.content()
+    doomed = stored.read().where(condition)
+    if doomed.isEmpty():
+        return
+    untouched = replace(stored, folders=())
+    if stored.partition_by and not stored.keys:
+        values = doomed.select(F.col(stored.partition_by).cast("string")).distinct()
+        touched = {value for (value,) in values.collect()}
+        affected = stored.in_partitions(lambda value: value in touched)
+        untouched = stored.in_partitions(lambda value: value not in touched)
+    table.commit(untouched.plus(affected.read().where(~condition.eqNullSafe(True))), marks={})
+
+
 def compact(table: Table) -> None:
-    """Rewrite a table into evenly sized files. Its rows and the batches it has taken in stay."""
-    files = table.files()
-    rows = files.read() if files.partition_by else files.read().hint("rebalance")
-    table.commit(table.stage(rows, files.partition_by))
+    """Rewrite a table into evenly sized files, without replaced rows. Its progress stays."""
+    stored = table.content()
+    rows = stored.read() if stored.partition_by else stored.read().hint("rebalance")
+    table.commit(stored.rewritten(rows))
 
 
 def back_up(table: Table, suffix: str = BACKUP_SUFFIX) -> Table:
@@ -31,15 +50,15 @@ def back_up(table: Table, suffix: str = BACKUP_SUFFIX) -> Table:
     backup = Table(table.spark, table.path + suffix)
     if backup.exists():
         raise TableError(f"a backup already exists at {backup.path}")
-    _copy(table, backup)
+    copy_table(table, backup)
     return backup
 
 
 def restore(table: Table, suffix: str = BACKUP_SUFFIX) -> None:
     """Put a table back to its backup. Loads taken in since then count as not done."""
-    _copy(Table(table.spark, table.path + suffix), table)
+    copy_table(Table(table.spark, table.path + suffix), table)
 
 
-def _copy(source: Table, target: Table) -> None:
-    files = source.files()
-    target.replace(files.read(), files.partition_by, source.last_batch())
+def copy_table(source: Table, target: Table) -> None:
+    """Replace a table by a copy of another, with its partitions and its progress."""
+    target.replace(source.read(), source.content().partition_by, **source.progress())

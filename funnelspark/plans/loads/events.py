@@ -1,38 +1,91 @@
-"""Sales events loaded in one-day batches of event time."""
+"""Sales events loaded in batches of event time."""
 
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelspark.functions.dates import day_of
 from funnelspark.functions.measures import total
-from funnelspark.operators.incremental import BATCH_DATE, backfill_days, load_missing_days
+from funnelspark.operators.microbatch import (
+    BATCH_START,
+    BatchSize,
+    backfill,
+    load_missing_batches,
+    with_batch_start,
+)
+from funnelspark.plans.models import clock
 from funnelspark.plans.sales.staging import staged
 from funnelspark.sources.raw import Sources
 from funnelspark.sources.table import Warehouse
 
+EVENT_TIME = "event_timestamp"
 
-def events_daily_microbatch(
+
+def load_event_batches(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
     *,
-    backfill_from: date | None = date(2024, 6, 1),
-    backfill_to: date = date(2024, 6, 30),
+    batch_size: BatchSize = BatchSize.DAY,
+    lookback: int = 1,
+    full_refresh: bool = False,
 ) -> DataFrame:
-    """Load the days of events not yet stored, load a range of days again, and sum up each day.
+    """Load the batches of events not yet stored and complete the newest; return a row per batch.
 
-    Each day of event time is a partition of the table `events_by_day`; rows without a time aren't
-    loaded. A row that arrives after its day was loaded gets in by a backfill, which replaces the
-    days from `backfill_from` to `backfill_to` and touches no other. Returns one row per stored day.
+    Each hour, day, month or year of event time is a partition of the table `events_by_<size>`; rows
+    without a time aren't loaded. The newest stored batch that isn't in the future is loaded again,
+    with the `lookback` periods before it. Rows that arrive even later need `backfill_events`.
     """
-    events = staged(Sources(spark, source_dir), "opportunity_events")
-    table = Warehouse(spark, warehouse_dir).table("events_by_day")
-    load_missing_days(table, events, "event_timestamp")
-    if backfill_from is not None:
-        backfill_days(table, events, "event_timestamp", backfill_from, backfill_to)
-    per_day = table.read().groupBy(BATCH_DATE)
-    return per_day.agg(
+    size, events = BatchSize(batch_size), staged(Sources(spark, source_dir), "opportunity_events")
+    table = Warehouse(spark, warehouse_dir).table(f"events_by_{size}")
+    if full_refresh:
+        table.replace(with_batch_start(events, EVENT_TIME, size), BATCH_START)
+    else:
+        load_missing_batches(table, events, EVENT_TIME, size, lookback, clock())
+    return _per_batch(table.read())
+
+
+def backfill_events(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str,
+    *,
+    first_day: date = date.min,
+    last_day: date = date.max,
+    batch_size: BatchSize = BatchSize.DAY,
+) -> DataFrame:
+    """Load the batches of events from `first_day` to `last_day` again; return a row per batch.
+
+    No other batch is touched. A range that ends before it starts is an error.
+    """
+    size, events = BatchSize(batch_size), staged(Sources(spark, source_dir), "opportunity_events")
+    table = Warehouse(spark, warehouse_dir).table(f"events_by_{size}")
+    period = datetime.combine(first_day, time.min), datetime.combine(last_day, time.max)
+    backfill(table, events, EVENT_TIME, size, period)
+    return _per_batch(table.read())
+
+
+def events_daily_microbatch(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    first_day: date = date(2024, 6, 1),
+    last_day: date = date(2024, 6, 30),
+) -> DataFrame:
+    """Rehearse a daily load followed by a backfill, in a scratch warehouse; return a row per day.
+
+    It shows that the backfill neither doubles nor loses rows. The jobs for a real warehouse are
+    `load_event_batches` and `backfill_events`.
+    """
+    scratch = Warehouse(spark).path
+    load_event_batches(spark, source_dir, scratch)
+    days = backfill_events(spark, source_dir, scratch, first_day=first_day, last_day=last_day)
+    return days.select(day_of(BATCH_START).alias("batch_date"), *days.columns[1:])
+
+
+def _per_batch(events: DataFrame) -> DataFrame:
+    return events.groupBy(BATCH_START).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("event_id").alias("event_count"),
         total("expected_amount").alias("expected_amount"),

@@ -34,7 +34,10 @@ def clean_table(
     """Delete the rows older than the retention period from a table and return those left.
 
     A row goes if its `column` lies more than `days_to_keep` days before `now`, by default the
-    present time in UTC. Rows without a time stay. Only the files that hold old rows are rewritten.
+    present time in UTC. Rows without a time stay.
+
+    The deleted rows are gone from the table, but remain on storage, as no job removes files. Where
+    they must be erased, remove the folders that `list_obsolete_folders` names afterwards.
     """
     table = Table(spark, table_dir)
     apply_retention(table, column, days_to_keep, now or clock())
@@ -42,19 +45,23 @@ def clean_table(
 
 
 def compact_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Merge the many small files that appends and streams leave in a table, and return it."""
+    """Rewrite a table without the small files and the replaced rows that loads leave; return it.
+
+    Loads write only their batch, and readers skip what it replaced. Run this when the batches since
+    the last time have grown to a good share of the table.
+    """
     table = Table(spark, table_dir)
     compact(table)
     return table.read()
 
 
-def list_obsolete_files(spark: SparkSession, table_dir: str) -> DataFrame:
-    """List the data files that a table no longer uses.
+def list_obsolete_folders(spark: SparkSession, table_dir: str) -> DataFrame:
+    """List the folders that a table no longer uses, such as those with rows past their retention.
 
-    Jobs never remove a table's files, so that readers of an earlier version can finish. The files
+    Jobs never remove a table's files, so that readers of an earlier version can finish. The folders
     listed here can be removed once no job is reading or writing the table.
     """
-    paths = Table(spark, table_dir).obsolete_files()
+    paths = Table(spark, table_dir).obsolete_folders()
     return literal_table(spark, ([path] for path in paths), schema_of(path=TEXT))
 
 

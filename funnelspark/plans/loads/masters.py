@@ -3,15 +3,19 @@
 A history sees its source once per load, as a nightly snapshot would, so a change that is undone
 within one load leaves no version. A change without `updated_at` can't date a version and is
 ignored. `version_no` counts from 1 per key, and `scd_id` identifies a version for good.
+
+`full_refresh` rebuilds a table from the loads that the feed still has. The jobs that read the
+product history first bring it up to date.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelspark.operators.changes import ChangeFeed, is_delete
+from funnelspark.operators.changes import ChangeFeed, is_delete, latest_per_key
 from funnelspark.operators.history import (
     IS_CURRENT,
     current_versions,
@@ -21,6 +25,7 @@ from funnelspark.operators.history import (
     with_version,
 )
 from funnelspark.operators.incremental import apply_changes, pending_loads
+from funnelspark.operators.maintenance import copy_table
 from funnelspark.plans.exports.layouts import LINES, order_export
 from funnelspark.plans.shop.feeds import (
     CUSTOMER_COLUMNS,
@@ -39,7 +44,11 @@ PRODUCT_HISTORY = "product_history"
 
 
 def customer_replica_sync(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Mirror the shop's customers by applying their inserts, updates and deletes, load by load.
 
@@ -50,14 +59,21 @@ def customer_replica_sync(
     feed = customer_feed(Sources(spark, source_dir))
     replica = Warehouse(spark, warehouse_dir).table("customer_replica")
     columns = ["customer_id", "change_seq", "change_type", *CUSTOMER_COLUMNS]
+    if full_refresh:
+        newest = latest_per_key(feed.rows.select(*columns), ["customer_id"], ["change_seq"])
+        replica.replace(newest, **feed.last_load().progress())
     for load in pending_loads(feed, replica):
         changes = load.rows().select(*columns)
-        apply_changes(replica, changes, ["customer_id"], "change_seq", load.number)
+        apply_changes(replica, changes, ["customer_id"], "change_seq", **load.progress())
     return replica.read().where(~is_delete()).drop("change_type")
 
 
 def customer_snapshot_check(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Keep a history of customers, with a new version whenever email or city changes.
 
@@ -66,11 +82,15 @@ def customer_snapshot_check(
     """
     history = Warehouse(spark, warehouse_dir).table("customer_history_by_check")
     feed = customer_feed(Sources(spark, source_dir))
-    return _catch_up(history, feed, CUSTOMER_COLUMNS, TRACKED_CUSTOMER_COLUMNS).drop(IS_CURRENT)
+    return _catch_up(history, feed, CUSTOMER_COLUMNS, TRACKED_CUSTOMER_COLUMNS, full_refresh)
 
 
 def customer_snapshot_timestamp(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Keep a history of customers, with a new version whenever `updated_at` moves forward.
 
@@ -79,11 +99,15 @@ def customer_snapshot_timestamp(
     """
     history = Warehouse(spark, warehouse_dir).table("customer_history_by_timestamp")
     feed = customer_feed(Sources(spark, source_dir))
-    return _catch_up(history, feed, CUSTOMER_COLUMNS, None).drop(IS_CURRENT)
+    return _catch_up(history, feed, CUSTOMER_COLUMNS, None, full_refresh)
 
 
 def product_snapshot_check(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Keep a history of products, with a new version whenever name, price or category changes.
 
@@ -91,16 +115,13 @@ def product_snapshot_check(
     """
     history = Warehouse(spark, warehouse_dir).table(PRODUCT_HISTORY)
     feed = product_feed(Sources(spark, source_dir))
-    return _catch_up(history, feed, PRODUCT_COLUMNS, TRACKED_PRODUCT_COLUMNS).drop(IS_CURRENT)
+    return _catch_up(history, feed, PRODUCT_COLUMNS, TRACKED_PRODUCT_COLUMNS, full_refresh)
 
 
 def dim_products_current(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Read each product's present name, price and category from the stored product history.
-
-    A history that doesn't exist yet is first built from all loads so far.
-    """
+    """Read each product's present name, price and category from the stored product history."""
     history = _product_history(Sources(spark, source_dir), warehouse_dir)
     return current_versions(history).select("product_id", *TRACKED_PRODUCT_COLUMNS)
 
@@ -115,8 +136,7 @@ def products_as_of(
     """Read the product versions that were valid at a moment from the stored product history.
 
     Products whose history starts later are absent. Where a product's times ran backwards, several
-    of its versions may cover the moment, and all are returned. A history that doesn't exist yet is
-    first built from all loads so far.
+    of its versions may cover the moment, and all are returned.
     """
     history = _product_history(Sources(spark, source_dir), warehouse_dir)
     return versions_as_of(history, moment).drop("created_at", "scd_id", IS_CURRENT)
@@ -128,8 +148,7 @@ def order_lines_list_price(
     """Compare each order line's price with the list price valid at the start of its order day.
 
     Returns one row per order line; a negative `price_gap` is a discount. A line whose product had
-    no version at that time stays, with nulls. The prices come from the stored product history,
-    which is first built if it doesn't exist yet.
+    no version at that time stays, with nulls. The prices come from the stored product history.
     """
     sources = Sources(spark, source_dir)
     history = _product_history(sources, warehouse_dir)
@@ -143,27 +162,34 @@ def order_lines_list_price(
 
 
 def _catch_up(
-    history: Table, feed: ChangeFeed, columns: Sequence[str], check_columns: Sequence[str] | None
+    history: Table,
+    feed: ChangeFeed,
+    columns: Sequence[str],
+    check_columns: Sequence[str] | None,
+    full_refresh: bool = False,
 ) -> DataFrame:
-    """Take one snapshot for each load that the history lacks, and return the stored history."""
-    feed = feed.where(F.col("updated_at").isNotNull())
-    for load in pending_loads(feed, history):
+    """Take one snapshot for each load that the history lacks, and return the stored versions."""
+    target = Warehouse(history.spark).table("rebuilt") if full_refresh else history
+    dated = feed.where(F.col("updated_at").isNotNull())
+    for load in pending_loads(feed, target):
         snapshot(
-            history,
-            load.newly_current(*columns),
+            target,
+            replace(load, feed=dated).newly_current(*columns),
             feed.key,
             check_columns=check_columns,
-            batch=load.number,
             keys_are_unique=True,
+            **load.progress(),
         )
-    return history.read()
+    if full_refresh:
+        copy_table(target, history)
+    return history.read().drop(IS_CURRENT)
 
 
 def _product_history(sources: Sources, warehouse_dir: str | None) -> DataFrame:
-    history = Warehouse(sources.spark, warehouse_dir).table(PRODUCT_HISTORY)
+    history, feed = Warehouse(sources.spark, warehouse_dir).table(PRODUCT_HISTORY), product_feed(sources)
     if history.exists():
+        _catch_up(history, feed, PRODUCT_COLUMNS, TRACKED_PRODUCT_COLUMNS)
         return history.read()
-    feed = product_feed(sources)
     values = [name for name in PRODUCT_COLUMNS if name != "updated_at"]
     versions = replay_snapshots(feed, values, TRACKED_PRODUCT_COLUMNS)
-    return history.replace(versions, IS_CURRENT, feed.last_load())
+    return history.replace(versions, **feed.last_load().progress())

@@ -1,9 +1,11 @@
-"""The order feed under each incremental strategy: merge, append, and delete and insert."""
+"""The order feed under each incremental strategy: merge, append, delete and insert, batches."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelspark.functions.dates import day_of
+from funnelspark.functions.dates import day_of, wall_clock
 from funnelspark.functions.measures import total
 from funnelspark.operators.changes import Load
 from funnelspark.operators.incremental import (
@@ -14,8 +16,15 @@ from funnelspark.operators.incremental import (
     new_rows,
     pending_loads,
 )
+from funnelspark.operators.microbatch import (
+    BATCH_START,
+    BatchSize,
+    require_batch_size,
+    start_of_recent_batches,
+    with_batch_start,
+)
 from funnelspark.operators.schema_changes import SchemaPolicy
-from funnelspark.plans.shop.feeds import order_feed
+from funnelspark.plans.shop.feeds import ORDER_COLUMNS, order_feed
 from funnelspark.sources.raw import Sources
 from funnelspark.sources.table import Table, Warehouse
 
@@ -42,15 +51,16 @@ def orders_incremental_merge(
     table = Warehouse(spark, warehouse_dir).table(MERGED_TABLE)
     if full_refresh:
         last = feed.last_load()
-        return table.replace(_stamped(feed.current(*MERGED_COLUMNS), last), batch=last)
+        return table.replace(_stamped(feed.current(*MERGED_COLUMNS), last), **last.progress())
     for load in pending_loads(feed, table):
         merge(
             table,
-            _stamped(_orders_beyond_mark(load, table, "updated_at"), load.number),
+            _stamped(_orders_beyond_mark(load, table, "updated_at"), load),
             ["order_id"],
-            batch=load.number,
-            on_schema_change=on_schema_change,
             keys_are_unique=True,
+            on_schema_change=on_schema_change,
+            mark_on="updated_at",
+            **load.progress(),
         )
     return table.read()
 
@@ -74,64 +84,135 @@ def orders_full_refresh(
 
 
 def orders_incremental_append(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Append to a log each load's order versions that were updated after the log's latest.
 
-    Returns the whole log. This is the cheapest strategy, as no stored file is ever rewritten.
-    There is no key, so repeated rows and all versions of an order stay. Late rows are missed.
+    Returns the whole log. This is the cheapest strategy, as no stored row is ever replaced. There
+    is no key, so repeated rows and all versions of an order stay. Late rows are missed until a
+    `full_refresh`, which takes every row of the feed.
     """
     feed = order_feed(Sources(spark, source_dir))
     table = Warehouse(spark, warehouse_dir).table("orders_appended")
+    if full_refresh:
+        return table.replace(feed.rows, **feed.last_load().progress())
     for load in pending_loads(feed, table):
-        append(table, new_rows(load.rows(), table, "updated_at"), batch=load.number)
+        rows = new_rows(load.rows(), table, "updated_at")
+        append(table, rows, mark_on="updated_at", **load.progress())
     return table.read()
 
 
 def orders_delete_insert(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Replace the stored rows of every order in a load by all the rows that the load has of it.
 
     Returns the whole table. It suits sources that deliver a key again as a whole: the last load
-    to mention an order wins, even with an older version, and its repeated rows stay.
+    to mention an order wins, even with an older version, and its repeated rows stay. A
+    `full_refresh` takes all loads as one delivery.
     """
     feed = order_feed(Sources(spark, source_dir))
     table = Warehouse(spark, warehouse_dir).table("orders_redelivered")
+    if full_refresh:
+        return table.replace(feed.rows, **feed.last_load().progress())
     for load in pending_loads(feed, table):
-        delete_insert(table, load.rows(), ["order_id"], batch=load.number)
+        delete_insert(table, load.rows(), ["order_id"], **load.progress())
     return table.read()
 
 
 def daily_customer_orders_incremental(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Add the new days to a date-partitioned table of orders and sales per day and customer.
 
     Returns one row per day and customer, null being a value of both. A run takes only the days
-    after the last one stored and so writes only new partitions. The price is that a stored day is
-    never corrected, even if it was incomplete.
+    after the last one stored and so writes only new partitions. The price is that only a
+    `full_refresh` corrects a stored day, even if it was incomplete.
     """
     feed = order_feed(Sources(spark, source_dir))
     table = Warehouse(spark, warehouse_dir).table("daily_customer_orders")
+    if full_refresh:
+        last = feed.last_load()
+        days = _stamped(_per_day_and_customer(feed.current(*MERGED_COLUMNS)), last)
+        return table.replace(days, "order_date", **last.progress())
     for load in pending_loads(feed, table):
-        orders = _orders_beyond_mark(load, table, "order_date")
-        days = orders.groupBy(day_of("order_date").alias("order_date"), "customer_id").agg(
-            F.count("*").alias("order_count"),
-            total("total_amount").alias("total_sales"),
-            F.max("updated_at").alias("last_updated"),
-        )
         merge(
             table,
-            _stamped(days, load.number),
+            _stamped(_per_day_and_customer(_orders_beyond_mark(load, table, "order_date")), load),
             ["order_date", "customer_id"],
-            batch=load.number,
+            keys_are_unique=True,
             partition_by="order_date",
+            mark_on="order_date",
+            **load.progress(),
+        )
+    return table.read()
+
+
+def orders_microbatch_merge(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    time_column: str = "order_date",
+    batch_size: BatchSize = BatchSize.MONTH,
+    lookback: int = 1,
+    full_refresh: bool = False,
+) -> DataFrame:
+    """Merge each load's orders of the newest batches of event time into a table divided by batch.
+
+    Returns one row per order, with the first moment of its batch as `batch_start`. A run takes the
+    newest stored batch, the `lookback` periods before it and all later ones. An order that moves to
+    one of those leaves its old batch. Changes in older batches are missed until a `full_refresh`,
+    and orders without a time are never taken.
+    """
+    feed, size = order_feed(Sources(spark, source_dir)), BatchSize(batch_size)
+    table = Warehouse(spark, warehouse_dir).table("orders_by_batch")
+
+    def batched(load: Load, since: datetime | None) -> DataFrame:
+        changes = feed.through(load.number)
+        if since is not None:
+            changes = changes.of_keys_with(F.col(time_column) >= wall_clock(since))
+        orders = with_batch_start(changes.current("change_seq", *ORDER_COLUMNS), time_column, size)
+        recent = orders.where(F.col(BATCH_START) >= wall_clock(since or datetime.min))
+        return recent.select("order_id", BATCH_START, "change_seq", *ORDER_COLUMNS)
+
+    if full_refresh:
+        last = feed.last_load()
+        return table.replace(batched(last, None), BATCH_START, batch_size=size, **last.progress())
+    require_batch_size(table, size)
+    for load in pending_loads(feed, table):
+        merge(
+            table,
+            batched(load, start_of_recent_batches(table, size, lookback)),
+            ["order_id"],
             keys_are_unique=True,
+            partition_by=BATCH_START,
+            batch_size=size,
+            **load.progress(),
         )
     return table.read()
 
 
+def _per_day_and_customer(orders: DataFrame) -> DataFrame:
+    return orders.groupBy(day_of("order_date").alias("order_date"), "customer_id").agg(
+        F.count("*").alias("order_count"),
+        total("total_amount").alias("total_sales"),
+        F.max("updated_at").alias("last_updated"),
+    )
+
+
 def _orders_beyond_mark(load: Load, table: Table, column: str) -> DataFrame:
     """The current orders, as of a load, that lie beyond the table's mark on a column.
 
@@ -143,5 +224,5 @@ def _orders_beyond_mark(load: Load, table: Table, column: str) -> DataFrame:
     return load.newly_current(*MERGED_COLUMNS).where(is_new)
 
 
-def _stamped(rows: DataFrame, load: int | None) -> DataFrame:
-    return rows.withColumn("merged_in_load", F.lit(load).cast("int"))
+def _stamped(rows: DataFrame, load: Load) -> DataFrame:
+    return rows.withColumn("merged_in_load", F.lit(load.number).cast("int"))

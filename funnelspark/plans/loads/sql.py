@@ -80,6 +80,62 @@ SELECT * RENAME (run AS merged_in_load) FROM ({_beyond_mark(_DAYS_PER_RUN, "orde
 QUALIFY run = max(run) OVER (PARTITION BY order_date, customer_id)
 """
 
+_REBUILT_DAYS = f"""
+SELECT * EXCLUDE (run) FROM ({_DAYS_PER_RUN}) WHERE run = (SELECT max(load_no) FROM shop_orders)
+"""
+
+CHANGES_BY_REFRESH = " UNION ALL ".join(
+    f"""(
+    WITH earlier AS ({before}), rebuilt AS ({after})
+    SELECT '{model}' AS model, strftime(order_date, '%Y-%m') AS year_month,
+        count(*) FILTER (part = 'before') AS rows_before,
+        count(*) FILTER (part = 'after') AS rows_after,
+        count(*) FILTER (part = 'added') AS rows_added,
+        count(*) FILTER (part = 'removed') AS rows_removed,
+        coalesce(sum({amount}) FILTER (part = 'before'), 0) AS amount_before,
+        coalesce(sum({amount}) FILTER (part = 'after'), 0) AS amount_after
+    FROM (
+        SELECT 'before' AS part, * FROM earlier
+        UNION ALL SELECT 'after', * FROM rebuilt
+        UNION ALL SELECT 'added', * FROM (FROM rebuilt EXCEPT ALL FROM earlier)
+        UNION ALL SELECT 'removed', * FROM (FROM earlier EXCEPT ALL FROM rebuilt)
+    )
+    GROUP BY year_month
+    )"""
+    for model, before, after, amount in (
+        ("orders_incremental_append", APPENDED_ORDERS, "FROM shop_orders", "total_amount"),
+        ("orders_delete_insert", REDELIVERED_ORDERS, "FROM shop_orders", "total_amount"),
+        (
+            "daily_customer_orders_incremental",
+            f"SELECT * EXCLUDE (merged_in_load) FROM ({DAILY_CUSTOMER_ORDERS})",
+            _REBUILT_DAYS,
+            "total_sales",
+        ),
+    )
+)
+
+# Each step's table follows from the one before: its rows, unless the run offers a recent one.
+ORDERS_IN_MONTHLY_BATCHES = f"""
+WITH RECURSIVE offered AS (
+    SELECT dense_rank() OVER (ORDER BY run) AS step, order_id,
+        date_trunc('month', order_date)::TIMESTAMP AS batch_start, change_seq, customer_id,
+        order_date, status, total_amount, updated_at
+    FROM ({_ORDERS_PER_RUN}) WHERE order_date IS NOT NULL
+), loaded AS (
+    SELECT * FROM offered WHERE step = 1
+    UNION ALL
+    SELECT * FROM (
+        SELECT * REPLACE (step + 1 AS step) FROM loaded
+        UNION ALL
+        SELECT * FROM offered WHERE step = (SELECT max(step) + 1 FROM loaded)
+            AND batch_start >= (SELECT max(batch_start) - INTERVAL 1 MONTH FROM loaded)
+    )
+    WHERE step <= (SELECT max(step) FROM offered)
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY change_seq DESC) = 1
+)
+SELECT * EXCLUDE (step) FROM loaded WHERE step = (SELECT max(step) FROM offered)
+"""
+
 EVENTS_PER_DAY = f"""
 SELECT event_timestamp::DATE AS batch_date, count(*) AS row_count,
     count(DISTINCT event_id) AS event_count, sum(expected_amount) AS expected_amount,

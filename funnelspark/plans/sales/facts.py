@@ -45,20 +45,23 @@ WIDE_NAMES = (
 
 def with_dimensions(events: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Left-join a table per dimension to the events, each by its dimension's business id."""
-    code = F.col("product_id")
-    rows = events.withColumns({"_code": code, "product_id": product_number(code)})
-    for name, table in broadcast_small(tables).items():
-        rows = lookup(rows, table, [f"{name}_id"])
-    return rows.withColumn("product_id", F.col("_code")).drop("_code")
+    return _joined(events, broadcast_small(tables))
 
 
 def event_fact(events: DataFrame, *dimensions: DataFrame) -> DataFrame:
     """Staged events with surrogate keys for their ids; dimensions come as in `DIMENSIONS`."""
-    keys = {
-        name: dimension.select(f"{name}_id", f"{name}_key")
-        for name, dimension in zip(MASTERS, dimensions, strict=True)
-    }
-    return with_dimensions(events, keys).select(
+    return keyed_events(events, dimension_keys(*dimensions))
+
+
+def dimension_keys(*dimensions: DataFrame) -> dict[str, DataFrame]:
+    """The ids and keys of the `DIMENSIONS`, measured once for any number of batches."""
+    tables = zip(MASTERS, dimensions, strict=True)
+    return broadcast_small({name: rows.select(f"{name}_id", f"{name}_key") for name, rows in tables})
+
+
+def keyed_events(events: DataFrame, keys: Mapping[str, DataFrame]) -> DataFrame:
+    """The fact's rows for staged events, given the `dimension_keys`."""
+    return _joined(events, keys).select(
         "event_id",
         *(f"{name}_key" for name in MASTERS),
         date_key("event_timestamp").alias("date_key"),
@@ -102,6 +105,14 @@ def events_with_copies(sources: Sources) -> DataFrame:
     return events.select("event_id", *MEASURES, copies.alias("copies"))
 
 
+def _joined(events: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    code = F.col("product_id")
+    rows = events.withColumns({"_code": code, "product_id": product_number(code)})
+    for name, table in tables.items():
+        rows = lookup(rows, table, [f"{name}_id"])
+    return rows.withColumn("product_id", F.col("_code")).drop("_code")
+
+
 def _members(sources: Sources, dimension: str) -> DataFrame:
     """A dimension's rows without their keys: its master joined to its code lists."""
     (master, _), *code_lists = MASTERS[dimension].items()

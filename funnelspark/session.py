@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,8 @@ JOIN_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Left alone, Spark starts a task for each folder of a table merely to list it.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 STARTUP_SETTINGS = {
     # Beyond 2,000 shuffle partitions, Spark would otherwise average a hot key's size away.
@@ -33,12 +36,24 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_tuned: WeakSet[SparkSession] = WeakSet()
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the package's settings, overridden by `settings`."""
     options = {**STARTUP_SETTINGS, **(settings or {})}
-    spark = SparkSession.builder.appName(name).config(map=options).getOrCreate()
-    _fill_in(spark, JOIN_SETTINGS)
+    return tune(SparkSession.builder.appName(name).config(map=options).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a session those `JOIN_SETTINGS` that it has no value for, once and for good.
+
+    Every job does so as it opens its sources or its warehouse, before it starts any thread.
+    """
+    if spark not in _tuned:
+        cores = str(max(spark.sparkContext.defaultParallelism, 8))
+        _fill_in(spark, JOIN_SETTINGS | {LISTING_TASKS: cores})
+        _tuned.add(spark)
     return spark
 
 

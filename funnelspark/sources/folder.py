@@ -25,6 +25,10 @@ class Folder:
         listing = self._apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
         return sorted(listing.removeprefix(f"{self.path}/").split(f",{self.path}/"))
 
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of that name exists."""
+        return self._files.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from funnelspark.session import tune
 from funnelspark.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -19,6 +20,9 @@ class Sources:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self):
+        tune(self.spark)
+
     def path(self, name: str) -> str:
         """Where the source lies."""
         return f"{self.folder}/{name}.parquet"
@@ -27,6 +31,20 @@ class Sources:
         """The source's rows under its declared schema."""
         return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
 
+    def as_sql(self, name: str) -> str:
+        """A query for the source's rows under its declared schema, to define views by.
+
+        A DataFrame keeps the files that it first found, whereas this looks for them each time it is
+        used. SQL can't declare the schema of a path, so each column is cast to its type. A name that
+        no file has falls back to the null that is aliased to it further left.
+        """
+        schema, path = SOURCE_SCHEMAS[name], self.path(name).replace("`", "``")
+        nulls = ", ".join(f"NULL AS {column}" for column in schema.names)
+        typed = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) _{f.name}" for f in schema)
+        named = ", ".join(f"_{column} AS {column}" for column in schema.names)
+        files = f"parquet.`{path}` WITH ('mergeSchema' = 'true')"
+        return f"SELECT {named} FROM (SELECT {nulls}, {typed} FROM {files})"
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The source's files as a stream under its declared schema."""
         reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name])

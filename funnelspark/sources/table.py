@@ -1,14 +1,14 @@
 """Parquet tables whose changes take effect all at once.
 
 Spark can't overwrite Parquet files that it is reading, and a plain overwrite that stops halfway
-loses the table. So Spark writes each change to a new folder, and a small version file then names
-the data files that make up the table:
+loses the table. So Spark writes each change to a new folder, and a small record then names the
+folders that make up the table. Listing and pruning their files is left to Spark.
 
-    <table>/data/_write=<id>/[<column>=<value>/]part-*.parquet
+    <table>/data/_write=<number>/_attempt=<id>/[<column>=<value>/]
     <table>/versions/0000000001.json
 
-A job that stops before its version file exists has changed nothing. No file is ever altered or
-removed. A table has one writer at a time.
+A job that stops before its record exists has changed nothing. No file is ever altered or removed.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,80 +16,106 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from funnelspark.errors import TableError
-from funnelspark.session import JOIN_SETTINGS, default_settings, scratch_dir
+from funnelspark.operators.joins import lookup
+from funnelspark.session import default_settings, scratch_dir, tune
 from funnelspark.sources.folder import Folder
 from funnelspark.sources.raw import literal_table
+from funnelspark.sources.schemas import INT, TEXT, schema_of
 
 log = logging.getLogger(__name__)
 
-_WRITE = StructField("_write", StringType())
+_WRITE_COLUMNS = schema_of(_write=INT, _attempt=TEXT)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Many small partitions take long to write however few bytes they hold, so tasks share them.
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 @dataclass(frozen=True)
-class FileSet:
-    """Data files of one table. A partition is known by its value as text, or None for null."""
+class Content:
+    """Folders of one table, oldest first. A partition is known by its value as text, or None.
+
+    With `keys`, the rows of a write take the place of all earlier rows with their keys. That is how
+    a merge gets by with writing only its batch.
+    """
 
     spark: SparkSession
     root: str
     schema: StructType
     partition_by: str | None = None
-    names: frozenset[str] = frozenset()
-
-    def __add__(self, other: FileSet) -> FileSet:
-        return replace(self, names=self.names | other.names)
-
-    def __sub__(self, other: FileSet) -> FileSet:
-        return replace(self, names=self.names - other.names)
-
-    def __len__(self) -> int:
-        return len(self.names)
+    keys: tuple[str, ...] = ()
+    folders: tuple[str, ...] = ()
 
     def read(self) -> DataFrame:
-        """The rows in these files."""
-        if not self.names:
-            return literal_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(StructType([*self.schema, _WRITE]))
-        reader = reader.option("basePath", f"{self.root}/data")
-        # Left alone, Spark would start one task per file merely to look the files up.
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        with default_settings(self.spark, {_LISTING_TASKS: tasks}):
-            rows = reader.parquet(*(f"{self.root}/{name}" for name in sorted(self.names)))
+        """The rows. The first write, usually by far the largest, is never aggregated."""
+        rows, writes = self._scan(), self.writes()
+        if self.keys and len(writes) > 1:
+            updates = replace(self, folders=self.folders[len(writes[0].folders) :])
+            last = updates._scan().groupBy(*self.keys).agg(F.max("_write").alias("_last"))
+            is_replaced = F.col("_write") < F.col("_last")
+            rows = lookup(rows, last, self.keys, "anti", nulls_match=True, where=is_replaced)
         return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
 
+    def every_row(self) -> DataFrame:
+        """The rows including replaced ones, which needs no join."""
+        return replace(self, keys=()).read()
+
+    def plus(self, rows: DataFrame) -> Content:
+        """Write `rows` to new folders, which the table's readers don't see before its `commit`."""
+        number = _write_of(self.folders[-1]) + 1 if self.folders else 1
+        folder = f"data/_write={number}/_attempt={uuid.uuid4().hex}"
+        if not self.partition_by:
+            rows.write.parquet(f"{self.root}/{folder}")
+            return replace(self, folders=(*self.folders, folder))
+        # Rebalancing gives a quiet day one file and shares a busy day among several tasks.
+        with default_settings(rows.sparkSession, _SMALL_TASKS):
+            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+            writer.parquet(f"{self.root}/{folder}")
+        written = Folder(self.spark, self.root).names(f"{folder}/*=*")
+        return replace(self, folders=(*self.folders, *written))
+
+    def writes(self) -> list[Content]:
+        """What is left of each write."""
+        by_write: dict[int, list[str]] = {}
+        for folder in self.folders:
+            by_write.setdefault(_write_of(folder), []).append(folder)
+        return [replace(self, folders=tuple(own)) for own in by_write.values()]
+
     def partitions(self) -> set[str | None]:
         """The values of the partition column, known without reading a row."""
-        return {_partition_of(name) for name in self.names}
+        return {_partition_of(folder) for folder in self.folders}
+
+    def in_partitions(self, wanted: Callable[[str | None], bool]) -> Content:
+        """The partitions that `wanted` accepts."""
+        return replace(self, folders=tuple(f for f in self.folders if wanted(_partition_of(f))))
 
-    def in_partitions(self, wanted: Callable[[str | None], bool]) -> FileSet:
-        """The files of the partitions that `wanted` accepts."""
-        return replace(self, names=frozenset(n for n in self.names if wanted(_partition_of(n))))
+    def rewritten(self, rows: DataFrame) -> Content:
+        """The same layout holding only `rows`."""
+        return replace(self, schema=rows.schema.toNullable(), folders=()).plus(rows)
 
-    def holding(self, select: Callable[[DataFrame], DataFrame]) -> FileSet:
-        """The files that hold any row kept by `select`. Only the columns it uses are read."""
-        if not self.names:
-            return self
-        rows = select(self.read().withColumn("_file", F.col("_metadata.file_path")))
-        paths = rows.select(F.substring_index("_file", f"/{_WRITE.name}=", -1)).distinct()
-        found = (f"data/{_WRITE.name}={unquote(path)}" for (path,) in paths.collect())
-        return replace(self, names=frozenset(found))
+    def _scan(self) -> DataFrame:
+        schema = StructType([*self.schema, *_WRITE_COLUMNS])
+        if not self.folders:
+            return literal_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/data")
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in self.folders))
 
 
-def _partition_of(file_name: str) -> str | None:
-    value = file_name.split("/")[-2].partition("=")[2]
+def _write_of(folder: str) -> int:
+    return int(folder.split("/")[1].partition("=")[2])
+
+
+def _partition_of(folder: str) -> str | None:
+    value = folder.split("/")[3].partition("=")[2]
     return None if value == _NULL_PARTITION else unquote(value)
 
 
@@ -97,85 +123,99 @@ class Table:
     """A stored table. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+        self.spark = tune(spark)
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._version, self._record = 0, {}
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._folder.names("versions/*.json"))
+        return bool(self._latest())
 
-    def files(self) -> FileSet:
-        """The files that make up the table now. They stay readable after later changes."""
-        version = self._version()
-        if not version:
+    def content(self) -> Content:
+        """The folders that make up the table now. They stay readable after later changes."""
+        if not (record := self._latest()):
             raise TableError(f"there is no table at {self.path}")
-        schema, names = StructType.fromJson(version["schema"]), frozenset(version["files"])
-        return FileSet(self.spark, self.path, schema, version["partition_by"], names)
+        empty = self.empty(StructType.fromJson(record["schema"]), record["partition_by"])
+        return replace(empty, keys=tuple(record["keys"]), folders=tuple(record["folders"]))
+
+    def empty(
+        self, schema: StructType, partition_by: str | None = None, keys: Sequence[str] = ()
+    ) -> Content:
+        """Content without rows, to start the table from."""
+        return Content(self.spark, self.path, schema.toNullable(), partition_by, tuple(keys))
 
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
-        return self.files().read()
+        return self.content().read()
+
+    def progress(self) -> dict:
+        """What loads have noted with their commits, such as the last `batch`."""
+        return self._latest().get("progress", {})
 
     def last_batch(self) -> int | None:
         """The number of the last load or stream batch that the table took in."""
-        return self._version().get("batch")
+        return self.progress().get("batch")
 
     def has_batch(self, batch: int | None) -> bool:
         """Whether the table already holds the batch of that number."""
         last = None if batch is None else self.last_batch()
         return last is not None and batch <= last
 
-    def stage(self, rows: DataFrame, partition_by: str | None = None) -> FileSet:
-        """Write `rows` to new files, which readers of the table don't see before `commit`."""
-        folder = f"data/{_WRITE.name}={uuid.uuid4().hex}"
-        settings = JOIN_SETTINGS
-        if partition_by and dict(rows.dtypes)[partition_by] != "boolean":
-            # Rebalancing gives a quiet day one file and shares a busy day among several tasks.
-            rows, settings = rows.hint("rebalance", partition_by), settings | _SMALL_TASKS
-        with default_settings(rows.sparkSession, settings):
-            rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
-        names = self._folder.names(f"{folder}/*/part-*" if partition_by else f"{folder}/part-*")
-        schema = rows.schema.toNullable()
-        return FileSet(self.spark, self.path, schema, partition_by, frozenset(names))
-
-    def commit(self, files: FileSet, batch: int | None = None) -> None:
-        """Make `files` the table's content and, in the same step, record `batch` as taken in."""
-        self._publish(files, self.last_batch() if batch is None else batch)
-
-    def replace(
-        self, rows: DataFrame, partition_by: str | None = None, batch: int | None = None
-    ) -> DataFrame:
-        """Start the table afresh with `rows`, as of `batch`, and return them as stored."""
-        files = self.stage(rows, partition_by)
-        self._publish(files, batch)
-        return files.read()
-
-    def obsolete_files(self) -> list[str]:
-        """Data files that only earlier versions or stopped jobs used, for storage housekeeping."""
-        written = {*self._folder.names("data/*/part-*"), *self._folder.names("data/*/*/part-*")}
-        return sorted(f"{self.path}/{name}" for name in written - self.files().names)
-
-    def _version(self) -> dict:
-        names = self._folder.names("versions/*.json")
-        return json.loads(self._folder.read_text(names[-1])) if names else {}
-
-    def _publish(self, files: FileSet, batch: int | None) -> None:
-        version = {
-            "number": self._version().get("number", 0) + 1,
-            "batch": batch,
-            "schema": files.schema.jsonValue(),
-            "partition_by": files.partition_by,
-            "files": sorted(files.names),
+    def commit(self, content: Content, **progress) -> None:
+        """Make `content` the table's and, in the same step, update its progress."""
+        noted = {name: value for name, value in progress.items() if value is not None}
+        self._publish(content, self.progress() | noted)
+
+    def replace(self, rows: DataFrame, partition_by: str | None = None, **progress) -> DataFrame:
+        """Start the table afresh with `rows` and `progress`, and return the rows as stored."""
+        content = self.empty(rows.schema, partition_by).plus(rows)
+        self._publish(content, progress)
+        return content.read()
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that only earlier versions or stopped jobs used."""
+        content = self.content()
+        writes = {"/".join(folder.split("/")[:3]) for folder in content.folders}
+        unused = set(self._folder.names("data/*/*")) - writes
+        for write in writes if content.partition_by else ():
+            unused |= set(self._folder.names(f"{write}/*=*")) - set(content.folders)
+        return sorted(f"{self.path}/{folder}" for folder in unused)
+
+    def _latest(self) -> dict:
+        """Versions have no gaps, so the last one is found by probing, without listing them."""
+        known, step = self._version, 1
+        while step:
+            if self._folder.has(_record_name(self._version + step)):
+                self._version, step = self._version + step, step * 2
+            else:
+                step //= 2
+        if self._version > known:
+            self._record = json.loads(self._folder.read_text(_record_name(self._version)))
+        return self._record
+
+    def _publish(self, content: Content, progress: dict) -> None:
+        self._latest()
+        record = {
+            "schema": content.schema.jsonValue(),
+            "partition_by": content.partition_by,
+            "keys": content.keys,
+            "folders": content.folders,
+            "progress": progress,
         }
-        self._folder.publish_text(f"versions/{version['number']:010d}.json", json.dumps(version))
+        self._folder.publish_text(_record_name(self._version + 1), json.dumps(record))
+        self._version, self._record = self._version + 1, record
+
+
+def _record_name(version: int) -> str:
+    return f"versions/{version:010d}.json"
 
 
 class Warehouse:
     """A folder of stored tables. Without a path it is a new folder in shared storage."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        self.spark = spark
+        self.spark = tune(spark)
         self.path = path or scratch_dir(spark, "warehouse")
         if not path:
             log.info("no warehouse was given, so tables go to %s", self.path)

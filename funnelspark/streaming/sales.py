@@ -1,12 +1,14 @@
 """Sales events as a stream: the fact, daily counts and the funnel."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelspark.functions.dates import day_of
 from funnelspark.functions.measures import total
 from funnelspark.operators.incremental import add_counts, append, merge, unseen_rows
-from funnelspark.plans.sales.facts import DIMENSIONS, event_fact
+from funnelspark.plans.sales.facts import DIMENSIONS, dimension_keys, keyed_events
 from funnelspark.plans.sales.marts import FIRST_YEAR, FUNNEL_KEY, count_funnel, funnel_entries
 from funnelspark.plans.sales.staging import STAGING, staged
 from funnelspark.plans.sales.star import build_tables
@@ -33,11 +35,11 @@ def stream_fact_events(
     star = Warehouse(spark, warehouse_dir).schema("streamed_star")
     if missing := [name for name in DIMENSIONS if not star.table(name).exists()]:
         build_tables(sources, star, *missing)
-    dimensions = [star.read(name) for name in DIMENSIONS]
+    keys = dimension_keys(*(star.read(name) for name in DIMENSIONS))
     fact = star.table("fact_opportunity_events")
 
     def take_batch(events: DataFrame, batch: int | None) -> None:
-        append(fact, event_fact(events, *dimensions), batch=batch)
+        append(fact, keyed_events(events, keys), batch=batch)
 
     return run_stream(_event_stream(sources, files_per_batch), fact, take_batch, every_seconds)
 
@@ -99,10 +101,12 @@ def stream_funnel(
 
     def take_batch(events: DataFrame, batch: int | None) -> None:
         entries = funnel_entries(events, stages, "stage_id", first_year)
-        fresh = counted.stage(unseen_rows(entries, counted), partition_by="month")
+        before = counted.content() if counted.exists() else counted.empty(entries.schema, "month")
+        after = before.plus(unseen_rows(entries, counted))
+        fresh = replace(after, folders=after.folders[len(before.folders) :])
         # The mart goes first. After a stop between the two commits, it skips the repeated batch.
         add_counts(mart, count_funnel(fresh.read()), FUNNEL_KEY, batch)
-        counted.commit(counted.files() + fresh if counted.exists() else fresh, batch)
+        counted.commit(after, batch=batch)
 
     return run_stream(_event_stream(sources, files_per_batch), mart, take_batch, every_seconds)
 

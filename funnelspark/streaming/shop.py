@@ -1,6 +1,7 @@
 """The shop's change feeds as streams: current orders and the complete product history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelspark.operators.history import versions_from_changes
 from funnelspark.operators.incremental import append, apply_changes, delete_insert
@@ -30,7 +31,7 @@ def stream_orders_upsert(
 
     def take_batch(rows: DataFrame, batch: int | None) -> None:
         orders = rows.select("order_id", "change_seq", *ORDER_COLUMNS)
-        apply_changes(table, orders, ["order_id"], "change_seq", batch)
+        apply_changes(table, orders, ["order_id"], "change_seq", batch=batch)
 
     return run_stream(changes, table, take_batch, every_seconds)
 
@@ -47,8 +48,8 @@ def stream_product_history(
 
     Returns the stored history, one row per change of name, price or category; unlike a snapshot per
     load it misses none. A change that altered nothing may matter once an older one arrives, so all
-    changes are logged. Each batch derives the history anew from that log, for its own products
-    only.
+    changes are logged. A batch replays only its own products, from their stored versions and the
+    part of the log that isn't older than its oldest change.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     history = warehouse.table("streamed_product_history")
@@ -62,8 +63,12 @@ def stream_product_history(
 
     def take_batch(rows: DataFrame, batch: int | None) -> None:
         append(change_log, rows, batch=batch)
-        products = rows.select("product_id").distinct()
-        affected = lookup(change_log.read(), products, ["product_id"], "semi")
+        (oldest,) = rows.agg(F.min("change_seq")).first()
+        known = change_log.read().where(F.col("change_seq") >= oldest)
+        if history.exists():
+            openers = history.read().withColumnRenamed("valid_from", "updated_at")
+            known = known.unionByName(openers.drop("valid_to"))
+        affected = lookup(known, rows.select("product_id").distinct(), ["product_id"], "semi")
         versions = versions_from_changes(
             affected, "product_id", "change_seq", TRACKED_PRODUCT_COLUMNS, "updated_at"
         )

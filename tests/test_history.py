@@ -59,12 +59,13 @@ def test_later_runs_keep_version_ids_and_never_rewrite_closed_versions(take, tab
     take([("a", "x", None, JAN)])
     versions = take([("a", "y", None, FEB)])
     ids = set(table.read().select("version_no", "scd_id").collect())
-    closed = table.files().in_partitions(lambda is_current: is_current == "false")
+    before = table.content()
 
     assert take([("a", "y", None, FEB)]) == versions
     take([("a", "z", None, MAR)])
     assert ids < set(table.read().select("version_no", "scd_id").collect())
-    assert closed and closed.names < table.files().names
+    assert set(before.folders) < set(table.content().folders)
+    assert bag(table.content().writes()[-1].read().select("version_no")) == bag([(2,), (3,)])
 
 
 def test_a_source_that_repeats_a_key_is_refused(take, table):

@@ -7,6 +7,7 @@ import pytest
 from funnelspark.errors import DataQualityError, SchemaError
 from funnelspark.operators import incremental
 from funnelspark.operators.incremental import append, apply_changes, delete_insert, merge
+from funnelspark.sources.table import Content
 from tests.support import bag, frame
 
 PAIR = "id int, value string"
@@ -25,34 +26,30 @@ def test_merge_refuses_a_repeated_key_and_changes_nothing(spark, table):
     assert bag(table.read()) == bag([(1, "a")])
 
 
-def test_merge_rewrites_only_the_files_that_hold_its_keys(spark, table):
-    count = incremental.MAX_FILES_WITHOUT_SEARCH + 1
-    table.replace(spark.range(0, 2 * count, numPartitions=count).selectExpr("id", "'old' value"))
-    before = table.files()
+def test_a_merged_row_may_move_to_another_partition(spark, table):
+    schema, monday = "day date, id int", date(2024, 1, 1)
+    merge(table, frame(spark, schema, [(monday, 1), (None, 2)]), ["id"], partition_by="day")
+    merge(table, frame(spark, schema, [(None, 1)]), ["id"])
+    assert bag(table.read()) == bag([(None, 1), (None, 2)])
+    assert table.read().where("day IS NOT NULL").count() == 0
 
-    merge(table, frame(spark, "id bigint, value string", [(3, "new")]), ["id"])
-    assert len(before - table.files()) == 1
-    assert bag(table.read()) == bag((n, "new" if n == 3 else "old") for n in range(2 * count))
 
+def test_strategies_can_follow_one_another(spark, table):
+    for value in "ab":
+        append(table, frame(spark, PAIR, [(1, value), (2, value)]))
+    merge(table, frame(spark, PAIR, [(2, "c")]), ["id"])
+    append(table, frame(spark, PAIR, [(2, "d")]))
+    assert bag(table.read()) == bag([(1, "a"), (1, "b"), (2, "c"), (2, "d")])
 
-def test_a_merge_that_touches_every_file_sorts_the_table_for_later_ones(spark, table, set_conf):
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    table.replace(spark.range(1000).repartition(incremental.MAX_FILES_WITHOUT_SEARCH + 1))
-    merge(table, spark.range(0, 1000, 2, numPartitions=1), ["id"])
 
-    assert len(table.files().holding(lambda rows: rows.where("id >= 950"))) == 2
-    assert bag(table.read()) == bag(spark.range(1000))
-
-
-def test_merge_on_the_partition_column_leaves_other_partitions_alone(spark, table):
-    schema, monday, keys = "day date, id int, n int", date(2024, 1, 1), ["day", "id"]
-    stored = frame(spark, schema, [(monday, 1, 0), (None, 1, 0), (None, 2, 0)])
-    merge(table, stored, keys, partition_by="day")
-    before = table.files()
-
-    merge(table, frame(spark, schema, [(None, 1, 9)]), keys)
-    assert (before - table.files()).partitions() == {None}
-    assert bag(table.read()) == bag([(monday, 1, 0), (None, 1, 9), (None, 2, 0)])
+def test_a_recorded_mark_needs_no_scan_and_never_goes_stale(spark, table, monkeypatch):
+    for rows in (spark.range(3), spark.range(0)):
+        append(table, rows, mark_on="id")
+    with monkeypatch.context() as patched:
+        patched.delattr(Content, "read")
+        assert bag(incremental.new_rows(spark.range(5), table, "id")) == bag([(3,), (4,)])
+    append(table, spark.range(3, 4))
+    assert bag(incremental.new_rows(spark.range(5), table, "id")) == bag([(4,)])
 
 
 def test_delete_insert_keeps_repeated_rows(spark, table):
@@ -114,7 +111,7 @@ def test_the_fail_policy_writes_nothing_but_accepts_another_column_order(spark,
     table.replace(frame(spark, PAIR, [(1, "a")]))
     with pytest.raises(SchemaError, match="value:int"):
         merge(table, frame(spark, "id int, value int", [(1, 1)]), ["id"], on_schema_change="fail")
-    assert table.obsolete_files() == []
+    assert table.obsolete_folders() == []
 
     append(table, frame(spark, "value string, id int", [("b", 2)]), on_schema_change="fail")
     assert bag(table.read()) == bag([(1, "a"), (2, "b")])
@@ -124,21 +121,3 @@ def test_a_column_that_is_dropped_and_added_again_starts_empty(spark, table):
     for schema, row in ((PAIR, (1, "a")), ("id int", (2,)), (PAIR, (3, "c"))):
         append(table, frame(spark, schema, [row]), on_schema_change="sync_all_columns")
     assert bag(table.read()) == bag([(1, None), (2, None), (3, "c")])
-
-
-def test_days_are_loaded_once_and_replaced_only_by_a_backfill(spark, table):
-    def events(*days):
-        times = [(datetime(2024, 6, day, 23, 59, 59),) for day in days]
-        return frame(spark, "at timestamp_ntz", [*times, (None,)])
-
-    def stored_days():
-        return sorted(row.batch_date.day for row in table.read().collect())
-
-    incremental.load_missing_days(table, events(1, 2, 3), "at")
-    incremental.load_missing_days(table, events(1, 1, 2, 2, 4), "at")
-    assert stored_days() == [1, 2, 3, 4]
-
-    before, period = table.files(), (date(2024, 6, 2), date(2024, 6, 3))
-    incremental.backfill_days(table, events(1, 1, 2, 2, 4), "at", *period)
-    assert stored_days() == [1, 2, 2, 4]
-    assert (before - table.files()).partitions() == {"2024-06-02", "2024-06-03"}

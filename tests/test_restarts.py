@@ -67,9 +67,9 @@ def test_a_load_continues_where_it_was_stopped(
         deliver(tmp_path, name, rows)
     assert_matches_sql(job(spark, sources, warehouse_dir), sources, statement)
 
-    finished = table.files()
+    finished = table.content()
     job(spark, sources, warehouse_dir)
-    assert table.files() == finished
+    assert table.content() == finished
 
 
 def test_snapshots_continue_a_history_that_was_built_in_one_pass(spark, tmp_path, warehouse_dir):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelspark.errors import TableError
-from funnelspark.operators.incremental import append
+from funnelspark.operators.incremental import append, merge
 from funnelspark.plans.loads import housekeeping, rehearsals
 from funnelspark.sources.table import Table, Warehouse
 from tests.support import bag, frame
@@ -41,45 +41,57 @@ def test_partitions_are_known_and_found_whatever_their_values(spark, tmp_path):
     stored = table.replace(frame(spark, "part string, n int", [(v, 1) for v in values]), "part")
 
     assert bag(stored) == bag((value, 1) for value in values)
-    assert table.files().partitions() == set(values)
-    found = table.files().holding(lambda rows: rows.where(F.col("part").isin("100%", "a/b")))
-    assert found == table.files().in_partitions(lambda value: value in ("100%", "a/b"))
+    assert table.content().partitions() == set(values)
+    found = table.content().in_partitions(lambda value: value in ("100%", "a/b"))
+    assert bag(found.read()) == bag([("100%", 1), ("a/b", 1)])
 
 
-def test_obsolete_files_are_those_that_the_table_no_longer_reads(spark, table):
-    table.replace(spark.range(1, numPartitions=1))
-    (old_file,) = table.files().names
-    (abandoned_file,) = table.stage(spark.range(2, numPartitions=1)).names
+def test_the_record_names_folders_and_another_reader_finds_the_last(spark, table):
+    table.replace(spark.range(40, numPartitions=40))
+    for batch in range(12):
+        table.commit(table.content(), batch=batch)
+        assert Table(spark, table.path).last_batch() == batch
+    assert len(table.content().folders) == 1
+
+
+def test_obsolete_folders_are_those_that_the_table_no_longer_reads(spark, table):
+    table.replace(spark.range(1))
+    old, abandoned = table.content().plus(spark.range(2)).folders
     table.replace(spark.range(3))
 
-    expected = [(f"{table.path}/{name}",) for name in (old_file, abandoned_file)]
-    assert bag(housekeeping.list_obsolete_files(spark, table.path)) == bag(expected)
+    expected = [(f"{table.path}/{name}",) for name in (old, abandoned)]
+    assert bag(housekeeping.list_obsolete_folders(spark, table.path)) == bag(expected)
 
 
 def test_compaction_keeps_rows_and_progress(spark, table):
     for batch in range(3):
-        append(table, spark.range(4, numPartitions=4), batch=batch)
-    before = bag(table.read())
+        merge(table, spark.range(batch, 4, numPartitions=4).withColumn("n", F.lit(batch)), ["id"], batch=batch)
 
-    assert bag(housekeeping.compact_table(spark, table.path)) == before
-    assert len(table.files()) == 1
+    assert bag(housekeeping.compact_table(spark, table.path)) == bag([(0, 0), (1, 1), (2, 2), (3, 2)])
+    assert len(table.read().inputFiles()) == 1
     assert table.last_batch() == 2
 
 
-def test_retention_keeps_the_limit_nulls_and_untouched_files(spark, table):
-    schema, now = "updated_at timestamp_ntz", datetime(2025, 7, 1)
+def test_retention_keeps_the_limit_nulls_and_untouched_partitions(spark, table):
+    now, future = datetime(2025, 7, 1), datetime(2030, 1, 1)
     limit, too_old = datetime(2025, 4, 2), datetime(2025, 4, 1, 23, 59, 59, 999_999)
-    append(table, frame(spark, schema, [(datetime(2030, 1, 1),)]))
-    recent_files = table.files().names
-    append(table, frame(spark, schema, [(limit,), (too_old,), (None,), (limit,)]).coalesce(1))
+    kept = [(limit, "mixed"), (limit, "mixed"), (None, "mixed"), (future, "recent")]
+    table.replace(frame(spark, "updated_at timestamp_ntz, part string", [*kept, (too_old, "mixed")]), "part")
+    mixed, recent = table.content().folders
 
-    left = housekeeping.clean_table(spark, table.path, days_to_keep=90, now=now)
-    assert bag(left) == bag([(limit,), (limit,), (None,), (datetime(2030, 1, 1),)])
-    cleaned = table.files()
-    assert recent_files < cleaned.names
+    assert bag(housekeeping.clean_table(spark, table.path, days_to_keep=90, now=now)) == bag(kept)
+    cleaned = table.content()
+    assert recent in cleaned.folders
+    assert table.obsolete_folders() == [f"{table.path}/{mixed}"]
 
     housekeeping.clean_table(spark, table.path, days_to_keep=90, now=now)
-    assert table.files() == cleaned
+    assert table.content() == cleaned
+
+
+def test_retention_revives_no_replaced_row(spark, table):
+    for year in (2030, 2000):
+        merge(table, frame(spark, "id int, updated_at timestamp_ntz", [(1, datetime(year, 1, 1))]), ["id"])
+    assert housekeeping.clean_table(spark, table.path, now=datetime(2025, 7, 1)).count() == 0
 
 
 def test_a_backup_outlives_changes_and_restores_rows_layout_and_progress(spark, table):
@@ -92,7 +104,7 @@ def test_a_backup_outlives_changes_and_restores_rows_layout_and_progress(spark,
         housekeeping.back_up_table(spark, table.path)
     assert bag(Table(spark, table.path + "_backup").read()) == bag(rows)
     assert bag(housekeeping.restore_table(spark, table.path)) == bag(rows)
-    assert (table.files().partition_by, table.last_batch()) == ("day", 3)
+    assert (table.content().partition_by, table.last_batch()) == ("day", 3)
 
 
 def test_restoring_without_a_backup_changes_nothing(spark, table):
