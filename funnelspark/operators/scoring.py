@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.functions.columns import array_literal
 from funnelspark.functions.measures import or_zero
-from funnelspark.session import checkpoint
+from funnelspark.session import materialize
 
-HASHED_FEATURES = 2**12
+HASHED_CATEGORIES = 2**12
+MAX_EXAMPLES = 5_000_000
 
 # How many examples' worth of pull there is towards a weight of 0. It fades as examples grow.
 PRIOR_STRENGTH = 20.0
@@ -23,41 +24,44 @@ def predict_probability(
     name: str,
     numbers: Sequence[str],
     categories: Sequence[str] = (),
+    max_examples: int = MAX_EXAMPLES,
 ) -> DataFrame:
     """Fit a logistic regression to the boolean `label` of `examples` and score `rows` with it.
 
-    `numbers` must not be null and should be of the order of 1. Examples that agree to one decimal
-    are merged into one weighted example, so the passes of training run over the distinct kinds of
-    example, not over the data. Categories are hashed into a fixed number of weights, so the model
-    doesn't grow either, and unseen values do no harm. Without examples of both outcomes, every row
-    gets the smoothed share of positive ones.
+    `numbers` must not be null, and each has a weight of its own. Categories are hashed into a fixed
+    number of further weights, so the model doesn't grow and unseen values do no harm. Of more than
+    `max_examples` examples, about that many are drawn for training; all `rows` are scored. Without
+    examples of both outcomes, every row gets the smoothed share of positive ones.
     """
-    rounded = (F.round(number, 1).alias(number) for number in numbers)
-    label = F.col("label").cast("double").alias("label")
-    kinds = checkpoint(examples.groupBy(label, *rounded, *categories).count())
-    count, positive = kinds.agg(
-        or_zero(F.sum("count")), or_zero(F.sum(F.col("count") * F.col("label")))
-    ).first()
+    labelled = examples.select(F.col("label").cast("double"), *numbers, *categories)
+    share = min(1.0, max_examples / max(labelled.count(), 1))
+    training = materialize(labelled.sample(share, seed=0).hint("rebalance"))
+    count, positive = training.agg(F.count("*"), or_zero(F.sum("label"))).first()
     if positive in (0, count):
         return rows.withColumn(name, F.lit((positive + 1) / (count + 2)))
-    hasher = FeatureHasher(
-        inputCols=[*numbers, *categories],
-        categoricalCols=list(categories),
-        numFeatures=HASHED_FEATURES,
-        outputCol="features",
-    )
-    learner = LogisticRegression(weightCol="count", regParam=PRIOR_STRENGTH / count, tol=1e-3)
-    model = learner.fit(hasher.transform(kinds))
-    return hasher.transform(rows).select(*rows.columns, _probability(model).alias(name))
 
+    def hashed(table: DataFrame) -> DataFrame:
+        hasher = FeatureHasher(numFeatures=HASHED_CATEGORIES, outputCol="_hashed")
+        hasher = hasher.setInputCols(list(categories)).setCategoricalCols(list(categories))
+        return hasher.transform(table) if categories else table
 
-def _probability(model: LogisticRegressionModel) -> Column:
-    """The model's formula over the sparse `features`.
+    inputs = [*numbers, "_hashed"] if categories else list(numbers)
+    features = VectorAssembler(inputCols=inputs, outputCol="features").transform(hashed(training))
+    model = LogisticRegression(regParam=PRIOR_STRENGTH / count, tol=1e-3).fit(features)
+    probability = 1 / (1 + F.exp(-_log_odds(model, numbers)))
+    return hashed(rows).select(*rows.columns, probability.alias(name))
+
+
+def _log_odds(model: LogisticRegressionModel, numbers: Sequence[str]) -> Column:
+    """The model's formula over the numbers and the sparse vector `_hashed`.
 
     The model itself holds on to its session, which can't always be sent to the executors.
     """
-    weights = array_literal(model.coefficients.toArray().tolist(), "double")
-    features = F.unwrap_udt("features")
-    terms = F.zip_with(features["indices"], features["values"], lambda i, x: F.get(weights, i) * x)
-    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda so_far, term: so_far + term)
-    return 1 / (1 + F.exp(-log_odds))
+    weights = model.coefficients.toArray().tolist()
+    weighted = (F.col(number) * weight for number, weight in zip(numbers, weights, strict=False))
+    from_numbers = sum(weighted, F.lit(model.intercept))
+    if len(weights) == len(numbers):
+        return from_numbers
+    table, hashed = array_literal(weights[len(numbers) :], "double"), F.unwrap_udt("_hashed")
+    terms = F.zip_with(hashed["indices"], hashed["values"], lambda i, x: F.get(table, i) * x)
+    return F.aggregate(terms, from_numbers, lambda so_far, term: so_far + term)

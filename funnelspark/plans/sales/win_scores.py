@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from funnelspark.functions.dates import wall_clock
 from funnelspark.functions.keys import product_number
 from funnelspark.operators.joins import lookup
-from funnelspark.operators.scoring import predict_probability
+from funnelspark.operators.scoring import MAX_EXAMPLES, predict_probability
 from funnelspark.plans.sales.deals import DEAL, deal_events
 from funnelspark.plans.sales.staging import staged
 from funnelspark.session import materialize
@@ -19,19 +19,26 @@ CATEGORIES = ("channel_id", "category_id", "service_id", "branch_id")
 
 
 def deal_win_scores(
-    spark: SparkSession, source_dir: str, *, cutoff: date = date(2025, 1, 1)
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    cutoff: date = date(2025, 1, 1),
+    max_examples: int = MAX_EXAMPLES,
 ) -> DataFrame:
     """Score the deals opened from `cutoff` on, learning from the deals closed before it.
 
     Returns one row per new deal with its `win_probability`, by which sales people can choose what
     to work on. A deal is described only by what was known when it was opened: its branch and
-    expected amount, its customer's channel and its product's category and service.
+    expected amount, its customer's channel and its product's category and service. The model is
+    fitted to about `max_examples` closed deals at most.
     """
     sources = Sources(spark, source_dir)
     deals = materialize(_with_features(_deal_openings(sources, cutoff), sources))
     examples = deals.dropna(subset="label")
     opened = deals.where(F.col("started_at") >= wall_clock(cutoff))
-    scored = predict_probability(examples, opened, "win_probability", NUMBERS, CATEGORIES)
+    scored = predict_probability(
+        examples, opened, "win_probability", NUMBERS, CATEGORIES, max_examples
+    )
     return scored.select(*DEAL, "started_at", "win_probability")
 
 

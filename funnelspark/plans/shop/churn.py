@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelspark.functions.dates import day_of, within_days
-from funnelspark.operators.scoring import predict_probability
+from funnelspark.operators.scoring import MAX_EXAMPLES, predict_probability
 from funnelspark.plans.shop.feeds import order_feed
 from funnelspark.session import checkpoint
 from funnelspark.sources.raw import Sources
@@ -24,12 +24,14 @@ def customer_churn_scores(
     *,
     cutoff: date = date(2025, 1, 1),
     horizon_days: int = 180,
+    max_examples: int = MAX_EXAMPLES,
 ) -> DataFrame:
     """Estimate for each customer that they place no order in the `horizon_days` from `cutoff`.
 
     Returns one row per customer who ordered before the cutoff, so that those at risk can be won
     back. The model learns from how recently and how often customers had ordered on earlier days,
-    whose horizon is already over. Orders from the cutoff on have no influence.
+    whose horizon is already over. Orders from the cutoff on have no influence. The model is fitted
+    to about `max_examples` such views of a customer at most.
     """
     orders = order_feed(Sources(spark, source_dir)).current("customer_id", "order_date")
     past = orders.dropna().where(within_days("order_date", None, cutoff - timedelta(days=1)))
@@ -45,8 +47,9 @@ def customer_churn_scores(
     }
     views = checkpoint(_customer_views(past, cutoff, horizon_days)).withColumns(features)
     is_present = F.col("days_back") == 0
+    examples, present = views.where(~is_present), views.where(is_present)
     scored = predict_probability(
-        views.where(~is_present), views.where(is_present), "churn_probability", list(features)
+        examples, present, "churn_probability", list(features), max_examples=max_examples
     )
     return scored.select("customer_id", "order_count", "days_since_last_order", "churn_probability")
 

@@ -6,6 +6,8 @@ exactly without scoring every product for every customer, and learning them pair
 work is joins and aggregates over the purchases.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,10 @@ from funnelspark.session import materialize
 from funnelspark.sources.raw import Sources
 from funnelspark.sources.table import Warehouse
 
-CLUSTERING_PASSES = 2
+log = logging.getLogger(__name__)
+
+TOLERANCE = 0.01
+MAX_PASSES = 20
 
 
 def product_recommendations(
@@ -26,18 +31,24 @@ def product_recommendations(
     warehouse_dir: str | None = None,
     *,
     per_customer: int = 10,
+    tolerance: float = TOLERANCE,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """Recommend to each customer the catalogue products that suit them best and are new to them.
 
     Returns up to `per_customer` rows for each customer who has ordered, `rank` 1 being the best.
     The features learnt for the catalogue's products are stored as the table `product_features`.
     Products that nobody has bought yet have none and aren't recommended.
+
+    Clustering ends once a pass moves at most the share `tolerance` of the products. If that isn't
+    reached within `max_passes`, the job warns and goes on with the groups that it has.
     """
     sources = Sources(spark, source_dir)
     lines = order_export(sources).entries(LINES, "customer_id", "product_id", keep_empty=True)
     purchases = count_purchases(lines)
     catalogue = product_feed(sources).current("product_name")
-    offered = lookup(learn_taste_groups(purchases), catalogue, ["product_id"], "inner")
+    groups = learn_taste_groups(purchases, tolerance, max_passes)
+    offered = lookup(groups, catalogue, ["product_id"], "inner")
     features = Warehouse(spark, warehouse_dir).store("product_features", offered)
     best = recommend(purchases, features.drop("product_name"), per_customer)
     return lookup(best, features, ["product_id"]).select(
@@ -51,7 +62,9 @@ def count_purchases(lines: DataFrame) -> DataFrame:
     return materialize(pairs.agg(F.count("*").alias("lines")))
 
 
-def learn_taste_groups(purchases: DataFrame, passes: int = CLUSTERING_PASSES) -> DataFrame:
+def learn_taste_groups(
+    purchases: DataFrame, tolerance: float = TOLERANCE, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Each bought product with its `taste_group` and its number of `buyers`.
 
     Every product starts as a group of its own. In a pass, each customer picks the group they buy
@@ -61,7 +74,9 @@ def learn_taste_groups(purchases: DataFrame, passes: int = CLUSTERING_PASSES) ->
     customer_count = purchases.select("customer_id").distinct().count()
     products = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
     products = products.withColumn("taste_group", F.col("product_id"))
-    for _ in range(passes):
+    moved = 1.0
+    for _ in range(max_passes):
+        before = products.select("product_id", F.col("taste_group").alias("before"))
         picks = _favourite_groups(purchases, products, customer_count)
         products = materialize(
             lookup(purchases, picks, ["customer_id"], "inner")
@@ -70,6 +85,11 @@ def learn_taste_groups(purchases: DataFrame, passes: int = CLUSTERING_PASSES) ->
             .groupBy("product_id")
             .agg(_group_with_most(F.col("lines")), F.sum("buyers").alias("buyers"))
         )
+        has_moved = (F.col("taste_group") != F.col("before")).cast("int")
+        moved = products.join(before, "product_id").agg(F.avg(has_moved)).first()[0] or 0
+        if moved <= tolerance:
+            return products
+    log.warning("taste groups haven't settled: the last pass moved %.1f%% of products", 100 * moved)
     return products
 
 

@@ -80,6 +80,24 @@ def test_scoring_works_in_a_session_that_has_observed_a_query(spark):
     assert dict(scored.collect()) == pytest.approx({"good": 0.9, "poor": 0.2}, abs=0.02)
 
 
+@pytest.mark.parametrize("max_examples", [300, 10_000])
+def test_small_differences_in_a_number_are_learnt(spark, max_examples):
+    examples = spark.range(2000).selectExpr("id % 2 = 0 label", "id % 2 / 1000 x", "'a' kind")
+    rows = examples.drop("label").distinct()
+    scored = predict_probability(examples, rows, "p", ["x"], ["kind"], max_examples)
+    assert {row.x: row.p for row in scored.collect()} == pytest.approx({0: 1, 0.001: 0}, abs=0.15)
+
+
+def test_clustering_stops_when_settled_and_warns_if_it_is_not(spark, caplog):
+    baskets = [(f"c{n}", f"{'xy'[n % 2]}{item}", 1) for n in range(6) for item in range(3)]
+    purchases = frame(spark, "customer_id string, product_id string, lines bigint", baskets)
+    groups = recommendations.learn_taste_groups(purchases, tolerance=0)
+    assert bag(groups.select("taste_group")) == bag([("x2",), ("y2",)] * 3)
+    assert "settled" not in caplog.text
+    recommendations.learn_taste_groups(purchases, tolerance=0, max_passes=1)
+    assert "haven't settled" in caplog.text
+
+
 def test_recommendations_beat_bestsellers_on_later_purchases(spark, data_dir):
     export = order_export(Sources(spark, str(data_dir / "sf0.1")))
     lines = export.entries(LINES, "customer_id", "product_id", "order_date").dropna()
