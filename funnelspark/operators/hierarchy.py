@@ -1,41 +1,97 @@
-"""Rolling measures up hierarchies of any depth, with several parents and cycles allowed."""
+"""Rolling measures up hierarchies of any depth, with several parents and cycles allowed.
 
-from pyspark.sql import DataFrame
+Plain subtrees are summed by pointer jumping, which keeps one row per node. Pairs of member and
+ancestor are spelt out only for the tangled nodes: those on a cycle, and those with several parents
+together with all above them. Every pass doubles the depth covered and is checkpointed.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelspark.functions.measures import or_zero
 from funnelspark.operators.joins import lookup
-from funnelspark.session import checkpoint
+from funnelspark.session import materialize
 
 
-def hierarchy_bridge(links: DataFrame, node: str, parent: str) -> DataFrame:
-    """The bridge table of a hierarchy: one row per `member` and `ancestor`, with their `distance`.
+def roll_up(links: DataFrame, node: str, parent: str, measures: DataFrame) -> DataFrame:
+    """Per listed node, the sums of the `measures` over itself and all below it, each counted once.
 
-    Every listed node is its own ancestor at distance 0; other distances are the fewest links
-    needed. Parents that aren't listed as nodes are left out. The table has nodes times depth rows.
-
-    Each pass extends the longest paths known by all paths known, which doubles the distance
-    covered. A hierarchy of a thousand levels takes ten passes.
+    `measures` has at most one row per `node`. Also returned are `members`, the number of nodes
+    summed, and `depth`, the most links that any of them needs. Unlisted parents are ignored.
     """
-    listed = links.select(F.col(node).alias("member"), F.col(parent).alias("ancestor"))
-    listed = listed.where(F.col("member").isNotNull())
-    to_itself = listed.select("member", F.col("member").alias("ancestor"))
-    to_parent = lookup(listed, to_itself.select("ancestor").distinct(), ["ancestor"], "semi")
-    bridge = _shortest(
-        to_itself.withColumn("distance", F.lit(0)), to_parent.withColumn("distance", F.lit(1))
+    links = links.select(F.col(node).alias("node"), F.col(parent).alias("parent")).dropna(subset="node")
+    listed = links.select(F.col("node").alias("parent"), F.lit(True).alias("listed")).distinct()
+    real_parent = F.when(F.col("listed") & (F.col("parent") != F.col("node")), F.col("parent"))
+    nodes = materialize(
+        lookup(links, listed, ["parent"])
+        .groupBy("node")
+        .agg(F.collect_set(real_parent).alias("parents"))
     )
-    reach = 1
-    while not (longest := bridge.where(F.col("distance") == reach)).isEmpty():
-        onward = bridge.where(F.col("distance") > 0).withColumnRenamed("member", "_via")
-        extended = lookup(
-            longest.select("member", F.col("ancestor").alias("_via")), onward, ["_via"], "inner"
-        )
-        bridge = _shortest(
-            bridge, extended.withColumn("distance", F.col("distance") + reach).drop("_via")
+    names = ["members", *measures.drop(node).columns]
+    own = lookup(nodes, measures.withColumnRenamed(node, "node"), ["node"])
+    own = lookup(own, _tangled(nodes), ["node"]).withColumn("members", F.lit(1))
+
+    # A plain node counts towards its parent. A tangled one is left to reach its ancestors by pairs.
+    plain_parent = F.when(F.col("tangled").isNull(), F.get("parents", 0))
+    own = materialize(own.withColumn("target", plain_parent))
+    trees = _jump(own.select("node", "target", *(or_zero(n).alias(n) for n in names)), names)
+    pairs = _ancestors(own.where("tangled").select("node", F.explode("parents").alias("ancestor")))
+    lifted = lookup(pairs, trees, ["node"]).select(
+        "ancestor", (F.col("depth") + F.col("distance")).alias("depth"), *names
+    )
+    return (
+        trees.select(F.col("node").alias(node), "depth", *names)
+        .union(lifted)
+        .groupBy(node)
+        .agg(*_combined(names))
+    )
+
+
+def _tangled(nodes: DataFrame) -> DataFrame:
+    """The nodes that have several parents, lie above such a node, or lie on a cycle."""
+    forks = nodes.where(F.size("parents") > 1)
+    at_fork = forks.select(F.explode(F.array_append("parents", F.col("node"))).alias("node"))
+    marked = lookup(nodes, at_fork.distinct().withColumn("forks", F.lit(1.0)), ["node"])
+    only_parent = F.when(F.size("parents") == 1, F.get("parents", 0)).alias("target")
+    reached = _jump(marked.select("node", only_parent, "forks"), ["forks"])
+    on_cycles = reached.select("target").dropna()
+    tangled = reached.where(F.col("forks") > 0).select("node").union(on_cycles)
+    return tangled.distinct().withColumn("tangled", F.lit(True))
+
+
+def _jump(nodes: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Sum the named columns over subtrees and find their `depth`, given each node's one `target`.
+
+    Before a pass, a node has summed those fewer than `reach` links below it, and its target is that
+    many links above. The targets dwindle until only the nodes on cycles are left, whose sums mean
+    nothing.
+    """
+    nodes, reach, targets = materialize(nodes.withColumn("depth", F.lit(0))), 1, None
+    while (left := nodes.select("target").dropna().distinct().count()) not in (0, targets):
+        onward = nodes.select(F.col("node").alias("target"), F.col("target").alias("next"))
+        staying = lookup(nodes, onward, ["target"]).select("node", "next", "depth", *names)
+        rising = nodes.dropna(subset="target").select(
+            "target", F.lit(None), F.col("depth") + reach, *names
         )
-        reach *= 2
-    return bridge
+        merged = staying.union(rising).groupBy("node")
+        nodes = materialize(merged.agg(F.max("next").alias("target"), *_combined(names)))
+        reach, targets = reach * 2, left
+    return nodes
+
+
+def _ancestors(links: DataFrame) -> DataFrame:
+    """Each `node` with every other `ancestor` and the fewest links to it as `distance`."""
+    pairs, reach = materialize(links.withColumn("distance", F.lit(1))), 1
+    while not (longest := pairs.where(F.col("distance") == reach)).isEmpty():
+        starts = longest.select("node", F.col("ancestor").alias("via"))
+        extended = lookup(starts, pairs.withColumnRenamed("node", "via"), ["via"], "inner")
+        found = extended.select("node", "ancestor", F.col("distance") + reach)
+        paths = pairs.union(found).where("node != ancestor").groupBy("node", "ancestor")
+        pairs, reach = materialize(paths.agg(F.min("distance").alias("distance"))), reach * 2
+    return pairs
 
 
-def _shortest(known: DataFrame, found: DataFrame) -> DataFrame:
-    paths = known.unionByName(found).groupBy("member", "ancestor")
-    return checkpoint(paths.agg(F.min("distance").alias("distance")))
+def _combined(names: Sequence[str]) -> list[Column]:
+    return [F.max("depth").alias("depth"), *(F.sum(name).alias(name) for name in names)]

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelspark.functions.measures import or_zero, total_or_zero
-from funnelspark.operators.hierarchy import hierarchy_bridge
+from funnelspark.functions.measures import TOTAL_TYPE, or_zero
+from funnelspark.operators.hierarchy import roll_up
 from funnelspark.operators.joins import lookup
 from funnelspark.plans.sales.staging import staged
+from funnelspark.session import materialize
 from funnelspark.sources.raw import Sources
 
 
@@ -18,21 +19,19 @@ def sales_hierarchy_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     the team's depth.
     """
     sources = Sources(spark, source_dir)
-    contracts = (
+    contracts = materialize(
         staged(sources, "opportunity_events")
         .where(F.col("contract_amount") > 0)
-        .groupBy(F.col("sales_person_id").alias("member"))
+        .groupBy("sales_person_id")
         .agg(F.count("*").alias("contracts"), F.sum("contract_amount").alias("amount"))
     )
-    teams = hierarchy_bridge(staged(sources, "sales_persons"), "sales_person_id", "manager_id")
-    return (
-        lookup(teams, contracts, ["member"])
-        .groupBy(F.col("ancestor").alias("sales_person_id"))
-        .agg(
-            F.count("*").alias("team_size"),
-            F.max("distance").alias("levels_below"),
-            total_or_zero(F.when(F.col("distance") == 0, F.col("amount"))).alias("own_amount"),
-            F.sum(or_zero("contracts")).alias("team_contracts"),
-            total_or_zero("amount").alias("team_amount"),
-        )
+    teams = roll_up(staged(sources, "sales_persons"), "sales_person_id", "manager_id", contracts)
+    own = contracts.select("sales_person_id", F.col("amount").alias("own"))
+    return lookup(teams, own, ["sales_person_id"]).select(
+        "sales_person_id",
+        F.col("members").alias("team_size"),
+        F.col("depth").alias("levels_below"),
+        or_zero("own").cast(TOTAL_TYPE).alias("own_amount"),
+        F.col("contracts").alias("team_contracts"),
+        F.col("amount").cast(TOTAL_TYPE).alias("team_amount"),
     )

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from funnelspark.functions.dates import month_label, month_of
 from funnelspark.functions.keys import hash_key, key_text
-from funnelspark.functions.measures import line_total, mean, or_zero, total, total_or_zero
-from funnelspark.operators.hierarchy import hierarchy_bridge
+from funnelspark.functions.measures import TOTAL_TYPE, line_total, mean, or_zero, total
+from funnelspark.operators.hierarchy import roll_up
 from funnelspark.operators.joins import lookup
 from funnelspark.operators.numbering import add_rank, top_ranked
 from funnelspark.plans.exports.layouts import LINES, order_export
 from funnelspark.plans.shop.feeds import customer_feed, order_feed
+from funnelspark.session import materialize
 from funnelspark.sources.raw import Sources
 
 
@@ -123,20 +124,17 @@ def category_tree_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     parents or form a cycle.
     """
     sources = Sources(spark, source_dir)
-    own = (
+    own = materialize(
         order_export(sources)
         .entries(LINES, "category_id", "quantity", "unit_price")
-        .groupBy(F.col("category_id").alias("member"))
+        .groupBy(F.col("category_id").alias("code_id"))
         .agg(F.count("*").alias("lines"), F.sum(line_total()).alias("sales"))
     )
-    subtrees = hierarchy_bridge(sources.code_list("shop_category"), "code_id", "parent_id")
-    return (
-        lookup(subtrees, own, ["member"])
-        .groupBy(F.col("ancestor").alias("category_id"))
-        .agg(
-            F.count("*").alias("subtree_size"),
-            F.sum(or_zero("lines")).alias("line_count"),
-            total_or_zero(F.when(F.col("distance") == 0, F.col("sales"))).alias("own_sales"),
-            total_or_zero("sales").alias("subtree_sales"),
-        )
+    subtrees = roll_up(sources.code_list("shop_category"), "code_id", "parent_id", own)
+    return lookup(subtrees, own.select("code_id", F.col("sales").alias("own")), ["code_id"]).select(
+        F.col("code_id").alias("category_id"),
+        F.col("members").alias("subtree_size"),
+        F.col("lines").alias("line_count"),
+        or_zero("own").cast(TOTAL_TYPE).alias("own_sales"),
+        F.col("sales").cast(TOTAL_TYPE).alias("subtree_sales"),
     )

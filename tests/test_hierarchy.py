@@ -1,34 +1,52 @@
-"""The bridge table equals a breadth-first search."""
+"""Rollups equal a breadth-first search, and plain chains need no pairs."""
 
 import random
 
 import pytest
 
-from funnelspark.operators.hierarchy import hierarchy_bridge
+from funnelspark.operators import hierarchy
 from tests.support import bag, frame
 
 
-def searched(links):
+def searched(links, amounts):
     nodes = {node for node, _ in links} - {None}
-    for start in nodes:
-        seen, frontier, distance = set(), {start}, 0
+    for top in nodes:
+        team, frontier, depth = set(), {top}, -1
         while frontier:
-            yield from ((start, node, distance) for node in frontier)
-            seen |= frontier
-            frontier = {parent for node, parent in links if node in frontier} & nodes - seen
-            distance += 1
+            team, depth = team | frontier, depth + 1
+            frontier = {node for node, parent in links if parent in frontier} & nodes - team
+        yield top, depth, len(team), sum(amounts.get(node, 0) for node in team)
+
+
+def forest_with_cycles():
+    pick = random.Random(4).randrange
+    rings = [(n, (n + 1) % 8) for n in range(8)] * 2 + [(8, 9), (9, 8), (10, 10), (11, 999)]
+    return rings + [(n, pick(n)) for n in range(12, 80)] + [(n, n - 1) for n in range(80, 95)]
 
 
 def tangle():
-    pick, ids = random.Random(3).choice, [None, *range(40)]
-    return [(pick(ids), pick(ids)) for _ in range(60)]
-
-
-@pytest.mark.parametrize(
-    "links",
-    [[(n, n + 1) for n in range(37)], [(n, (n + 1) % 9) for n in range(9)] * 2, tangle()],
-    ids=["deep chain", "repeated cycle", "several parents"],
-)
-def test_each_member_meets_each_ancestor_once_by_the_shortest_way(spark, links):
-    bridge = hierarchy_bridge(frame(spark, "node int, parent int", links), "node", "parent")
-    assert bag(bridge) == bag(searched(links))
+    pick, ids = random.Random(3).choice, [None, *range(60)]
+    return [(pick(ids), pick(ids)) for _ in range(75)]
+
+
+@pytest.mark.parametrize("links", [forest_with_cycles(), tangle()], ids=["cycles", "several parents"])
+def test_each_member_counts_once_by_the_shortest_way(spark, links):
+    amounts = {n: n * n for n in range(0, 200, 2)}
+    measures = frame(spark, "id int, amount int", amounts.items())
+    rolled = hierarchy.roll_up(frame(spark, "id int, boss int", links), "id", "boss", measures)
+    assert bag(rolled) == bag(searched(links, amounts))
+
+
+def test_a_chain_of_twenty_thousand_keeps_one_row_per_node(spark, monkeypatch):
+    written, materialize = [], hierarchy.materialize
+
+    def recorded(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr(hierarchy, "materialize", recorded)
+    chain = spark.range(20_000).selectExpr("id", "id + 1 AS boss")
+    rolled = hierarchy.roll_up(chain, "id", "boss", chain.selectExpr("id", "2 AS amount"))
+
+    assert bag(rolled) == bag((n, n, n + 1, 2 * n + 2) for n in range(20_000))
+    assert max(rows.count() for rows in written) == 20_000
