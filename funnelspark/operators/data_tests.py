@@ -1,7 +1,8 @@
 """Declared uniqueness, not-null and relationship tests, all measured in one pass.
 
-Each table is scanned once. The values that its columns use and the keys that they refer to meet in
-a single aggregation, so there is no join, and a hot value is counted before it is shuffled.
+Each rule reads only its own column, in tasks of its own, so a column of few values shrinks to those
+before the shuffle, and one that is only tested for nulls to two counts. The values used and the keys
+that they refer to meet in a single aggregation, so there is no join.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from funnelspark.errors import DataQualityError, SchemaError
 
@@ -92,34 +94,47 @@ def require_passed(results: DataFrame) -> None:
 
 def _value_usage(tables: Tables, rules: Sequence[ColumnRule]) -> DataFrame:
     """Per `rule` number and `value`: its `uses` in the column and whether it is a `listed` key."""
-    per_table: dict[str, list[Column]] = {}
+    frames = []
     for number, rule in enumerate(rules):
-        value = F.col(rule.column).cast("string")
-        if rule.within:
-            value = F.concat(rule.within, F.lit("/"), value)
+        sides = [(rule.model, 1, not rule.refers_to)]
         if rule.refers_to:
             _require_same_type(tables, rule)
-            per_table.setdefault(rule.refers_to, []).append(_sighting(number, value, 0, True))
-        elif not rule.unique:
-            # Only nulls matter here, so all other values travel as one.
-            value = F.when(F.col(rule.column).isNotNull(), "filled")
-        per_table.setdefault(rule.model, []).append(_sighting(number, value, 1, not rule.refers_to))
-    frames = [tables[name].select(F.inline(F.array(*parts))) for name, parts in per_table.items()]
+            sides.append((rule.refers_to, 0, True))
+        text, integer = _typed_value(tables[rule.model], rule)
+        frames += [
+            tables[name].selectExpr(f"{number}", text, integer, f"{uses}", f"{listed}")
+            for name, uses, listed in sides
+        ]
 
     # A null that no row uses gives the rules of empty tables their row of zeros.
     numbers = frames[0].sparkSession.range(0, len(rules), numPartitions=1)
-    frames.append(numbers.selectExpr("int(id) rule", "null value", "0 uses", "false listed"))
-    sightings = reduce(DataFrame.unionByName, frames).groupBy("rule", "value")
-    return sightings.agg(F.sum("uses").alias("uses"), F.max("listed").alias("listed"))
+    frames.append(numbers.selectExpr("int(id)", "string(null)", "bigint(null)", "0", "false"))
+    return (
+        _stacked(frames)
+        .toDF("rule", "text", "integer", "uses", "listed")
+        .groupBy("rule", "text", "integer")
+        .agg(F.sum("uses").alias("uses"), F.max("listed").alias("listed"))
+        .withColumn("value", F.expr("coalesce(text || '/' || integer, text, string(integer))"))
+    )
 
 
-def _sighting(rule: int, value: Column, uses: int, listed: bool) -> Column:
-    return F.struct(
-        F.lit(rule).alias("rule"),
-        value.alias("value"),
-        F.lit(uses).alias("uses"),
-        F.lit(listed).alias("listed"),
-    )
+def _typed_value(rows: DataFrame, rule: ColumnRule) -> tuple[str, str]:
+    """SQL for the text and the integer that together stand for a value. Both are null for null."""
+    column = f"`{rule.column}`"
+    if not (rule.unique or rule.refers_to):
+        return "string(null)", f"nvl2({column}, 0L, null)"
+    within = f"string(`{rule.within}`)" if rule.within else None
+    if not isinstance(rows.schema[rule.column].dataType, IntegralType):
+        return f"{within} || '/' || {column}" if within else f"string({column})", "bigint(null)"
+    if within:
+        return f"nvl2({column}, {within}, null)", f"nvl2({within}, bigint({column}), null)"
+    return "string(null)", f"bigint({column})"
+
+
+def _stacked(frames: Sequence[DataFrame]) -> DataFrame:
+    """The union. Built in halves, it has Spark analyse each part only a few times."""
+    half = len(frames) // 2
+    return _stacked(frames[:half]).union(_stacked(frames[half:])) if half else frames[0]
 
 
 def _with_rule_fields(rows: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame:

@@ -64,8 +64,12 @@ def broadcast_if_fits(table: DataFrame) -> DataFrame:
     This is for joins whose other side holds whole documents, which are worth keeping out of a
     shuffle whatever threshold the session has for ordinary joins.
     """
-    size = table.agg(F.sum(_bytes_in_memory(table))).first()[0] or 0
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table of text and numbers measures at most `MAX_BROADCAST_BYTES`."""
+    return (table.agg(F.sum(_bytes_in_memory(table))).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def _bytes_in_memory(rows: DataFrame) -> Column:

@@ -1,12 +1,14 @@
 """Monitors that watch a source for unusual volume, unusual silence and a changing schema."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelspark.functions.dates import day_of, seconds_between
 from funnelspark.functions.measures import or_zero
 from funnelspark.operators.neighbours import with_previous
+from funnelspark.operators.numbering import explode_range
 from funnelspark.operators.periods import with_trailing_statistics
+from funnelspark.session import materialize
 
 
 def volume_anomalies(
@@ -18,9 +20,10 @@ def volume_anomalies(
     baseline's standard deviation. Days without a complete baseline never are.
     """
     counts = rows.select(day_of(moment).alias("day")).dropna().groupBy("day").count()
-    span = counts.agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
+    span = counts.agg(F.unix_date(F.min("day")).alias("first"), F.unix_date(F.max("day")).alias("last"))
     daily = (
-        span.select(F.explode("days").alias("day"))
+        explode_range(span, "day", "first", "last")
+        .select(F.date_from_unix_date("day").alias("day"))
         .join(counts, "day", "left")
         .select("day", or_zero("count").alias("row_count"))
     )
@@ -42,11 +45,24 @@ def freshness_anomalies(
     """Per day with updates, the longest wait for an update, against the `baseline_days` before.
 
     A day is an anomaly if that wait exceeds `tolerance` times the mean of those days' longest.
+
+    Waits are whole seconds, so only the first and last update of each second matter. That bounds
+    the window of a day, and the days then hand on their last update.
     """
-    updates = with_previous(rows.select(moment).dropna().distinct(), [], [moment], [moment])
-    daily = updates.groupBy(day_of(moment).alias("day")).agg(
-        F.max(moment).alias("last_update"),
-        F.max(seconds_between(F.col("previous")[moment], moment)).alias("max_gap_seconds"),
+    times = rows.select(F.col(moment).alias("at"), day_of(moment).alias("day")).dropna()
+    second = seconds_between(F.col("day").cast("timestamp_ntz"), "at")
+    seconds = times.groupBy("day", second).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    before = F.lag("last").over(Window.partitionBy("day").orderBy("first"))
+    gap = F.coalesce(seconds_between(before, "first"), F.when(F.col("first") < F.col("last"), 0))
+    days = materialize(
+        seconds.withColumn("gap", gap)
+        .groupBy("day")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("gap").alias("gap"))
+    )
+    daily = with_previous(days, [], ["day"], ["last"]).select(
+        "day",
+        F.col("last").alias("last_update"),
+        F.greatest("gap", seconds_between("previous.last", "first")).alias("max_gap_seconds"),
     )
     unusual = F.col("max_gap_seconds") > F.col("trailing_mean") * tolerance
     return with_trailing_statistics(daily, "day", "max_gap_seconds", baseline_days).select(

@@ -1,8 +1,8 @@
 """Ordered work inside groups that may be too large for one task.
 
-A window partitioned by a key sorts all of a hot key's rows in one task. Here a few rows, picked
-evenly by their hash, serve as cuts that divide large groups into consecutive slices. The choice of
-cuts affects only how the work is shared, never a result.
+A window partitioned by a key sorts all of a hot key's rows in one task. Here groups are counted
+first. Those above `ROWS_PER_SLICE` are numbered by a sort over many tasks, and then handled by
+their numbers. Which way a group takes affects only how the work is shared, never a result.
 """
 
 from collections.abc import Sequence
@@ -10,49 +10,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelspark.functions.columns import ColumnOrName, as_column
+from funnelspark.functions.columns import ColumnOrName
 from funnelspark.operators.joins import lookup
+from funnelspark.operators.numbering import add_row_number
+from funnelspark.session import materialize
 
 ROWS_PER_SLICE = 100_000
 
-# The bound on what is broadcast. Beyond it slices grow, each to about a 16,384th of all rows.
-MAX_CUTS = 2**14 - 1
 
-
-def slice_groups(
+def split_by_size(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    carried: Sequence[str] = (),
     rows_per_slice: int = ROWS_PER_SLICE,
-) -> DataFrame:
-    """Add `_is_sliced`, true in large groups, and `_slice`, which counts up from 0 along a group.
-
-    Each slice ends with a cut. `_cut` holds the `carried` columns of the cut before the slice.
-    """
-    position = F.struct(*(as_column(part).alias(f"_{n}") for n, part in enumerate(order)))
-    placed = rows.withColumn("_position", position)
-    cuts = (
-        placed.withColumn("_hash", F.xxhash64(*keys, "_position"))
-        .where(F.col("_hash") <= 2**64 // rows_per_slice - 2**63 - 1)
-        .orderBy("_hash")
-        .limit(MAX_CUTS)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("_position", *carried))).alias("_cuts"))
-        .where(F.size("_cuts") > 1)
-    )
-    if keys:
-        placed = lookup(placed, F.broadcast(cuts), keys, nulls_match=True)
-    else:
-        placed = placed.withColumn("_cuts", cuts.scalar())
-
-    # Binary search for the number of cuts before the row, unrolled so that it is compiled.
-    found = F.col("_slice")
-    placed = placed.withColumns({"_is_sliced": F.col("_cuts").isNotNull(), "_slice": F.lit(0)})
-    for bit in reversed(range(MAX_CUTS.bit_length())):
-        passed = F.get("_cuts", found + (2**bit - 1))["_position"] < F.col("_position")
-        placed = placed.withColumn("_slice", F.when(passed, found + 2**bit).otherwise(found))
-    return placed.withColumn("_cut", F.get("_cuts", found - 1)).drop("_position", "_cuts")
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of small groups, and those of the others with a `_number` that runs along each."""
+    hot = materialize(rows.groupBy(*keys).count().where(F.col("count") > rows_per_slice))
+    small, large = (lookup(rows, hot, keys, how, nulls_match=True) for how in ("anti", "semi"))
+    return small, add_row_number(large, "_number", [*keys, *order])
 
 
 def with_previous(
@@ -67,10 +42,15 @@ def with_previous(
 
     `order` must tell all rows of a group apart. Without keys the whole table is one group.
     """
-    sliced = slice_groups(rows, keys, order, columns, rows_per_slice)
+
+    def by_number(numbered: DataFrame) -> DataFrame:
+        follower = (F.col("_number") + 1).alias("_number")
+        handed_on = numbered.select(follower, *keys, F.struct(*columns).alias(name))
+        return lookup(numbered, handed_on, ["_number", *keys], nulls_match=True).drop("_number")
+
+    if not keys:
+        return by_number(add_row_number(rows, "_number", order))
+    small, large = split_by_size(materialize(rows), keys, order, rows_per_slice)
     # Led by a hash, the sort rarely has to compare whole keys, which often start alike.
-    slices = Window.partitionBy(F.xxhash64(*keys, "_slice"), *keys, "_slice").orderBy(*order)
-    in_slice = F.lag(F.struct(*columns)).over(slices)
-    cut = F.col("_cut")
-    before_slice = F.when(cut.isNotNull(), F.struct(*(cut[c].alias(c) for c in columns)))
-    return sliced.select(*rows.columns, F.coalesce(in_slice, before_slice).alias(name))
+    groups = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    return small.withColumn(name, F.lag(F.struct(*columns)).over(groups)).union(by_number(large))

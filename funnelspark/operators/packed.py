@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.functions.columns import all_of
 from funnelspark.functions.decoding import decode_text, encode_value
-from funnelspark.operators.neighbours import ROWS_PER_SLICE, slice_groups
+from funnelspark.operators.joins import fits_broadcast
+from funnelspark.operators.neighbours import ROWS_PER_SLICE, split_by_size
 from funnelspark.session import materialize
 
 SEPARATOR = ","
@@ -58,6 +59,7 @@ class PackedTable:
     rows: DataFrame
     layout: Layout
     drops_copies: bool = True
+    decoded: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def ragged_rows(self) -> DataFrame:
         """The ragged rows, unchanged, each once."""
@@ -67,11 +69,21 @@ class PackedTable:
         """The same export without the shuffle that drops copies, for work they can't affect."""
         return replace(self, drops_copies=False)
 
-    def checked(self) -> PackedTable:
-        """The same export, checked and deduplicated once in shared storage for several readers."""
-        judged = self.rows.distinct().withColumn(_WELL_FORMED, self._is_well_formed())
+    def checked(self, *columns: str) -> PackedTable:
+        """The same export, checked and deduplicated once in shared storage for several readers.
+
+        With `columns`, only those are kept.
+        """
+        judged = self._without_copies().withColumn(_WELL_FORMED, self._is_well_formed())
+        if columns:
+            judged = judged.select(*self._stored_as(columns), _WELL_FORMED)
         return PackedTable(materialize(judged), self.layout, drops_copies=False)
 
+    def decoding_once(self, group: ListGroup, *columns: str) -> PackedTable:
+        """The same export with these `entries` in shared storage, for all later calls to read."""
+        stored = materialize(self.entries(group, *dict.fromkeys(columns)))
+        return replace(self, decoded={**self.decoded, group.position: stored})
+
     def records(self, *columns: str) -> DataFrame:
         """One row per key with the decoded `columns`. The name of an entry gives an array."""
         return self._packed(columns).select(self.layout.key, *map(self._per_row, columns))
@@ -82,6 +94,8 @@ class PackedTable:
         Columns that aren't entries of the group come as in `records`. With `keep_empty`, a row
         without entries stays as one row whose position is null.
         """
+        if group.position in self.decoded and not keep_empty:
+            return self.decoded[group.position].select(self.layout.key, group.position, *columns)
         return self._unpacked([group], columns, keep_empty)
 
     def first_normal_form(self, without: Sequence[str] = ()) -> DataFrame:
@@ -89,7 +103,19 @@ class PackedTable:
         entries = {packed: name for name, packed in self.layout.lists().items()}
         names = (entries.get(column, column) for column in self.rows.columns)
         columns = [name for name in names if name not in (self.layout.key, _WELL_FORMED, *without)]
-        return self._unpacked(self.layout.groups, columns, keep_empty=True)
+        distinct = PackedTable(self._without_copies(), self.layout, drops_copies=False)
+        return distinct._unpacked(self.layout.groups, columns, keep_empty=True)
+
+    def _without_copies(self) -> DataFrame:
+        """Whole rows, each once. If the repeated keys can be broadcast, no others are shuffled."""
+        if not self.drops_copies:
+            return self.rows
+        key = self.layout.key
+        repeated = materialize(self.rows.groupBy(key).count().where("count > 1").select(key))
+        if not fits_broadcast(repeated):
+            return self.rows.distinct()
+        single, copies = (self.rows.join(F.broadcast(repeated), key, how) for how in ("anti", "semi"))
+        return single.union(copies.distinct())
 
     def _unpacked(
         self, groups: Sequence[ListGroup], columns: Sequence[str], keep_empty: bool
@@ -111,11 +137,13 @@ class PackedTable:
         return rows.select(self.layout.key, *(group.position for group in groups), *columns)
 
     def _packed(self, columns: Sequence[str]) -> DataFrame:
-        rows = self.rows.where(self._is_well_formed())
-        stored_as = (self.layout.lists().get(name, name) for name in columns)
-        rows = rows.select(*dict.fromkeys([self.layout.key, *stored_as]))
+        rows = self.rows.where(self._is_well_formed()).select(*self._stored_as(columns))
         return rows.distinct() if self.drops_copies else rows
 
+    def _stored_as(self, columns: Sequence[str]) -> list[str]:
+        names = (self.layout.lists().get(name, name) for name in columns)
+        return list(dict.fromkeys([self.layout.key, *names]))
+
     def _per_row(self, name: str) -> Column:
         if packed := self.layout.lists().get(name):
             return F.transform(_entries_of(packed), self.layout.decoder(name)).alias(name)
@@ -160,10 +188,10 @@ def pack_lists(
         counted = entries.groupBy(*group).agg(F.count("*").alias("entry_count"), parts)
         return counted.select(*group, "entry_count", *texts)
 
-    sliced = slice_groups(rows.select(key, *lists), [key], lists, rows_per_slice=rows_per_slice)
-    is_large = F.col("_is_sliced")
+    small, numbered = split_by_size(rows.select(key, *lists), [key], lists, rows_per_slice)
+    sliced = numbered.withColumn("_slice", F.floor(F.col("_number") / rows_per_slice))
     large = (
-        packed(sliced.where(is_large), key, "_slice")
+        packed(sliced, key, "_slice")
         .groupBy(key)
         .agg(
             F.sum("entry_count").alias("entry_count"),
@@ -171,4 +199,4 @@ def pack_lists(
         )
         .select(key, "entry_count", *(joined(name, lambda text: text) for name in lists))
     )
-    return packed(sliced.where(~is_large), key).unionByName(large)
+    return packed(small, key).unionByName(large)

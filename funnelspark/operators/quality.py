@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from funnelspark.errors import DataQualityError
 from funnelspark.functions.columns import names_where
-from funnelspark.operators.joins import lookup
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -19,11 +18,6 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     return counts.where(F.col("row_count") > 1)
 
 
-def orphan_rows(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The rows whose non-null key has no row in `parent`."""
-    return lookup(rows.where(F.col(key).isNotNull()), parent.select(key).distinct(), [key], "anti")
-
-
 def null_profile(rows: DataFrame) -> DataFrame:
     """Per column, in one scan: rows, nulls, blank texts and other texts padded with spaces."""
     profiles = []

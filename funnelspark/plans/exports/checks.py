@@ -60,7 +60,10 @@ def lossless_rejoin_check(spark: SparkSession, source_dir: str) -> DataFrame:
     keys = [key for key, _, _ in REJOINED_ENTITIES]
     originals = [name for _, _, attributes in REJOINED_ENTITIES for name in attributes.values()]
     originals += ["subtotal", "warehouse_id"]
-    lines = export.entries(LINES, *keys, *originals, "quantity", "unit_price").withColumns(
+    columns = [*keys, *originals, "quantity", "unit_price"]
+    export = export.checked("order_date", "prefecture_code", *columns)
+    export = export.decoding_once(LINES, "order_date", *columns)
+    lines = export.entries(LINES, *columns).withColumns(
         {"rebuilt_subtotal": line_total(), "rebuilt_warehouse_id": F.lit(None)}
     )
     for key, extract, attributes in REJOINED_ENTITIES:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from funnelspark.operators.data_tests import ColumnRule, own_key, require_passed, run_data_tests
 from funnelspark.operators.packed import PackedTable, pack_lists
 from funnelspark.plans.exports import order_entities, shipment_entities
-from funnelspark.plans.exports.layouts import order_export, shipment_export
+from funnelspark.plans.exports.layouts import ENTRIES, LINES, order_export, shipment_export
 from funnelspark.plans.models import Model, build_models, row_counts, with_inputs
 from funnelspark.sources.raw import Sources
 from funnelspark.sources.table import Warehouse
@@ -93,6 +93,7 @@ def orders_normalize(
     repeats or a reference finds no row, and returns each table's row count.
     """
     export = order_export(Sources(spark, source_dir)).checked()
+    export = export.decoding_once(LINES, "order_date", *LINES.lists)
     models = [Model("quarantine", export.ragged_rows), *order_models(export)]
     return _build_and_check(_order_tables(spark, warehouse_dir), models, ORDER_RULES)
 
@@ -107,6 +108,7 @@ def shipments_normalize(
     if a stored key repeats or a reference finds no row, and returns each table's row count.
     """
     export = shipment_export(Sources(spark, source_dir)).checked()
+    export = export.decoding_once(ENTRIES, *ENTRIES.lists)
     models = [Model("quarantine", export.ragged_rows), *shipment_models(export)]
     return _build_and_check(_shipment_tables(spark, warehouse_dir), models, SHIPMENT_RULES)
 
@@ -176,7 +178,8 @@ def normalized_addresses(
     """Store the shipping addresses and the prefectures they refer to; return the addresses.
 
     One row per address id, as of its latest order. A prefecture's code and name move to a lookup
-    table with new ids like 'PREF001', given in order of code.
+    table with new ids like 'PREF001', given in order of code. As a new code shifts those ids,
+    stored warehouses are rebuilt too.
     """
     return _store_order_entities(spark, source_dir, warehouse_dir, "shipping_address")
 
@@ -187,7 +190,8 @@ def normalized_warehouses(
     """Store the order lines' warehouses and the prefectures they refer to; return the former.
 
     One row per warehouse id, as of its latest order line. `prefecture_id` is null if no order was
-    shipped to a prefecture of that name, since only addresses tell a prefecture's code.
+    shipped to a prefecture of that name, since only addresses tell a prefecture's code. As a new
+    code shifts the ids, stored addresses are rebuilt too.
     """
     return _store_order_entities(spark, source_dir, warehouse_dir, "warehouse")
 
@@ -247,8 +251,14 @@ def _shipment_tables(spark: SparkSession, warehouse_dir: str | None) -> Warehous
 def _store_order_entities(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None, returned: str, *others: str
 ) -> DataFrame:
-    models = with_inputs(order_models(order_export(Sources(spark, source_dir))), returned, *others)
-    return build_models(_order_tables(spark, warehouse_dir), models)[returned]
+    """Store some tables, those that they refer to, and the stored ones that refer to those."""
+    warehouse = _order_tables(spark, warehouse_dir)
+    models = order_models(order_export(Sources(spark, source_dir)))
+    rebuilt = {model.name for model in with_inputs(models, returned, *others)}
+    for model in models:
+        if rebuilt & set(model.reads) and warehouse.table(model.name).exists():
+            rebuilt.add(model.name)
+    return build_models(warehouse, with_inputs(models, *rebuilt))[returned]
 
 
 def _build_and_check(

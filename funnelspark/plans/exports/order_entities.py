@@ -84,12 +84,14 @@ def categories(export: PackedTable) -> DataFrame:
 def warehouses(export: PackedTable, prefecture_table: DataFrame) -> DataFrame:
     """One row per warehouse, referring to its prefecture by id.
 
-    The export gives only the name of a warehouse's prefecture. The id is that of the first
-    prefecture of that name, and null if there is none.
+    The export gives only the name of a warehouse's prefecture. The id is that of the least code that
+    any order gives with that name, whatever the code is called now, and null if there is none.
     """
     attributes = {"name": "warehouse_name", "prefecture": "warehouse_prefecture"}
-    by_name = prefecture_table.groupBy(F.col("name").alias("prefecture"))
-    ids = by_name.agg(F.min_by("prefecture_id", "code").alias("prefecture_id"))
+    mentions = export.with_copies().records("prefecture_code", "prefecture_name")
+    by_name = mentions.groupBy(F.col("prefecture_name").alias("prefecture"))
+    codes = by_name.agg(F.min("prefecture_code").alias("code"))
+    ids = lookup(codes, prefecture_table.drop("name"), ["code"])
     located = lookup(_from_lines(export, "warehouse_id", attributes), ids, ["prefecture"])
     return located.select("warehouse_id", "prefecture_id", "name")
 

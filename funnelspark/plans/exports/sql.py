@@ -119,7 +119,9 @@ FROM (
     SELECT warehouse_id, warehouse_name, warehouse_prefecture
     FROM ({_latest(ORDER_LINES, "warehouse_id", "order_date", "order_id", "line_no")})
 )
-LEFT JOIN ({_PREFECTURES}) ON prefecture_name = warehouse_prefecture
+LEFT JOIN (SELECT DISTINCT prefecture_code, prefecture_name AS seen_as FROM ({EXPORTED_ORDERS}))
+    ON seen_as = warehouse_prefecture
+LEFT JOIN ({_PREFECTURES}) USING (prefecture_code)
 GROUP BY ALL
 """
 

@@ -7,7 +7,7 @@ from itertools import groupby
 import pytest
 
 from funnelspark.operators import numbering
-from funnelspark.operators.neighbours import slice_groups, with_previous
+from funnelspark.operators.neighbours import split_by_size, with_previous
 from funnelspark.operators.packed import pack_lists
 from tests.support import bag, frame
 
@@ -74,11 +74,12 @@ def test_the_previous_row_is_found_across_slices(spark, skewed_rows, keys, rows_
     assert bag(found) == bag(expected)
 
 
-def test_no_slice_holds_much_of_a_hot_group(spark, skewed_rows):
+def test_exactly_the_hot_groups_are_spread_over_tasks(spark, skewed_rows):
     table = frame(spark, "key string, place int, value int", skewed_rows)
-    sliced = slice_groups(table, ["key"], ["place"], rows_per_slice=20)
-    sizes = Counter(sliced.select("key", "_slice").collect())
-    assert max(sizes.values()) < len(skewed_rows) / 8
+    small, large = split_by_size(table, ["key"], ["place"], rows_per_slice=150)
+    assert max(Counter(row.key for row in small.collect()).values()) <= 150
+    assert {row.key for row in large.collect()} == {"hot", None}
+    assert len(large.inputFiles()) == 8
 
 
 @pytest.mark.parametrize("rows_per_slice", [25, 100_000])
