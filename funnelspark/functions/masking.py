@@ -1,23 +1,19 @@
-"""Masks for personal data. Null stays null."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""Masks for personal data, as SQL text for views. Each takes an expression; null stays null."""
 
 HIDDEN = "***"
 
 
-def mask_phone(phone: Column, visible: int = 4) -> Column:
+def mask_phone(phone: str, visible: int = 4) -> str:
     """Star out every digit before the last `visible` characters."""
-    head = F.left(phone, F.length(phone) - visible)
-    return F.concat(F.translate(head, "0123456789", "*" * 10), F.right(phone, F.lit(visible)))
+    head = f"left({phone}, length({phone}) - {visible})"
+    return f"translate({head}, '0123456789', '**********') || right({phone}, {visible})"
 
 
-def mask_email(email: Column) -> Column:
+def mask_email(email: str) -> str:
     """Keep only the domain after the last '@'; hide a value without '@' altogether."""
-    with_domain = F.concat(F.lit(f"{HIDDEN}@"), F.substring_index(email, "@", -1))
-    return F.when(email.contains("@"), with_domain).when(email.isNotNull(), HIDDEN)
+    return f"'{HIDDEN}' || regexp_extract({email}, r'@[^@]*\\z', 0)"
 
 
-def mask_name(name: Column) -> Column:
+def mask_name(name: str) -> str:
     """Keep only the first character."""
-    return F.concat(F.left(name, F.lit(1)), F.lit(HIDDEN))
+    return f"left({name}, 1) || '{HIDDEN}'"

@@ -1,16 +1,9 @@
-"""Column-wise cleaning and masking of whole tables."""
+"""Cleaning whole tables."""
 
-from collections.abc import Callable, Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def apply_to_columns(rows: DataFrame, rules: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
-    """Replace each named column by its rule's result, for example by a mask."""
-    return rows.withColumns({name: rule(F.col(name)) for name, rule in rules.items()})
-
-
 def trim_text(rows: DataFrame) -> DataFrame:
     """Remove the spaces (U+0020 only) around all text."""
-    return apply_to_columns(rows, {name: F.trim for name, kind in rows.dtypes if kind == "string"})
+    return rows.withColumns({name: F.trim(name) for name, kind in rows.dtypes if kind == "string"})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from funnelspark.functions.columns import ColumnOrName, array_literal, as_column
 from funnelspark.functions.keys import sequential_id
 from funnelspark.operators.joins import lookup
-from funnelspark.session import checkpoint
+from funnelspark.session import materialize
 
 RANGE_BLOCK_SIZE = 10_000
 
@@ -17,12 +17,12 @@ def add_row_number(rows: DataFrame, name: str, order: Sequence[ColumnOrName]) ->
     """Number the rows from 1 in the given order, as a new first column.
 
     The rows are sorted into ranges, each of which numbers its own rows; only the sizes of the
-    ranges are gathered, to tell where each starts. The sort is checkpointed, since running it again
+    ranges are gathered, to tell where each starts. The sort is written out, since running it again
     could cut the ranges elsewhere. Ties go by input partition, so even copies of one row spread
     over several ranges.
     """
     ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
-    placed = checkpoint(
+    placed = materialize(
         ordered.select(
             F.spark_partition_id().alias("_range"),
             F.monotonically_increasing_id().alias("_place"),
@@ -84,19 +84,10 @@ def explode_range(
     return blocks.repartition(*blocks.columns).withColumn(name, numbers)
 
 
-def repeat_per_member(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """Repeat each row once per row of a code list, for results that are a full grid by definition.
-
-    Each row asks for the members by number, so the work equals the size of the result and the
-    list need not fit into memory.
-    """
-    numbered = add_row_number(members, "_member", members.columns)
-    grid = explode_range(rows, "_member", F.lit(1), F.lit(numbered.count()).cast("bigint"))
-    return lookup(grid, numbered, ["_member"], "inner").drop("_member")
-
-
 def _range_shifts(placed: DataFrame) -> list[int]:
-    """Per range, what turns a place into a number."""
+    """Per range, what turns a place into a number. A lone range starts at 0 and needs no count."""
+    if len(placed.inputFiles()) == 1:
+        return [1]
     ranges = sorted(placed.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
     shifts, next_number = [0] * (ranges[-1][0] + 1 if ranges else 0), 1
     for index, first_place, size in ranges:

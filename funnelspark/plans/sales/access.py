@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelspark.functions.masking import mask_email, mask_name, mask_phone
-from funnelspark.operators.cleaning import apply_to_columns, trim_text
+from funnelspark.operators.cleaning import trim_text
 from funnelspark.operators.filters import optional_filter
 from funnelspark.operators.joins import lookup
-from funnelspark.plans.sales.staging import staged
+from funnelspark.plans.sales.staging import create_view, staged
 from funnelspark.sources.raw import Sources
 
 CUSTOMER_MASKS = {"phone_number": mask_phone, "email": mask_email, "representative_name": mask_name}
@@ -18,13 +18,14 @@ def customers_masked_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
     It is for readers who may see who the customers are but not how to reach people there. Phone
     numbers keep their last four characters, email addresses their domain and the representative's
-    name its first character. The source isn't changed.
+    name its first character. The source isn't changed, and the view shows later files too.
     """
-    customers = trim_text(Sources(spark, source_dir).read("crm_customers"))
-    offered = customers.select("customer_id", "customer_name", *CUSTOMER_MASKS, "channel_id")
-    masked = apply_to_columns(offered, CUSTOMER_MASKS)
-    masked.createOrReplaceTempView("customers_masked")
-    return masked
+    offered = ["customer_id", "customer_name", *CUSTOMER_MASKS, "channel_id"]
+    shown = {column: f"trim({column})" for column in offered}
+    shown |= {column: mask(shown[column]) for column, mask in CUSTOMER_MASKS.items()}
+    columns = ", ".join(f"{value} AS {column}" for column, value in shown.items())
+    query = f"SELECT {columns} FROM ({Sources(spark, source_dir).as_sql('crm_customers')})"
+    return create_view(spark, "customers_masked", query)
 
 
 def access_grants(sales_persons: DataFrame) -> DataFrame:

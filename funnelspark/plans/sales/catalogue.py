@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from funnelspark.operators.joins import lookup
-from funnelspark.operators.numbering import add_row_number, repeat_per_member
+from funnelspark.operators.numbering import add_row_number
 from funnelspark.operators.schema_changes import conform
 from funnelspark.sources.destinations import (
     Destination,
     FolderDestination,
     destination_from_settings,
+    names_destination,
 )
 from funnelspark.sources.raw import Sources
 from funnelspark.sources.schemas import BIGINT, TEXT
@@ -48,7 +49,7 @@ def expand_catalogue(categories: DataFrame, services: DataFrame, seed: int = 0)
     last_variant = F.pmod(F.hash("category_id", "service_id", F.lit(seed)), len(NAME_TEMPLATES))
     names = (F.format_string(name, "category_name", "service_name") for name in NAME_TEMPLATES)
     offered = F.slice(F.array(*names), 1, last_variant + 1)
-    variants = repeat_per_member(categories, services).select(
+    variants = categories.crossJoin(services).select(
         "category_id", "service_id", F.posexplode(offered).alias("variant", "product_name")
     )
     products = add_row_number(variants, "product_id", ["category_id", "service_id", "variant"])
@@ -70,28 +71,18 @@ def load_catalogue(sources: Sources, destination: Destination, seed: int = 0) ->
     return loaded
 
 
-def product_master_load(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, seed: int = 0
-) -> DataFrame:
-    """Load the product master into a folder and list its products per category and service.
+def product_master_load(spark: SparkSession, source_dir: str, *, seed: int = 0) -> DataFrame:
+    """Load the product master into its destination and list the products per category and service.
 
     Every category is offered with every service, as one to three products. The tables `categories`,
     `services` and `products` are replaced, and the result is read back from them.
-    `product_master_delivery` does the same for a SQL warehouse.
-    """
-    destination = FolderDestination(Warehouse(spark, warehouse_dir))
-    load_catalogue(Sources(spark, source_dir), destination, seed)
-    return _products_per_pair(destination)
-
-
-def product_master_delivery(spark: SparkSession, source_dir: str, *, seed: int = 0) -> DataFrame:
-    """Load the product master into the SQL warehouse or folder that the session's settings name.
 
-    Set either `spark.funnelspark.destination.folder`, or all of `.url`, `.schema`, `.user` and
-    `.password`; the job stops before reading anything if a setting is missing. Tables and result
-    are those of `product_master_load`.
+    The destination is either `spark.funnelspark.destination.folder`, or a SQL warehouse with all of
+    `.url`, `.schema`, `.user` and `.password`. The command stops before reading anything if a
+    setting is missing. Called from Python without any of them, this is a trial in a scratch folder.
     """
-    destination = destination_from_settings(spark)
+    is_named = names_destination(spark)
+    destination = destination_from_settings(spark) if is_named else FolderDestination(Warehouse(spark))
     load_catalogue(Sources(spark, source_dir), destination, seed)
     return _products_per_pair(destination)
 

@@ -14,10 +14,10 @@ from funnelspark.operators.joins import lookup
 from funnelspark.operators.quality import null_profile, repeated_keys
 from funnelspark.plans.date_dimension import FIRST_DAY, LAST_DAY
 from funnelspark.plans.models import Model, build_models
-from funnelspark.plans.sales.facts import MASTERS, events_with_copies, with_dimensions
-from funnelspark.plans.sales.marts import FUNNEL_KEY, count_funnel, funnel_entries, monthly_totals
+from funnelspark.plans.sales.facts import MASTERS, with_dimensions
+from funnelspark.plans.sales.marts import FUNNEL_KEY, monthly_totals
 from funnelspark.plans.sales.staging import staged
-from funnelspark.plans.sales.star import FACT, sales_models
+from funnelspark.plans.sales.star import FACT, build_tables, sales_models
 from funnelspark.session import materialize
 from funnelspark.sources.raw import Sources
 from funnelspark.sources.table import Warehouse
@@ -72,16 +72,14 @@ def warehouse_reconciliation(
 
     One row per month in the source, events without a time forming one more. A month doesn't match
     if repeated master rows have multiplied its events, or if the source has moved on since the
-    build. Without a warehouse this is a dry run, which reports what a build would give.
+    build. Without a warehouse, the fact and the funnel are first built in a scratch folder.
     """
     sources = Sources(spark, source_dir)
     events = staged(sources, "opportunity_events")
-    if warehouse_dir:
-        warehouse = Warehouse(spark, warehouse_dir)
-        fact, funnel = warehouse.read(FACT), warehouse.read("mart_funnel_long")
-    else:
-        fact = events_with_copies(sources)
-        funnel = count_funnel(funnel_entries(events, staged(sources, "stages"), "stage_id"))
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse_dir:
+        build_tables(sources, warehouse, "mart_funnel_long")
+    fact, funnel = warehouse.read(FACT), warehouse.read("mart_funnel_long")
     months = _rows_and_amounts(events, "source")
     for other in (
         _rows_and_amounts(fact, "fact"),

@@ -15,7 +15,6 @@ from funnelspark.functions.dates import month_label, month_of, seconds_between,
 from funnelspark.functions.measures import total
 from funnelspark.operators.joins import lookup
 from funnelspark.operators.neighbours import with_previous
-from funnelspark.operators.numbering import repeat_per_member
 from funnelspark.operators.periods import carry_forward, milestone_days
 from funnelspark.plans.sales.staging import staged
 from funnelspark.sources.raw import Sources
@@ -87,9 +86,9 @@ def funnel_cohort_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
         month_of(F.min("event_timestamp")).alias("cohort"), F.max("step").alias("furthest")
     )
     steps = staged(sources, "stages").select("stage_order").distinct()
-    grid = repeat_per_member(
-        deals.groupBy("cohort", "furthest").count(), steps.where(F.col("stage_order") != LOST_ORDER)
-    )
+    # The report is a full grid by definition, of the calendar's months and the funnel's steps.
+    grid = deals.groupBy("cohort", "furthest").count()
+    grid = grid.crossJoin(steps.where(F.col("stage_order") != LOST_ORDER))
     reached = F.when(F.col("furthest") >= F.col("stage_order"), F.col("count")).otherwise(0)
     cohorts = grid.groupBy(month_label("cohort").alias("cohort_month"), "stage_order").agg(
         F.sum("count").alias("cohort_size"), F.sum(reached).alias("reached_count")

@@ -57,16 +57,18 @@ def star_from_flat_files(
     warehouse_dir: str | None = None,
     *,
     japanese_header: bool = False,
+    escaped: bool = False,
 ) -> DataFrame:
     """Split the flat event files in a folder into five dimensions and a fact; return the fact.
 
     It is for event lists kept as tab-separated text, such as spreadsheets, which have names but no
     ids. A dimension's members are the distinct combinations of its names, null being a value, so
     every line becomes a fact row with all five keys. The text is parsed once, and each dimension
-    then reads only its own columns.
+    then reads only its own columns. Backslashes stay as they are unless the files are `escaped`,
+    like those of `export_flat_events`.
     """
     header = JAPANESE_HEADER if japanese_header else None
-    events = materialize(read_flat_files(spark, source_dir, FLAT_EVENT_SCHEMA, header))
+    events = materialize(read_flat_files(spark, source_dir, FLAT_EVENT_SCHEMA, header, escaped))
     dimensions = [
         Model(f"flat_dim_{name}", partial(_dimension, events, name)) for name in FLAT_DIMENSIONS
     ]

@@ -27,7 +27,7 @@ class Staging:
         expressions = []
         for column, name in (self.columns or {name: name for name in schema.names}).items():
             kind = schema[column].dataType
-            value = f"CAST({column} AS {kind.simpleString()})"
+            value = column
             if kind == TEXT:
                 value = f"lower(trim({value}))" if name == "email" else f"trim({value})"
             elif kind == MONEY:
@@ -39,6 +39,11 @@ class Staging:
         """The SQL condition that picks the source's rows."""
         return f"list_name = '{self.code_list}'" if self.code_list else "true"
 
+    def as_sql(self, sources: Sources) -> str:
+        """A query for the staged rows of the files that exist whenever it is run."""
+        raw = sources.as_sql(self.source)
+        return f"SELECT {', '.join(self.expressions())} FROM ({raw}) WHERE {self.condition()}"
+
     def apply(self, raw: DataFrame) -> DataFrame:
         """Stage raw rows, from a table or a stream."""
         return raw.where(self.condition()).selectExpr(*self.expressions())
@@ -68,15 +73,14 @@ def staged(sources: Sources, name: str) -> DataFrame:
 
 
 def create_staging_view(sources: Sources, name: str) -> DataFrame:
-    """Create the view `stg_<name>`, which always shows the present rows, and return today's."""
-    staging = STAGING[name]
-    path = sources.path(staging.source).replace("`", "``")
-    sources.spark.sql(
-        f"CREATE OR REPLACE TEMPORARY VIEW stg_{name} AS"
-        f" SELECT {', '.join(staging.expressions())} FROM parquet.`{path}`"
-        f" WHERE {staging.condition()}"
-    )
-    return staged(sources, name)
+    """Create the view `stg_<name>` and return its rows."""
+    return create_view(sources.spark, f"stg_{name}", STAGING[name].as_sql(sources))
+
+
+def create_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Create a view and return its rows as of now. Each use of its name looks at the files anew."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+    return spark.sql(query)
 
 
 def stg_opportunity_events(spark: SparkSession, source_dir: str) -> DataFrame:

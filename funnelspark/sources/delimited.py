@@ -43,16 +43,22 @@ def write_flat_files(rows: DataFrame, path: str) -> None:
 
 
 def read_flat_files(
-    spark: SparkSession, path: str, schema: StructType, header: Sequence[str] | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    header: Sequence[str] | None = None,
+    escaped: bool = False,
 ) -> DataFrame:
-    """Read tab-separated files, as `write_flat_files` writes them, under a declared schema.
+    """Read tab-separated files under a declared schema.
 
-    `header` lists the files' headings where they aren't the names in `schema`.
+    `header` lists the files' headings where they aren't the names in `schema`. A backslash is an
+    ordinary character unless the files are `escaped`, as those of `write_flat_files` are.
     """
     headings = zip(header or schema.names, schema, strict=True)
     as_headed = StructType([StructField(heading, field.dataType) for heading, field in headings])
     rows = spark.read.schema(as_headed).options(**_FLAT_FILE, **_STRICT).csv(path)
-    return _map_text(rows.toDF(*schema.names), _unescape)
+    rows = rows.toDF(*schema.names)
+    return _map_text(rows, _unescape) if escaped else rows
 
 
 def _map_text(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:

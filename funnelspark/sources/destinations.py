@@ -11,6 +11,7 @@ from funnelspark.errors import SettingsError
 from funnelspark.sources.table import Warehouse
 
 SETTINGS_PREFIX = "spark.funnelspark.destination"
+JDBC_SETTINGS = ("url", "schema", "user", "password")
 
 
 class Destination(Protocol):
@@ -61,16 +62,18 @@ class JdbcDestination:
         return self.spark.read.jdbc(self.url, table, properties=dict(self.credentials))
 
 
+def names_destination(spark: SparkSession) -> bool:
+    """Whether the session has any setting for a destination."""
+    return any(spark.conf.get(f"{SETTINGS_PREFIX}.{n}", None) for n in ("folder", *JDBC_SETTINGS))
+
+
 def destination_from_settings(spark: SparkSession) -> Destination:
     """The destination named by the session's settings under `spark.funnelspark.destination`.
 
     These are either `folder`, or all of `url`, `schema`, `user` and `password`.
     """
     folder = spark.conf.get(f"{SETTINGS_PREFIX}.folder", None)
-    jdbc = {
-        name: spark.conf.get(f"{SETTINGS_PREFIX}.{name}", None)
-        for name in ("url", "schema", "user", "password")
-    }
+    jdbc = {name: spark.conf.get(f"{SETTINGS_PREFIX}.{name}", None) for name in JDBC_SETTINGS}
     if bool(folder) == bool(jdbc["url"]):
         raise SettingsError(f"set either {SETTINGS_PREFIX}.folder or {SETTINGS_PREFIX}.url")
     if folder:

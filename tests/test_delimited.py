@@ -10,6 +10,7 @@ from funnelspark.plans.date_dimension import CALENDAR_SCHEMA, load_calendar
 from funnelspark.plans.sales import flat_files
 from funnelspark.sources.delimited import read_flat_files, write_flat_files
 from funnelspark.sources.raw import literal_table
+from funnelspark.sources.schemas import TEXT, schema_of
 from funnelspark.sources.table import Warehouse
 from tests.support import bag, frame
 
@@ -25,7 +26,14 @@ def test_flat_files_keep_every_value(spark, tmp_path):
     written = frame(spark, "a string, at timestamp_ntz, amount decimal(15,2), z string", rows)
 
     write_flat_files(written, str(tmp_path / "flat"))
-    assert bag(read_flat_files(spark, str(tmp_path / "flat"), written.schema)) == bag(rows)
+    read_back = read_flat_files(spark, str(tmp_path / "flat"), written.schema, escaped=True)
+    assert bag(read_back) == bag(rows)
+
+
+def test_backslashes_in_foreign_files_stay(spark, tmp_path):
+    (tmp_path / "teams.tsv").write_text("team\nSales\\north\n")
+    teams = read_flat_files(spark, str(tmp_path), schema_of(team=TEXT))
+    assert bag(teams) == bag([(r"Sales\north",)])
 
 
 def test_a_star_from_flat_files_numbers_null_as_a_member(spark, tmp_path, warehouse_dir):

@@ -58,10 +58,11 @@ def test_key_text_keeps_the_place_of_a_null(check):
 def test_masks(check):
     # The contact details are made up for the test.
     phones = {"000-1234-5678": "***-****-5678", "123": "123", "1😀234": "*😀234", None: None}
-    check(masking.mask_phone, "string", phones)
+    check(lambda _: F.expr(masking.mask_phone("given")), "string", phones)
     emails = {"a@b@C.example": "***@C.example", "nobody": "***", "": "***", None: None}
-    check(masking.mask_email, "string", emails)
-    check(masking.mask_name, "string", {"😀x": "😀***", "": "***", None: None})
+    check(lambda _: F.expr(masking.mask_email("given")), "string", emails)
+    names = {"😀x": "😀***", "": "***", None: None}
+    check(lambda _: F.expr(masking.mask_name("given")), "string", names)
 
 
 def test_calendar_attributes_ignore_the_sessions_zone(check):
