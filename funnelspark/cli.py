@@ -16,7 +16,7 @@ from funnelspark.operators.data_tests import require_passed
 from funnelspark.plans.exports import checks as export_checks
 from funnelspark.plans.exports import normal_forms
 from funnelspark.plans.exports import reports as export_reports
-from funnelspark.plans.loads import events, housekeeping, masters, orders
+from funnelspark.plans.loads import events, housekeeping, masters, orders, recovery
 from funnelspark.plans.sales import (
     access,
     catalogue,
@@ -30,10 +30,11 @@ from funnelspark.plans.sales import (
 from funnelspark.plans.sales import checks as sales_checks
 from funnelspark.plans.sales import star as sales_star
 from funnelspark.plans.shop import checks as shop_checks
-from funnelspark.plans.shop import churn, daily_run, recommendations
+from funnelspark.plans.shop import churn, daily_run, delivery, monitoring, recommendations
 from funnelspark.plans.shop import reports as shop_reports
 from funnelspark.plans.shop import star as shop_star
 from funnelspark.session import build_session
+from funnelspark.sources.destinations import destination_from_settings
 from funnelspark.streaming import sales as sales_streams
 from funnelspark.streaming import shop as shop_streams
 
@@ -54,6 +55,8 @@ JOB_MODULES = (
     win_scores,
     shop_star,
     daily_run,
+    monitoring,
+    delivery,
     shop_reports,
     shop_checks,
     churn,
@@ -64,11 +67,15 @@ JOB_MODULES = (
     orders,
     events,
     masters,
+    recovery,
     housekeeping,
     sales_streams,
     shop_streams,
 )
 
+# Jobs that, as commands, must not start without certain settings.
+REQUIRED_SETTINGS = {catalogue.product_master_load: destination_from_settings}
+
 # Jobs whose result, once shown, also decides the exit code.
 VERDICTS = {sales_checks.star_data_tests: require_passed}
 
@@ -126,6 +133,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         spark = build_session(job.__name__, dict(conf))
+        if job in REQUIRED_SETTINGS:
+            REQUIRED_SETTINGS[job](spark)
         result = job(spark, **arguments)
         if output:
             result.write.parquet(output)

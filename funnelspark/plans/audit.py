@@ -1,13 +1,15 @@
 """The audit log of scheduled runs."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.operators.incremental import append
-from funnelspark.plans.models import ModelRun, clock
+from funnelspark.plans.models import Model, ModelRun, clock
 from funnelspark.sources.raw import literal_table
 from funnelspark.sources.schemas import BIGINT, DOUBLE, TEXT, TIME, schema_of
 from funnelspark.sources.table import Table
@@ -17,29 +19,41 @@ AUDIT_SCHEMA = schema_of(
 )
 
 
-def record_run(audit_log: Table, runs: Sequence[ModelRun]) -> DataFrame:
-    """Append a run to the log, creating the log if need be, and return that run's stored entries.
+class AuditedRun:
+    """One run's entries in a log table, which is created if need be."""
 
-    Each model that ran has a 'start' and either an 'end', with its row count and duration, or
-    'failed'. The last entry, for the model 'run', is 'completed' or 'failed'.
-    """
-    entries = [entry for run in runs for entry in _entries(run)]
-    outcome = "failed" if any(run.error for run in runs) else "completed"
-    entries.append(("run", outcome, None, None, clock()))
-    run_id = uuid.uuid4().hex
-    rows = ((run_id, *entry) for entry in entries)
-    append(audit_log, literal_table(audit_log.spark, rows, AUDIT_SCHEMA))
-    return audit_log.read().where(F.col("run_id") == run_id).drop("run_id")
+    def __init__(self, audit_log: Table):
+        self._log, self._run_id, self._writing = audit_log, uuid.uuid4().hex, Lock()
 
+    def announcing(self, model: Model) -> Model:
+        """The model, logging its 'start' before it is built, so that a killed run leaves a trace."""
 
-def _entries(run: ModelRun) -> Iterator[tuple]:
-    name = run.model.name
+        def build(*inputs: DataFrame) -> DataFrame:
+            self._append([(model.name, "start", None, None, clock())])
+            return model.build(*inputs)
+
+        return replace(model, build=build)
+
+    def finish(self, runs: Sequence[ModelRun]) -> DataFrame:
+        """Log what became of the models and of the run, and return the run's stored entries.
+
+        A model has an 'end', with its row count and duration, or is 'failed' or 'skipped'. The last
+        entry, for the model 'run', is 'completed' or 'failed'.
+        """
+        outcome = "failed" if any(run.error for run in runs) else "completed"
+        self._append([*map(_outcome_of, runs), ("run", outcome, None, None, clock())])
+        return self._log.read().where(F.col("run_id") == self._run_id).drop("run_id")
+
+    def _append(self, entries: Sequence[tuple]) -> None:
+        rows = ((self._run_id, *entry) for entry in entries)
+        with self._writing:
+            append(self._log, literal_table(self._log.spark, rows, AUDIT_SCHEMA).coalesce(1))
+
+
+def _outcome_of(run: ModelRun) -> tuple:
     if run.started_at is None:
-        yield name, "skipped", None, None, clock()
-        return
-    yield name, "start", None, None, run.started_at
+        return run.model.name, "skipped", None, None, clock()
     if run.error:
-        yield name, "failed", None, None, run.finished_at
-    else:
-        seconds = (run.finished_at - run.started_at).total_seconds()
-        yield name, "end", run.rows.count(), seconds, run.finished_at
+        return run.model.name, "failed", None, None, run.finished_at
+    seconds = (run.finished_at - run.started_at).total_seconds()
+    return run.model.name, "end", run.rows.count(), seconds, run.finished_at

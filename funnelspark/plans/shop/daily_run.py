@@ -3,14 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelspark.operators.quality import require_rows, require_same_count
-from funnelspark.plans.audit import record_run
+from funnelspark.plans.audit import AuditedRun
 from funnelspark.plans.models import Model, require_built, run_models
 from funnelspark.plans.shop.feeds import ORDER_COLUMNS, order_feed
 from funnelspark.plans.shop.marts import OrderSelection, daily_sales
+from funnelspark.session import materialize
 from funnelspark.sources.raw import Sources
 from funnelspark.sources.table import Warehouse
 
 
+def daily_models(sources: Sources, guarded: bool = False) -> list[Model]:
+    """Order staging and the two daily marts. If `guarded`, an empty source fails the staging."""
+
+    def stage_orders() -> DataFrame:
+        feed = order_feed(sources)
+        if guarded:
+            require_rows(feed.rows, "the order source")
+        # The marts, the counts and the tests all read this, so the feed is reduced only once.
+        orders = materialize(feed.current(*ORDER_COLUMNS))
+        orders.createOrReplaceTempView("stg_orders")
+        return orders
+
+    return [
+        Model("stg_orders", stage_orders, layer="staging", materialized="view"),
+        Model("mart_orders", OrderSelection().apply, ["stg_orders"]),
+        Model("mart_daily_sales", daily_sales, ["stg_orders"]),
+    ]
+
+
 def shop_daily_run(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -24,21 +44,10 @@ def shop_daily_run(
     fails if staging doesn't have exactly one row per order in the source.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-
-    def stage_orders() -> DataFrame:
-        feed = order_feed(sources)
-        require_rows(feed.rows, "the order source")
-        orders = feed.current(*ORDER_COLUMNS)
-        orders.createOrReplaceTempView("stg_orders")
-        return orders
-
-    models = [
-        Model("stg_orders", stage_orders, layer="staging", materialized="view"),
-        Model("mart_orders", OrderSelection().apply, ["stg_orders"]),
-        Model("mart_daily_sales", daily_sales, ["stg_orders"]),
-    ]
+    audit = AuditedRun(warehouse.table("audit_log"))
+    models = [audit.announcing(model) for model in daily_models(sources, guarded=True)]
     runs = run_models(warehouse, models)
-    entries = record_run(warehouse.table("audit_log"), runs)
+    entries = audit.finish(runs)
     source_orders = order_feed(sources).rows.select("order_id").distinct()
     require_same_count(require_built(runs)["stg_orders"], source_orders, "stg_orders")
     return entries

@@ -1,11 +1,13 @@
 """What the shop's jobs return, stated plainly in DuckDB SQL over the raw sources."""
 
 from funnelspark.plans.exports.sql import (
+    ADDRESS_ENTITY,
     EXPORTED_ORDERS,
     LINE_AMOUNT,
     ORDER_LINES,
     PAYMENT_ATTEMPTS,
     SHIPMENT_ENTRIES,
+    SHIPMENTS_IN_FIRST_NORMAL_FORM,
 )
 
 
@@ -252,38 +254,80 @@ FROM ({EXPORTED_ORDERS}) e FULL JOIN ({CURRENT_ORDERS}) a USING (order_id)
 WHERE changed_columns IS DISTINCT FROM ''
 """
 
-DAILY_ORDER_VOLUME = f"""
-WITH dated AS (SELECT order_id, order_date::DATE AS order_date FROM ({CURRENT_ORDERS})),
-days AS (
-    SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE
-        AS order_date
-    FROM dated
-)
-SELECT order_date, order_count,
-    if(count(*) OVER baseline = 30, avg(order_count) OVER baseline, NULL) AS baseline_mean,
-    if(count(*) OVER baseline = 30, stddev_samp(order_count) OVER baseline, NULL)
-        AS baseline_stddev,
-    coalesce(0.3 * abs(order_count - baseline_mean) > baseline_stddev, false) AS is_anomaly
-FROM (
-    SELECT order_date, count(order_id) AS order_count
-    FROM days LEFT JOIN dated USING (order_date) GROUP BY ALL
-)
-WINDOW baseline AS (ORDER BY order_date ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)
-"""
 
-DAILY_UPDATE_GAPS = """
-SELECT updated_at::DATE AS update_date, max(updated_at) AS last_update, max(gap) AS max_gap_seconds,
-    avg(max_gap_seconds) OVER (
-        ORDER BY update_date RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
-    ) AS baseline_seconds,
-    coalesce(max_gap_seconds > 3 * baseline_seconds, false) AS is_anomaly
-FROM (
-    SELECT updated_at,
-        (epoch_us(updated_at) - epoch_us(lag(updated_at) OVER (ORDER BY updated_at))) // 1000000
-            AS gap
-    FROM (SELECT DISTINCT updated_at FROM shop_orders WHERE updated_at IS NOT NULL)
+def _daily_volume(rows: str, sensitivity: float) -> str:
+    return f"""
+    WITH dated AS (SELECT order_date::DATE AS order_date, 1 AS one FROM ({rows})),
+    days AS (
+        SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE
+            AS order_date
+        FROM dated
+    )
+    SELECT order_date, order_count,
+        if(count(*) OVER baseline = 30, avg(order_count) OVER baseline, NULL) AS baseline_mean,
+        if(count(*) OVER baseline = 30, stddev_samp(order_count) OVER baseline, NULL)
+            AS baseline_stddev,
+        coalesce({sensitivity} * abs(order_count - baseline_mean) > baseline_stddev, false)
+            AS is_anomaly
+    FROM (
+        SELECT order_date, count(one) AS order_count
+        FROM days LEFT JOIN dated USING (order_date) GROUP BY ALL
+    )
+    WINDOW baseline AS (ORDER BY order_date ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)
+    """
+
+
+def _daily_gaps(rows: str, moment: str) -> str:
+    return f"""
+    SELECT moment::DATE AS update_date, max(moment) AS last_update, max(gap) AS max_gap_seconds,
+        avg(max_gap_seconds) OVER (
+            ORDER BY update_date RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
+        ) AS baseline_seconds,
+        coalesce(max_gap_seconds > 3 * baseline_seconds, false) AS is_anomaly
+    FROM (
+        SELECT moment,
+            (epoch_us(moment) - epoch_us(lag(moment) OVER (ORDER BY moment))) // 1000000 AS gap
+        FROM (SELECT DISTINCT {moment}::TIMESTAMP AS moment FROM ({rows}) WHERE moment IS NOT NULL)
+    )
+    GROUP BY update_date
+    """
+
+
+DAILY_ORDER_VOLUME = _daily_volume(CURRENT_ORDERS, 0.3)
+
+DAILY_UPDATE_GAPS = _daily_gaps("FROM shop_orders", "updated_at")
+
+FIRST_MONITOR_FINDINGS = """
+SELECT 'mart_daily_sales' AS model, 'schema' AS monitor, NULL::DATE AS check_date,
+    0::BIGINT AS observed, NULL::DOUBLE AS baseline, false AS is_anomaly
+""" + "".join(
+    f"""
+    UNION ALL SELECT '{model}', 'volume', * EXCLUDE (baseline_stddev)
+    FROM ({_daily_volume(rows, sensitivity)})
+    UNION ALL SELECT '{model}', 'freshness', * EXCLUDE (last_update)
+    FROM ({_daily_gaps(rows, moment)})
+    """
+    for model, rows, sensitivity, moment in (
+        ("stg_orders", CURRENT_ORDERS, 0.3, "updated_at"),
+        ("mart_daily_sales", DAILY_SALES, 0.2, "order_date"),
+    )
 )
-GROUP BY update_date
+
+DELIVERY_FACT = f"""
+WITH entries AS ({SHIPMENTS_IN_FIRST_NORMAL_FORM})
+SELECT shipment_id, entry_no, order_id, product_id, p.category_name, address_id, prefecture_id,
+    city, carrier_key, carrier, {_day_key("order_date")} AS order_date_key,
+    {_day_key("created_date")} AS created_date_key, {_day_key("shipped_date")} AS shipped_date_key,
+    (shipped_date - order_date)::INT AS days_to_ship
+FROM entries
+LEFT JOIN (SELECT order_id, address_id, order_date FROM ({EXPORTED_ORDERS})) USING (order_id)
+LEFT JOIN ({ADDRESS_ENTITY}) USING (address_id)
+LEFT JOIN ({PRODUCT_DIMENSION}) p USING (product_id)
+LEFT JOIN (
+    SELECT carrier, row_number() OVER (ORDER BY carrier) AS carrier_key
+    FROM entries WHERE carrier IS NOT NULL GROUP BY carrier
+) USING (carrier)
+WHERE entry_no IS NOT NULL
 """
 
 CUSTOMERS_AT_NEW_YEAR = f"""

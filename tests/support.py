@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from funnelspark.operators.packed import ListGroup
 from funnelspark.sources.raw import literal_table
 from funnelspark.sources.schemas import SOURCE_SCHEMAS
 
@@ -31,6 +32,11 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     )
 
 
+def packed(group: ListGroup, size: int, **lists: str) -> dict[str, str]:
+    """The lists of one group: those given, and the others filled with `size` null entries."""
+    return dict.fromkeys(group.lists.values(), ",".join(["NULL"] * size)) | lists
+
+
 def deliver(folder: Path, name: str, rows: Iterable[Sequence | Mapping]) -> None:
     """Add a file to a source. A row is a tuple of all columns or a mapping of some."""
     schema = SOURCE_SCHEMAS[name]

@@ -5,11 +5,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from funnelspark import cli
 from funnelspark.errors import SettingsError
 from funnelspark.operators.schema_changes import conform
 from funnelspark.plans.sales import catalogue
 from funnelspark.sources.destinations import SETTINGS_PREFIX, destination_from_settings
 from funnelspark.sources.raw import Sources
+from funnelspark.sources.table import Warehouse
 from tests.support import frame, write_sources
 
 # The address and the credentials are made up for the tests; nothing is ever connected to.
@@ -38,7 +40,8 @@ def session_with(**settings):
 def test_every_pair_gets_products_and_a_second_load_replaces_them(
     spark, sources, warehouse_dir, set_conf
 ):
-    pairs = sorted(catalogue.product_master_load(spark, sources, warehouse_dir).collect())
+    set_conf(f"{SETTINGS_PREFIX}.folder", warehouse_dir)
+    pairs = sorted(catalogue.product_master_load(spark, sources).collect())
 
     categories = {2: " a%s ", 10: "b"}
     expected = [(c, s, name, f"s{s}") for c, name in categories.items() for s in range(6)]
@@ -50,8 +53,13 @@ def test_every_pair_gets_products_and_a_second_load_replaces_them(
         names = [template % pair[2:4] for template in catalogue.NAME_TEMPLATES]
         assert pair.product_names == names[: len(pair.product_ids)]
 
-    set_conf(f"{SETTINGS_PREFIX}.folder", warehouse_dir)
-    assert sorted(catalogue.product_master_delivery(spark, sources).collect()) == pairs
+    assert sorted(catalogue.product_master_load(spark, sources).collect()) == pairs
+    assert Warehouse(spark, warehouse_dir).read("products").count() == len(ids)
+
+
+def test_the_command_needs_a_destination(spark, sources, caplog):
+    assert cli.main(["product_master_load", sources]) == 1
+    assert "set either" in caplog.messages[-1]
 
 
 def test_a_sql_warehouse_gets_typed_tables_in_order(spark, sources, monkeypatch):
@@ -83,14 +91,14 @@ def test_a_sql_warehouse_gets_typed_tables_in_order(spark, sources, monkeypatch)
 @pytest.mark.parametrize(
     ("settings", "message"),
     [
-        ({}, "either"),
+        ({"user": "loader"}, "either"),
         (JDBC_SETTINGS | {"folder": "somewhere"}, "either"),
         (JDBC_SETTINGS | {"schema": ""}, "missing settings: .*schema"),
     ],
 )
 def test_a_load_without_a_clear_destination_stops_before_reading(settings, message):
     with pytest.raises(SettingsError, match=message):
-        catalogue.product_master_delivery(session_with(**settings), "never read")
+        catalogue.product_master_load(session_with(**settings), "never read")
 
 
 def test_a_null_in_a_required_column_fails_the_load(spark):

@@ -8,13 +8,14 @@ from funnelspark.plans.exports import checks as exports_checks
 from funnelspark.plans.exports import normal_forms
 from funnelspark.plans.exports import reports as exports_reports
 from funnelspark.plans.exports import sql as exports_sql
-from funnelspark.plans.loads import events, masters, orders
+from funnelspark.plans.loads import events, masters, orders, recovery
 from funnelspark.plans.loads import sql as loads_sql
 from funnelspark.plans.sales import access, deals, staging, teams
 from funnelspark.plans.sales import checks as sales_checks
 from funnelspark.plans.sales import sql as sales_sql
 from funnelspark.plans.sales import star as sales_star
 from funnelspark.plans.shop import checks as shop_checks
+from funnelspark.plans.shop import delivery, monitoring
 from funnelspark.plans.shop import reports as shop_reports
 from funnelspark.plans.shop import sql as shop_sql
 from funnelspark.plans.shop import star as shop_star
@@ -56,6 +57,8 @@ STATEMENTS = {
     orders.orders_incremental_append: loads_sql.APPENDED_ORDERS,
     orders.orders_delete_insert: loads_sql.REDELIVERED_ORDERS,
     orders.daily_customer_orders_incremental: loads_sql.DAILY_CUSTOMER_ORDERS,
+    orders.orders_microbatch_merge: loads_sql.ORDERS_IN_MONTHLY_BATCHES,
+    recovery.incremental_models_refresh: loads_sql.CHANGES_BY_REFRESH,
     events.events_daily_microbatch: loads_sql.EVENTS_PER_DAY,
     masters.customer_replica_sync: loads_sql.CUSTOMER_REPLICA,
     masters.customer_snapshot_check: loads_sql.CUSTOMER_HISTORY_BY_CHECK,
@@ -90,6 +93,8 @@ STATEMENTS = {
     exports_reports.ordered_vs_shipped: exports_sql.ORDERED_AND_SHIPPED,
     exports_reports.inventory_daily_snapshot: exports_sql.DAILY_STOCK_ON_HAND,
     shop_star.shop_star_build: shop_sql.TABLE_ROW_COUNTS,
+    monitoring.shop_monitoring_run: shop_sql.FIRST_MONITOR_FINDINGS,
+    delivery.delivery_star_build: shop_sql.DELIVERY_FACT,
     shop_star.dim_shop_customers: shop_sql.CUSTOMER_DIMENSION,
     shop_star.dim_shop_products: shop_sql.PRODUCT_DIMENSION,
     shop_star.fact_order_lines: shop_sql.ORDER_LINE_FACT,

@@ -6,15 +6,10 @@ from funnelspark.plans.exports import checks, normal_forms, reports
 from funnelspark.plans.exports.layouts import ATTEMPTS, ENTRIES, LINES
 from funnelspark.plans.sales import deals, star
 from funnelspark.plans.shop import marts
-from tests.support import bag, frame, write_sources
+from tests.support import bag, frame, packed, write_sources
 from tests.worked_example import sales_tables
 
 
-def packed(group, size, **lists):
-    """The lists of one group: those given, and the others filled with `size` null entries."""
-    return dict.fromkeys(group.lists.values(), ",".join(["NULL"] * size)) | lists
-
-
 def test_the_funnel_of_one_quarter(spark, tmp_path):
     sources = write_sources(tmp_path, **sales_tables())
     funnel = star.mart_funnel_long(spark, sources, japanese_labels=True)
