@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import InvalidOperation
-from types import NoneType
+from types import ModuleType, NoneType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -88,11 +88,11 @@ _FOLDERS = {
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def find_jobs() -> list[Job]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> list[Job]:
     """The public functions of the job modules that take a session first."""
     return [
         function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -101,11 +101,11 @@ def find_jobs() -> list[Job]:
     ]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser("funnelspark", description="Run a warehouse job.")
+    parser = argparse.ArgumentParser("funnelspark", description="Run a job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in find_jobs():
+    for job in find_jobs(modules):
         about = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__,
@@ -125,9 +125,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
     """Run the job named on the command line; return 0 if it succeeded and 1 if it failed."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     job, output, show, conf = (arguments.pop(name) for name in ("job", "output", "show", "conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)

@@ -1,13 +1,12 @@
 """Declared uniqueness, not-null and relationship tests, all measured in one pass.
 
 Each rule reads only its own column, in tasks of its own, so a column of few values shrinks to those
-before the shuffle, and one that is only tested for nulls to two counts. The values used and the keys
-that they refer to meet in a single aggregation, so there is no join.
+before the shuffle, and one that is only tested for nulls to two counts. The values used and the
+keys that they refer to meet in a single aggregation, so there is no join.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -21,7 +21,7 @@ def roll_up(links: DataFrame, node: str, parent: str, measures: DataFrame) -> Da
     `measures` has at most one row per `node`. Also returned are `members`, the number of nodes
     summed, and `depth`, the most links that any of them needs. Unlisted parents are ignored.
     """
-    links = links.select(F.col(node).alias("node"), F.col(parent).alias("parent")).dropna(subset="node")
+    links = links.select(node, parent).toDF("node", "parent").dropna(subset="node")
     listed = links.select(F.col("node").alias("parent"), F.lit(True).alias("listed")).distinct()
     real_parent = F.when(F.col("listed") & (F.col("parent") != F.col("node")), F.col("parent"))
     nodes = materialize(

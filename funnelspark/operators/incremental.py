@@ -29,12 +29,13 @@ def pending_loads(feed: ChangeFeed, table: Table) -> list[Load]:
     progress = table.progress()
     last, taken = progress.get("batch"), progress.get("load_sizes", {})
     loads = feed.loads(after=last)
-    sizes = loads[-1].sizes if loads else {}
-    if grown := [n for n, size in sizes.items() if taken and int(n) <= last and size > taken.get(n, 0)]:
+    done = [load for load in loads if last is not None and load.number <= last]
+    sizes = done[-1].sizes if done and taken else {}
+    if grown := [number for number, size in sizes.items() if size > taken.get(number, 0)]:
         raise DataQualityError(
             f"load {', '.join(grown)} has grown since {table.path} took it in; do a full refresh"
         )
-    pending = [load for load in loads if last is None or load.number > last]
+    pending = loads[len(done) :]
     return pending if pending or table.exists() else [Load(feed)]
 
 
@@ -172,9 +173,10 @@ def _ready_for(
     if not table.exists():
         return table.empty(rows.schema, partition_by, keys)
     stored = table.content()
-    wanted = replace(stored, schema=evolve_schema(stored.schema, rows.schema, policy), keys=(*keys,))
+    schema = evolve_schema(stored.schema, rows.schema, policy)
+    wanted = replace(stored, schema=schema, keys=tuple(keys))
     # Parquet reads a column that a file lacks as null, so adding columns rewrites nothing.
-    keeps_columns = set(stored.schema) <= set(wanted.schema)
+    keeps_columns = set(stored.schema) <= set(schema)
     if keeps_columns and (wanted.keys == stored.keys or len(stored.writes()) < 2):
         return wanted
-    return wanted.rewritten(conform(stored.read(), wanted.schema))
+    return wanted.rewritten(conform(stored.read(), schema))

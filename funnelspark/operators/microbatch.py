@@ -73,12 +73,15 @@ def load_missing_batches(
     _replace_batches(table, rows, event_time, size, [*periods, (first, datetime.max)])
 
 
-def backfill(table: Table, rows: DataFrame, event_time: str, size: BatchSize, period: Period) -> None:
+def backfill(
+    table: Table, rows: DataFrame, event_time: str, size: BatchSize, period: Period
+) -> None:
     """Replace the batches that overlap a period by those of `rows`; others aren't touched."""
     first, last = period
     if first > last:
         raise ValueError(f"a backfill can't run from {first} back to {last}")
-    _replace_batches(table, rows, event_time, size, [(size.shifted(first), size.shifted(last, 1) - _TICK)])
+    whole_batches = size.shifted(first), size.shifted(last, 1) - _TICK
+    _replace_batches(table, rows, event_time, size, [whole_batches])
 
 
 def start_of_recent_batches(table: Table, size: BatchSize, lookback: int) -> datetime | None:
@@ -102,7 +105,8 @@ def _looking_back(start: datetime, size: BatchSize, lookback: int) -> datetime:
 
 
 def _stored_batches(table: Table) -> list[datetime]:
-    return sorted(map(datetime.fromisoformat, table.content().partitions())) if table.exists() else []
+    starts = table.content().partitions() if table.exists() else ()
+    return sorted(map(datetime.fromisoformat, starts))
 
 
 def _replace_batches(
@@ -116,4 +120,5 @@ def _replace_batches(
     wanted = any_of([F.col(event_time).between(*map(wall_clock, period)) for period in periods])
     batched = with_batch_start(rows.where(wanted), event_time, size)
     stored = table.content() if table.exists() else table.empty(batched.schema, BATCH_START)
-    table.commit(stored.in_partitions(is_kept).plus(conform(batched, stored.schema)), batch_size=size)
+    kept = stored.in_partitions(is_kept)
+    table.commit(kept.plus(conform(batched, stored.schema)), batch_size=size)

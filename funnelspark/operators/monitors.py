@@ -20,7 +20,7 @@ def volume_anomalies(
     baseline's standard deviation. Days without a complete baseline never are.
     """
     counts = rows.select(day_of(moment).alias("day")).dropna().groupBy("day").count()
-    span = counts.agg(F.unix_date(F.min("day")).alias("first"), F.unix_date(F.max("day")).alias("last"))
+    span = counts.agg(F.unix_date(F.min("day")), F.unix_date(F.max("day"))).toDF("first", "last")
     daily = (
         explode_range(span, "day", "first", "last")
         .select(F.date_from_unix_date("day").alias("day"))
@@ -50,8 +50,8 @@ def freshness_anomalies(
     the window of a day, and the days then hand on their last update.
     """
     times = rows.select(F.col(moment).alias("at"), day_of(moment).alias("day")).dropna()
-    second = seconds_between(F.col("day").cast("timestamp_ntz"), "at")
-    seconds = times.groupBy("day", second).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    per_second = times.groupBy("day", seconds_between(F.col("day").cast("timestamp_ntz"), "at"))
+    seconds = per_second.agg(F.min("at").alias("first"), F.max("at").alias("last"))
     before = F.lag("last").over(Window.partitionBy("day").orderBy("first"))
     gap = F.coalesce(seconds_between(before, "first"), F.when(F.col("first") < F.col("last"), 0))
     days = materialize(

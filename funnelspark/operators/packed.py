@@ -114,8 +114,8 @@ class PackedTable:
         repeated = materialize(self.rows.groupBy(key).count().where("count > 1").select(key))
         if not fits_broadcast(repeated):
             return self.rows.distinct()
-        single, copies = (self.rows.join(F.broadcast(repeated), key, how) for how in ("anti", "semi"))
-        return single.union(copies.distinct())
+        copies = self.rows.join(F.broadcast(repeated), key, "semi")
+        return self.rows.join(F.broadcast(repeated), key, "anti").union(copies.distinct())
 
     def _unpacked(
         self, groups: Sequence[ListGroup], columns: Sequence[str], keep_empty: bool

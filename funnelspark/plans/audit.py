@@ -26,7 +26,7 @@ class AuditedRun:
         self._log, self._run_id, self._writing = audit_log, uuid.uuid4().hex, Lock()
 
     def announcing(self, model: Model) -> Model:
-        """The model, logging its 'start' before it is built, so that a killed run leaves a trace."""
+        """The model, logging its 'start' first, so that even a killed run leaves a trace."""
 
         def build(*inputs: DataFrame) -> DataFrame:
             self._append([(model.name, "start", None, None, clock())])

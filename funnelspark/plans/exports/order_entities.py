@@ -84,8 +84,8 @@ def categories(export: PackedTable) -> DataFrame:
 def warehouses(export: PackedTable, prefecture_table: DataFrame) -> DataFrame:
     """One row per warehouse, referring to its prefecture by id.
 
-    The export gives only the name of a warehouse's prefecture. The id is that of the least code that
-    any order gives with that name, whatever the code is called now, and null if there is none.
+    The export gives only the name of a warehouse's prefecture. The id is that of the least code
+    that any order gives with that name, whatever the code is called now, and null if there is none.
     """
     attributes = {"name": "warehouse_name", "prefecture": "warehouse_prefecture"}
     mentions = export.with_copies().records("prefecture_code", "prefecture_name")

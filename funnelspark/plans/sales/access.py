@@ -24,8 +24,9 @@ def customers_masked_view(spark: SparkSession, source_dir: str) -> DataFrame:
     shown = {column: f"trim({column})" for column in offered}
     shown |= {column: mask(shown[column]) for column, mask in CUSTOMER_MASKS.items()}
     columns = ", ".join(f"{value} AS {column}" for column, value in shown.items())
-    query = f"SELECT {columns} FROM ({Sources(spark, source_dir).as_sql('crm_customers')})"
-    return create_view(spark, "customers_masked", query)
+    sources = Sources(spark, source_dir)
+    query = f"SELECT {columns} FROM ({sources.as_sql('crm_customers')})"
+    return create_view(sources, "customers_masked", query)
 
 
 def access_grants(sales_persons: DataFrame) -> DataFrame:

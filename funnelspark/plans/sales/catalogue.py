@@ -81,8 +81,10 @@ def product_master_load(spark: SparkSession, source_dir: str, *, seed: int = 0)
     `.url`, `.schema`, `.user` and `.password`. The command stops before reading anything if a
     setting is missing. Called from Python without any of them, this is a trial in a scratch folder.
     """
-    is_named = names_destination(spark)
-    destination = destination_from_settings(spark) if is_named else FolderDestination(Warehouse(spark))
+    if names_destination(spark):
+        destination = destination_from_settings(spark)
+    else:
+        destination = FolderDestination(Warehouse(spark))
     load_catalogue(Sources(spark, source_dir), destination, seed)
     return _products_per_pair(destination)
 

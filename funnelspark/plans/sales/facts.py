@@ -55,8 +55,11 @@ def event_fact(events: DataFrame, *dimensions: DataFrame) -> DataFrame:
 
 def dimension_keys(*dimensions: DataFrame) -> dict[str, DataFrame]:
     """The ids and keys of the `DIMENSIONS`, measured once for any number of batches."""
-    tables = zip(MASTERS, dimensions, strict=True)
-    return broadcast_small({name: rows.select(f"{name}_id", f"{name}_key") for name, rows in tables})
+    keys = {
+        name: dimension.select(f"{name}_id", f"{name}_key")
+        for name, dimension in zip(MASTERS, dimensions, strict=True)
+    }
+    return broadcast_small(keys)
 
 
 def keyed_events(events: DataFrame, keys: Mapping[str, DataFrame]) -> DataFrame:

@@ -72,15 +72,16 @@ def staged(sources: Sources, name: str) -> DataFrame:
     return STAGING[name].apply(sources.read(STAGING[name].source))
 
 
-def create_staging_view(sources: Sources, name: str) -> DataFrame:
-    """Create the view `stg_<name>` and return its rows."""
-    return create_view(sources.spark, f"stg_{name}", STAGING[name].as_sql(sources))
+def staged_with_view(sources: Sources, name: str) -> DataFrame:
+    """Create the view `stg_<name>`, and return the `staged` rows for a build to go on with."""
+    _define_view(sources.spark, f"stg_{name}", STAGING[name].as_sql(sources))
+    return staged(sources, name)
 
 
-def create_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+def create_view(sources: Sources, name: str, query: str) -> DataFrame:
     """Create a view and return its rows as of now. Each use of its name looks at the files anew."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
-    return spark.sql(query)
+    _define_view(sources.spark, name, query)
+    return sources.spark.sql(query)
 
 
 def stg_opportunity_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def stg_opportunity_events(spark: SparkSession, source_dir: str) -> DataFrame:
     The view `stg_opportunity_events` has one row per source row, repeats included, and shows files
     that arrive later too. Only plain spaces are trimmed, and case is kept.
     """
-    return create_staging_view(Sources(spark, source_dir), "opportunity_events")
+    return _staging_view(Sources(spark, source_dir), "opportunity_events")
 
 
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,7 +98,7 @@ def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The view `stg_customers` has one row per source row, repeats and null ids included.
     """
-    return create_staging_view(Sources(spark, source_dir), "customers")
+    return _staging_view(Sources(spark, source_dir), "customers")
 
 
 def stg_sales_persons(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -105,4 +106,12 @@ def stg_sales_persons(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The view `stg_sales_persons` has one row per source row, repeats and null ids included.
     """
-    return create_staging_view(Sources(spark, source_dir), "sales_persons")
+    return _staging_view(Sources(spark, source_dir), "sales_persons")
+
+
+def _staging_view(sources: Sources, name: str) -> DataFrame:
+    return create_view(sources, f"stg_{name}", STAGING[name].as_sql(sources))
+
+
+def _define_view(spark: SparkSession, name: str, query: str) -> None:
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelspark.plans.date_dimension import load_calendar
 from funnelspark.plans.models import Model, build_models, row_counts, with_inputs
 from funnelspark.plans.sales import dimensions, facts, marts
-from funnelspark.plans.sales.staging import STAGING, create_staging_view, staged
+from funnelspark.plans.sales.staging import STAGING, staged, staged_with_view
 from funnelspark.sources.raw import Sources
 from funnelspark.sources.table import Warehouse
 
@@ -26,7 +26,7 @@ def sales_models(
     first_year: int = marts.FIRST_YEAR,
 ) -> list[Model]:
     """The nineteen models of the sales warehouse, each listed after those it reads."""
-    stage = create_staging_view if create_views else staged
+    stage = staged_with_view if create_views else staged
     view = partial(Model, layer="staging", materialized="view")
     table = partial(Model, layer="intermediate")
 

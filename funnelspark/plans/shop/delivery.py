@@ -24,10 +24,10 @@ def delivery_star_build(
 ) -> DataFrame:
     """Build the star of shipment entries by product, address, date and carrier; return its fact.
 
-    Stores `dim_carrier`, `dim_address` with its `dim_prefecture`, the shared `dim_shop_products` and
-    `dim_date`, and then `fact_deliveries`. That has one row per shipment entry, shipped or not, and
-    is returned with the category, place and carrier looked up. An unknown order, product or address
-    leaves nulls. Running the job again completes a build that failed or was stopped.
+    Stores `dim_carrier`, `dim_address` with its `dim_prefecture`, the shared `dim_shop_products`
+    and `dim_date`, and then `fact_deliveries`. That has one row per shipment entry, shipped or not,
+    and is returned with the category, place and carrier looked up. An unknown order, product or
+    address leaves nulls. Running the job again completes a build that failed or was stopped.
     """
     sources = Sources(spark, source_dir)
     orders, shipments = order_export(sources), shipment_export(sources)

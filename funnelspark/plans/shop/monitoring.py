@@ -80,7 +80,8 @@ def run_monitors(
     )
     run_id = uuid.uuid4().hex
     run = {"run_id": F.lit(run_id), "checked_at": wall_clock(clock())}
-    schemas = {own.model: dict(models[own.model].dtypes) for own in monitors if own.kind == "schema"}
+    watched = (own.model for own in monitors if own.kind == "schema")
+    schemas = {name: dict(models[name].dtypes) for name in watched}
     append(history, reduce(DataFrame.union, findings).withColumns(run), schemas=known | schemas)
     return history.read().where(F.col("run_id") == run_id).drop(*run)
 
@@ -89,7 +90,8 @@ def _findings(monitor: Monitor, rows: DataFrame, known: Mapping[str, str] | None
     if monitor.kind == "schema":
         now = dict(rows.dtypes)
         changed = len({name for name, _ in now.items() ^ (known or now).items()})
-        return literal_table(rows.sparkSession, [(None, changed, None, changed > 0)], FINDING_SCHEMA)
+        finding = (None, changed, None, changed > 0)
+        return literal_table(rows.sparkSession, [finding], FINDING_SCHEMA)
     times = rows.select(F.col(monitor.time_column).cast("timestamp_ntz").alias("moment"))
     if monitor.kind == "volume":
         days = volume_anomalies(times, "moment", monitor.sensitivity, monitor.baseline_days)

@@ -85,7 +85,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def write_scratch(rows: DataFrame) -> str:
-    """Write `rows` as Parquet to a new shared folder, which is removed when the application ends."""
+    """Write `rows` as Parquet to a new shared folder, removed when the application ends."""
     spark = rows.sparkSession
     path = scratch_dir(spark, "rows")
     rows.write.parquet(path, mode="errorifexists")

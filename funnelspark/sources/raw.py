@@ -35,12 +35,13 @@ class Sources:
         """A query for the source's rows under its declared schema, to define views by.
 
         A DataFrame keeps the files that it first found, whereas this looks for them each time it is
-        used. SQL can't declare the schema of a path, so each column is cast to its type. A name that
-        no file has falls back to the null that is aliased to it further left.
+        used. SQL can't declare the schema of a path, so each column is cast to its type. A name
+        that no file has falls back to the null that is aliased to it further left.
         """
         schema, path = SOURCE_SCHEMAS[name], self.path(name).replace("`", "``")
         nulls = ", ".join(f"NULL AS {column}" for column in schema.names)
-        typed = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) _{f.name}" for f in schema)
+        types = {field.name: field.dataType.simpleString() for field in schema}
+        typed = ", ".join(f"CAST({column} AS {kind}) _{column}" for column, kind in types.items())
         named = ", ".join(f"_{column} AS {column}" for column in schema.names)
         files = f"parquet.`{path}` WITH ('mergeSchema' = 'true')"
         return f"SELECT {named} FROM (SELECT {nulls}, {typed} FROM {files})"

@@ -41,6 +41,7 @@ def test_year_over_year_per_member(spark, tmp_path):
         )
     ]
     sources = write_sources(tmp_path, opportunity_events=events, branches=[("b", "West", None)])
+    unnamed = ("region", "channel", "service")
     assert_is(
         star.yoy_by_dimension(spark, sources),
         "dimension string, member string, year_month string, deals_cur long, deals_prev long,"
@@ -49,7 +50,7 @@ def test_year_over_year_per_member(spark, tmp_path):
         [
             ("branch", "West", "2024-01", 1, 1, 1, 1, 101, 80, 26.3),
             ("branch", None, "2024-01", 1, None, 0, None, 0, 0, None),
-            *((d, None, "2024-01", 2, 1, 1, 1, 101, 80, 26.3) for d in ("region", "channel", "service")),
+            *((d, None, "2024-01", 2, 1, 1, 1, 101, 80, 26.3) for d in unnamed),
         ],
     )
 
@@ -90,10 +91,11 @@ def test_transitions_between_neighbouring_events(spark, tmp_path):
 
 
 def test_members_who_leave_and_return(spark, tmp_path):
-    changes = [("a", "I", 1), ("a", "D", 3), ("a", "I", 4), ("b", "I", 3), ("c", "U", 4), ("c", "D", 2)]
+    changes = [("a", "I", 1), ("a", "D", 3), ("a", "I", 4), ("b", "I", 3)]
+    changes += [("c", "U", 4), ("c", "D", 2)]
     rows = [
-        {"change_seq": n, "customer_id": key, "change_type": kind, "updated_at": JAN.replace(day=day)}
-        for n, (key, kind, day) in enumerate(changes)
+        {"change_seq": n, "customer_id": key, "change_type": kind, "updated_at": JAN.replace(day=d)}
+        for n, (key, kind, d) in enumerate(changes)
     ]
     days = member_count_snapshot(spark, write_sources(tmp_path, shop_customers=rows))
     assert_is(
@@ -134,7 +136,8 @@ def test_what_increments_miss_and_a_refresh_repairs(spark, tmp_path, warehouse_d
         f" rows_removed long, amount_before {TOTAL}, amount_after {TOTAL}",
         [(model, "2024-01", 1, 1, 1, 1, 10, 16), (model, "2024-03", 1, 1, 0, 0, 7, 7)],
     )
-    deliver(tmp_path, "shop_orders", [change(5, 3, "next", APR, 1, APR), change(6, 3, "old", FEB, 1, APR)])
+    later = [change(5, 3, "next", APR, 1, APR), change(6, 3, "old", FEB, 1, APR)]
+    deliver(tmp_path, "shop_orders", later)
     continued = orders.daily_customer_orders_incremental(spark, sources, warehouse_dir)
     assert sorted(row.total_sales for row in continued.collect()) == [1, 7, 16]
 
@@ -180,7 +183,8 @@ def test_a_late_change_makes_an_idle_one_open_a_version(spark, tmp_path, warehou
     def priced(sequence, price, moment):
         return {"change_seq": sequence, "product_id": "p", "price": price, "updated_at": moment}
 
-    sources = write_sources(tmp_path, shop_products=[priced(1, 5, JAN), priced(3, 5, MAR), priced(5, 8, MAY)])
+    on_time = [priced(1, 5, JAN), priced(3, 5, MAR), priced(5, 8, MAY)]
+    sources = write_sources(tmp_path, shop_products=on_time)
     assert stream_product_history(spark, sources, warehouse_dir).count() == 2
     deliver(tmp_path, "shop_products", [priced(2, 6, FEB), priced(4, 8, APR), priced(6, 9, None)])
     assert_is(
@@ -198,13 +202,14 @@ def test_a_late_change_makes_an_idle_one_open_a_version(spark, tmp_path, warehou
 
 def test_deliveries_with_and_without_a_known_order(spark, tmp_path):
     entries = packed(ENTRIES, 2, product_ids="p,q", shipped_dates="2024-03-01,NULL")
+    blank = packed(ENTRIES, 1)
     order = {"address_id": "a", "prefecture_code": "29", "city": "Nara", "order_date": "2024-02-28"}
     sources = write_sources(
         tmp_path,
         packed_orders=[{"order_id": "o", **order}],
         packed_shipments=[
             {"shipment_id": "1", "order_id": "o", "carrier": "Van", **entries},
-            {"shipment_id": "2", "order_id": "x", "created_date": "2024-01-05", **packed(ENTRIES, 1)},
+            {"shipment_id": "2", "order_id": "x", "created_date": "2024-01-05", **blank},
         ],
         shop_products=[{"change_seq": 1, "product_id": "p", "category_id": "k"}],
         master_codes=[{"list_name": "shop_category", "code_id": "k", "code_name": "Pens"}],
@@ -212,9 +217,10 @@ def test_deliveries_with_and_without_a_known_order(spark, tmp_path):
     place = ("a", "PREF001", "Nara", 1, "Van", 20240228, None)
     assert_is(
         delivery_star_build(spark, sources),
-        "shipment_id string, entry_no int, order_id string, product_id string, category_name string,"
-        " address_id string, prefecture_id string, city string, carrier_key long, carrier string,"
-        " order_date_key long, created_date_key long, shipped_date_key long, days_to_ship int",
+        "shipment_id string, entry_no int, order_id string, product_id string,"
+        " category_name string, address_id string, prefecture_id string, city string,"
+        " carrier_key long, carrier string, order_date_key long, created_date_key long,"
+        " shipped_date_key long, days_to_ship int",
         [
             ("1", 1, "o", "p", "Pens", *place, 20240301, 2),
             ("1", 2, "o", "q", None, *place, None, None),

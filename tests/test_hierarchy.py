@@ -29,7 +29,7 @@ def tangle():
     return [(pick(ids), pick(ids)) for _ in range(75)]
 
 
-@pytest.mark.parametrize("links", [forest_with_cycles(), tangle()], ids=["cycles", "several parents"])
+@pytest.mark.parametrize("links", [forest_with_cycles(), tangle()], ids=["cycles", "forks"])
 def test_each_member_counts_once_by_the_shortest_way(spark, links):
     amounts = {n: n * n for n in range(0, 200, 2)}
     measures = frame(spark, "id int, amount int", amounts.items())

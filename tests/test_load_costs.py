@@ -25,12 +25,9 @@ JOBS = {
 }
 
 
-def changes(key, load, numbers):
-    shared = {"load_no": load, "city": f"city {load}", "price": load}
-    return [
-        {key: f"K{n}", "change_seq": load * 10**6 + n, "updated_at": datetime(2024, load, 1), **shared}
-        for n in numbers
-    ]
+def changes(key, load, keys):
+    values = {"city": f"city {load}", "price": load, "updated_at": datetime(2024, load, 1)}
+    return [{key: f"K{n}", "change_seq": load * 10**6 + n, "load_no": load} | values for n in keys]
 
 
 def rows_on_storage(folder):

@@ -73,9 +73,10 @@ def test_a_reversed_backfill_fails(spark, empty_dir, warehouse_dir):
         (BatchSize.YEAR, datetime(2024, 1, 1), datetime(2025, 1, 1)),
     ],
 )
-def test_batches_follow_the_calendar_and_not_the_sessions_zone(spark, table, size, start, following):
+def test_batches_ignore_the_sessions_zone(spark, table, size, start, following):
     skipped_hour = datetime(2024, 3, 10, 2, 30)
-    load_missing_batches(table, frame(spark, "at timestamp_ntz", [(skipped_hour,)]), "at", size, 0, NOW)
+    rows = frame(spark, "at timestamp_ntz", [(skipped_hour,)])
+    load_missing_batches(table, rows, "at", size, 0, NOW)
     assert bag(table.read()) == bag([(skipped_hour, start)])
     assert microbatch.start_of_recent_batches(table, size, 0) == start
     assert size.shifted(skipped_hour, 1) == following

@@ -30,7 +30,8 @@ def test_a_warehouse_keeps_its_prefecture_through_a_renaming_and_a_new_code(
     stored = Warehouse(spark, warehouse_dir).schema("order_export")
 
     def place_of_warehouse():
-        joined = stored.read("warehouse").drop("name").join(stored.read("prefecture"), "prefecture_id")
+        warehouses = stored.read("warehouse").drop("name")
+        joined = warehouses.join(stored.read("prefecture"), "prefecture_id")
         return bag(joined.select("prefecture_id", "code", "name"))
 
     orders = [order_to("1", "13", "Tokyo"), order_to("2", "13", "Tokio")]
@@ -103,7 +104,8 @@ def test_views_have_the_declared_schema_and_show_later_files(spark, tmp_path):
 
     # The address is made up for the test.
     deliver(tmp_path, "crm_customers", [{"customer_id": "c2", "email": "Jo@Mail.example"}])
-    for view, email in (("stg_customers", "jo@mail.example"), ("customers_masked", "***@Mail.example")):
+    emails = {"stg_customers": "jo@mail.example", "customers_masked": "***@Mail.example"}
+    for view, email in emails.items():
         shown = spark.table(view).select("customer_id", "email")
         assert bag(shown) == bag([("c1", None), ("c2", email)])
 

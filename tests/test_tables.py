@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelspark.errors import TableError
-from funnelspark.operators.incremental import append, merge
+from funnelspark.operators.incremental import merge
 from funnelspark.plans.loads import housekeeping, rehearsals
 from funnelspark.sources.table import Table, Warehouse
 from tests.support import bag, frame
@@ -65,9 +65,11 @@ def test_obsolete_folders_are_those_that_the_table_no_longer_reads(spark, table)
 
 def test_compaction_keeps_rows_and_progress(spark, table):
     for batch in range(3):
-        merge(table, spark.range(batch, 4, numPartitions=4).withColumn("n", F.lit(batch)), ["id"], batch=batch)
+        rows = spark.range(batch, 4, numPartitions=4).withColumn("n", F.lit(batch))
+        merge(table, rows, ["id"], batch=batch)
 
-    assert bag(housekeeping.compact_table(spark, table.path)) == bag([(0, 0), (1, 1), (2, 2), (3, 2)])
+    compacted = housekeeping.compact_table(spark, table.path)
+    assert bag(compacted) == bag([(0, 0), (1, 1), (2, 2), (3, 2)])
     assert len(table.read().inputFiles()) == 1
     assert table.last_batch() == 2
 
@@ -76,7 +78,8 @@ def test_retention_keeps_the_limit_nulls_and_untouched_partitions(spark, table):
     now, future = datetime(2025, 7, 1), datetime(2030, 1, 1)
     limit, too_old = datetime(2025, 4, 2), datetime(2025, 4, 1, 23, 59, 59, 999_999)
     kept = [(limit, "mixed"), (limit, "mixed"), (None, "mixed"), (future, "recent")]
-    table.replace(frame(spark, "updated_at timestamp_ntz, part string", [*kept, (too_old, "mixed")]), "part")
+    rows = frame(spark, "updated_at timestamp_ntz, part string", [*kept, (too_old, "mixed")])
+    table.replace(rows, "part")
     mixed, recent = table.content().folders
 
     assert bag(housekeeping.clean_table(spark, table.path, days_to_keep=90, now=now)) == bag(kept)
@@ -90,7 +93,8 @@ def test_retention_keeps_the_limit_nulls_and_untouched_partitions(spark, table):
 
 def test_retention_revives_no_replaced_row(spark, table):
     for year in (2030, 2000):
-        merge(table, frame(spark, "id int, updated_at timestamp_ntz", [(1, datetime(year, 1, 1))]), ["id"])
+        rows = frame(spark, "id int, updated_at timestamp_ntz", [(1, datetime(year, 1, 1))])
+        merge(table, rows, ["id"])
     assert housekeeping.clean_table(spark, table.path, now=datetime(2025, 7, 1)).count() == 0
 
 
