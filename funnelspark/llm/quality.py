@@ -57,7 +57,7 @@ class Profile:
 LABELLERS: dict[str, tuple[int, Callable[[Profile], np.ndarray]]] = {
     "fluent": (1, lambda p: (p.function_words > 0.1) & (p.distinct_pairs > 0.6)),
     "sentences": (1, lambda p: (p.sentence_ends > 0.02) & (p.plain > 0.85) & (p.repeats < 0.1)),
-    "varied": (1, lambda p: (p.most_used < 0.15) & (p.noisy < 0.05) & (p.capitals < 0.2)),
+    "varied": (1, lambda p: (p.most_used + p.repeats < 0.2) & (p.noisy + p.capitals < 0.1)),
     "too_short": (-1, lambda p: p.tokens < 5),
     "shouting": (-1, lambda p: (p.capitals > 0.3) & (p.tokens >= 5)),
     "symbols": (-1, lambda p: p.noisy > 0.15),
@@ -78,7 +78,9 @@ class QualityModel:
     weights: np.ndarray
 
 
-def fit_quality_model(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> QualityModel:
+def fit_quality_model(
+    docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS
+) -> QualityModel:
     """Estimate the labellers' accuracies from their votes on all documents, then train the scorer.
 
     The scorer is a logistic regression on hashed tokens and pairs of token shapes. It learns the
@@ -86,7 +88,7 @@ def fit_quality_model(docs: DataFrame, training_documents: int = TRAINING_DOCUME
     the labellers keep their expected accuracy and all weights are 0.
     """
     texts = docs.select("text")
-    voted = annotate(texts, "votes array<int>", lambda batch: [_Tokens(batch).votes()], keep_text=False)
+    voted = annotate(texts, "votes array<int>", _votes, keep_text=False)
     patterns = voted.groupBy("votes").count().toArrow()
     expected = np.full(len(LABELLERS), EXPECTED_ACCURACY)
     accuracies = estimate_accuracies(_vote_matrix(patterns), patterns["count"].to_numpy(), expected)
@@ -121,6 +123,10 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     return annotate(docs, "quality_score double, keep boolean", score)
 
 
+def _votes(texts: pa.Array) -> list:
+    return [_Tokens(texts).votes()]
+
+
 def _examples(texts: pa.Array) -> list:
     tokens = _Tokens(texts)
     features = tokens.features()
