@@ -4,8 +4,8 @@
 
 The last two are learnt from the rows being identified, by summing what their texts alone suggest.
 A host's prior is smoothed towards its domain's, that towards its address suffix's, and that towards
-the whole corpus. Each level leaves out the rows of the next, and the host leaves out the row itself,
-so no text counts twice.
+the whole corpus. Each level leaves out the rows of the next, and the host leaves out the row
+itself, so no text counts twice.
 """
 
 from collections.abc import Sequence
@@ -70,9 +70,8 @@ def identify_languages(
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("host", "declared")),
         "text",
     )
-    scored = annotate(
-        packed, "scores array<double>", lambda texts: [model.log_likelihoods(texts)], keep_text=False
-    )
+    field = "scores array<double>"
+    scored = annotate(packed, field, lambda texts: [model.log_likelihoods(texts)], keep_text=False)
     scored = materialize(scored.withColumn("own", _softmax(F.col("scores"))).drop("scores"))
     contexts = _contexts(scored, len(model.languages) + 1)
     fused = lookup(scored, contexts, ["host", "declared"]).select(

@@ -88,9 +88,8 @@ def near_duplicate_groups(
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     sketches = materialize(_sketch(docs, similarity))
     linkable = sketches.where("n_shingles > 0 AND id IS NOT NULL")
-    distinct = materialize(
-        linkable.groupBy("digest", "signature").agg(F.min("id").alias("id"), F.count("*").alias("n"))
-    )
+    equal_sets = linkable.groupBy("digest", "signature")
+    distinct = materialize(equal_sets.agg(F.min("id").alias("id"), F.count("*").alias("n")))
     originals = distinct.where("n > 1").select("digest", F.col("id").alias("other"))
     copies = lookup(linkable.select("id", "digest"), originals, ["digest"], "inner").drop("digest")
 
@@ -185,7 +184,9 @@ def _verify_pairs(
         yield batch.select(["id", "other"]).filter(linked)
 
 
-def _tiles(members: DataFrame, known: DataFrame, contents: DataFrame, block_bytes: int) -> DataFrame:
+def _tiles(
+    members: DataFrame, known: DataFrame, contents: DataFrame, block_bytes: int
+) -> DataFrame:
     """Lists of `members` in which any two of one `group` meet, unless known to be linked.
 
     `contents` has each `id` with the signature or text to bring along. A group is hashed into
@@ -271,7 +272,7 @@ def _plausible(similarity: Similarity, members: pa.StructArray, signed: np.ndarr
     return narrow
 
 
-def _spanning_links(trees: np.ndarray, start: int, partners: _Partners) -> Iterator[tuple[int, int]]:
+def _spanning_links(trees: np.ndarray, start: int, partners: _Partners) -> Iterator[tuple]:
     """Union-find over the rows from `start` on. Rows already in one tree aren't compared."""
     for at in range(len(trees) - 1):
         others = np.flatnonzero(trees[at + 1 :] != trees[at]) + (start + at + 1)

@@ -116,9 +116,10 @@ def _spans(text: Column, classifier: SpanClassifier, min_probability: float) ->
         return span["base"] | (1 / (1 + F.exp(-margin)) >= min_probability)
 
     def outermost(spans: Column, reaches: Column) -> Column:
-        return F.filter(
-            spans, lambda span, at: span["base"] | (at == 0) | (span["end"] > F.get(reaches, at - 1))
-        )
+        def stays(span: Column, at: Column) -> Column:
+            return span["base"] | (at == 0) | (span["end"] > F.get(reaches, at - 1))
+
+        return F.filter(spans, stays)
 
     def described(span: Column) -> Column:
         place = (span[name].alias(name) for name in ("start", "end", "base"))
@@ -172,7 +173,9 @@ def _with_evidence(match: Column) -> Column:
     checked = array_literal([own.check is not None for own in KINDS], "boolean")
     traits = F.array(
         F.least((F.length(text) / 10).cast("int"), F.lit(3)),
-        F.when(before.rlike(r"(^|\n|[.!?] )\z"), 0).when(before.rlike(r"[:=\"'] ?\z"), 1).otherwise(2),
+        F.when(before.rlike(r"(^|\n|[.!?] )\z"), 0)
+        .when(before.rlike(r"[:=\"'] ?\z"), 1)
+        .otherwise(2),
         F.when(after.rlike(r"^(\z|\n)"), 0).when(after.startswith(" "), 1).otherwise(2),
     )
 

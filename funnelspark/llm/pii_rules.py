@@ -136,7 +136,8 @@ KINDS = (
     ),
     Kind(
         "local_phone",
-        r"[(0-9](?<![\w.+(-].)(?:(?<=\()\d{2,5}\) ?|\d{2,4}[ ./-])\d{3,4}[ .-]\d{4}(?![\w-]|[ .]\d)",
+        r"[(0-9](?<![\w.+(-].)(?:(?<=\()\d{2,5}\) ?|\d{2,4}[ ./-])"
+        r"\d{3,4}[ .-]\d{4}(?![\w-]|[ .]\d)",
         format=Labeller(r"^\(\d{3}\) \d{3}-\d{4}$"),
         gazetteer=Labeller(against=r"^\(?0?(800|888)\D"),
         before=_cues(PHONE_CUES),

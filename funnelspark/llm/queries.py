@@ -27,7 +27,7 @@ def read_corpus_table(spark: SparkSession, source_dir: str, name: str) -> DataFr
 
 
 def bm25_search(
-    spark: SparkSession, source_dir: str, k: int = 10, query_spacing: int = 50
+    spark: SparkSession, source_dir: str, *, k: int = 10, query_spacing: int = 50
 ) -> DataFrame:
     """The k best matches in the corpus for each document whose id `query_spacing` divides.
 
@@ -38,7 +38,7 @@ def bm25_search(
     return bm25_top_k(docs, queries.select(F.col("doc_id").alias("query_id"), "text"), k)
 
 
-def ring_shards(spark: SparkSession, source_dir: str, shards: int = 24) -> DataFrame:
+def ring_shards(spark: SparkSession, source_dir: str, *, shards: int = 24) -> DataFrame:
     """A manifest of the sharded corpus: each document's size, checksum, shard and slot.
 
     The `law` that holds is 'rows': the shards' counts are at most one apart. As a shard's load
@@ -84,7 +84,7 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def retrieval_packing(
-    spark: SparkSession, source_dir: str, tokenizer_file: str | None = None
+    spark: SparkSession, source_dir: str, *, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with a checksum."""
     pieces = pack_by_retrieval(read_corpus_table(spark, source_dir, "documents"), tokenizer_file)
@@ -109,7 +109,9 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def warc_round_trip(spark: SparkSession, source_dir: str, archive_dir: str | None = None) -> DataFrame:
+def warc_round_trip(
+    spark: SparkSession, source_dir: str, *, archive_dir: str | None = None
+) -> DataFrame:
     """Archive all pages, look each address up in the index, and describe the records read back.
 
     Without `archive_dir`, the archive goes to a new folder in shared storage.
@@ -141,7 +143,7 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
         parse_conversation(formatted).alias("turns"),
         F.array_join(loss_texts(formatted, spans), "").alias("trained"),
     )
-    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"]))
+    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     return read_back.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

@@ -72,7 +72,8 @@ def write_records(
                 payloads = batch["text"].cast(pa.large_binary()).to_pylist()
                 pages = zip(batch.drop_columns("text").to_pylist(), payloads, strict=True)
                 places = [writer.write(_record(page, payload, date)) for page, payload in pages]
-                yield pa.record_batch([batch["page_id"], batch["url"], *zip(*places)], schema=schema)
+                columns = [batch["page_id"], batch["url"], *zip(*places, strict=True)]
+                yield pa.record_batch(columns, schema=schema)
 
     resolved = lookup(pages, broadcast_if_fits(originals), ["content"])
     return materialize(resolved.drop("content").mapInArrow(write, CAPTURE_SCHEMA))

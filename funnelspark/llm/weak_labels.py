@@ -30,8 +30,8 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, expected: np.ndar
     for _ in range(_MAX_ITERATIONS):
         positive = posteriors(votes, accuracies)
         right = (counts * positive) @ (votes > 0) + (counts * (1 - positive)) @ (votes < 0)
-        before = accuracies
-        accuracies = np.clip((right + PRIOR_VOTES * expected) / (cast + PRIOR_VOTES), *ACCURACY_RANGE)
+        estimated = (right + PRIOR_VOTES * expected) / (cast + PRIOR_VOTES)
+        before, accuracies = accuracies, estimated.clip(*ACCURACY_RANGE)
         if np.abs(accuracies - before).max() < _TOLERANCE:
             break
     return accuracies
@@ -61,7 +61,8 @@ class Features:
 
     def column_sums(self, factors: np.ndarray, width: int) -> np.ndarray:
         """The sum of the rows, each times its factor."""
-        return np.bincount(self.columns, np.repeat(factors, np.diff(self.offsets)) * self.values, width)
+        scaled = np.repeat(factors, np.diff(self.offsets)) * self.values
+        return np.bincount(self.columns, scaled, width)
 
 
 def fit_linear_scorer(
@@ -71,7 +72,8 @@ def fit_linear_scorer(
 
     def loss(weights: np.ndarray) -> float:
         margins = features.margins(weights)
-        return counts @ (np.logaddexp(0, margins) - targets * margins) + penalty / 2 * weights @ weights
+        misfit = counts @ (np.logaddexp(0, margins) - targets * margins)
+        return misfit + penalty / 2 * (weights @ weights)
 
     weights = np.zeros(width)
     current = loss(weights)

@@ -102,9 +102,8 @@ class WebArchive:
         if not self._is_complete():
             raise TableError(f"{self.path} holds no complete archive")
         ranges = requests.select(low.alias("low"), high.alias("high")).distinct().orderBy("low")
-        blocks = ranges.mapInArrow(
-            partial(_find_blocks, f"{self.path}/directory"), f"{_PLACE_SCHEMA}, low string, high string"
-        )
+        in_directory = partial(_find_blocks, f"{self.path}/directory")
+        blocks = ranges.mapInArrow(in_directory, f"{_PLACE_SCHEMA}, low string, high string")
         found = (
             blocks.repartition("file", "offset")
             .sortWithinPartitions("file", "offset")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame
 
-ODD_TEXTS = [None, "", " \t\n", "?!", "one", "Ünï çödé 😀 text with odd \x00 spaces "]
+ODD_TEXTS = [None, "", " \t\n", "?!", "one", "Ünï çödé 😀 text\u00a0with\u2028odd \x00 spaces "]
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

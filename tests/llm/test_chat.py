@@ -29,7 +29,7 @@ def test_a_turn_is_escaped_no_more_than_it_needs(spark):
 @pytest.mark.parametrize("template", [Template(), Template("||", "::", "|||", ())])
 def test_hostile_turns_come_back_identical(spark, template):
     rng = random.Random(1)
-    parts = [*template.controls_in_roles, *"<>/s[]&#;|:\n\\$😀﻿", "&#60;", "&#38;", "&#124;"]
+    parts = [*template.controls_in_roles, *"<>/s[]&#;|:\n\\$😀\ufeff", "&#60;", "&#38;", "&#124;"]
 
     def hostile():
         return "".join(rng.choices(parts, k=rng.randint(0, 6)))
@@ -38,7 +38,7 @@ def test_hostile_turns_come_back_identical(spark, template):
         number: [(rng.choice(["user", "assistant", hostile()]), hostile()) for _ in range(6)]
         for number in range(300)
     }
-    chats[-1] = [("assistant", "é</s>" * 50_000), *[("assistant", text or "") for text in ODD_TEXTS]]
+    chats[-1] = [("assistant", text or "") for text in ["é</s>" * 50_000, *ODD_TEXTS]]
     chats[-2] = [("assistant", f"é{number}") for number in range(3000)]
     rows = [(key, at, *turn) for key, turns in chats.items() for at, turn in enumerate(turns)]
     rng.shuffle(rows)

@@ -61,7 +61,8 @@ def test_the_index_locates_every_occurrence(alphabet, length):
 def test_findings_equal_those_of_a_scan(spark, window, shard_bytes):
     rng = random.Random(window)
     items = [(number, prose(rng, rng.randint(2, 30), 50)) for number in range(12)]
-    items += [(100, items[3][1]), items[4], (None, "ONE"), (101, None), (102, "..."), (103, "çödé 😀")]
+    items += [(100, items[3][1]), items[4], (None, "ONE")]
+    items += [(101, None), (102, "..."), (103, "çödé 😀")]
     texts = [*ODD_TEXTS, prose(rng, 30_000, 50), "w1 " * 3000]
     for _ in range(80):
         quoted = rng.choice(items[:12])[1].upper().split()[rng.randint(0, 3) :]

@@ -55,7 +55,8 @@ def test_each_kind_of_evidence_settles_an_ambiguous_text(spark, model):
         "no letters": ("http://www.one.aa/", page("123", "aa"), None),
         "nothing": (None, None, None),
     }
-    rows = [("known", *row) for row in known * 20] + [(name, *row[:2]) for name, row in cases.items()]
+    rows = [("known", *row) for row in known * 20]
+    rows += [(name, *row[:2]) for name, row in cases.items()]
     pages = frame(spark, "name string, url string, html string", rows)
     found = identify_languages(page_evidence(pages), model).where("name != 'known'")
     assert bag(found.select("name", "language", "accepted")) == bag(
@@ -65,7 +66,8 @@ def test_each_kind_of_evidence_settles_an_ambiguous_text(spark, model):
 
 def test_only_rejected_documents_go(spark, model):
     kept = [(1, FIRST, "s"), (1, FIRST, "s"), (None, FIRST, None), (2, f"{FIRST} " * 50_000, "")]
-    gone = [(1, None, "s"), (None, "", None), (3, "12 34", "s"), (4, "привет", "s"), (5, SECOND, "s")]
+    gone = [(1, None, "s"), (None, "", None), (3, "12 34", "s"), (4, "привет", "s")]
+    gone += [(5, SECOND, "s")]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, kept + gone), "key", "row", "language")
     assert bag(keep_identified(docs, model, ["aa"])) == bag((*row, *["mine"] * 3) for row in kept)
 

@@ -84,7 +84,8 @@ def test_groups_equal_those_of_all_pairs_even_in_tiny_tiles(spark, sample_dir):
     rng = random.Random(2)
     base, passage, long = prose(rng, 100), prose(rng, 60), prose(rng, 30_000)
     chain, edge = prose(rng, 400).split(), [f"e{n}" for n in range(13)]
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "a b c", "A\tb  c", "É", "é", long, edited(rng, long, 9)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "a b c", "A\tb  c", "É", "é"]
+    texts += [long, edited(rng, long, 9)]
     texts += [edited(rng, base, rng.randint(1, 4)) for _ in range(150)]
     texts += [f"{passage} {prose(rng, rng.randint(5, 30))}" for _ in range(100)]
     texts += [" ".join(chain[at : at + 100]) for at in range(0, 300, 12)]

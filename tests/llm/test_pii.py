@@ -14,7 +14,7 @@ from tests.support import bag
 
 REDACTIONS = {
     "Write to jo.doe@mail.example.com today.": "Write to <EMAIL> today.",
-    "😀 10.1.2.3﻿ and 4111 1111 1111 1111": "😀 <IP>﻿ and <CARD>",
+    "😀 10.1.2.3\ufeff and 4111 1111 1111 1111": "😀 <IP>\ufeff and <CARD>",
     "Call +1 (202) 555-0143 now": "Call <PHONE> now",
     "root@192.0.2.1 overlaps": "<EMAIL> overlaps",
     "phone: 202-555-0143.": "phone: <LOCAL_PHONE>.",

@@ -27,7 +27,8 @@ def test_accuracies_are_recovered_without_the_truth():
     rng, accuracies = np.random.default_rng(1), np.array([0.95, 0.85, 0.7, 0.6, 0.8])
     truth = rng.choice([-1, 1], (50_000, 1), p=[0.2, 0.8])
     votes = np.where(rng.random((50_000, 5)) < accuracies, truth, -truth)
-    patterns, counts = np.unique(votes * (rng.random(votes.shape) < 0.6), axis=0, return_counts=True)
+    votes *= rng.random(votes.shape) < 0.6
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
     estimated = estimate_accuracies(patterns, counts, np.full(5, 0.75))
     assert estimated == pytest.approx(accuracies, abs=0.015)
 
