@@ -34,6 +34,7 @@ _LEVELS = ("suffix", "domain", "host")
 _NOT_CONTENT = (
     r"(?is)<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
 )
+_ADDRESS = r"(?<!\S)(?=\S*?(?:@|://))\S++"
 _DECLARATION = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
 
 
@@ -57,8 +58,9 @@ def identify_languages(
     """Replace each row's `text` by its `language`, the `confidence` in that, and `accepted`.
 
     Rows also have a `host` and a `declared` language; where either is null, it gives no evidence.
-    The language is null if the text has no letters (confidence 0) or fits none that the model
-    knows. A row is accepted if it has a language with at least `min_confidence`.
+    Neither do e-mail and web addresses in the text. The language is null if the text has no other
+    letters (confidence 0) or fits none that the model knows. A row is accepted if it has a language
+    with at least `min_confidence`.
 
     Texts are read once and whole, and aren't shuffled. Of equally likely languages, the first in
     the alphabet wins. Repeated rows count separately and get equal results. No rows give no rows.
@@ -68,7 +70,7 @@ def identify_languages(
     packed = rows.select(
         F.struct(*(f"`{name}`" for name in others)).alias("row"),
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("host", "declared")),
-        "text",
+        _without_addresses(F.col("text")).alias("text"),
     )
     field = "scores array<double>"
     scored = annotate(packed, field, lambda texts: [model.log_likelihoods(texts)], keep_text=False)
@@ -104,6 +106,11 @@ def keep_identified(
     return lookup(rows, broadcast_if_fits(rejected), ["key"], "anti").select("row.*")
 
 
+def _without_addresses(text: Column) -> Column:
+    has_any = text.contains("@") | text.contains("://")
+    return F.when(has_any, F.regexp_replace(text, _ADDRESS, "")).otherwise(text)
+
+
 def _contexts(scored: DataFrame, classes: int) -> DataFrame:
     """Per host and declaration, the expected rows of each language `in_corpus`, `in_host` etc."""
     total = F.array(*(F.coalesce(F.sum(F.col("own")[at]), F.lit(0.0)) for at in range(classes)))
