@@ -10,24 +10,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from funnelspark.llm.arrays import slices_within
+from funnelspark.llm.arrays import offsets_of
 
 BATCH_BYTES = 4 * 2**20
+MIN_ROW_BYTES = 256
 
 
 def batches_within(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Regroup rows into batches with up to `limit` bytes of `text`; a longer text stands alone.
 
-    Each row counts as at least 256 bytes, which also bounds the number of rows.
+    Each row counts as at least `MIN_ROW_BYTES`, which also bounds the number of rows.
     """
-    waiting = []
+    waiting, waiting_bytes = [], 0
     for batch in batches:
-        rows = pa.concat_batches([*waiting, batch]) if waiting else batch
-        sizes = np.maximum(pc.binary_length(rows["text"]).fill_null(0).to_numpy(), 256)
-        parts = [rows[part] for part in slices_within(sizes, limit)]
-        yield from parts[:-1]
-        waiting = parts[-1:]
-    yield from waiting
+        sizes = np.maximum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), MIN_ROW_BYTES)
+        offsets, start = offsets_of(sizes), 0
+        while start < len(batch):
+            stop = np.searchsorted(offsets, offsets[start] + limit - waiting_bytes, "right") - 1
+            stop = max(int(stop), start if waiting else start + 1)
+            waiting.append(batch[start:stop])
+            waiting_bytes, start = waiting_bytes + offsets[stop] - offsets[start], stop
+            if start < len(batch):
+                yield _joined(waiting)
+                waiting, waiting_bytes = [], 0
+    if waiting:
+        yield _joined(waiting)
 
 
 def annotate(
@@ -63,3 +70,9 @@ def training_sample(rows: DataFrame, size: int) -> DataFrame:
     draw = F.xxhash64(*rows.columns)
     drawn = rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < size)
     return drawn.distinct().orderBy(draw).limit(size)
+
+
+def _joined(parts: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+    # Arrow would otherwise hold on to the peak memory of the batch before.
+    pa.default_memory_pool().release_unused()
+    return parts[0] if len(parts) == 1 else pa.concat_batches(parts)

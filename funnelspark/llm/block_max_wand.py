@@ -12,8 +12,6 @@ Numpy charges by the call, so cursors advance by a block and not by a document,
 stop in a block are handled together.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 
 from funnelspark.llm.arrays import (
@@ -24,7 +22,7 @@ from funnelspark.llm.arrays import (
     slices_within,
     starts_run,
 )
-from funnelspark.llm.bm25 import InvertedIndex
+from funnelspark.llm.bm25 import InvertedIndex, Queries
 
 BLOCK_DOCS = 64
 # Scores are rounded to this many decimals, so that ties don't depend on the order of a sum.
@@ -34,25 +32,6 @@ _ROUNDING_MARGIN = 2 * 10.0**-SCORE_DECIMALS
 _PIECES_PER_PASS = 1_000_000
 
 
-@dataclass(frozen=True)
-class Queries:
-    """Query `i` has the distinct `terms` and their `weights` from `offsets[i]` to `offsets[i + 1]`.
-
-    Its `floors[i]` is a score that k documents elsewhere are known to reach, or 0.
-    """
-
-    offsets: np.ndarray
-    terms: np.ndarray
-    weights: np.ndarray
-    floors: np.ndarray
-
-    def part(self, rows: slice) -> "Queries":
-        """Some consecutive queries."""
-        offsets = self.offsets[rows.start : rows.stop + 1]
-        own = slice(offsets[0], offsets[-1])
-        return Queries(offsets - offsets[0], self.terms[own], self.weights[own], self.floors[rows])
-
-
 class BlockMaxWand:
     """Searches an index. `blocks_scored` counts the blocks that queries could not skip."""
 
@@ -72,13 +51,16 @@ class BlockMaxWand:
         self._piece_count = np.diff(self._first_piece)
         self.blocks_scored = 0
 
-    def top(self, queries: Queries, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query number, document id and score of each query's best k matches from its floor up."""
+    def top(self, queries: Queries, floors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """Query number, document id and score of each query's best k matches from its floor up.
+
+        A floor is a score that k documents elsewhere are known to reach, or 0.
+        """
         fixed_cost = len(self._long_maxima) + self._blocks + self._block_docs + k
         costs = row_sums(self._piece_count[queries.terms], queries.offsets) + fixed_cost
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         for rows in slices_within(costs, _PIECES_PER_PASS):
-            if candidates := self._traverse(queries.part(rows), k):
+            if candidates := self._traverse(queries[rows], floors[rows], k):
                 query, doc, score = map(np.concatenate, zip(*candidates, strict=True))
                 doc_id, score = self._doc_ids[doc], score.round(SCORE_DECIMALS)
                 order = np.lexsort((doc_id, -score, query))
@@ -87,22 +69,20 @@ class BlockMaxWand:
                 found.append((query[best] + rows.start, doc_id[best], score[best]))
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
-    def _traverse(self, queries: Queries, k: int) -> list[tuple[np.ndarray, ...]]:
+    def _traverse(self, queries: Queries, floors: np.ndarray, k: int) -> list[tuple]:
         """Block by block, the queries, documents and scores that reached the threshold."""
-        index, count = self._index, len(queries.floors)
-        owners, rows = owners_of(queries.offsets), index.long_row[queries.terms]
-        long_weights = np.zeros((count, len(index.long_lists)))
-        long_weights[owners[rows >= 0], rows[rows >= 0]] = queries.weights[rows >= 0]
+        index, count, owners = self._index, len(queries), owners_of(queries.offsets)
+        long_weights = index.long_weights(queries)
         long_bounds = long_weights @ self._long_maxima
 
         piece_counts = self._piece_count[queries.terms]
         pieces = ranges(self._first_piece[queries.terms], piece_counts)
         blocks = self._piece_block[pieces]
         by_block = np.argsort(blocks, kind="stable")
-        pieces, cursors = pieces[by_block], np.repeat(np.arange(len(rows)), piece_counts)[by_block]
+        pieces, cursors = pieces[by_block], np.repeat(np.arange(len(owners)), piece_counts)[by_block]
         block_offsets = offsets_of(np.bincount(blocks, minlength=self._blocks))
 
-        best = np.repeat(queries.floors[:, None], k, axis=1)
+        best = np.repeat(floors[:, None], k, axis=1)
         candidates = []
         for block in range(self._blocks):
             thresholds = np.maximum(best[:, 0] - _ROUNDING_MARGIN, np.finfo(float).tiny)

@@ -1,18 +1,21 @@
 """BM25 weights, and the inverted index that a task builds over one shard of documents."""
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from funnelspark.llm.arrays import count_pairs, offsets_of, ranges
+from funnelspark.llm.arrays import count_pairs, offsets_of, owners_of, ranges
 from funnelspark.llm.words import NON_ALPHANUMERIC, Words, split_words
 
 K1 = 1.2
 B = 0.75
 # A posting list with this share of a shard's documents is cheaper to use as a dense row.
 LONG_LIST_SHARE = 1 / 32
+MAX_DENSE_ROWS = 2048
 
 
 def split_terms(texts: pa.Array) -> Words:
@@ -25,6 +28,23 @@ def inverse_frequency(frequency: Column, documents: int) -> Column:
     return F.log1p((documents - frequency + 0.5) / (frequency + 0.5))
 
 
+@dataclass(frozen=True)
+class Queries:
+    """Query `i` has the distinct `terms` and `weights` from `offsets[i]` to `offsets[i + 1]`."""
+
+    offsets: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    def __getitem__(self, rows: slice) -> "Queries":
+        offsets = self.offsets[rows.start : rows.stop + 1]
+        own = slice(offsets[0], offsets[-1])
+        return Queries(offsets - offsets[0], self.terms[own], self.weights[own])
+
+
 class InvertedIndex:
     """For each term, the documents that hold it and its impact in each.
 
@@ -43,7 +63,8 @@ class InvertedIndex:
         impacts = counts * (K1 + 1) / (counts + damping[docs])
 
         list_sizes = np.bincount(terms, minlength=len(words.vocabulary))
-        is_long = list_sizes > max(self.size * LONG_LIST_SHARE, 2)
+        left_sparse = np.sort(list_sizes)[:-MAX_DENSE_ROWS].max(initial=2)
+        is_long = list_sizes > max(self.size * LONG_LIST_SHARE, left_sparse)
         in_long = np.repeat(is_long, list_sizes)
         self.long_row = np.where(is_long, np.cumsum(is_long) - 1, -1)
         self.long_lists = np.zeros((is_long.sum(), self.size))
@@ -51,11 +72,17 @@ class InvertedIndex:
         self.offsets = offsets_of(list_sizes * ~is_long)
         self.docs, self.impacts = docs[~in_long], impacts[~in_long]
 
-    def scores(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The score of every document for one query."""
-        rows, starts = self.long_row[terms], self.offsets[terms]
-        is_long, sizes = rows >= 0, self.offsets[terms + 1] - starts
+    def long_weights(self, queries: Queries) -> np.ndarray:
+        """The weight that each query gives to each row of `long_lists`."""
+        rows = self.long_row[queries.terms]
+        weights = np.zeros((len(queries), len(self.long_lists)))
+        weights[owners_of(queries.offsets)[rows >= 0], rows[rows >= 0]] = queries.weights[rows >= 0]
+        return weights
+
+    def short_scores(self, query: Queries) -> np.ndarray:
+        """What the short lists add to each document's score for one query."""
+        starts = self.offsets[query.terms]
+        sizes = self.offsets[query.terms + 1] - starts
         postings = ranges(starts, sizes)
-        gains = self.impacts[postings] * np.repeat(weights, sizes)
-        from_long = weights[is_long] @ self.long_lists[rows[is_long]]
-        return from_long + np.bincount(self.docs[postings], gains, self.size)
+        gains = self.impacts[postings] * np.repeat(query.weights, sizes)
+        return np.bincount(self.docs[postings], gains, self.size)

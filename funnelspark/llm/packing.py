@@ -4,6 +4,7 @@ import math
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -12,15 +13,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelspark.llm.arrays import count_pairs, offsets_of, owners_of, ranges
-from funnelspark.llm.batches import batches_within
-from funnelspark.llm.bm25 import InvertedIndex, inverse_frequency, split_terms
+from funnelspark.llm.arrays import count_pairs, offsets_of, owners_of, ranges, slices_within
+from funnelspark.llm.batches import BATCH_BYTES, batches_within
+from funnelspark.llm.bm25 import InvertedIndex, Queries, inverse_frequency, split_terms
 from funnelspark.llm.tokens import BatchTokenizer
 from funnelspark.llm.words import Words
 
 SEQUENCE_TOKENS = 1024
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 SHARD_BYTES = 8 * 2**20
+SHARD_DOCUMENTS = 4096
+TOKENS_PER_OUTPUT_BATCH = 2**18
 # Terms share this many counters by their hash, which bounds the statistics that are broadcast.
 TERM_COUNTERS = 2**20
 # Partitions are merged until they average this many words, so that each offers enough neighbours.
@@ -41,6 +44,19 @@ class _Statistics:
     mean_length: float
 
 
+@dataclass(frozen=True)
+class _Shared:
+    """The broadcast. A worker keeps it between tasks, and with it the words already tokenized."""
+
+    definition: str
+    end_id: int
+    corpus: _Statistics
+
+    @cached_property
+    def tokenizer(self) -> BatchTokenizer:
+        return BatchTokenizer(self.definition)
+
+
 def pack_by_retrieval(
     docs: DataFrame,
     tokenizer_file: str | None = None,
@@ -50,11 +66,11 @@ def pack_by_retrieval(
 ) -> DataFrame:
     """Cut the documents' token ids, each followed by `end_id`, into the pieces of sequences.
 
-    Each task builds a BM25 index over `shard_bytes` of its documents at a time, weighted by the
-    statistics of the whole corpus. The document that opens a sequence is its seed, and the seed's
-    best unused neighbours in the shard fill the sequence. What doesn't fit of the last one opens
-    the next sequence and is its seed. So only the last sequence of a task needs padding, and no
-    text is shuffled.
+    Each task builds a BM25 index over a shard of its documents at a time, which has at most
+    `shard_bytes` and `SHARD_DOCUMENTS`. Terms are weighted by the statistics of the whole corpus.
+    The document that opens a sequence is its seed, and the seed's best unused neighbours in the
+    shard fill the sequence. What doesn't fit of the last one opens the next sequence and is its
+    seed. So only the last sequence of a task needs padding, and no text is shuffled.
 
     A piece has `doc_id`, `start` (the document's ids before it), `length`, `doc_tokens`,
     `sequence_id` (unique, with gaps), `offset` in the sequence, and `token_ids` as little-endian
@@ -69,21 +85,15 @@ def pack_by_retrieval(
     file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     statistics = _gather_statistics(docs)
-    shared = docs.sparkSession.sparkContext.broadcast((file.read_text("utf-8"), statistics))
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast(_Shared(file.read_text("utf-8"), end_id, statistics))
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        definition, corpus = shared.value
-        tokenizer, first_sequence, placed = None, TaskContext.get().partitionId() << 32, 0
-        for shard in batches_within(batches, shard_bytes):
-            tokenizer = tokenizer or BatchTokenizer(definition)
-            ids, offsets = tokenizer.encode(shard["text"])
-            ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
-            words = split_terms(shard["text"])
-            order = _retrieval_order(words, corpus, sizes, placed, sequence_tokens)
-            stream = ids[ranges(offsets_of(sizes)[order], sizes[order])]
-            doc_ids = shard["doc_id"].take(order)
-            yield _cut(stream, doc_ids, sizes[order], placed, first_sequence, sequence_tokens)
-            placed += len(stream)
+        first_sequence, placed = TaskContext.get().partitionId() << 32, 0
+        for shard in _shards(batches, shard_bytes):
+            for doc_ids, sizes, stream in _arranged(shard, shared.value, placed, sequence_tokens):
+                yield _cut(stream, doc_ids, sizes, placed, first_sequence, sequence_tokens)
+                placed += len(stream)
 
     tasks = max(1, math.ceil(statistics.words / MIN_TASK_WORDS))
     return docs.coalesce(tasks).mapInArrow(pack_partition, PIECE_SCHEMA)
@@ -121,7 +131,7 @@ def _gather_statistics(docs: DataFrame) -> _Statistics:
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     docs, uses = np.zeros(TERM_COUNTERS, np.int64), np.zeros(TERM_COUNTERS, np.int64)
-    for batch in batches_within(batches, SHARD_BYTES):
+    for batch in batches_within(batches, BATCH_BYTES):
         words = split_terms(batch["text"])
         _, counters, repeats = count_pairs(owners_of(words.offsets), _counters(words)[words.ids])
         np.add.at(docs, counters, 1)
@@ -134,6 +144,24 @@ def _counters(words: Words) -> np.ndarray:
     return (words.hashes() % TERM_COUNTERS).astype(np.int32)
 
 
+def _shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches_within(batches, shard_bytes):
+        for start in range(0, len(batch), SHARD_DOCUMENTS):
+            yield batch.slice(start, SHARD_DOCUMENTS)
+
+
+def _arranged(
+    shard: pa.RecordBatch, shared: _Shared, placed: int, window: int
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """The ids, token counts and tokens of a shard's documents in packing order, some at a time."""
+    ids, offsets = shared.tokenizer.encode(shard["text"])
+    ids, sizes = np.insert(ids, offsets[1:], shared.end_id), np.diff(offsets) + 1
+    order = _retrieval_order(split_terms(shard["text"]), shared.corpus, sizes, placed, window)
+    starts, sizes, doc_ids = offsets_of(sizes)[order], sizes[order], shard["doc_id"].take(order)
+    for part in slices_within(sizes, TOKENS_PER_OUTPUT_BATCH):
+        yield doc_ids[part], sizes[part], ids[ranges(starts[part], sizes[part])]
+
+
 def _retrieval_order(
     words: Words, corpus: _Statistics, sizes: np.ndarray, placed: int, window: int
 ) -> np.ndarray:
@@ -141,14 +169,15 @@ def _retrieval_order(
     index = InvertedIndex(words, corpus.mean_length)
     rows, terms, repeats = words.counts()
     weights = repeats * corpus.term_weights[_counters(words)][terms]
-    offsets = np.searchsorted(rows, np.arange(index.size + 1))
+    queries = Queries(np.searchsorted(rows, np.arange(index.size + 1)), terms, weights)
+    # Most documents become a seed, and the long lists are far cheaper to read for all at once.
+    long_scores = index.long_weights(queries).astype("f4") @ index.long_lists.astype("f4")
 
     order, used, seed = [], np.zeros(index.size), None
     scores = used.copy()
     for _ in range(index.size):
         if seed is not None:
-            own = slice(offsets[seed], offsets[seed + 1])
-            scores = index.scores(terms[own], weights[own]) + used
+            scores = long_scores[seed] + index.short_scores(queries[seed : seed + 1]) + used
         doc = int(scores.argmax())
         scores[doc] = used[doc] = -np.inf
         start, placed = placed, placed + sizes[doc]

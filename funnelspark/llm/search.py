@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from funnelspark.llm.arrays import offsets_of, row_sums
 from funnelspark.llm.batches import BATCH_BYTES, batches_within
-from funnelspark.llm.block_max_wand import BlockMaxWand, Queries
-from funnelspark.llm.bm25 import InvertedIndex, inverse_frequency, split_terms
+from funnelspark.llm.block_max_wand import BlockMaxWand
+from funnelspark.llm.bm25 import InvertedIndex, Queries, inverse_frequency, split_terms
 from funnelspark.llm.storage import read_blocks, share
 from funnelspark.llm.words import Words
 from funnelspark.operators.joins import lookup
@@ -104,7 +104,8 @@ def _search(
         index = InvertedIndex(words, mean_length, np.argsort(order))
         wand = BlockMaxWand(index, shard["doc_id"].to_numpy()[order])
         for block in read_blocks(stored_queries, QUERIES_PER_BLOCK):
-            rows, doc_ids, scores = wand.top(_in_terms_of(words, block), k)
+            queries = _in_terms_of(words, block["terms"])
+            rows, doc_ids, scores = wand.top(queries, block["floor"].to_numpy(), k)
             columns = [block["query_id"].take(rows), doc_ids, scores]
             yield pa.record_batch(columns, ["query_id", "doc_id", "score"])
 
@@ -123,15 +124,13 @@ def _similar_together(words: Words) -> np.ndarray:
     return np.lexsort((-words.lengths(), most_used & 0xFFFFFFFF))
 
 
-def _in_terms_of(words: Words, block: pa.RecordBatch) -> Queries:
+def _in_terms_of(words: Words, stored: pa.ListArray) -> Queries:
     """Stored queries with a shard's term numbers, less the terms that the shard lacks."""
-    entries, offsets = block["terms"].flatten(), offsets_of(block["terms"].value_lengths().to_numpy())
-    terms = words.find(entries.field("term"))
+    spellings, weights = stored.flatten().flatten()
+    terms = words.find(spellings)
     known = terms >= 0
-    weights = entries.field("weight").to_numpy()[known]
-    return Queries(
-        offsets_of(row_sums(known, offsets)), terms[known], weights, block["floor"].to_numpy()
-    )
+    sizes = row_sums(known, offsets_of(stored.value_lengths().to_numpy()))
+    return Queries(offsets_of(sizes), terms[known], weights.to_numpy()[known])
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """Turning batches of texts into token ids with a tokenizer of the `tokenizers` library."""
 
+import os
+import string
 from itertools import chain
 
 import numpy as np
@@ -7,28 +9,37 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from funnelspark.llm.arrays import offsets_of, ranges, slices_within
-from funnelspark.llm.words import number_words, strings_between, text_bytes
+from funnelspark.llm.arrays import offsets_of, slices_within
+from funnelspark.llm.words import Words, number_words, strings_between, text_bytes
 
 _SPACE = ord(" ")
 # Whether a byte can be the last one of a white-space character.
 _MAY_END_WHITE_SPACE = np.isin(
     np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
 )
+_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_MAY_START_WORD = (_IS_PUNCTUATION | (np.arange(256) == _SPACE)).tobytes()
 _WORDS_PER_CALL = 64
-_BYTES_PER_CALL = 2**18
+_BYTES_PER_CALL = 2**16
+_REMEMBERED_BYTES = 32 * 2**20
 
 
 class BatchTokenizer:
     """Gives the ids of `Tokenizer.encode` without added special tokens.
 
     The string of a special token inside a text is ordinary text. A plain byte-level tokenizer never
-    joins a space to the visible character before it. Texts can then be cut at such spaces, and each
-    distinct word is encoded only once per batch, which is several times faster.
+    joins a space to the visible character before it, nor punctuation to a letter. Texts can then be
+    cut there, and each distinct word is encoded only once, which is several times faster. The words
+    met first, which include the frequent ones, are remembered for later batches.
     """
 
     def __init__(self, definition: str):
         """`definition` is the content of a tokenizer's JSON file."""
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
         tokenizer = self._tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
@@ -50,16 +61,23 @@ class BatchTokenizer:
         """The ids of all texts, and the offsets of the texts in them. Null is empty."""
         if self._token_bytes is None:
             return self._encode_each(texts.fill_null(""))
-        data, bounds = text_bytes(texts)
-        spaces = np.flatnonzero(data == _SPACE)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = _always_splits(data, spaces)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = number_words(data, cuts, np.searchsorted(cuts, bounds))
-        ids, offsets = self._encode_words(words.vocabulary)
-        sizes = np.diff(offsets)[words.ids]
-        return ids[ranges(offsets[words.ids], sizes)], offsets_of(sizes)[words.offsets]
+        words = _independent_words(texts)
+        encoded = self._encode_vocabulary(words).take(words.ids)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.offsets]
+
+    def _encode_vocabulary(self, words: Words) -> pa.LargeListArray:
+        found = words.find(self._known_words)
+        rows = np.full(len(words.vocabulary), -1)
+        rows[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(self._known_words) + np.arange(len(new))
+        new_words = words.vocabulary.take(new)
+        ids, offsets = self._encode_words(new_words)
+        all_words = pa.concat_arrays([self._known_words, new_words])
+        all_ids = pa.concat_arrays([self._known_ids, pa.LargeListArray.from_arrays(offsets, ids)])
+        if all_words.nbytes + all_ids.nbytes <= _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = all_words, all_ids
+        return all_ids.take(rows)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode runs of words as one text, and tell them apart by the bytes that tokens cover."""
@@ -80,6 +98,18 @@ class BatchTokenizer:
         return np.concatenate(ids), offsets_of(np.array(sizes, np.int64))
 
 
+def _independent_words(texts: pa.Array) -> Words:
+    data, bounds = text_bytes(texts)
+    marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(_MAY_START_WORD), bool))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[marks] = _always_splits(data, marks)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return number_words(data, cuts, np.searchsorted(cuts, bounds))
+
+
 def _always_splits(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """Whether each position holds a space that follows something other than white space."""
-    return (data[positions] == _SPACE) & ~_MAY_END_WHITE_SPACE[data[positions - 1]]
+    """Whether a token starts at each position, whatever else surrounds it and the byte before."""
+    own, before = data[positions], data[positions - 1]
+    is_first_space = (own == _SPACE) & ~_MAY_END_WHITE_SPACE[before]
+    return is_first_space | (_IS_PUNCTUATION[own] & _IS_LETTER[before])

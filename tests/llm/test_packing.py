@@ -32,10 +32,12 @@ def ids_of(row):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_batches_get_the_ids_of_the_plain_tokenizer(name):
     rng = random.Random(1)
-    parts = [*"    \n\t\r\x1c\x85  　aé😀1.'", "'s", "'ll", "the", "<|endoftext|>"]
+    parts = [*"    \n\t\r\x1c\x85\u00a0\u2003\u3000aé😀1.'", "'s", "'ll", "the", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(3000))]
-    ids, offsets = BatchTokenizer(definition(name)).encode(pa.array(texts))
-    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == plain_ids(texts, name)
+    tokenizer = BatchTokenizer(definition(name))
+    for batch in (texts[:2000], texts[1000:], texts[:2], texts[:50]):
+        ids, offsets = tokenizer.encode(pa.array(batch))
+        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == plain_ids(batch, name)
 
 
 @pytest.mark.parametrize("shard_bytes", [2**20, 4000])

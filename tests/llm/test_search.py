@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from funnelspark.llm.block_max_wand import BlockMaxWand, Queries
-from funnelspark.llm.bm25 import InvertedIndex, split_terms
+from funnelspark.llm.block_max_wand import BlockMaxWand
+from funnelspark.llm.bm25 import InvertedIndex, Queries, split_terms
 from funnelspark.llm.queries import bm25_search
 from funnelspark.llm.search import bm25_top_k
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns
@@ -72,9 +72,10 @@ def test_most_blocks_are_skipped_for_a_selective_query():
     words = split_terms(pa.array(texts))
     index = InvertedIndex(words, 50.0)
     wand = BlockMaxWand(index, np.arange(6400))
-    asked, weights = words.find(pa.array(["w1", "needle"])), np.array([0.1, 6.0])
-    _, found, _ = wand.top(Queries(np.array([0, 2]), asked, weights, np.zeros(1)), 1)
-    assert found.tolist() == [index.scores(asked, weights).argmax()]
+    query = Queries(np.array([0, 2]), words.find(pa.array(["w1", "needle"])), np.array([0.1, 6.0]))
+    _, found, _ = wand.top(query, np.zeros(1), 1)
+    all_scores = index.long_weights(query) @ index.long_lists + index.short_scores(query)
+    assert found.tolist() == [all_scores.argmax()]
     assert wand.blocks_scored <= 13
 
 
