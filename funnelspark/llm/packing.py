@@ -2,14 +2,12 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,28 +33,6 @@ PIECE_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
-class _Statistics:
-    """What BM25 needs to know of the whole corpus."""
-
-    term_weights: np.ndarray
-    words: int
-    mean_length: float
-
-
-@dataclass(frozen=True)
-class _Shared:
-    """The broadcast. A worker keeps it between tasks, and with it the words already tokenized."""
-
-    definition: str
-    end_id: int
-    corpus: _Statistics
-
-    @cached_property
-    def tokenizer(self) -> BatchTokenizer:
-        return BatchTokenizer(self.definition)
-
-
 def pack_by_retrieval(
     docs: DataFrame,
     tokenizer_file: str | None = None,
@@ -84,19 +60,35 @@ def pack_by_retrieval(
         raise ValueError("sequence_tokens must be positive")
     file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    statistics = _gather_statistics(docs)
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast(_Shared(file.read_text("utf-8"), end_id, statistics))
+    term_weights, words, mean_length = _gather_statistics(docs)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        SimpleNamespace(term_weights=term_weights, json=file.read_text("utf-8"), tokenizer=None)
+    )
+
+    def arranged(shard: pa.RecordBatch, placed: int) -> Iterator[tuple]:
+        """The ids, token counts and tokens of the documents in packing order, some at a time."""
+        # A worker keeps the broadcast between tasks, and with it the words already tokenized.
+        kept = shared.value
+        kept.tokenizer = kept.tokenizer or BatchTokenizer(kept.json)
+        ids, offsets = kept.tokenizer.encode(shard["text"])
+        ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+        scores_for = _searcher(split_terms(shard["text"]), kept.term_weights, mean_length)
+        order = _retrieval_order(scores_for, sizes, placed, sequence_tokens)
+        starts, sizes, doc_ids = offsets_of(sizes)[order], sizes[order], shard["doc_id"].take(order)
+        for part in slices_within(sizes, TOKENS_PER_OUTPUT_BATCH):
+            yield doc_ids[part], sizes[part], ids[ranges(starts[part], sizes[part])]
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_sequence, placed = TaskContext.get().partitionId() << 32, 0
+        placed = 0
         for shard in _shards(batches, shard_bytes):
-            for doc_ids, sizes, stream in _arranged(shard, shared.value, placed, sequence_tokens):
+            first_sequence = shard["partition"][0].as_py() << 32
+            for doc_ids, sizes, stream in arranged(shard, placed):
                 yield _cut(stream, doc_ids, sizes, placed, first_sequence, sequence_tokens)
                 placed += len(stream)
 
-    tasks = max(1, math.ceil(statistics.words / MIN_TASK_WORDS))
-    return docs.coalesce(tasks).mapInArrow(pack_partition, PIECE_SCHEMA)
+    merged = docs.coalesce(max(1, math.ceil(words / MIN_TASK_WORDS)))
+    numbered = merged.withColumn("partition", F.spark_partition_id())
+    return numbered.mapInArrow(pack_partition, PIECE_SCHEMA)
 
 
 def assemble_sequences(
@@ -118,7 +110,8 @@ def assemble_sequences(
     )
 
 
-def _gather_statistics(docs: DataFrame) -> _Statistics:
+def _gather_statistics(docs: DataFrame) -> tuple[np.ndarray, int, float]:
+    """The weight of each term counter, and the documents' total and mean length."""
     documents = docs.count()
     partial = docs.select("text").mapInArrow(_count_terms, "counter long, docs long, uses long")
     weight = inverse_frequency(F.sum("docs"), documents).alias("weight")
@@ -126,7 +119,7 @@ def _gather_statistics(docs: DataFrame) -> _Statistics:
     weights = np.zeros(TERM_COUNTERS, np.float32)
     weights[counters["counter"].to_numpy()] = counters["weight"].to_numpy()
     words = int(counters["uses"].to_numpy().sum())
-    return _Statistics(weights, words, words / documents if words else 1.0)
+    return weights, words, words / documents if words else 1.0
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,34 +143,28 @@ def _shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
             yield batch.slice(start, SHARD_DOCUMENTS)
 
 
-def _arranged(
-    shard: pa.RecordBatch, shared: _Shared, placed: int, window: int
-) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """The ids, token counts and tokens of a shard's documents in packing order, some at a time."""
-    ids, offsets = shared.tokenizer.encode(shard["text"])
-    ids, sizes = np.insert(ids, offsets[1:], shared.end_id), np.diff(offsets) + 1
-    order = _retrieval_order(split_terms(shard["text"]), shared.corpus, sizes, placed, window)
-    starts, sizes, doc_ids = offsets_of(sizes)[order], sizes[order], shard["doc_id"].take(order)
-    for part in slices_within(sizes, TOKENS_PER_OUTPUT_BATCH):
-        yield doc_ids[part], sizes[part], ids[ranges(starts[part], sizes[part])]
-
-
-def _retrieval_order(
-    words: Words, corpus: _Statistics, sizes: np.ndarray, placed: int, window: int
-) -> np.ndarray:
-    """The order in which a shard's documents follow the `placed` ids of earlier shards."""
-    index = InvertedIndex(words, corpus.mean_length)
+def _searcher(
+    words: Words, term_weights: np.ndarray, mean_length: float
+) -> Callable[[int], np.ndarray]:
+    """Index a shard. The result scores all its documents with any one of them as the query."""
+    index = InvertedIndex(words, mean_length)
     rows, terms, repeats = words.counts()
-    weights = repeats * corpus.term_weights[_counters(words)][terms]
+    weights = repeats * term_weights[_counters(words)][terms]
     queries = Queries(np.searchsorted(rows, np.arange(index.size + 1)), terms, weights)
     # Most documents become a seed, and the long lists are far cheaper to read for all at once.
     long_scores = index.long_weights(queries).astype("f4") @ index.long_lists.astype("f4")
+    return lambda seed: long_scores[seed] + index.short_scores(queries[seed : seed + 1])
 
-    order, used, seed = [], np.zeros(index.size), None
+
+def _retrieval_order(
+    scores_for: Callable[[int], np.ndarray], sizes: np.ndarray, placed: int, window: int
+) -> np.ndarray:
+    """The order in which a shard's documents follow the `placed` ids of earlier shards."""
+    order, used, seed = [], np.zeros(len(sizes)), None
     scores = used.copy()
-    for _ in range(index.size):
+    for _ in sizes:
         if seed is not None:
-            scores = long_scores[seed] + index.short_scores(queries[seed : seed + 1]) + used
+            scores = scores_for(seed) + used
         doc = int(scores.argmax())
         scores[doc] = used[doc] = -np.inf
         start, placed = placed, placed + sizes[doc]

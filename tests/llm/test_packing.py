@@ -73,8 +73,8 @@ def test_documents_on_one_topic_share_sequences(spark):
 
 def test_sequences_of_different_tasks_have_different_ids(spark, monkeypatch):
     monkeypatch.setattr("funnelspark.llm.packing.MIN_TASK_WORDS", 1)
-    pieces = pack_by_retrieval(documents(spark, enumerate("abcd")).repartition(2)).collect()
-    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == 4
+    pieces = pack_by_retrieval(documents(spark, enumerate("abcd")).repartition(2)).coalesce(1)
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces.collect()}) == 4
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
