@@ -12,107 +12,124 @@ Numpy charges by the call, so cursors advance by a block and not by a document,
 stop in a block are handled together.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 
-from funnelspark.llm.arrays import (
-    offsets_of,
-    owners_of,
-    ranges,
-    row_sums,
-    slices_within,
-    starts_run,
-)
-from funnelspark.llm.bm25 import InvertedIndex, Queries
+from funnelspark.llm.arrays import owners_of, ranges, slices_within, starts_run
+from funnelspark.llm.bm25 import InvertedIndex
 
 BLOCK_DOCS = 64
 # Scores are rounded to this many decimals, so that ties don't depend on the order of a sum.
 SCORE_DECIMALS = 6
+
 _ROUNDING_MARGIN = 2 * 10.0**-SCORE_DECIMALS
-# Bounds the memory of the queries that move together, counted in pieces of posting lists.
-_PIECES_PER_PASS = 1_000_000
+# More than a sum over all long lists can lose in single precision.
+_SINGLE_PRECISION_MARGIN = 1.001
+_PRODUCTS_AT_ONCE = 2**15
+_NOBODY = np.iinfo(np.int64).max
+
+
+@dataclass(frozen=True)
+class Cursors:
+    """From `offsets[i]` on stand the `queries` that have `terms[i]`, and their `weights`.
+
+    A term that the index lacks is -1.
+    """
+
+    terms: np.ndarray
+    offsets: np.ndarray
+    queries: np.ndarray
+    weights: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Block:
+    """Some consecutive documents, with the pieces of the short lists that lie among them."""
+
+    docs: slice
+    terms: np.ndarray
+    maxima: np.ndarray
+    posting_terms: np.ndarray
+    posting_docs: np.ndarray
+    impacts: np.ndarray
 
 
 class BlockMaxWand:
     """Searches an index. `blocks_scored` counts the blocks that queries could not skip."""
 
     def __init__(self, index: InvertedIndex, doc_ids: np.ndarray, block_docs: int = BLOCK_DOCS):
-        self._index, self._doc_ids, self._block_docs = index, doc_ids, block_docs
-        block_starts = np.arange(0, index.size, block_docs)
-        self._blocks = len(block_starts)
-        self._long_maxima = np.maximum.reduceat(index.long_lists, block_starts, axis=1)
-
-        # A piece is the part of a short list that lies in one block.
-        blocks = index.docs // block_docs
-        firsts = np.flatnonzero(starts_run(owners_of(index.offsets) * self._blocks + blocks))
-        self._piece_start, self._piece_size = firsts, np.diff(firsts, append=len(blocks))
-        self._piece_block = blocks[firsts].astype(np.min_scalar_type(self._blocks))
-        self._piece_maximum = np.maximum.reduceat(index.impacts, firsts)
-        self._first_piece = np.searchsorted(firsts, index.offsets)
-        self._piece_count = np.diff(self._first_piece)
-        self.blocks_scored = 0
-
-    def top(self, queries: Queries, floors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        self._index, self._doc_ids, self._blocks, self.blocks_scored = index, doc_ids, [], 0
+        starts = np.arange(0, index.size, block_docs)
+        self._long_maxima = np.maximum.reduceat(index.long_lists, starts, axis=1)
+        self._rough_lists = index.long_lists.astype(np.float32)
+
+        numbers = (index.docs // block_docs).astype(np.min_scalar_type(len(starts)))
+        by_block, all_terms = np.argsort(numbers, kind="stable"), owners_of(index.offsets)
+        ends = np.bincount(numbers, minlength=len(starts)).cumsum()
+        for start, own in zip(starts, np.split(by_block, ends[:-1]), strict=True):
+            terms, docs, impacts = all_terms[own], index.docs[own] - start, index.impacts[own]
+            firsts = np.flatnonzero(starts_run(terms))
+            maxima, span = np.maximum.reduceat(impacts, firsts), slice(start, start + block_docs)
+            self._blocks.append(_Block(span, terms[firsts], maxima, terms, docs, impacts))
+
+    def top(self, cursors: Cursors, floors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         """Query number, document id and score of each query's best k matches from its floor up.
 
         A floor is a score that k documents elsewhere are known to reach, or 0.
         """
-        fixed_cost = len(self._long_maxima) + self._blocks + self._block_docs + k
-        costs = row_sums(self._piece_count[queries.terms], queries.offsets) + fixed_cost
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for rows in slices_within(costs, _PIECES_PER_PASS):
-            if candidates := self._traverse(queries[rows], floors[rows], k):
-                query, doc, score = map(np.concatenate, zip(*candidates, strict=True))
-                doc_id, score = self._doc_ids[doc], score.round(SCORE_DECIMALS)
-                order = np.lexsort((doc_id, -score, query))
-                places = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-                best = order[places < k]
-                found.append((query[best] + rows.start, doc_id[best], score[best]))
-        return tuple(map(np.concatenate, zip(*found, strict=True)))
-
-    def _traverse(self, queries: Queries, floors: np.ndarray, k: int) -> list[tuple]:
-        """Block by block, the queries, documents and scores that reached the threshold."""
-        index, count, owners = self._index, len(queries), owners_of(queries.offsets)
-        long_weights = index.long_weights(queries)
-        long_bounds = long_weights @ self._long_maxima
-
-        piece_counts = self._piece_count[queries.terms]
-        pieces = ranges(self._first_piece[queries.terms], piece_counts)
-        blocks = self._piece_block[pieces]
-        by_block = np.argsort(blocks, kind="stable")
-        pieces, cursors = pieces[by_block], np.repeat(np.arange(len(owners)), piece_counts)[by_block]
-        block_offsets = offsets_of(np.bincount(blocks, minlength=self._blocks))
-
-        best = np.repeat(floors[:, None], k, axis=1)
-        candidates = []
-        for block in range(self._blocks):
-            thresholds = np.maximum(best[:, 0] - _ROUNDING_MARGIN, np.finfo(float).tiny)
-            here = slice(block_offsets[block], block_offsets[block + 1])
-            piece, query, weight = pieces[here], owners[cursors[here]], queries.weights[cursors[here]]
-            short_bounds = np.bincount(query, weight * self._piece_maximum[piece], count)
-            stops = short_bounds + long_bounds[:, block] >= thresholds
-            if not stops.any():
+        weights = _Weights(self._index, cursors, len(floors))
+        long_bounds, rough_weights = weights.long @ self._long_maxima, weights.long.astype("f4")
+        least = np.maximum(floors, 10.0**-SCORE_DECIMALS)
+        best, best_ids = np.repeat(least[:, None], k, axis=1), np.full((len(floors), k), _NOBODY)
+
+        for block, long_bound in zip(self._blocks, long_bounds.T, strict=True):
+            thresholds = np.maximum(best[:, -1] - _ROUNDING_MARGIN, np.finfo(float).tiny)
+            (short_bound,) = weights.times(block.terms, block.maxima, np.zeros_like(block.terms), 1)
+            stopping = np.flatnonzero(short_bound + long_bound >= thresholds)
+            if not len(stopping):
                 continue
 
-            read = np.flatnonzero(stops[query])
-            docs = slice(block * self._block_docs, min((block + 1) * self._block_docs, index.size))
-            partial = self._short_scores(docs, piece[read], query[read], weight[read], count)
-            pivoted = np.flatnonzero(partial.max(axis=1) + long_bounds[:, block] >= thresholds)
-            scores = partial[pivoted] + long_weights[pivoted] @ index.long_lists[:, docs]
+            ids = self._doc_ids[block.docs]
+            short = weights.times(block.posting_terms, block.impacts, block.posting_docs, len(ids))
+            pivoted = stopping[(short.max(axis=0) + long_bound >= thresholds)[stopping]]
             self.blocks_scored += len(pivoted)
-
-            improved = scores.max(axis=1) >= thresholds[pivoted]
-            winners, scores = pivoted[improved], scores[improved]
-            best[winners] = np.partition(np.hstack([best[winners], scores]), -k, axis=1)[:, -k:]
-            row, column = np.nonzero((scores > 0) & (scores >= best[winners, :1] - _ROUNDING_MARGIN))
-            candidates.append((winners[row], docs.start + column, scores[row, column]))
-        return candidates
-
-    def _short_scores(
-        self, docs: slice, pieces: np.ndarray, queries: np.ndarray, weights: np.ndarray, count: int
+            rough = rough_weights[pivoted] @ self._rough_lists[:, block.docs] + short.T[pivoted]
+            rows = pivoted[rough.max(axis=1) * _SINGLE_PRECISION_MARGIN >= thresholds[pivoted]]
+
+            exact = weights.long[rows] @ self._index.long_lists[:, block.docs] + short.T[rows]
+            scores = np.hstack([best[rows], exact.round(SCORE_DECIMALS)])
+            ids = np.hstack([best_ids[rows], np.broadcast_to(ids, exact.shape)])
+            kept = np.lexsort((ids, -scores))[:, :k]
+            best[rows], best_ids[rows] = (np.take_along_axis(x, kept, 1) for x in (scores, ids))
+        found = best_ids != _NOBODY
+        return np.nonzero(found)[0], best_ids[found], best[found]
+
+
+class _Weights:
+    """The weights of many queries: a matrix for the long lists, and by term for the others."""
+
+    def __init__(self, index: InvertedIndex, cursors: Cursors, count: int):
+        self._cursors, self._count = cursors, count
+        known = np.flatnonzero(cursors.terms >= 0)
+        self._starts, self._sizes = np.zeros((2, len(index.long_row)), np.int64)
+        self._starts[cursors.terms[known]] = cursors.offsets[known]
+        self._sizes[cursors.terms[known]] = np.diff(cursors.offsets)[known]
+
+        long_terms = np.flatnonzero(index.long_row >= 0)
+        own = ranges(self._starts[long_terms], self._sizes[long_terms])
+        rows = np.repeat(np.arange(len(long_terms)), self._sizes[long_terms])
+        self.long = np.zeros((count, len(long_terms)))
+        self.long[cursors.queries[own], rows] = cursors.weights[own]
+
+    def times(
+        self, terms: np.ndarray, values: np.ndarray, rows: np.ndarray, height: int
     ) -> np.ndarray:
-        """What the given pieces add to the score of each query for each document of a block."""
-        sizes, width = self._piece_size[pieces], docs.stop - docs.start
-        postings = ranges(self._piece_start[pieces], sizes)
-        cells = np.repeat(queries * width - docs.start, sizes) + self._index.docs[postings]
-        gains = np.repeat(weights, sizes) * self._index.impacts[postings]
-        return np.bincount(cells, gains, count * width).reshape(count, width)
+        """Per row and query, the sum of the row's values, each weighted for its term."""
+        sums, all_sizes = np.zeros(height * self._count), self._sizes[terms]
+        for part in slices_within(all_sizes, _PRODUCTS_AT_ONCE):
+            sizes = all_sizes[part]
+            own = ranges(self._starts[terms[part]], sizes)
+            cells = np.repeat(rows[part] * self._count, sizes) + self._cursors.queries[own]
+            np.add.at(sums, cells, np.repeat(values[part], sizes) * self._cursors.weights[own])
+        return sums.reshape(height, self._count)

@@ -1,5 +1,6 @@
 """Exact BM25 top-k search: block-max WAND per shard, merged under corpus-wide statistics."""
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -7,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelspark.llm.arrays import offsets_of, row_sums
+from funnelspark.llm.arrays import offsets_of, owners_of
 from funnelspark.llm.batches import BATCH_BYTES, batches_within
-from funnelspark.llm.block_max_wand import BlockMaxWand
-from funnelspark.llm.bm25 import InvertedIndex, Queries, inverse_frequency, split_terms
+from funnelspark.llm.block_max_wand import BlockMaxWand, Cursors
+from funnelspark.llm.bm25 import InvertedIndex, inverse_frequency, split_terms
 from funnelspark.llm.storage import read_blocks, share
 from funnelspark.llm.words import Words
 from funnelspark.operators.joins import lookup
@@ -18,8 +19,14 @@ from funnelspark.session import materialize
 
 SHARD_BYTES = 8 * 2**20
 QUERIES_PER_BLOCK = 2048
-# One document in so many is searched first, to give all other shards a threshold to start from.
-FIRST_WAVE = 8
+# Each wave brings the documents searched to this many times as many.
+WAVE_GROWTH = 8
+BYTES_PER_WORD = 6
+
+_QUERY_BLOCK = (
+    "ids array<long>, floors array<double>, terms array<string>, offsets array<long>,"
+    " queries array<int>, weights array<double>"
+)
 
 
 def bm25_top_k(
@@ -31,9 +38,10 @@ def bm25_top_k(
     the mean length of the whole corpus, count a term as often as the query has it, and are rounded
     to six decimals. Ties go to the smaller `doc_id`. A document that shares no term is no match.
 
-    Documents aren't shuffled: each task indexes `shard_bytes` of them at a time and streams the
-    queries from shared storage in blocks. The k-th scores of a first wave of documents are lower
-    bounds for the rest, so the number of candidates per query doesn't grow with the shards.
+    Each task indexes `shard_bytes` of documents at a time and streams the queries from shared
+    storage in blocks. The corpus is searched in growing waves, drawn by hash. The k-th scores so
+    far are thresholds for the next wave, so a query gets about `7 * k` candidates from a wave
+    however many shards it has. The last wave, seven eighths of the documents, isn't shuffled.
 
     A null or empty text has no terms, but counts as a document. Rows without an id are ignored.
     Repeated document rows count and rank separately. Query rows with one id are one query that has
@@ -44,20 +52,35 @@ def bm25_top_k(
         raise ValueError("k must be positive")
     docs = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset=["doc_id"])
     queries = queries.select(F.col("query_id").cast("long"), "text").dropna(subset=["query_id"])
-    weights, mean_length = _weigh_query_terms(docs, queries)
+    weights, words, mean_length = _weigh_query_terms(docs, queries)
+    shards = words * BYTES_PER_WORD / shard_bytes
+    blocks = math.ceil(weights.count() / QUERIES_PER_BLOCK)
+
+    best, bounded = None, weights.withColumn("floor", F.lit(0.0))
+    for wave in _waves(docs, shards):
+        found = _search(wave, bounded.repartition(max(blocks, 1)), mean_length, k, shard_bytes)
+        best = materialize(_ranked(found if best is None else found.union(best.drop("rank")), k))
+        floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
+        bounded = weights.join(floors, "query_id", "left").fillna(0.0, ["floor"])
+    return best
+
+
+def _waves(docs: DataFrame, shards: float) -> list[DataFrame]:
+    """Disjoint parts that make up the documents, the first of only a few shards."""
+    waves, draw, step = [], F.xxhash64("doc_id"), 1
+
+    def in_full_shards(wave: DataFrame) -> DataFrame:
+        return wave.repartition(math.ceil(shards / step)) if step > 1 else wave
 
-    in_first_wave = F.pmod(F.xxhash64("doc_id"), F.lit(FIRST_WAVE)) == 0
-    unbounded = weights.withColumn("floor", F.lit(0.0))
-    first = _search(docs.where(in_first_wave), unbounded, mean_length, k, shard_bytes)
-    first = materialize(_ranked(first, k))
-    floors = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-    bounded = weights.join(floors, "query_id", "left").fillna(0.0, ["floor"])
-    rest = _search(docs.where(~in_first_wave), bounded, mean_length, k, shard_bytes)
-    return _ranked(rest.unionByName(first.drop("rank")), k)
+    while shards / step >= WAVE_GROWTH / 2:
+        comes_earlier = draw % (step * WAVE_GROWTH) == 0
+        waves.append(in_full_shards(docs.where(~comes_earlier)))
+        docs, step = docs.where(comes_earlier), step * WAVE_GROWTH
+    return [in_full_shards(docs), *reversed(waves)]
 
 
-def _weigh_query_terms(docs: DataFrame, queries: DataFrame) -> tuple[DataFrame, float]:
-    """Each query's `terms` with their weights, and the mean length of the documents."""
+def _weigh_query_terms(docs: DataFrame, queries: DataFrame) -> tuple[DataFrame, int, float]:
+    """Each query's `terms` with their weights, and the documents' total and mean length."""
     partial = docs.select("text").mapInArrow(_count_terms, "term string, docs long, uses long")
     vocabulary = materialize(
         partial.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses"))
@@ -72,7 +95,7 @@ def _weigh_query_terms(docs: DataFrame, queries: DataFrame) -> tuple[DataFrame,
         .groupBy("query_id")
         .agg(F.collect_list(F.struct("term", weight.alias("weight"))).alias("terms"))
     )
-    return materialize(weights), length / documents if length else 1.0
+    return materialize(weights), length or 0, length / documents if length else 1.0
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,17 +119,18 @@ def _search(
     docs: DataFrame, queries: DataFrame, mean_length: float, k: int, shard_bytes: int
 ) -> DataFrame:
     """Each shard's best k matches for each query, from the query's `floor` up."""
-    stored_queries = share(queries)
+    stored_queries = share(queries.mapInArrow(_query_blocks, _QUERY_BLOCK))
 
     def search_shard(shard: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = split_terms(shard["text"])
         order = _similar_together(words)
         index = InvertedIndex(words, mean_length, np.argsort(order))
         wand = BlockMaxWand(index, shard["doc_id"].to_numpy()[order])
-        for block in read_blocks(stored_queries, QUERIES_PER_BLOCK):
-            queries = _in_terms_of(words, block["terms"])
-            rows, doc_ids, scores = wand.top(queries, block["floor"].to_numpy(), k)
-            columns = [block["query_id"].take(rows), doc_ids, scores]
+        for block in read_blocks(stored_queries, 1):
+            ids, floors, terms, *lists = (column.flatten() for column in block.columns)
+            cursors = Cursors(words.find(terms), *(values.to_numpy() for values in lists))
+            rows, doc_ids, scores = wand.top(cursors, floors.to_numpy(), k)
+            columns = [ids.take(rows), doc_ids, scores]
             yield pa.record_batch(columns, ["query_id", "doc_id", "score"])
 
     def search_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,13 +148,26 @@ def _similar_together(words: Words) -> np.ndarray:
     return np.lexsort((-words.lengths(), most_used & 0xFFFFFFFF))
 
 
-def _in_terms_of(words: Words, stored: pa.ListArray) -> Queries:
-    """Stored queries with a shard's term numbers, less the terms that the shard lacks."""
-    spellings, weights = stored.flatten().flatten()
-    terms = words.find(spellings)
-    known = terms >= 0
-    sizes = row_sums(known, offsets_of(stored.value_lengths().to_numpy()))
-    return Queries(offsets_of(sizes), terms[known], weights.to_numpy()[known])
+def _query_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per block of queries, arranged by term once for all the shards that will read it."""
+    for batch in batches:
+        for start in range(0, len(batch), QUERIES_PER_BLOCK):
+            block = batch.slice(start, QUERIES_PER_BLOCK)
+            spellings, weights = block["terms"].flatten().flatten()
+            terms = spellings.dictionary_encode()
+            by_term = np.argsort(terms.indices, kind="stable")
+            queries = owners_of(offsets_of(block["terms"].value_lengths().to_numpy()))
+            lists = {
+                "ids": block["query_id"],
+                "floors": block["floor"],
+                "terms": terms.dictionary,
+                "offsets": offsets_of(np.bincount(terms.indices)),
+                "queries": queries[by_term].astype(np.int32),
+                "weights": weights.take(by_term),
+            }
+            yield pa.record_batch(
+                {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in lists.items()}
+            )
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from funnelspark.llm.block_max_wand import BlockMaxWand
+from funnelspark.llm.block_max_wand import BlockMaxWand, Cursors
 from funnelspark.llm.bm25 import InvertedIndex, Queries, split_terms
 from funnelspark.llm.queries import bm25_search
 from funnelspark.llm.search import bm25_top_k
@@ -73,7 +73,8 @@ def test_most_blocks_are_skipped_for_a_selective_query():
     index = InvertedIndex(words, 50.0)
     wand = BlockMaxWand(index, np.arange(6400))
     query = Queries(np.array([0, 2]), words.find(pa.array(["w1", "needle"])), np.array([0.1, 6.0]))
-    _, found, _ = wand.top(query, np.zeros(1), 1)
+    cursors = Cursors(query.terms, np.arange(3), np.zeros(2, int), query.weights)
+    _, found, _ = wand.top(cursors, np.zeros(1), 1)
     all_scores = index.long_weights(query) @ index.long_lists + index.short_scores(query)
     assert found.tolist() == [all_scores.argmax()]
     assert wand.blocks_scored <= 13
