@@ -6,10 +6,11 @@ order. Posting lists are cut at the same document numbers, and each piece knows
 1. A query skips a block if the block maxima of its lists add up to less than its threshold.
 2. In another block, a document is a pivot if the short lists that hold it, together with the block
    maxima of the long lists, reach the threshold. This is the weak AND.
-3. Only where there is a pivot are the long lists read. Scores that reach the threshold raise it.
+3. Only queries with a pivot read the block's long lists, first in single precision. Scores that
+   may reach the threshold are then computed exactly, and raise it.
 
-Numpy charges by the call, so cursors advance by a block and not by a document, and all queries that
-stop in a block are handled together.
+Numpy charges by the call, so cursors advance by a block and not by a document, and all queries move
+together. If any of them stops in a block, its short lists are read once for all.
 """
 
 from dataclasses import dataclass
