@@ -21,5 +21,13 @@ class DataQualityError(JobError):
     """The data breaks a rule that the job depends on."""
 
 
+class GrownLoadError(DataQualityError):
+    """Rows were added to a load after the table at `path` had taken it in."""
+
+    def __init__(self, loads: list[str], path: str):
+        super().__init__(f"load {', '.join(loads)} has grown; {path} needs a full refresh")
+        self.path = path
+
+
 class BuildError(JobError):
     """At least one model of a build failed."""

@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from funnelspark.errors import DataQualityError
+from funnelspark.errors import GrownLoadError
 from funnelspark.operators.changes import ChangeFeed, Load, latest_per_key
 from funnelspark.operators.joins import lookup
 from funnelspark.operators.quality import require_unique
@@ -32,9 +32,7 @@ def pending_loads(feed: ChangeFeed, table: Table) -> list[Load]:
     done = [load for load in loads if last is not None and load.number <= last]
     sizes = done[-1].sizes if done and taken else {}
     if grown := [number for number, size in sizes.items() if size > taken.get(number, 0)]:
-        raise DataQualityError(
-            f"load {', '.join(grown)} has grown since {table.path} took it in; do a full refresh"
-        )
+        raise GrownLoadError(grown, table.path)
     pending = loads[len(done) :]
     return pending if pending or table.exists() else [Load(feed)]
 

@@ -1,10 +1,12 @@
 """The order feed under each incremental strategy: merge, append, delete and insert, batches."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelspark.errors import GrownLoadError
 from funnelspark.functions.dates import day_of, wall_clock
 from funnelspark.functions.measures import total
 from funnelspark.operators.changes import Load
@@ -73,9 +75,8 @@ def orders_full_refresh(
     Returns one row per order. `repair` is 'added' if the table lacked the order, 'changed' if it
     held other values, and else 'same'. The share of repairs tells how often a rebuild is due.
     """
-    warehouse_dir = Warehouse(spark, warehouse_dir).path
-    merged = orders_incremental_merge(spark, source_dir, warehouse_dir)
-    rebuilt = orders_incremental_merge(spark, source_dir, warehouse_dir, full_refresh=True)
+    warehouse = Warehouse(spark, warehouse_dir)
+    merged, rebuilt = before_and_after_refresh(orders_incremental_merge, source_dir, warehouse)
     values = F.struct(*MERGED_COLUMNS)
     before = F.col("before")
     repair = F.when(before.isNull(), "added").when(before != values, "changed").otherwise("same")
@@ -205,6 +206,18 @@ def orders_microbatch_merge(
     return table.read()
 
 
+def before_and_after_refresh(
+    job: Callable[..., DataFrame], source_dir: str, warehouse: Warehouse
+) -> tuple[DataFrame, DataFrame]:
+    """A job's table with as many loads as increments can bring, and then after a full refresh."""
+    spark = warehouse.spark
+    try:
+        before = job(spark, source_dir, warehouse.path)
+    except GrownLoadError as error:
+        before = Table(spark, error.path).read()
+    return before, job(spark, source_dir, warehouse.path, full_refresh=True)
+
+
 def _per_day_and_customer(orders: DataFrame) -> DataFrame:
     return orders.groupBy(day_of("order_date").alias("order_date"), "customer_id").agg(
         F.count("*").alias("order_count"),

@@ -41,8 +41,7 @@ def incremental_models_refresh(
 
     def refresh(name: str) -> DataFrame:
         job, amount = REFRESHABLE[name]
-        before = job(spark, source_dir, warehouse.path)
-        after = job(spark, source_dir, warehouse.path, full_refresh=True)
+        before, after = orders.before_and_after_refresh(job, source_dir, warehouse)
         return _monthly_changes(before, after, amount).select(F.lit(name).alias("model"), "*")
 
     runs = [Model(name, partial(refresh, name), materialized="view") for name in set(models)]

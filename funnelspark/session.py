@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,7 @@ STARTUP_SETTINGS = {
 }
 
 _tuned: WeakSet[SparkSession] = WeakSet()
+_scoped_folders: ContextVar[list] = ContextVar("scoped_folders")
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -90,10 +92,26 @@ def write_scratch(rows: DataFrame) -> str:
     path = scratch_dir(spark, "rows")
     rows.write.parquet(path, mode="errorifexists")
     written = spark._jvm.org.apache.hadoop.fs.Path(path)
-    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
+    files = written.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.deleteOnExit(written)
+    _scoped_folders.get([]).append((files, written))
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the folders that `write_scratch` makes within the block as soon as it ends."""
+    made = []
+    outer = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for files, folder in made:
+            files.cancelDeleteOnExit(folder)
+            files.delete(folder, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet, for wide rows of which each reader needs few columns."""
     return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows))

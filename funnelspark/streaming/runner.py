@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from funnelspark.session import scratch_scope
 from funnelspark.sources.raw import literal_table
 from funnelspark.sources.table import Table
 
@@ -21,10 +22,15 @@ def run_stream(
     of step. After a stop the last batch may come again, under the same number. If nothing has
     arrived yet, an empty batch without a number creates the table.
     """
+
+    def take_and_tidy(batch_rows: DataFrame, batch: int) -> None:
+        with scratch_scope():
+            take_batch(batch_rows, batch)
+
     writer = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{table.path}/stream")
-        .foreachBatch(take_batch)
+        .foreachBatch(take_and_tidy)
     )
     if every_seconds is None:
         writer = writer.trigger(availableNow=True)

@@ -9,7 +9,7 @@ import pytest
 from funnelspark.errors import DataQualityError
 from funnelspark.plans.exports import normal_forms
 from funnelspark.plans.exports.layouts import LINES
-from funnelspark.plans.loads import masters
+from funnelspark.plans.loads import masters, orders
 from funnelspark.plans.models import Model, build_models
 from funnelspark.plans.sales import access, staging
 from funnelspark.plans.shop import daily_run
@@ -34,8 +34,8 @@ def test_a_warehouse_keeps_its_prefecture_through_a_renaming_and_a_new_code(
         joined = warehouses.join(stored.read("prefecture"), "prefecture_id")
         return bag(joined.select("prefecture_id", "code", "name"))
 
-    orders = [order_to("1", "13", "Tokyo"), order_to("2", "13", "Tokio")]
-    sources = write_sources(tmp_path, packed_orders=orders)
+    exported = [order_to("1", "13", "Tokyo"), order_to("2", "13", "Tokio")]
+    sources = write_sources(tmp_path, packed_orders=exported)
     normal_forms.normalized_warehouses(spark, sources, warehouse_dir)
     assert place_of_warehouse() == bag([("PREF001", "13", "Tokio")])
 
@@ -70,6 +70,15 @@ def test_the_rest_of_a_load_fails_the_job_until_a_full_refresh(spark, tmp_path,
     assert job(spark, sources, warehouse_dir).count() == 2
 
 
+def test_the_recovery_job_takes_in_the_rest_of_a_load(spark, tmp_path, warehouse_dir):
+    first, rest = ([{"change_seq": n, "load_no": 1, "order_id": str(n)}] for n in (1, 2))
+    sources = write_sources(tmp_path, shop_orders=first)
+    orders.orders_incremental_merge(spark, sources, warehouse_dir)
+    deliver(tmp_path, "shop_orders", rest)
+    repairs = orders.orders_full_refresh(spark, sources, warehouse_dir).select("order_id", "repair")
+    assert bag(repairs) == bag([("1", "same"), ("2", "added")])
+
+
 def test_a_killed_run_leaves_its_start_in_the_audit_log(spark, odd_dir, warehouse_dir, monkeypatch):
     def killed(*_):
         raise SystemExit

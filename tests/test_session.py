@@ -1,11 +1,19 @@
 """Where intermediate results go, and whose settings win."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from funnelspark.errors import SettingsError
-from funnelspark.session import CHECKPOINT_SETTING, default_settings, materialize, shared_dir
+from funnelspark.session import (
+    CHECKPOINT_SETTING,
+    default_settings,
+    materialize,
+    scratch_scope,
+    shared_dir,
+    write_scratch,
+)
 from funnelspark.sources.table import Warehouse
 from tests.support import bag
 
@@ -23,6 +31,14 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, set
     assert all(str(tmp_path) in path for path in [*rows.inputFiles(), warehouse.path])
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    outside = write_scratch(spark.range(1))
+    with scratch_scope():
+        inside = write_scratch(spark.range(1))
+    exist = [Path(folder.removeprefix("file:")).exists() for folder in (outside, inside)]
+    assert exist == [True, False]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://master:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
