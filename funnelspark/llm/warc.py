@@ -100,9 +100,11 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                         records, size = [], 0
         yield pa.RecordBatch.from_pylist(records, schema)
 
+    # Left to choose, Spark would size the tasks by the entries and not by the far larger records.
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         captures.select("file", "offset", "length")
-        .repartition("file", F.floor(F.col("offset") / READ_STRETCH_BYTES))
+        .repartition(tasks, "file", F.floor(F.col("offset") / READ_STRETCH_BYTES))
         .sortWithinPartitions("file", "offset")
         .mapInArrow(read, RECORD_SCHEMA)
     )
