@@ -9,19 +9,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from funnelspark.llm.arrays import count_pairs, offsets_of, owners_of, ranges
-from funnelspark.llm.words import NON_ALPHANUMERIC, Words, split_words
+from funnelspark.llm.words import NON_ALPHANUMERIC, Words, cut_words, number_words
 
 K1 = 1.2
 B = 0.75
 # A posting list with this share of a shard's documents is cheaper to use as a dense row.
 LONG_LIST_SHARE = 1 / 32
 MAX_DENSE_ROWS = 2048
-MAX_DENSE_ROWS = 2048
 
 
 def split_terms(texts: pa.Array) -> Words:
     """Lower-cased runs of ASCII letters, digits and non-ASCII characters."""
-    return split_words(pc.utf8_lower(texts), NON_ALPHANUMERIC)
+    return number_words(*cut_terms(texts))
+
+
+def cut_terms(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The same terms as `cut_words` gives them."""
+    return cut_words(pc.utf8_lower(texts), NON_ALPHANUMERIC)
 
 
 def inverse_frequency(frequency: Column, documents: int) -> Column:

@@ -12,18 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.llm.arrays import count_pairs, offsets_of, owners_of, ranges, slices_within
-from funnelspark.llm.batches import BATCH_BYTES, batches_within
-from funnelspark.llm.bm25 import InvertedIndex, Queries, inverse_frequency, split_terms
+from funnelspark.llm.batches import batches_within
+from funnelspark.llm.bm25 import InvertedIndex, Queries, cut_terms, inverse_frequency, split_terms
 from funnelspark.llm.tokens import BatchTokenizer
-from funnelspark.llm.words import Words
+from funnelspark.llm.words import Words, rough_hashes, text_bytes
 
 SEQUENCE_TOKENS = 1024
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 SHARD_BYTES = 8 * 2**20
 SHARD_DOCUMENTS = 4096
+COUNTING_BATCH_BYTES = 2**18
 TOKENS_PER_OUTPUT_BATCH = 2**18
 # Terms share this many counters by their hash, which bounds the statistics that are broadcast.
 TERM_COUNTERS = 2**20
+_ALL = TERM_COUNTERS
 # Partitions are merged until they average this many words, so that each offers enough neighbours.
 MIN_TASK_WORDS = 250_000
 
@@ -113,28 +115,28 @@ def assemble_sequences(
 def _gather_statistics(docs: DataFrame) -> tuple[np.ndarray, int, float]:
     """The weight of each term counter, and the documents' total and mean length."""
     documents = docs.count()
-    partial = docs.select("text").mapInArrow(_count_terms, "counter long, docs long, uses long")
-    weight = inverse_frequency(F.sum("docs"), documents).alias("weight")
-    counters = partial.groupBy("counter").agg(weight, F.sum("uses").alias("uses")).toArrow()
-    weights = np.zeros(TERM_COUNTERS, np.float32)
-    weights[counters["counter"].to_numpy()] = counters["weight"].to_numpy()
-    words = int(counters["uses"].to_numpy().sum())
+    partial = docs.select("text").mapInArrow(_count_terms, "counter int, count long")
+    counters = partial.groupBy("counter").agg(F.sum("count").alias("count"))
+    counters = counters.withColumn("weight", inverse_frequency(F.col("count"), documents)).toArrow()
+    numbers, counts, found = (column.to_numpy() for column in counters.columns)
+    weights, words = np.zeros(TERM_COUNTERS + 1, np.float32), int(counts[numbers == _ALL].sum())
+    weights[numbers] = found
     return weights, words, words / documents if words else 1.0
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    docs, uses = np.zeros(TERM_COUNTERS, np.int64), np.zeros(TERM_COUNTERS, np.int64)
-    for batch in batches_within(batches, BATCH_BYTES):
-        words = split_terms(batch["text"])
-        _, counters, repeats = count_pairs(owners_of(words.offsets), _counters(words)[words.ids])
-        np.add.at(docs, counters, 1)
-        np.add.at(uses, counters, repeats)
-    used = np.flatnonzero(docs)
-    yield pa.record_batch([used, docs[used], uses[used]], ["counter", "docs", "uses"])
+    """The documents per term counter, and the number of all words in the extra counter `_ALL`."""
+    counts = np.zeros(TERM_COUNTERS + 1, np.int64)
+    for batch in batches_within(batches, COUNTING_BATCH_BYTES):
+        letters, cuts, offsets = cut_terms(batch["text"])
+        np.add.at(counts, count_pairs(owners_of(offsets), _counters(letters, cuts))[1], 1)
+        counts[_ALL] += offsets[-1]
+    used = np.flatnonzero(counts)
+    yield pa.record_batch([used.astype(np.int32), counts[used]], ["counter", "count"])
 
 
-def _counters(words: Words) -> np.ndarray:
-    return (words.hashes() % TERM_COUNTERS).astype(np.int32)
+def _counters(letters: bytes | np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    return (rough_hashes(letters, cuts) & (TERM_COUNTERS - 1)).astype(np.int32)
 
 
 def _shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -149,11 +151,17 @@ def _searcher(
     """Index a shard. The result scores all its documents with any one of them as the query."""
     index = InvertedIndex(words, mean_length)
     rows, terms, repeats = words.counts()
-    weights = repeats * term_weights[_counters(words)][terms]
-    queries = Queries(np.searchsorted(rows, np.arange(index.size + 1)), terms, weights)
+    weights = repeats * term_weights[_counters(*text_bytes(words.vocabulary))][terms]
+
+    def queries_of(chosen: np.ndarray) -> Queries:
+        own = np.flatnonzero(chosen[terms])
+        offsets = np.searchsorted(rows[own], np.arange(index.size + 1))
+        return Queries(offsets, terms[own], weights[own])
+
+    long, short = queries_of(index.long_row >= 0), queries_of(np.diff(index.offsets) > 1)
     # Most documents become a seed, and the long lists are far cheaper to read for all at once.
-    long_scores = index.long_weights(queries).astype("f4") @ index.long_lists.astype("f4")
-    return lambda seed: long_scores[seed] + index.short_scores(queries[seed : seed + 1])
+    long_scores = index.long_weights(long).astype("f4") @ index.long_lists.astype("f4")
+    return lambda seed: long_scores[seed] + index.short_scores(short[seed : seed + 1])
 
 
 def _retrieval_order(

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from funnelspark.llm.arrays import count_pairs, offsets_of, owners_of
+from funnelspark.llm.arrays import count_pairs, offsets_of, owners_of, scramble
 
 # Sets of separators. All are ASCII, so cutting at their bytes never cuts a character.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -43,6 +43,11 @@ class Words:
 
 def split_words(texts: pa.Array, separators: bytes) -> Words:
     """The longest runs of characters other than `separators`. A null text has none."""
+    return number_words(*cut_words(texts, separators))
+
+
+def cut_words(texts: pa.Array, separators: bytes) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The bytes of all words, the cuts between them, and the offsets of the texts among them."""
     data, bounds = text_bytes(texts)
     raw = data.tobytes()
     in_word = np.frombuffer(raw.translate(bytes(c not in separators for c in range(256))), bool)
@@ -52,7 +57,17 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
     starts = np.flatnonzero(in_word > continues[:-1])
     ends = np.flatnonzero(in_word > continues[1:]) + 1
     letters = raw.translate(None, separators)
-    return number_words(letters, offsets_of(ends - starts), np.searchsorted(starts, bounds))
+    return letters, offsets_of(ends - starts), np.searchsorted(starts, bounds)
+
+
+def rough_hashes(letters: bytes | np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Hash words by their length and their first and last eight bytes, without numbering them."""
+    eight_bytes = np.ndarray(len(letters) + 1, "<u8", bytes(letters) + bytes(8), strides=1)
+    lengths = np.diff(cuts).view(np.uint64)
+    surplus_bits = 64 - 8 * np.minimum(lengths, 8)
+    heads = eight_bytes[cuts[:-1]] << surplus_bits
+    tails = eight_bytes[np.maximum(cuts[:-1], cuts[1:] - 8)] << surplus_bits
+    return scramble(scramble(heads + lengths) + tails)
 
 
 def number_words(letters: bytes | np.ndarray, cuts: np.ndarray, offsets: np.ndarray) -> Words:
