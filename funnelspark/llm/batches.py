@@ -15,6 +15,18 @@ from funnelspark.llm.arrays import offsets_of
 BATCH_BYTES = 4 * 2**20
 MIN_ROW_BYTES = 256
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session send Python batches of about `BATCH_BYTES`, unless it has a size of its own.
+
+    Spark's default is many times that, and both sides hold several copies of a batch.
+    """
+    if rows.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_ARROW_BATCH_BYTES, BATCH_BYTES)
+    return rows
+
 
 def batches_within(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Regroup rows into batches with up to `limit` bytes of `text`; a longer text stands alone.
@@ -62,7 +74,7 @@ def annotate(
             derived = [pa.array(values, kind) for values, kind in columns]
             yield pa.record_batch([*(batch[index] for index in kept), *derived], names)
 
-    return rows.mapInArrow(annotated, schema)
+    return in_small_batches(rows).mapInArrow(annotated, schema)
 
 
 def training_sample(rows: DataFrame, size: int) -> DataFrame:

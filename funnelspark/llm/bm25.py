@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from funnelspark.llm.arrays import count_pairs, offsets_of, owners_of, ranges
-from funnelspark.llm.words import NON_ALPHANUMERIC, Words, cut_words, number_words
+from funnelspark.llm.words import NON_ALPHANUMERIC, Cuts, Words, cut_words, number_words
 
 K1 = 1.2
 B = 0.75
@@ -20,11 +20,11 @@ MAX_DENSE_ROWS = 2048
 
 def split_terms(texts: pa.Array) -> Words:
     """Lower-cased runs of ASCII letters, digits and non-ASCII characters."""
-    return number_words(*cut_terms(texts))
+    return number_words(texts, cut_terms)
 
 
-def cut_terms(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """The same terms as `cut_words` gives them."""
+def cut_terms(texts: pa.Array) -> Cuts:
+    """The same terms, not yet numbered."""
     return cut_words(pc.utf8_lower(texts), NON_ALPHANUMERIC)
 
 
@@ -58,7 +58,9 @@ class InvertedIndex:
     of term `t` is the row `long_row[t]` of `long_lists`, which has a column for every document.
     """
 
-    def __init__(self, words: Words, mean_length: float, numbers: np.ndarray | None = None):
+    def __init__(
+        self, words: Words, mean_length: float, numbers: np.ndarray | None = None, dtype: str = "f8"
+    ):
         """Index texts under the given `numbers`, which by default are their positions."""
         self.size = len(words.offsets) - 1
         numbers = np.arange(self.size) if numbers is None else numbers
@@ -72,7 +74,7 @@ class InvertedIndex:
         is_long = list_sizes > max(self.size * LONG_LIST_SHARE, left_sparse)
         in_long = np.repeat(is_long, list_sizes)
         self.long_row = np.where(is_long, np.cumsum(is_long) - 1, -1)
-        self.long_lists = np.zeros((is_long.sum(), self.size))
+        self.long_lists = np.zeros((is_long.sum(), self.size), dtype)
         self.long_lists[self.long_row[terms[in_long]], docs[in_long]] = impacts[in_long]
         self.offsets = offsets_of(list_sizes * ~is_long)
         self.docs, self.impacts = docs[~in_long], impacts[~in_long]
@@ -80,7 +82,7 @@ class InvertedIndex:
     def long_weights(self, queries: Queries) -> np.ndarray:
         """The weight that each query gives to each row of `long_lists`."""
         rows = self.long_row[queries.terms]
-        weights = np.zeros((len(queries), len(self.long_lists)))
+        weights = np.zeros((len(queries), len(self.long_lists)), self.long_lists.dtype)
         weights[owners_of(queries.offsets)[rows >= 0], rows[rows >= 0]] = queries.weights[rows >= 0]
         return weights
 

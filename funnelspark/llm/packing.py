@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.llm.arrays import count_pairs, offsets_of, owners_of, ranges, slices_within
-from funnelspark.llm.batches import batches_within
+from funnelspark.llm.batches import batches_within, in_small_batches
 from funnelspark.llm.bm25 import InvertedIndex, Queries, cut_terms, inverse_frequency, split_terms
 from funnelspark.llm.tokens import BatchTokenizer
 from funnelspark.llm.words import Words, rough_hashes, text_bytes
@@ -61,7 +61,7 @@ def pack_by_retrieval(
     if sequence_tokens < 1:
         raise ValueError("sequence_tokens must be positive")
     file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
     term_weights, words, mean_length = _gather_statistics(docs)
     shared = docs.sparkSession.sparkContext.broadcast(
         SimpleNamespace(term_weights=term_weights, json=file.read_text("utf-8"), tokenizer=None)
@@ -74,6 +74,7 @@ def pack_by_retrieval(
         kept.tokenizer = kept.tokenizer or BatchTokenizer(kept.json)
         ids, offsets = kept.tokenizer.encode(shard["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+        pa.default_memory_pool().release_unused()
         scores_for = _searcher(split_terms(shard["text"]), kept.term_weights, mean_length)
         order = _retrieval_order(scores_for, sizes, placed, sequence_tokens)
         starts, sizes, doc_ids = offsets_of(sizes)[order], sizes[order], shard["doc_id"].take(order)
@@ -149,7 +150,7 @@ def _searcher(
     words: Words, term_weights: np.ndarray, mean_length: float
 ) -> Callable[[int], np.ndarray]:
     """Index a shard. The result scores all its documents with any one of them as the query."""
-    index = InvertedIndex(words, mean_length)
+    index = InvertedIndex(words, mean_length, dtype="f4")
     rows, terms, repeats = words.counts()
     weights = repeats * term_weights[_counters(*text_bytes(words.vocabulary))][terms]
 
@@ -160,7 +161,7 @@ def _searcher(
 
     long, short = queries_of(index.long_row >= 0), queries_of(np.diff(index.offsets) > 1)
     # Most documents become a seed, and the long lists are far cheaper to read for all at once.
-    long_scores = index.long_weights(long).astype("f4") @ index.long_lists.astype("f4")
+    long_scores = index.long_weights(long) @ index.long_lists
     return lambda seed: long_scores[seed] + index.short_scores(short[seed : seed + 1])
 
 

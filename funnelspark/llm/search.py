@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelspark.llm.arrays import offsets_of, owners_of
-from funnelspark.llm.batches import BATCH_BYTES, batches_within
+from funnelspark.llm.batches import BATCH_BYTES, batches_within, in_small_batches
 from funnelspark.llm.block_max_wand import BlockMaxWand, Cursors
 from funnelspark.llm.bm25 import InvertedIndex, inverse_frequency, split_terms
 from funnelspark.llm.storage import read_blocks, share
@@ -50,7 +50,8 @@ def bm25_top_k(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    docs = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset=["doc_id"])
+    docs = in_small_batches(docs.dropna(subset="doc_id"))
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
     queries = queries.select(F.col("query_id").cast("long"), "text").dropna(subset=["query_id"])
     weights, words, mean_length = _weigh_query_terms(docs, queries)
     shards = words * BYTES_PER_WORD / shard_bytes

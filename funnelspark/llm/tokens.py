@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from funnelspark.llm.arrays import offsets_of, slices_within
-from funnelspark.llm.words import Words, number_words, strings_between, text_bytes
+from funnelspark.llm.words import Cuts, Words, number_words, strings_between, text_bytes
 
 _SPACE = ord(" ")
 # Whether a byte can be the last one of a white-space character.
@@ -61,7 +61,7 @@ class BatchTokenizer:
         """The ids of all texts, and the offsets of the texts in them. Null is empty."""
         if self._token_bytes is None:
             return self._encode_each(texts.fill_null(""))
-        words = _independent_words(texts)
+        words = number_words(texts, _cut_independent_words)
         encoded = self._encode_vocabulary(words).take(words.ids)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.offsets]
 
@@ -98,14 +98,14 @@ class BatchTokenizer:
         return np.concatenate(ids), offsets_of(np.array(sizes, np.int64))
 
 
-def _independent_words(texts: pa.Array) -> Words:
+def _cut_independent_words(texts: pa.Array) -> Cuts:
     data, bounds = text_bytes(texts)
     marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(_MAY_START_WORD), bool))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[marks] = _always_splits(data, marks)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    return number_words(data, cuts, np.searchsorted(cuts, bounds))
+    return data, cuts, np.searchsorted(cuts, bounds)
 
 
 def _always_splits(data: np.ndarray, positions: np.ndarray) -> np.ndarray:

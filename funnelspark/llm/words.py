@@ -1,5 +1,6 @@
 """Splitting a batch of texts into numbered words, without a Python object per word."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,13 +8,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from funnelspark.llm.arrays import count_pairs, offsets_of, owners_of, scramble
+from funnelspark.llm.arrays import count_pairs, offsets_of, owners_of, scramble, slices_within
 
 # Sets of separators. All are ASCII, so cutting at their bytes never cuts a character.
 WHITE_SPACE = b" \t\n\v\f\r"
 NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 NON_ALPHABETIC = bytes(code for code in range(128) if not chr(code).isalpha())
 
+# Cutting needs several arrays as long as its text, so a large batch is cut in parts.
+_BYTES_CUT_AT_ONCE = 2**18
+
+# The bytes of some texts' words, the cuts between the words, and the offsets of the texts.
+Cuts = tuple[bytes | np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Words:
@@ -43,11 +50,11 @@ class Words:
 
 def split_words(texts: pa.Array, separators: bytes) -> Words:
     """The longest runs of characters other than `separators`. A null text has none."""
-    return number_words(*cut_words(texts, separators))
+    return number_words(texts, lambda part: cut_words(part, separators))
 
 
-def cut_words(texts: pa.Array, separators: bytes) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """The bytes of all words, the cuts between them, and the offsets of the texts among them."""
+def cut_words(texts: pa.Array, separators: bytes) -> Cuts:
+    """The same words, not yet numbered."""
     data, bounds = text_bytes(texts)
     raw = data.tobytes()
     in_word = np.frombuffer(raw.translate(bytes(c not in separators for c in range(256))), bool)
@@ -70,10 +77,16 @@ def rough_hashes(letters: bytes | np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return scramble(scramble(heads + lengths) + tails)
 
 
-def number_words(letters: bytes | np.ndarray, cuts: np.ndarray, offsets: np.ndarray) -> Words:
-    """The words between neighbouring `cuts` of UTF-8 bytes, dealt to texts by `offsets`."""
-    encoded = strings_between(letters, cuts).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
+def number_words(texts: pa.Array, cut: Callable[[pa.Array], Cuts]) -> Words:
+    """The words that `cut` finds in one or more texts."""
+    spellings, lengths = [], []
+    for part in slices_within(pc.binary_length(texts).fill_null(0).to_numpy(), _BYTES_CUT_AT_ONCE):
+        letters, cuts, offsets = cut(texts[part])
+        spellings.append(strings_between(letters, cuts).cast(pa.string()))
+        lengths.append(np.diff(offsets))
+    encoded = pa.chunked_array(spellings).dictionary_encode().combine_chunks()
+    vocabulary = encoded.dictionary.cast(pa.large_string())
+    return Words(vocabulary, encoded.indices.to_numpy(), offsets_of(np.concatenate(lengths)))
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
