@@ -31,6 +31,7 @@ def snapshot(
     updated_at: str = "updated_at",
     check_columns: Sequence[str] | None = None,
     keys_are_unique: bool = False,
+    keys_among: DataFrame | None = None,
     **progress,
 ) -> None:
     """Record the state of a source in a stored history; fail if the source repeats a key.
@@ -38,7 +39,8 @@ def snapshot(
     With `check_columns`, a key gets a new version when one of them differs from its open version.
     Without, it gets one when `updated_at` has moved forward. The old version closes in the same
     commit. Keys missing from `source` are left alone, so it may hold just the rows that changed.
-    Rows without a key or a time are ignored.
+    Rows without a key or a time are ignored. `keys_among` has at least the source's keys, and
+    spares computing a costly source once more just for those.
     """
     if history.has_batch(progress.get("batch")):
         return
@@ -50,7 +52,7 @@ def snapshot(
     versions = states.withColumns({"version_no": F.lit(1), "valid_to": never})
     if history.exists():
         opened = current_versions(history.content().every_row())
-        opened = lookup(opened, states.select(key), [key], "semi")
+        opened = lookup(opened, (keys_among or states).select(key), [key], "semi")
         versions = _advance(opened, versions, key, check_columns)
     stored = _as_stored(versions, key, values)
     merge(history, stored, [key, "version_no"], keys_are_unique=True, **progress)

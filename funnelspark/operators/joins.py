@@ -3,10 +3,11 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from funnelspark.functions.columns import all_of
+from funnelspark.session import materialize
 
 # The memory that one broadcast table may take, and what its hash table needs besides the text.
 MAX_BROADCAST_BYTES = 160 * 2**20
@@ -64,12 +65,15 @@ def broadcast_if_fits(table: DataFrame) -> DataFrame:
     This is for joins whose other side holds whole documents, which are worth keeping out of a
     shuffle whatever threshold the session has for ordinary joins.
     """
-    return F.broadcast(table) if fits_broadcast(table) else table
+    size = table.agg(F.sum(_bytes_in_memory(table))).first()[0] or 0
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of text and numbers measures at most `MAX_BROADCAST_BYTES`."""
-    return (table.agg(F.sum(_bytes_in_memory(table))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+def stored_for_broadcast(rows: DataFrame) -> DataFrame | None:
+    """Compute rows of text and numbers once, marked for broadcast; None if they are too large."""
+    measured = Observation()
+    stored = materialize(rows.observe(measured, F.sum(_bytes_in_memory(rows)).alias("bytes")))
+    return F.broadcast(stored) if (measured.get["bytes"] or 0) <= MAX_BROADCAST_BYTES else None
 
 
 def _bytes_in_memory(rows: DataFrame) -> Column:

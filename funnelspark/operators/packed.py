@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from funnelspark.functions.columns import all_of
 from funnelspark.functions.decoding import decode_text, encode_value
-from funnelspark.operators.joins import fits_broadcast
+from funnelspark.operators.joins import stored_for_broadcast
 from funnelspark.operators.neighbours import ROWS_PER_SLICE, split_by_size
 from funnelspark.session import materialize
 
@@ -111,11 +111,11 @@ class PackedTable:
         if not self.drops_copies:
             return self.rows
         key = self.layout.key
-        repeated = materialize(self.rows.groupBy(key).count().where("count > 1").select(key))
-        if not fits_broadcast(repeated):
+        counts = self.rows.groupBy(key).count()
+        if (repeated := stored_for_broadcast(counts.where("count > 1").select(key))) is None:
             return self.rows.distinct()
-        copies = self.rows.join(F.broadcast(repeated), key, "semi")
-        return self.rows.join(F.broadcast(repeated), key, "anti").union(copies.distinct())
+        copies = self.rows.join(repeated, key, "semi")
+        return self.rows.join(repeated, key, "anti").union(copies.distinct())
 
     def _unpacked(
         self, groups: Sequence[ListGroup], columns: Sequence[str], keep_empty: bool

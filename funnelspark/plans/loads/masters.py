@@ -178,6 +178,7 @@ def _catch_up(
             feed.key,
             check_columns=check_columns,
             keys_are_unique=True,
+            keys_among=load.rows(),
             **load.progress(),
         )
     if full_refresh:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from funnelspark.operators import joins
 from funnelspark.operators.incremental import append
 from funnelspark.operators.joins import lookup
+from funnelspark.plans.exports.normal_forms import orders_first_normal_form
+from funnelspark.plans.exports.sql import ORDERS_IN_FIRST_NORMAL_FORM
 from funnelspark.plans.sales import marts
 from funnelspark.plans.sales.facts import wide_events
 from funnelspark.plans.sales.sql import WIDE_EVENTS
@@ -59,6 +61,13 @@ def test_a_session_that_forbids_broadcasts_gets_the_same_rows_without_them(spark
     assert_matches_sql(wide, odd_dir, WIDE_EVENTS)
 
 
+def test_copies_are_dropped_also_if_their_keys_cannot_be_broadcast(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    unpacked = orders_first_normal_form(spark, odd_dir)
+    assert "Broadcast" not in executed_plan(unpacked)
+    assert_matches_sql(unpacked, odd_dir, ORDERS_IN_FIRST_NORMAL_FORM)
+
+
 def test_year_over_year_reads_only_its_years_and_columns(spark, sample_dir, set_conf):
     set_conf("spark.sql.maxMetadataStringLength", "1000")
     events = staged(Sources(spark, sample_dir), "opportunity_events")
