@@ -1,18 +1,20 @@
 """Naive Bayes over byte n-grams: how well a text fits each language."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from funnelspark.errors import DataQualityError
 from funnelspark.llm.arrays import owners_of, row_sums
-from funnelspark.llm.batches import BATCH_BYTES, batches_within, training_sample
+from funnelspark.llm.batches import BATCH_BYTES, batches_within
 from funnelspark.llm.words import NON_ALPHABETIC, Words, split_words, text_bytes
+from funnelspark.sources.raw import literal_table
 
 TRAINING_DOCUMENTS = 5000
 MAX_LANGUAGES = 256
@@ -50,9 +52,11 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from at most `training_documents` distinct rows of `lang` and whole `text`.
 
-    Rows with a null in either are ignored. Without any others, the model knows no language.
+    The languages share that number evenly, so a rare one is learnt however common the others are.
+    Rows with a null in either column are ignored. Without any others, the model knows no language.
+    Labels that name more than `MAX_LANGUAGES`, or more than the sample has room for, are refused.
     """
-    sample = training_sample(labelled.select("lang", "text").dropna(), training_documents)
+    sample = _sample_per_language(labelled.select("lang", "text").dropna(), training_documents)
     counts = (
         sample.mapInArrow(_count_ngrams, "lang string, bucket long, uses double")
         .groupBy("lang", "bucket")
@@ -60,14 +64,46 @@ def fit_language_model(
         .toArrow()
     )
     languages, rows = np.unique(counts["lang"].to_numpy(), return_inverse=True)
-    if len(languages) > MAX_LANGUAGES:
-        raise DataQualityError(f"the labels name more than {MAX_LANGUAGES} languages")
     uses = np.zeros((len(languages), 2**BUCKET_BITS), np.float32)
     uses[rows, counts["bucket"].to_numpy()] = counts["uses"].to_numpy()
     ratios = (1 - NOISE) * uses / uses.mean(axis=1, keepdims=True) + NOISE
     return LanguageModel(languages.tolist(), np.log(ratios))
 
 
+def _sample_per_language(labelled: DataFrame, size: int) -> DataFrame:
+    """Distinct texts of each language, drawn by their hash and so the same in every run.
+
+    Only about `size` rows are shuffled. Texts are counted without their copies, which would
+    otherwise thin out the draw for a language that has many.
+    """
+    most = min(MAX_LANGUAGES, size)
+    drawn = labelled.withColumn("draw", F.xxhash64("text"))
+    texts = dict(drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).take(most + 1))
+    if len(texts) > most:
+        raise DataQualityError(f"the labels name more than {most} languages")
+    quotas = literal_table(
+        labelled.sparkSession,
+        ((lang, texts[lang], quota) for lang, quota in _even_quotas(texts, size)),
+        StructType.fromDDL("lang string, texts long, quota long"),
+    )
+    return (
+        drawn.join(F.broadcast(quotas), "lang")
+        .where("pmod(draw, texts) < quota")
+        .distinct()
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where("place <= quota")
+        .select("lang", "text")
+    )
+
+
+def _even_quotas(supply: Mapping[str, int], size: int) -> Iterator[tuple[str, int]]:
+    """Equal shares of `size`. What a small supply leaves unused goes to the larger ones."""
+    for served, name in enumerate(sorted(supply, key=lambda name: (supply[name], name))):
+        quota = min(supply[name], size // (len(supply) - served))
+        size -= quota
+        yield name, quota
+
+
 def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches_within(batches, BATCH_BYTES):
         for language in batch["lang"].unique():

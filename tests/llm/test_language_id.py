@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from funnelspark.errors import DataQualityError
 from funnelspark.llm.language_id import (
     document_evidence,
     identify_languages,
@@ -38,6 +39,23 @@ def test_held_out_documents_get_their_labels(spark, data_dir):
     assert found.agg(F.avg(right.cast("int"))).first()[0] > 0.98
 
 
+def test_a_rare_language_is_learnt_beside_one_that_fills_the_corpus(spark):
+    rows = [(n, f"{FIRST} {n}", "s", "aa") for n in range(3000)]
+    rows += [(-1, SECOND, "s", "cc")] + [(-2, "привет мир", "s", "ru")] * 1500
+    docs = frame(spark, f"{DOCUMENTS}, lang string", rows)
+    trained = fit_language_model(docs, training_documents=30)
+    assert trained.languages == ["aa", "cc", "ru"]
+    assert keep_identified(docs, trained).count() == len(rows)
+
+
+def test_labels_that_name_too_many_languages_are_refused(spark):
+    rows = frame(spark, "lang string, text string", [(str(n), FIRST) for n in range(300)])
+    with pytest.raises(DataQualityError, match="more than 256"):
+        fit_language_model(rows)
+    with pytest.raises(DataQualityError, match="more than 3"):
+        fit_language_model(rows.limit(4), training_documents=3)
+
+
 def test_each_kind_of_evidence_settles_an_ambiguous_text(spark, model):
     known = [("http://www.one.aa/", page(FIRST, "aa")), ("http://www.two.cc/", page(SECOND, "cc"))]
     known += [(f"http://site{n}.aa/", page(FIRST)) for n in range(4)]
