@@ -16,6 +16,7 @@ from funnelspark.llm.batches import batches_within, in_small_batches
 from funnelspark.llm.bm25 import InvertedIndex, Queries, cut_terms, inverse_frequency, split_terms
 from funnelspark.llm.tokens import BatchTokenizer
 from funnelspark.llm.words import Words, rough_hashes, text_bytes
+from funnelspark.session import materialize
 
 SEQUENCE_TOKENS = 1024
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -53,6 +54,8 @@ def pack_by_retrieval(
     A piece has `doc_id`, `start` (the document's ids before it), `length`, `doc_tokens`,
     `sequence_id` (unique, with gaps), `offset` in the sequence, and `token_ids` as little-endian
     unsigned 32-bit numbers. The tokenizer defaults to `DEFAULT_TOKENIZER` in `$TOKENIZER_DIR`.
+    A retried task that gets its rows in another order, as it may after a shuffle, packs them
+    differently. So store the pieces before shuffling them, as `assemble_sequences` does.
 
     A null or empty text is just `end_id`. Every row is packed, also repeated ones and those with a
     null id. Equally good neighbours are taken in the order of the input. A text longer than a shard
@@ -97,12 +100,17 @@ def pack_by_retrieval(
 def assemble_sequences(
     pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, pad_id: int = 0
 ) -> DataFrame:
-    """A row per sequence: its padded `token_ids`, and the `doc_ids` and `lengths` of its pieces."""
+    """A row per sequence: its padded `token_ids`, and the `doc_ids` and `lengths` of its pieces.
+
+    The pieces go to shared storage first. After the loss of an executor, the shuffle could
+    otherwise mix two different packings, losing some tokens and doubling others.
+    """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padding = F.lit(pad_id.to_bytes(4, "little"))
     return (
-        pieces.groupBy("sequence_id")
+        materialize(pieces)
+        .groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
