@@ -11,6 +11,7 @@ from funnelspark.functions.dates import wall_clock
 from funnelspark.sources.table import Table
 
 BACKUP_SUFFIX = "_backup"
+BATCHES_PER_FOLD = 16
 
 
 def apply_retention(table: Table, column: str, days_to_keep: int, now: datetime) -> None:
@@ -45,6 +46,24 @@ def compact(table: Table) -> None:
     table.commit(stored.rewritten(rows))
 
 
+def fold_batches(table: Table) -> None:
+    """Join the newest batches of a table that takes them without end. Call it after each batch.
+
+    Like the carry of a counter, every 16th batch joins the last 16, every 256th the last 256, and
+    so on. Both the folders to list and the times that a row is rewritten then grow only with the
+    logarithm of the batches. The first write, which holds the backlog, is left alone.
+    """
+    stored, span = table.content(), 1
+    last = stored.last_write()
+    while last > 1 and (last - 1) % (span * BATCHES_PER_FOLD) == 0:
+        span *= BATCHES_PER_FOLD
+    recent = [write for write in stored.writes() if write.last_write() > last - span]
+    if len(recent) > 1:
+        cut = stored.folders.index(recent[0].folders[0])
+        rows = replace(stored, folders=stored.folders[cut:]).read()
+        table.commit(replace(stored, folders=stored.folders[:cut]).plus(rows, last))
+
+
 def back_up(table: Table, suffix: str = BACKUP_SUFFIX) -> Table:
     """Copy a table to its name plus `suffix`, refusing to overwrite an earlier backup."""
     backup = Table(table.spark, table.path + suffix)

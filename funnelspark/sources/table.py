@@ -69,10 +69,13 @@ class Content:
         """The rows including replaced ones, which needs no join."""
         return replace(self, keys=()).read()
 
-    def plus(self, rows: DataFrame) -> Content:
+    def last_write(self) -> int:
+        """The number of the newest write, or 0."""
+        return _write_of(self.folders[-1]) if self.folders else 0
+
+    def plus(self, rows: DataFrame, number: int | None = None) -> Content:
         """Write `rows` to new folders, which the table's readers don't see before its `commit`."""
-        number = _write_of(self.folders[-1]) + 1 if self.folders else 1
-        folder = f"data/_write={number}/_attempt={uuid.uuid4().hex}"
+        folder = f"data/_write={number or self.last_write() + 1}/_attempt={uuid.uuid4().hex}"
         if not self.partition_by:
             rows.write.parquet(f"{self.root}/{folder}")
             return replace(self, folders=(*self.folders, folder))

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from funnelspark.operators.maintenance import fold_batches
 from funnelspark.session import scratch_scope
 from funnelspark.sources.raw import literal_table
 from funnelspark.sources.table import Table
@@ -20,12 +21,14 @@ def run_stream(
     The stream ends when its input is exhausted, or with `every_seconds` keeps looking for more
     until it is stopped. Its progress is saved inside the table's folder, so the two can't get out
     of step. After a stop the last batch may come again, under the same number. If nothing has
-    arrived yet, an empty batch without a number creates the table.
+    arrived yet, an empty batch without a number creates the table. The batches' folders are joined
+    as they pile up, so a stream need not be stopped for compaction.
     """
 
     def take_and_tidy(batch_rows: DataFrame, batch: int) -> None:
         with scratch_scope():
             take_batch(batch_rows, batch)
+        fold_batches(table)
 
     writer = (
         rows.writeStream.outputMode("update")

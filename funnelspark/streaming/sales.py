@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from funnelspark.functions.dates import day_of
 from funnelspark.functions.measures import total
 from funnelspark.operators.incremental import add_counts, append, merge, unseen_rows
+from funnelspark.operators.maintenance import fold_batches
 from funnelspark.plans.sales.facts import DIMENSIONS, dimension_keys, keyed_events
 from funnelspark.plans.sales.marts import FIRST_YEAR, FUNNEL_KEY, count_funnel, funnel_entries
 from funnelspark.plans.sales.staging import STAGING, staged
@@ -107,6 +108,7 @@ def stream_funnel(
         # The mart goes first. After a stop between the two commits, it skips the repeated batch.
         add_counts(mart, count_funnel(fresh.read()), FUNNEL_KEY, batch)
         counted.commit(after, batch=batch)
+        fold_batches(counted)
 
     return run_stream(_event_stream(sources, files_per_batch), mart, take_batch, every_seconds)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from funnelspark.operators.history import versions_from_changes
 from funnelspark.operators.incremental import append, apply_changes, delete_insert
 from funnelspark.operators.joins import lookup
+from funnelspark.operators.maintenance import fold_batches
 from funnelspark.plans.loads.masters import TRACKED_PRODUCT_COLUMNS
 from funnelspark.plans.shop.feeds import ORDER_COLUMNS
 from funnelspark.sources.raw import Sources
@@ -63,6 +64,7 @@ def stream_product_history(
 
     def take_batch(rows: DataFrame, batch: int | None) -> None:
         append(change_log, rows, batch=batch)
+        fold_batches(change_log)
         (oldest,) = rows.agg(F.min("change_seq")).first()
         known = change_log.read().where(F.col("change_seq") >= oldest)
         if history.exists():
