@@ -1,10 +1,11 @@
 """Declared uniqueness, not-null and relationship tests, all measured in one pass.
 
-Each rule reads only its own column, in tasks of its own, so a column of few values shrinks to those
+Each tested column is read once, in tasks of its own, so a column of few values shrinks to those
 before the shuffle, and one that is only tested for nulls to two counts. The values used and the
 keys that they refer to meet in a single aggregation, so there is no join.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from funnelspark.errors import DataQualityError, SchemaError
+from funnelspark.functions.columns import array_literal
 
 Tables = Mapping[str, DataFrame]
 
@@ -92,31 +94,51 @@ def require_passed(results: DataFrame) -> None:
 
 
 def _value_usage(tables: Tables, rules: Sequence[ColumnRule]) -> DataFrame:
-    """Per `rule` number and `value`: its `uses` in the column and whether it is a `listed` key."""
-    frames = []
-    for number, rule in enumerate(rules):
-        sides = [(rule.model, 1, not rule.refers_to)]
-        if rule.refers_to:
-            _require_same_type(tables, rule)
-            sides.append((rule.refers_to, 0, True))
-        text, integer = _typed_value(tables[rule.model], rule)
-        frames += [
-            tables[name].selectExpr(f"{number}", text, integer, f"{uses}", f"{listed}")
-            for name, uses, listed in sides
-        ]
-
-    # A null that no row uses gives the rules of empty tables their row of zeros.
-    numbers = frames[0].sparkSession.range(0, len(rules), numPartitions=1)
-    frames.append(numbers.selectExpr("int(id)", "string(null)", "bigint(null)", "0", "false"))
+    """Per `rule` number and `value`: its `uses` in the column and whether it is a `listed` key.
+
+    Each value of a key gets one row, with a count for its own table and each that refers to it.
+    """
+    rules_per_key, frames, places = _rules_per_key(rules), [], [0] * len(rules)
+    for key, numbers in enumerate(rules_per_key):
+        first = rules[numbers[0]]
+        owner = first.refers_to or first.model
+        holders = list(dict.fromkeys([owner, *(rules[number].model for number in numbers)]))
+        value = _typed_value(tables[owner], first)
+        for place, name in enumerate(holders):
+            _require_same_type(tables, first.column, name, owner)
+            frames.append(tables[name].selectExpr(f"{key}", *value, f"{place}"))
+        for number in numbers:
+            places[number] = holders.index(rules[number].model)
+
+    # A null that no table holds gives the rules of empty tables their row of zeros.
+    keys = frames[0].sparkSession.range(0, len(rules_per_key), numPartitions=1)
+    frames.append(keys.selectExpr("int(id)", "string(null)", "bigint(null)", "-1"))
+    counts = ", ".join(f"count_if(place = {place})" for place in range(max(places) + 1))
     return (
         _stacked(frames)
-        .toDF("rule", "text", "integer", "uses", "listed")
-        .groupBy("rule", "text", "integer")
-        .agg(F.sum("uses").alias("uses"), F.max("listed").alias("listed"))
-        .withColumn("value", F.expr("coalesce(text || '/' || integer, text, string(integer))"))
+        .toDF("key", "text", "integer", "place")
+        .groupBy("key", "text", "integer")
+        .agg(F.expr(f"array({counts})").alias("counts"))
+        .withColumn("rule", F.explode(F.get(array_literal(rules_per_key, "array<int>"), "key")))
+        .select(
+            "rule",
+            F.expr("coalesce(text || '/' || integer, text, string(integer)) AS value"),
+            F.get("counts", F.get(array_literal(places, "int"), "rule")).alias("uses"),
+            F.expr("counts[0] > 0 AS listed"),
+        )
+        .where("uses > 0 OR value IS NULL")
     )
 
 
+def _rules_per_key(rules: Sequence[ColumnRule]) -> list[list[int]]:
+    """The numbers of the rules that look at the values of the same column of the same table."""
+    grouped = defaultdict(list)
+    for number, rule in enumerate(rules):
+        only_nulls = not (rule.unique or rule.refers_to)
+        grouped[rule.refers_to or rule.model, rule.column, rule.within, only_nulls].append(number)
+    return list(grouped.values())
+
+
 def _typed_value(rows: DataFrame, rule: ColumnRule) -> tuple[str, str]:
     """SQL for the text and the integer that together stand for a value. Both are null for null."""
     column = f"`{rule.column}`"
@@ -138,10 +160,10 @@ def _stacked(frames: Sequence[DataFrame]) -> DataFrame:
 
 def _with_rule_fields(rows: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame:
     """Replace each row's rule number by the fields of that rule."""
-    fields = {
-        name: F.get(F.lit([getattr(rule, name) for rule in rules]), "rule")
-        for name in vars(rules[0])
-    }
+    fields = {}
+    for name, example in vars(rules[0]).items():
+        kind = "boolean" if isinstance(example, bool) else "string"
+        fields[name] = F.get(array_literal([getattr(rule, name) for rule in rules], kind), "rule")
     return rows.withColumns(fields).drop("rule")
 
 
@@ -154,7 +176,7 @@ def _per_test(
     return tests.dropna(subset=name).select("model", "column_name", "test", *details, name)
 
 
-def _require_same_type(tables: Tables, rule: ColumnRule) -> None:
-    own, other = (dict(tables[name].dtypes)[rule.column] for name in (rule.model, rule.refers_to))
+def _require_same_type(tables: Tables, column: str, model: str, owner: str) -> None:
+    own, other = (dict(tables[name].dtypes)[column] for name in (model, owner))
     if own != other:
-        raise SchemaError(f"{rule.column} is {own} in {rule.model} but {other} in {rule.refers_to}")
+        raise SchemaError(f"{column} is {own} in {model} but {other} in {owner}")

@@ -35,6 +35,17 @@ def test_every_test_reports_its_own_failures(tables):
         data_tests.require_passed(results)
 
 
+def test_a_key_is_read_once_however_many_tables_refer_to_it(spark):
+    tables = {"owner": spark.range(3), "near": spark.range(1, 5), "far": spark.range(7, 8)}
+    rules = [data_tests.ColumnRule(name, "id", refers_to="owner") for name in ("near", "far")]
+    profile = data_tests.profile_columns(tables, [*rules, data_tests.own_key("owner", "id")])
+
+    assert profile._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 3,") == 1
+    assert bag(profile.select("model", "row_count", "orphan_rows", "orphan_values")) == bag(
+        [("owner", 3, 0, 0), ("near", 4, 2, 2), ("far", 1, 1, 1)]
+    )
+
+
 def test_the_values_behind_failures_are_listed(tables):
     assert bag(data_tests.failing_values(tables, RULES)) == bag(
         [
