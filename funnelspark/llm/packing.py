@@ -2,7 +2,9 @@
 
 import math
 import os
-from collections.abc import Callable, Iterable, Iterator
+import pickle
+from array import array
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,9 +15,10 @@ from pyspark.sql import functions as F
 
 from funnelspark.llm.arrays import count_pairs, offsets_of, owners_of, ranges, slices_within
 from funnelspark.llm.batches import batches_within, in_small_batches
-from funnelspark.llm.bm25 import InvertedIndex, Queries, cut_terms, inverse_frequency, split_terms
+from funnelspark.llm.bm25 import cut_terms, inverse_frequency, split_terms
+from funnelspark.llm.neighbours import ShardIndex, best_unused, narrowed
 from funnelspark.llm.tokens import BatchTokenizer
-from funnelspark.llm.words import Words, rough_hashes, text_bytes
+from funnelspark.llm.words import rough_hashes, text_bytes
 from funnelspark.session import materialize
 
 SEQUENCE_TOKENS = 1024
@@ -27,13 +30,18 @@ TOKENS_PER_OUTPUT_BATCH = 2**18
 # Terms share this many counters by their hash, which bounds the statistics that are broadcast.
 TERM_COUNTERS = 2**20
 _ALL = TERM_COUNTERS
-# Partitions are merged until they average this many words, so that each offers enough neighbours.
+# Partitions are merged until they average this many words, as tiny shards are slow to search.
 MIN_TASK_WORDS = 250_000
+# These bound the memory of one search. A seed that needs more matches is searched again.
+SEEDS_PER_SEARCH = 8192
+SEED_TOKENS_PER_SEARCH = 2**23
+MATCHES_PER_SEARCH = 2**20
 
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
     " token_ids binary"
 )
+_SHARD_SCHEMA = "shard long, doc_ids binary, sizes binary, ids binary, index binary"
 
 
 def pack_by_retrieval(
@@ -45,17 +53,18 @@ def pack_by_retrieval(
 ) -> DataFrame:
     """Cut the documents' token ids, each followed by `end_id`, into the pieces of sequences.
 
-    Each task builds a BM25 index over a shard of its documents at a time, which has at most
-    `shard_bytes` and `SHARD_DOCUMENTS`. Terms are weighted by the statistics of the whole corpus.
-    The document that opens a sequence is its seed, and the seed's best unused neighbours in the
-    shard fill the sequence. What doesn't fit of the last one opens the next sequence and is its
-    seed. So only the last sequence of a task needs padding, and no text is shuffled.
+    A seed opens a sequence, and its best unused BM25 neighbours in the whole corpus fill it. A
+    document that overflows goes on through as many sequences as it fills alone, and its tail stays
+    unused, to be a later seed or neighbour. So only the very last sequence needs padding. Seeds go
+    in the order of the input, but one whose matches were used up waits for the next search.
+
+    The corpus is indexed once, in shards of at most `shard_bytes` and `SHARD_DOCUMENTS`, and every
+    seed is scored against all shards, in single precision. That work is quadratic in the corpus.
+    No text is shuffled; a few numbers per document are gathered to settle who gets which neighbour.
 
     A piece has `doc_id`, `start` (the document's ids before it), `length`, `doc_tokens`,
-    `sequence_id` (unique, with gaps), `offset` in the sequence, and `token_ids` as little-endian
+    `sequence_id` (counted from 0), `offset` in the sequence, and `token_ids` as little-endian
     unsigned 32-bit numbers. The tokenizer defaults to `DEFAULT_TOKENIZER` in `$TOKENIZER_DIR`.
-    A retried task that gets its rows in another order, as it may after a shuffle, packs them
-    differently. So store the pieces before shuffling them, as `assemble_sequences` does.
 
     A null or empty text is just `end_id`. Every row is packed, also repeated ones and those with a
     null id. Equally good neighbours are taken in the order of the input. A text longer than a shard
@@ -70,31 +79,30 @@ def pack_by_retrieval(
         SimpleNamespace(term_weights=term_weights, json=file.read_text("utf-8"), tokenizer=None)
     )
 
-    def arranged(shard: pa.RecordBatch, placed: int) -> Iterator[tuple]:
-        """The ids, token counts and tokens of the documents in packing order, some at a time."""
+    def index_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps the broadcast between tasks, and with it the words already tokenized.
         kept = shared.value
         kept.tokenizer = kept.tokenizer or BatchTokenizer(kept.json)
-        ids, offsets = kept.tokenizer.encode(shard["text"])
-        ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
-        pa.default_memory_pool().release_unused()
-        scores_for = _searcher(split_terms(shard["text"]), kept.term_weights, mean_length)
-        order = _retrieval_order(scores_for, sizes, placed, sequence_tokens)
-        starts, sizes, doc_ids = offsets_of(sizes)[order], sizes[order], shard["doc_id"].take(order)
-        for part in slices_within(sizes, TOKENS_PER_OUTPUT_BATCH):
-            yield doc_ids[part], sizes[part], ids[ranges(starts[part], sizes[part])]
-
-    def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        placed = 0
-        for shard in _shards(batches, shard_bytes):
-            first_sequence = shard["partition"][0].as_py() << 32
-            for doc_ids, sizes, stream in arranged(shard, placed):
-                yield _cut(stream, doc_ids, sizes, placed, first_sequence, sequence_tokens)
-                placed += len(stream)
+        for number, shard in enumerate(_shards(batches, shard_bytes)):
+            ids, offsets = kept.tokenizer.encode(shard["text"])
+            ids = narrowed(np.insert(ids, offsets[1:], end_id))
+            terms = split_terms(shard["text"])
+            numbers = terms.hashes().view(np.int64)
+            weights = kept.term_weights[_counters(*text_bytes(terms.vocabulary))]
+            parts = {
+                "doc_ids": shard["doc_id"].to_pylist(),
+                "sizes": np.diff(offsets) + 1,
+                "ids": ids,
+                "index": vars(ShardIndex.of(terms, numbers, weights, mean_length)),
+            }
+            name = {"shard": [(shard["partition"][0].as_py() << 32) + number]}
+            yield pa.record_batch(name | {key: [pickle.dumps(own)] for key, own in parts.items()})
 
     merged = docs.coalesce(max(1, math.ceil(words / MIN_TASK_WORDS)))
     numbered = merged.withColumn("partition", F.spark_partition_id())
-    return numbered.mapInArrow(pack_partition, PIECE_SCHEMA)
+    shards = materialize(numbered.mapInArrow(index_partition, _SHARD_SCHEMA))
+    spans, sizes = _number_documents(shards)
+    return _pieces(shards, spans, _arrange(shards, spans, sizes, sequence_tokens), sequence_tokens)
 
 
 def assemble_sequences(
@@ -154,65 +162,87 @@ def _shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
             yield batch.slice(start, SHARD_DOCUMENTS)
 
 
-def _searcher(
-    words: Words, term_weights: np.ndarray, mean_length: float
-) -> Callable[[int], np.ndarray]:
-    """Index a shard. The result scores all its documents with any one of them as the query."""
-    index = InvertedIndex(words, mean_length, dtype="f4")
-    rows, terms, repeats = words.counts()
-    weights = repeats * term_weights[_counters(*text_bytes(words.vocabulary))][terms]
-
-    def queries_of(chosen: np.ndarray) -> Queries:
-        own = np.flatnonzero(chosen[terms])
-        offsets = np.searchsorted(rows[own], np.arange(index.size + 1))
-        return Queries(offsets, terms[own], weights[own])
-
-    long, short = queries_of(index.long_row >= 0), queries_of(np.diff(index.offsets) > 1)
-    # Most documents become a seed, and the long lists are far cheaper to read for all at once.
-    long_scores = index.long_weights(long) @ index.long_lists
-    return lambda seed: long_scores[seed] + index.short_scores(short[seed : seed + 1])
+def _number_documents(shards: DataFrame) -> tuple[dict[int, slice], np.ndarray]:
+    """The numbers of each shard's documents, and the token count of each document."""
+    spans, sizes = {}, array("q")
+    for shard, own in sorted(shards.select("shard", "sizes").collect()):
+        first = len(sizes)
+        sizes.extend(pickle.loads(own).tolist())
+        spans[shard] = slice(first, len(sizes))
+    return spans, np.asarray(sizes)
 
 
-def _retrieval_order(
-    scores_for: Callable[[int], np.ndarray], sizes: np.ndarray, placed: int, window: int
+def _arrange(
+    shards: DataFrame, spans: dict[int, slice], sizes: np.ndarray, window: int
 ) -> np.ndarray:
-    """The order in which a shard's documents follow the `placed` ids of earlier shards."""
-    order, used, seed = [], np.zeros(len(sizes)), None
-    scores = used.copy()
-    for _ in sizes:
-        if seed is not None:
-            scores = scores_for(seed) + used
-        doc = int(scores.argmax())
-        scores[doc] = used[doc] = -np.inf
-        start, placed = placed, placed + sizes[doc]
-        opens_sequence = not order or placed % window <= placed - start
-        seed = doc if opens_sequence else None
-        order.append(doc)
-    return np.array(order)
-
-
-def _cut(
-    stream: np.ndarray,
-    doc_ids: pa.Array,
-    sizes: np.ndarray,
-    placed: int,
-    first_sequence: int,
-    window: int,
-) -> pa.RecordBatch:
-    """Cut a stream of ids wherever a document or a sequence ends."""
-    doc_offsets = offsets_of(sizes)
-    cuts = np.union1d(doc_offsets, np.arange(-placed % window, len(stream), window))
-    doc = np.searchsorted(doc_offsets, cuts[:-1], "right") - 1
-    sequence, offset = np.divmod(cuts[:-1] + placed, window)
-    buffers = [None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(stream.astype("<u4"))]
-    return pa.record_batch(
-        {
-            "doc_id": doc_ids.take(doc),
-            "start": cuts[:-1] - doc_offsets[doc],
-            "length": np.diff(cuts),
-            "doc_tokens": sizes[doc],
-            "sequence_id": first_sequence + sequence,
-            "offset": offset,
-            "token_ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
-        }
+    """The runs of ids in packing order, each a row of document, start and length."""
+    left, runs, at_once = sizes.copy(), array("q"), SEEDS_PER_SEARCH
+    while len(unused := np.flatnonzero(left)):
+        seeds = unused[next(slices_within(sizes[unused[:at_once]], SEED_TOKENS_PER_SEARCH))]
+        # A single seed gets enough matches for any window, so the loop always ends.
+        k = math.ceil(max(MATCHES_PER_SEARCH, window) / len(seeds))
+        found, waiting = best_unused(shards, spans, seeds, left > 0, k), 0
+        for seed, matches in zip(seeds, found, strict=True):
+            if not left[seed]:
+                continue
+            docs = np.append(seed, matches[(left[matches] > 0) & (matches != seed)])
+            ends = np.cumsum(left[docs])
+            last = np.searchsorted(ends, ends[0] + -ends[0] % window)
+            if last == len(docs) and k < len(unused):
+                waiting += 1
+                continue
+            tail = ends[last] % window if last < len(docs) else 0
+            docs = docs[: last + 1]
+            lengths = left[docs]
+            lengths[-1] -= tail
+            runs.frombytes(np.column_stack([docs, sizes[docs] - left[docs], lengths]).tobytes())
+            left[docs] -= lengths
+        # Where seeds compete for the same neighbours, fewer seeds get more matches each.
+        if waiting > len(seeds) / 3:
+            at_once = max(len(seeds) // 2, 1)
+        elif waiting < len(seeds) / 10:
+            at_once = min(at_once * 2, SEEDS_PER_SEARCH)
+    return np.asarray(runs).reshape(-1, 3)
+
+
+def _pieces(shards: DataFrame, spans: dict[int, slice], runs: np.ndarray, window: int) -> DataFrame:
+    """Have each shard cut its own documents, wherever a run or a sequence ends."""
+    placed = np.column_stack([runs, offsets_of(runs[:, 2])[:-1]])
+    shared = shards.sparkSession.sparkContext.broadcast(
+        np.ascontiguousarray(placed[np.argsort(runs[:, 0], kind="stable")].T)
     )
+
+    def cut_shard(
+        span: slice, doc_ids: list, sizes: np.ndarray, ids: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
+        own = slice(*np.searchsorted(shared.value[0], [span.start, span.stop]))
+        docs, starts, lengths, places = shared.value[:, own]
+        counts = (places + lengths - 1) // window - places // window + 1
+        run, sequences = owners_of(offsets_of(counts)), ranges(places // window, counts)
+        begins = np.maximum(places[run], sequences * window)
+        lengths = np.minimum((places + lengths)[run], (sequences + 1) * window) - begins
+        docs, cuts = docs[run] - span.start, offsets_of(lengths)
+        pieces = pa.record_batch(
+            {
+                "doc_id": pa.array(doc_ids, pa.int64()).take(docs),
+                "start": starts[run] + begins - places[run],
+                "length": lengths,
+                "doc_tokens": sizes[docs],
+                "sequence_id": sequences,
+                "offset": begins % window,
+            }
+        )
+        for part in slices_within(lengths, TOKENS_PER_OUTPUT_BATCH):
+            stream = ids[cuts[part.start] : cuts[part.stop]].astype("<u4")
+            bounds = (4 * offsets_of(lengths[part])).astype(np.int32)
+            buffers = [None, pa.py_buffer(bounds), pa.py_buffer(stream)]
+            token_ids = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+            yield pieces[part].append_column("token_ids", token_ids)
+
+    def cut_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, *parts in zip(*batch.columns, strict=True):
+                loaded = (pickle.loads(part.as_buffer()) for part in parts)
+                yield from cut_shard(spans[shard.as_py()], *loaded)
+
+    return shards.drop("index").mapInArrow(cut_partition, PIECE_SCHEMA)

@@ -2,7 +2,7 @@
 
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -71,6 +71,38 @@ def test_documents_on_one_topic_share_sequences(spark):
         assert ids_of(row)[sum(row.lengths) :] == [7] * (128 - sum(row.lengths))
 
 
+def plain_scores(texts):
+    """The BM25 score of every text (column) for every text as the query (row)."""
+    counted = [Counter(text.split()) for text in texts]
+    terms = sorted(set().union(*counted))
+    counts = np.array([[own[term] for term in terms] for own in counted])
+    holders, lengths = (counts > 0).sum(0), counts.sum(1, keepdims=True)
+    weights = np.log1p((len(texts) - holders + 0.5) / (holders + 0.5))
+    impacts = counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))
+    return (counts * weights) @ impacts.T
+
+
+@pytest.mark.parametrize("matches", [2**20, 600])
+def test_seeds_get_their_best_unused_neighbours_from_all_shards(spark, monkeypatch, matches):
+    monkeypatch.setattr("funnelspark.llm.packing.MATCHES_PER_SEARCH", matches, raising=False)
+    monkeypatch.setattr("funnelspark.llm.packing.MIN_TASK_WORDS", 1000)
+    rng = random.Random(4)
+    texts = [prose(rng, rng.randint(1, 25)) for _ in range(100)]
+    texts += ["", prose(rng, 200), *[prose(rng, 6)] * 20]
+    rng.shuffle(texts)
+    docs = documents(spark, enumerate(texts))
+    pieces = pack_by_retrieval(docs, sequence_tokens=64, shard_bytes=2500).collect()
+
+    scores, unused = plain_scores(texts), np.ones(len(texts), bool)
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.offset == 0:
+            own = scores[piece.doc_id]
+        else:
+            assert own[piece.doc_id] == pytest.approx(own[unused].max(), rel=1e-5)
+        unused[piece.doc_id] = piece.start + piece.length < piece.doc_tokens
+    assert not unused.any()
+
+
 def test_sequences_of_different_tasks_have_different_ids(spark, monkeypatch):
     monkeypatch.setattr("funnelspark.llm.packing.MIN_TASK_WORDS", 1)
     pieces = pack_by_retrieval(documents(spark, enumerate("abcd")).repartition(2)).coalesce(1)
