@@ -13,23 +13,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelspark.llm.arrays import count_pairs, offsets_of, owners_of, ranges, slices_within
+from funnelspark.llm.arrays import offsets_of, owners_of, ranges, slices_within
 from funnelspark.llm.batches import batches_within, in_small_batches
-from funnelspark.llm.bm25 import cut_terms, inverse_frequency, split_terms
+from funnelspark.llm.bm25 import inverse_frequency, split_terms
 from funnelspark.llm.neighbours import ShardIndex, best_unused, narrowed
+from funnelspark.llm.storage import read_blocks, share
 from funnelspark.llm.tokens import BatchTokenizer
-from funnelspark.llm.words import rough_hashes, text_bytes
+from funnelspark.llm.words import Words
 from funnelspark.session import materialize
 
 SEQUENCE_TOKENS = 1024
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 SHARD_BYTES = 8 * 2**20
 SHARD_DOCUMENTS = 4096
-COUNTING_BATCH_BYTES = 2**18
 TOKENS_PER_OUTPUT_BATCH = 2**18
-# Terms share this many counters by their hash, which bounds the statistics that are broadcast.
-TERM_COUNTERS = 2**20
-_ALL = TERM_COUNTERS
+TERMS_PER_BLOCK = 2**19
 # Partitions are merged until they average this many words, as tiny shards are slow to search.
 MIN_TASK_WORDS = 250_000
 # These bound the memory of one search. A seed that needs more matches is searched again.
@@ -74,9 +72,9 @@ def pack_by_retrieval(
         raise ValueError("sequence_tokens must be positive")
     file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     docs = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
-    term_weights, words, mean_length = _gather_statistics(docs)
+    vocabulary, words, mean_length = _gather_statistics(docs)
     shared = docs.sparkSession.sparkContext.broadcast(
-        SimpleNamespace(term_weights=term_weights, json=file.read_text("utf-8"), tokenizer=None)
+        SimpleNamespace(json=file.read_text("utf-8"), tokenizer=None)
     )
 
     def index_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,8 +85,7 @@ def pack_by_retrieval(
             ids, offsets = kept.tokenizer.encode(shard["text"])
             ids = narrowed(np.insert(ids, offsets[1:], end_id))
             terms = split_terms(shard["text"])
-            numbers = terms.hashes().view(np.int64)
-            weights = kept.term_weights[_counters(*text_bytes(terms.vocabulary))]
+            numbers, weights = _look_up(terms, vocabulary)
             parts = {
                 "doc_ids": shard["doc_id"].to_pylist(),
                 "sizes": np.diff(offsets) + 1,
@@ -129,31 +126,36 @@ def assemble_sequences(
     )
 
 
-def _gather_statistics(docs: DataFrame) -> tuple[np.ndarray, int, float]:
-    """The weight of each term counter, and the documents' total and mean length."""
+def _gather_statistics(docs: DataFrame) -> tuple[str, int, float]:
+    """A shared folder with each term's number and weight, and the texts' total and mean length."""
     documents = docs.count()
-    partial = docs.select("text").mapInArrow(_count_terms, "counter int, count long")
-    counters = partial.groupBy("counter").agg(F.sum("count").alias("count"))
-    counters = counters.withColumn("weight", inverse_frequency(F.col("count"), documents)).toArrow()
-    numbers, counts, found = (column.to_numpy() for column in counters.columns)
-    weights, words = np.zeros(TERM_COUNTERS + 1, np.float32), int(counts[numbers == _ALL].sum())
-    weights[numbers] = found
-    return weights, words, words / documents if words else 1.0
+    partial = docs.select("text").mapInArrow(_count_terms, "term string, docs long, uses long")
+    terms = partial.groupBy("term").agg(
+        inverse_frequency(F.sum("docs"), documents).cast("float").alias("weight"),
+        F.sum("uses").alias("uses"),
+    )
+    vocabulary = share(terms.withColumn("number", F.monotonically_increasing_id()))
+    words = docs.sparkSession.read.parquet(vocabulary).agg(F.sum("uses")).first()[0] or 0
+    return vocabulary, words, words / documents if words else 1.0
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The documents per term counter, and the number of all words in the extra counter `_ALL`."""
-    counts = np.zeros(TERM_COUNTERS + 1, np.int64)
-    for batch in batches_within(batches, COUNTING_BATCH_BYTES):
-        letters, cuts, offsets = cut_terms(batch["text"])
-        np.add.at(counts, count_pairs(owners_of(offsets), _counters(letters, cuts))[1], 1)
-        counts[_ALL] += offsets[-1]
-    used = np.flatnonzero(counts)
-    yield pa.record_batch([used.astype(np.int32), counts[used]], ["counter", "count"])
-
-
-def _counters(letters: bytes | np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    return (rough_hashes(letters, cuts) & (TERM_COUNTERS - 1)).astype(np.int32)
+    for batch in batches_within(batches, SHARD_BYTES):
+        words = split_terms(batch["text"])
+        docs, uses = np.bincount(words.counts()[1]), np.bincount(words.ids)
+        terms = words.vocabulary.cast(batch["text"].type)
+        yield pa.record_batch([terms, docs, uses], ["term", "docs", "uses"])
+
+
+def _look_up(words: Words, vocabulary: str) -> tuple[np.ndarray, np.ndarray]:
+    """The corpus-wide number and weight of each of a shard's terms."""
+    numbers, weights = np.zeros(len(words.vocabulary), "i8"), np.zeros(len(words.vocabulary), "f4")
+    for block in read_blocks(vocabulary, TERMS_PER_BLOCK):
+        found = words.find(block["term"])
+        own = found >= 0
+        numbers[found[own]] = block["number"].to_numpy()[own]
+        weights[found[own]] = block["weight"].to_numpy()[own]
+    return numbers, weights
 
 
 def _shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:

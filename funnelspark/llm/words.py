@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from funnelspark.llm.arrays import count_pairs, offsets_of, owners_of, scramble, slices_within
+from funnelspark.llm.arrays import count_pairs, offsets_of, owners_of, slices_within
 
 # Sets of separators. All are ASCII, so cutting at their bytes never cuts a character.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -67,16 +67,6 @@ def cut_words(texts: pa.Array, separators: bytes) -> Cuts:
     return letters, offsets_of(ends - starts), np.searchsorted(starts, bounds)
 
 
-def rough_hashes(letters: bytes | np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """Hash words by their length and their first and last eight bytes, without numbering them."""
-    eight_bytes = np.ndarray(len(letters) + 1, "<u8", bytes(letters) + bytes(8), strides=1)
-    lengths = np.diff(cuts).view(np.uint64)
-    surplus_bits = 64 - 8 * np.minimum(lengths, 8)
-    heads = eight_bytes[cuts[:-1]] << surplus_bits
-    tails = eight_bytes[np.maximum(cuts[:-1], cuts[1:] - 8)] << surplus_bits
-    return scramble(scramble(heads + lengths) + tails)
-
-
 def number_words(texts: pa.Array, cut: Callable[[pa.Array], Cuts]) -> Words:
     """The words that `cut` finds in one or more texts."""
     spellings, lengths = [], []

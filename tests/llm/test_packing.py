@@ -103,6 +103,13 @@ def test_seeds_get_their_best_unused_neighbours_from_all_shards(spark, monkeypat
     assert not unused.any()
 
 
+def test_a_rare_term_keeps_its_weight_beside_a_common_one_with_the_same_ends(spark):
+    rare, common = "aaaaaaaaxbbbbbbbb", "aaaaaaaaybbbbbbbb"
+    texts = [f"{rare} middling", *["middling"] * 3, rare, *[common] * 20]
+    pieces = pack_by_retrieval(documents(spark, enumerate(texts))).orderBy("sequence_id", "offset")
+    assert [piece.doc_id for piece in pieces.take(2)] == [0, 4]
+
+
 def test_sequences_of_different_tasks_have_different_ids(spark, monkeypatch):
     monkeypatch.setattr("funnelspark.llm.packing.MIN_TASK_WORDS", 1)
     pieces = pack_by_retrieval(documents(spark, enumerate("abcd")).repartition(2)).coalesce(1)
