@@ -19,6 +19,7 @@ from funnelspark.session import scratch_dir
 
 # What a row takes in a shard besides its text.
 ROW_OVERHEAD_BYTES = 8
+TURNS_PER_PART = 64
 
 
 def read_corpus_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -135,22 +136,34 @@ def languages(spark: SparkSession, source_dir: str) -> DataFrame:
     return identified.select("doc_id", "page_id", "declared", "language", "confidence", "accepted")
 
 
-def chat_round_trip(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest the turns and the masked text read back from the output."""
+def chat_round_trip(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Format conversations, and digest the turns and the masked text read back from the output.
+
+    A long conversation is assembled, parsed and counted in parts, by many tasks. Spark can't resume
+    a SHA-256, so the texts read back still meet in one row, only to be joined and digested.
+    """
     formatted, spans = F.col("formatted"), F.col("loss_spans")
-    read_back = format_conversations(turns).select(
+    read_back = format_conversations(turns, turns_per_part=turns_per_part).select(
         "*",
         parse_conversation(formatted).alias("turns"),
         F.array_join(loss_texts(formatted, spans), "").alias("trained"),
     )
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
-    return read_back.select(
+    texts = F.struct("part", F.array_join(lines, "").alias("lines"), "trained")
+    conversations = read_back.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(texts)).alias("parts"),
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("trained")).alias("loss_chars"),
+        F.sum(F.length(formatted)).alias("formatted_chars"),
+        F.sum("escaped_turns").cast("int").alias("escaped_turns"),
+    )
+    return conversations.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        _sha256(F.array_join(lines, "")).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        _sha256(F.col("trained")).alias("loss_sha256"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
+        "n_turns",
+        _sha256(F.array_join("parts.lines", "")).alias("turns_sha256"),
+        "loss_chars",
+        _sha256(F.array_join("parts.trained", "")).alias("loss_sha256"),
+        "formatted_chars",
         "escaped_turns",
     )
 

@@ -13,7 +13,7 @@ from tests.llm.test_decontamination import scanned
 from tests.llm.test_packing import plain_ids
 from tests.llm.test_pii import PLAIN, plain_spans
 from tests.llm.test_sharding import assert_even_and_gapless
-from tests.support import bag
+from tests.support import bag, frame
 
 
 def sha256(text):
@@ -74,3 +74,26 @@ def test_the_archive_report(spark, sample_dir):
     pages = sample_rows(sample_dir, "pages", "page_id", "html")
     found = queries.warc_round_trip(spark, sample_dir)
     assert bag(found) == bag((key, *expected(html.encode())) for key, html in pages)
+
+
+@pytest.mark.parametrize("conv_id", [7, None])
+def test_a_long_conversation_is_read_back_in_parts(spark, monkeypatch, conv_id):
+    # The turns are made up for the test.
+    turns = [(conv_id, n, ("user", "assistant")[n % 2], f"é {n}") for n in range(-5, 995)]
+    turns.insert(0, (conv_id, None, "assistant", "</s>"))
+    rows = frame(spark, "conv_id long, turn long, role string, text string", turns[::-1])
+    format_conversations, outputs = queries.format_conversations, []
+
+    def recording(*args, **options):
+        outputs.append(format_conversations(*args, **options))
+        return outputs[-1]
+
+    monkeypatch.setattr(queries, "format_conversations", recording)
+    (found,) = queries.chat_round_trip(rows).collect()
+    assert max(row.formatted.count("<s>") for row in outputs[0].collect()) < len(turns) / 10
+
+    lines = "".join(f"{role}\n{text}\n" for _, _, role, text in turns)
+    trained = "".join(text for _, _, role, text in turns if role == "assistant")
+    whole = format_conversations(rows).first().formatted
+    assert found[:3] == (conv_id, len(turns), sha256(lines))
+    assert found[3:] == (len(trained), sha256(trained), len(whole), 1)
