@@ -110,6 +110,31 @@ def test_a_rare_term_keeps_its_weight_beside_a_common_one_with_the_same_ends(spa
     assert [piece.doc_id for piece in pieces.take(2)] == [0, 4]
 
 
+def test_shards_are_indexed_without_reading_the_stored_vocabulary(spark, monkeypatch):
+    def refuse(path):
+        raise AssertionError(f"a task reads all of {path}")
+
+    monkeypatch.setattr("funnelspark.llm.storage.file_system", refuse)
+    docs = documents(spark, enumerate(["rare common", "common", "common", "rare"]))
+    pieces = pack_by_retrieval(docs, shard_bytes=1).orderBy("offset")
+    assert [piece.doc_id for piece in pieces.collect()] == [0, 3, 1, 2]
+
+
+def test_a_shard_is_tokenized_in_small_parts(spark, monkeypatch):
+    class SmallBatchTokenizer(BatchTokenizer):
+        def encode(self, texts):
+            assert sum(map(len, texts.to_pylist())) <= 1000
+            return BatchTokenizer.encode(self, texts)
+
+    monkeypatch.setattr("funnelspark.llm.packing.BatchTokenizer", SmallBatchTokenizer)
+    monkeypatch.setattr("funnelspark.llm.packing.BATCH_BYTES", 1000, raising=False)
+    rng = random.Random(5)
+    texts = [prose(rng, 60) for _ in range(20)]
+    pieces = pack_by_retrieval(documents(spark, enumerate(texts)), sequence_tokens=2**14)
+    packed = [ids_of(piece) for piece in sorted(pieces.collect())]
+    assert packed == [[*ids, 0] for ids in plain_ids(texts)]
+
+
 def test_sequences_of_different_tasks_have_different_ids(spark, monkeypatch):
     monkeypatch.setattr("funnelspark.llm.packing.MIN_TASK_WORDS", 1)
     pieces = pack_by_retrieval(documents(spark, enumerate("abcd")).repartition(2)).coalesce(1)
