@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from funnelspark.llm import neighbours
 from funnelspark.llm.packing import assemble_sequences, pack_by_retrieval
 from funnelspark.llm.tokens import BatchTokenizer
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -103,6 +104,35 @@ def test_seeds_get_their_best_unused_neighbours_from_all_shards(spark, monkeypat
     assert not unused.any()
 
 
+def test_only_scores_that_may_be_among_the_best_are_sorted(monkeypatch):
+    def count_and_sort(parts, k):
+        sorted_cells.append(sum(part.size for part in parts))
+        return highest(parts, k)
+
+    sorted_cells, highest = [], neighbours._highest
+    monkeypatch.setattr(neighbours, "_highest", count_and_sort)
+    rng = np.random.default_rng(1)
+    scores, best = rng.integers(0, 3000, (20_000, 6)).astype("f4"), neighbours.BestMatches(6, 10)
+    for docs in np.array_split(rng.permutation(len(scores)), 30):
+        best.offer(docs, scores[docs])
+    found = ~np.sort(best.highest())[:, ::-1] & 0xFFFFFFFF
+    assert found.tolist() == np.argsort(-scores.T, kind="stable")[:, :10].tolist()
+    assert sum(sorted_cells) < scores.size / 10
+
+
+def test_the_packing_does_not_depend_on_the_blocks_and_takes_copies_in_order(spark, monkeypatch):
+    rng = random.Random(6)
+    texts = [*(prose(rng, rng.randint(20, 90)) for _ in range(200)), *[prose(rng, 80)] * 37]
+    docs = documents(spark, enumerate(texts))
+    whole = sorted(pack_by_retrieval(docs).collect())
+    monkeypatch.setattr(neighbours, "SEEDS_PER_BLOCK", 50)
+    monkeypatch.setattr(neighbours, "DOCUMENTS_PER_BLOCK", 16, raising=False)
+    monkeypatch.setattr("funnelspark.llm.query_weights.MATRIX_SHARE", 0.1)
+    assert sorted(pack_by_retrieval(docs).collect()) == whole
+    copies = [(piece.sequence_id, piece.offset) for piece in whole if piece.start == 0][200:]
+    assert copies == sorted(copies)
+
+
 def test_a_rare_term_keeps_its_weight_beside_a_common_one_with_the_same_ends(spark):
     rare, common = "aaaaaaaaxbbbbbbbb", "aaaaaaaaybbbbbbbb"
     texts = [f"{rare} middling", *["middling"] * 3, rare, *[common] * 20]
