@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelspark.llm.arrays import offsets_of, owners_of
+from funnelspark.llm.arrays import places_in
 from funnelspark.llm.batches import BATCH_BYTES, batches_within, in_small_batches
-from funnelspark.llm.block_max_wand import BlockMaxWand, Cursors
-from funnelspark.llm.bm25 import InvertedIndex, inverse_frequency, split_terms
+from funnelspark.llm.block_max_wand import BlockMaxWand
+from funnelspark.llm.bm25 import InvertedIndex, inverse_frequency, most_used_terms, split_terms
+from funnelspark.llm.query_weights import Cursors
 from funnelspark.llm.storage import read_blocks, share
 from funnelspark.llm.words import Words
 from funnelspark.operators.joins import lookup
@@ -19,12 +20,13 @@ from funnelspark.session import materialize
 
 SHARD_BYTES = 8 * 2**20
 QUERIES_PER_BLOCK = 2048
+TERMS_PER_BLOCK = 2**20
 # Each wave brings the documents searched to this many times as many.
 WAVE_GROWTH = 8
 BYTES_PER_WORD = 6
 
 _QUERY_BLOCK = (
-    "ids array<long>, floors array<double>, terms array<string>, offsets array<long>,"
+    "ids array<long>, floors array<double>, terms array<long>, offsets array<long>,"
     " queries array<int>, weights array<double>"
 )
 
@@ -39,9 +41,10 @@ def bm25_top_k(
     to six decimals. Ties go to the smaller `doc_id`. A document that shares no term is no match.
 
     Each task indexes `shard_bytes` of documents at a time and streams the queries from shared
-    storage in blocks. The corpus is searched in growing waves, drawn by hash. The k-th scores so
-    far are thresholds for the next wave, so a query gets about `7 * k` candidates from a wave
-    however many shards it has. The last wave, seven eighths of the documents, isn't shuffled.
+    storage, in blocks of similar ones. The corpus is searched in growing waves, drawn by hash. The
+    k-th scores so far are thresholds for the next wave, so a query gets about `7 * k` candidates
+    from a wave however many shards it has. The last wave, seven eighths of the documents, isn't
+    shuffled. Long queries skip little, so their work grows with queries times documents.
 
     A null or empty text has no terms, but counts as a document. Rows without an id are ignored.
     Repeated document rows count and rank separately. Query rows with one id are one query that has
@@ -53,13 +56,13 @@ def bm25_top_k(
     docs = in_small_batches(docs.dropna(subset="doc_id"))
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     queries = queries.select(F.col("query_id").cast("long"), "text").dropna(subset=["query_id"])
-    weights, words, mean_length = _weigh_query_terms(docs, queries)
+    weights, asked, words, mean_length = _weigh_query_terms(docs, queries)
     shards = words * BYTES_PER_WORD / shard_bytes
-    blocks = math.ceil(weights.count() / QUERIES_PER_BLOCK)
+    blocks = max(math.ceil(weights.count() / QUERIES_PER_BLOCK), 1)
 
     best, bounded = None, weights.withColumn("floor", F.lit(0.0))
     for wave in _waves(docs, shards):
-        found = _search(wave, bounded.repartition(max(blocks, 1)), mean_length, k, shard_bytes)
+        found = _search(wave, _store_queries(bounded, blocks), asked, mean_length, k, shard_bytes)
         best = materialize(_ranked(found if best is None else found.union(best.drop("rank")), k))
         floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
         bounded = weights.join(floors, "query_id", "left").fillna(0.0, ["floor"])
@@ -80,23 +83,31 @@ def _waves(docs: DataFrame, shards: float) -> list[DataFrame]:
     return [in_full_shards(docs), *reversed(waves)]
 
 
-def _weigh_query_terms(docs: DataFrame, queries: DataFrame) -> tuple[DataFrame, int, float]:
-    """Each query's `terms` with their weights, and the documents' total and mean length."""
+def _weigh_query_terms(docs: DataFrame, queries: DataFrame) -> tuple[DataFrame, str, int, float]:
+    """Each query's numbered `terms` with their weights, and its most used one as `favourite`.
+
+    A shared folder with the `number` of each asked `term` follows, and then the documents' total
+    and mean length.
+    """
     partial = docs.select("text").mapInArrow(_count_terms, "term string, docs long, uses long")
-    vocabulary = materialize(
-        partial.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses"))
-    )
+    counted = partial.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses"))
+    vocabulary = materialize(counted.withColumn("number", F.monotonically_increasing_id()))
     documents, length = docs.count(), vocabulary.agg(F.sum("uses")).first()[0]
 
     terms = queries.mapInArrow(_query_terms, "query_id long, term string, repeats long")
     terms = terms.groupBy("query_id", "term").agg(F.max("repeats").alias("repeats"))
     weight = F.col("repeats") * inverse_frequency(F.col("docs"), documents)
-    weights = (
-        lookup(terms, vocabulary.select("term", "docs"), ["term"], "inner")
+    weights = materialize(
+        lookup(terms, vocabulary.drop("uses"), ["term"], "inner")
         .groupBy("query_id")
-        .agg(F.collect_list(F.struct("term", weight.alias("weight"))).alias("terms"))
+        .agg(
+            F.collect_list(F.struct("number", weight.alias("weight"))).alias("terms"),
+            F.max_by("number", "repeats").alias("favourite"),
+        )
     )
-    return materialize(weights), length or 0, length / documents if length else 1.0
+    numbers = weights.select(F.explode("terms.number").alias("number")).distinct()
+    asked = share(vocabulary.select("term", "number").join(numbers, "number", "semi"))
+    return weights, asked, length or 0, length / documents if length else 1.0
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,20 +127,27 @@ def _query_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["query_id", "term", "repeats"])
 
 
+def _store_queries(queries: DataFrame, blocks: int) -> str:
+    """A shared folder with blocks of queries that are alike in their terms and their length."""
+    alike = queries.repartitionByRange(blocks, "favourite", F.size("terms"), "query_id")
+    return share(alike.mapInArrow(_query_blocks, _QUERY_BLOCK))
+
+
 def _search(
-    docs: DataFrame, queries: DataFrame, mean_length: float, k: int, shard_bytes: int
+    docs: DataFrame, stored_queries: str, asked: str, mean_length: float, k: int, shard_bytes: int
 ) -> DataFrame:
     """Each shard's best k matches for each query, from the query's `floor` up."""
-    stored_queries = share(queries.mapInArrow(_query_blocks, _QUERY_BLOCK))
 
     def search_shard(shard: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = split_terms(shard["text"])
         order = _similar_together(words)
         index = InvertedIndex(words, mean_length, np.argsort(order))
         wand = BlockMaxWand(index, shard["doc_id"].to_numpy()[order])
+        numbers, own_terms = _asked_terms(words, asked)
         for block in read_blocks(stored_queries, 1):
             ids, floors, terms, *lists = (column.flatten() for column in block.columns)
-            cursors = Cursors(words.find(terms), *(values.to_numpy() for values in lists))
+            terms = own_terms[places_in(numbers, terms.to_numpy())]
+            cursors = Cursors(terms, *(values.to_numpy() for values in lists))
             rows, doc_ids, scores = wand.top(cursors, floors.to_numpy(), k)
             columns = [ids.take(rows), doc_ids, scores]
             yield pa.record_batch(columns, ["query_id", "doc_id", "score"])
@@ -141,34 +159,52 @@ def _search(
     return docs.mapInArrow(search_partition, "query_id long, doc_id long, score double")
 
 
+def _asked_terms(words: Words, asked: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending numbers of a shard's asked terms, and its own for them, followed by -1."""
+    numbers = np.full(len(words.vocabulary), -1)
+    for block in read_blocks(asked, TERMS_PER_BLOCK):
+        found = words.find(block["term"])
+        numbers[found[found >= 0]] = block["number"].to_numpy()[found >= 0]
+    own = np.argsort(numbers)[np.count_nonzero(numbers < 0) :]
+    return numbers[own], np.append(own, -1)
+
+
 def _similar_together(words: Words) -> np.ndarray:
     """The texts by their most used term, then longest first, which keeps block maxima low."""
-    rows, terms, counts = words.counts()
-    most_used = np.zeros(len(words.offsets) - 1, np.int64)
-    np.maximum.at(most_used, rows, counts << 32 | terms)
-    return np.lexsort((-words.lengths(), most_used & 0xFFFFFFFF))
+    lengths = words.lengths()
+    return np.lexsort((-lengths, most_used_terms(*words.counts(), len(lengths))))
 
 
 def _query_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per block of queries, arranged by term once for all the shards that will read it."""
+    for block in _full_blocks(batches):
+        numbers, weights = (own.to_numpy() for own in block["terms"].flatten().flatten())
+        cursors = Cursors.of(block["terms"].value_lengths().to_numpy(), numbers, weights)
+        lists = {
+            "ids": block["query_id"],
+            "floors": block["floor"],
+            "terms": cursors.terms,
+            "offsets": cursors.offsets,
+            "queries": cursors.queries.astype(np.int32),
+            "weights": cursors.weights,
+        }
+        yield pa.record_batch(
+            {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in lists.items()}
+        )
+
+
+def _full_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join batches until they have enough queries or terms, as every shard pays for every block."""
+    waiting, queries, terms = [], 0, 0
     for batch in batches:
         for start in range(0, len(batch), QUERIES_PER_BLOCK):
-            block = batch.slice(start, QUERIES_PER_BLOCK)
-            spellings, weights = block["terms"].flatten().flatten()
-            terms = spellings.dictionary_encode()
-            by_term = np.argsort(terms.indices, kind="stable")
-            queries = owners_of(offsets_of(block["terms"].value_lengths().to_numpy()))
-            lists = {
-                "ids": block["query_id"],
-                "floors": block["floor"],
-                "terms": terms.dictionary,
-                "offsets": offsets_of(np.bincount(terms.indices)),
-                "queries": queries[by_term].astype(np.int32),
-                "weights": weights.take(by_term),
-            }
-            yield pa.record_batch(
-                {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in lists.items()}
-            )
+            waiting.append(part := batch.slice(start, QUERIES_PER_BLOCK))
+            queries, terms = queries + len(part), terms + len(part["terms"].flatten())
+            if queries >= QUERIES_PER_BLOCK or terms >= TERMS_PER_BLOCK:
+                yield pa.concat_batches(waiting)
+                waiting, queries, terms = [], 0, 0
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:

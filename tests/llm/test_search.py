@@ -13,6 +13,7 @@ from funnelspark.llm.block_max_wand import BlockMaxWand, Cursors
 from funnelspark.llm.bm25 import InvertedIndex, Queries, split_terms
 from funnelspark.llm.queries import bm25_search
 from funnelspark.llm.search import bm25_top_k
+from funnelspark.llm.storage import share
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns
 from tests.support import bag, frame
 
@@ -80,6 +81,42 @@ def test_most_blocks_are_skipped_for_a_selective_query():
     assert wand.blocks_scored <= 13
 
 
+def test_long_lists_that_no_query_has_are_not_read():
+    rng = random.Random(2)
+    words = split_terms(pa.array([prose(rng, 50) for _ in range(640)]))
+    index = InvertedIndex(words, 50.0)
+    wand = BlockMaxWand(index, np.arange(640))
+    term = words.find(pa.array(["w1"]))
+    cursors = Cursors(term, np.arange(2), np.zeros(1, int), np.ones(1))
+    _, found, _ = wand.top(cursors, np.zeros(1), 1)
+    assert found.tolist() == [index.long_lists[index.long_row[term]].argmax()]
+    assert len(index.long_lists) > 100
+    assert wand.long_lists_read == wand.blocks_scored
+
+
+def test_small_batches_of_queries_reach_the_shards_as_one_block(spark, set_conf, monkeypatch):
+    def share_and_note(rows):
+        stored.append(share(rows))
+        return stored[-1]
+
+    stored, rng = [], random.Random(3)
+    monkeypatch.setattr("funnelspark.llm.search.share", share_and_note)
+    set_conf("spark.sql.execution.arrow.maxBytesPerBatch", "1000")
+    rows = [(number, prose(rng, 40)) for number in range(60)]
+    found = bm25_top_k(documents(spark, rows), query_frame(spark, rows), 3)
+    assert bag(found) == bag(exhaustive(rows, rows, 3))
+    assert spark.read.parquet(stored[-1]).count() == 1
+
+
+def test_queries_and_their_terms_may_fill_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr("funnelspark.llm.search.QUERIES_PER_BLOCK", 16)
+    monkeypatch.setattr("funnelspark.llm.search.TERMS_PER_BLOCK", 100, raising=False)
+    rng = random.Random(4)
+    rows = [(n, prose(rng, rng.randint(1, 40)).replace("w", "abc"[n % 3])) for n in range(90)]
+    found = bm25_top_k(documents(spark, rows).coalesce(2), query_frame(spark, rows), 3)
+    assert bag(found) == bag(exhaustive(rows, rows, 3))
+
+
 def test_empty_tables(spark):
     assert bm25_top_k(documents(spark, []), query_frame(spark, [(1, "a")])).count() == 0
     assert bm25_top_k(documents(spark, [(1, "a"), (2, None)]), query_frame(spark, [])).count() == 0
