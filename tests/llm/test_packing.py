@@ -11,6 +11,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from funnelspark.llm import neighbours
+from funnelspark.llm.arrays import places_in
+from funnelspark.llm.bm25 import split_terms
 from funnelspark.llm.packing import assemble_sequences, pack_by_retrieval
 from funnelspark.llm.tokens import BatchTokenizer
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -133,6 +135,34 @@ def test_the_packing_does_not_depend_on_the_blocks_and_takes_copies_in_order(spa
     assert copies == sorted(copies)
 
 
+def test_texts_with_different_vocabularies_are_scored_in_different_blocks():
+    rng = random.Random(7)
+    texts = [("w " * 30 + prose(rng, n % 20)).replace("w", "abc"[n % 3]) for n in range(540)]
+    blocks = list(neighbours.ShardIndex.of(split_terms(pa.array(texts)), 40.0).blocks())
+    found = sorted(sorted(block.docs.tolist()) for block in blocks)
+    assert found == [list(range(first, 540, 3)) for first in range(3)]
+
+
+def test_one_pass_over_a_block_scores_it_for_the_seeds_of_all_blocks(monkeypatch):
+    monkeypatch.setattr("funnelspark.llm.seed_weights.NUMBERS_AT_ONCE", 50_000)
+    rng = np.random.default_rng(8)
+    rates = np.array([rng.permutation(8 / np.arange(1, 1501)) for _ in range(3)])
+    seeds = rng.poisson(rates.repeat([200, 99, 1], axis=0)).astype("f4")
+    docs = (rng.poisson(rates[np.arange(700) % 3]) * rng.random((700, 1500))).astype("f4")
+    docs[5], docs[300:] = 0, np.where(np.arange(400)[:, None] % 2, docs[0], docs[300:])
+    cursors = neighbours.Cursors.of((seeds > 0).sum(1), seeds.nonzero()[1], seeds[seeds > 0])
+    weights = neighbours.SeedWeights(cursors, np.array([0, 200, 299, 300]))
+    block = neighbours.DocumentBlock(np.arange(700), *docs.nonzero(), docs[docs > 0])
+    parts = list(block.scores(weights, places_in(cursors.terms, np.arange(1500))))
+
+    assert max(scores.size for _, scores in parts) <= 50_000
+    numbers, scores = map(np.concatenate, zip(*parts, strict=True))
+    assert sorted(numbers) == list(range(700))
+    scores = scores[np.argsort(numbers)]
+    np.testing.assert_allclose(scores, docs.astype("f8") @ seeds.T, rtol=1e-5)
+    assert (scores[301::2] == scores[0]).all()
+
+
 def test_a_rare_term_keeps_its_weight_beside_a_common_one_with_the_same_ends(spark):
     rare, common = "aaaaaaaaxbbbbbbbb", "aaaaaaaaybbbbbbbb"
     texts = [f"{rare} middling", *["middling"] * 3, rare, *[common] * 20]
