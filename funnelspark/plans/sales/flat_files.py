@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelspark.functions.dates import date_key
 from funnelspark.operators.joins import broadcast_small, lookup
@@ -63,22 +64,35 @@ def star_from_flat_files(
 
     It is for event lists kept as tab-separated text, such as spreadsheets, which have names but no
     ids. A dimension's members are the distinct combinations of its names, null being a value, so
-    every line becomes a fact row with all five keys. The text is parsed once, and each dimension
-    then reads only its own columns. Backslashes stay as they are unless the files are `escaped`,
+    every line becomes a fact row with all five keys. The text is parsed once, and the dimensions
+    then share one scan and one sort. Backslashes stay as they are unless the files are `escaped`,
     like those of `export_flat_events`.
     """
     header = JAPANESE_HEADER if japanese_header else None
     events = materialize(read_flat_files(spark, source_dir, FLAT_EVENT_SCHEMA, header, escaped))
+    members = _numbered_members(events)
+    offsets = dict(members.groupBy("dimension").agg(F.min("number") - 1).collect())
     dimensions = [
-        Model(f"flat_dim_{name}", partial(_dimension, events, name)) for name in FLAT_DIMENSIONS
+        Model(f"flat_dim_{name}", partial(_dimension, members, name, offsets.get(name, 0)))
+        for name in FLAT_DIMENSIONS
     ]
     fact = Model("flat_fact_events", partial(_fact, events), [model.name for model in dimensions])
     return build_models(Warehouse(spark, warehouse_dir), [*dimensions, fact])[fact.name]
 
 
-def _dimension(events: DataFrame, name: str) -> DataFrame:
-    members = events.select(*FLAT_DIMENSIONS[name]).distinct()
-    return add_row_number(members, f"{name}_key", members.columns)
+def _numbered_members(events: DataFrame) -> DataFrame:
+    """All dimensions' members, with a `number` that runs through one `dimension` after another."""
+    sets = list(FLAT_DIMENSIONS.values())
+    names = [column for columns in sets for column in columns]
+    # Names may be null, so only `grouping` can tell which dimension a row belongs to.
+    labels = (F.when(F.grouping(first) == 0, name) for name, (first, *_) in FLAT_DIMENSIONS.items())
+    members = events.groupingSets(sets, *names).agg(F.coalesce(*labels).alias("dimension"))
+    return add_row_number(members, "number", ["dimension", *names])
+
+
+def _dimension(members: DataFrame, name: str, offset: int) -> DataFrame:
+    key = (F.col("number") - offset).alias(f"{name}_key")
+    return members.where(F.col("dimension") == name).select(key, *FLAT_DIMENSIONS[name])
 
 
 def _fact(events: DataFrame, *dimensions: DataFrame) -> DataFrame:

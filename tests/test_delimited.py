@@ -5,6 +5,7 @@ from decimal import Decimal
 from itertools import product
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from funnelspark.plans.date_dimension import CALENDAR_SCHEMA, load_calendar
 from funnelspark.plans.sales import flat_files
@@ -59,6 +60,51 @@ def test_a_star_from_flat_files_numbers_null_as_a_member(spark, tmp_path, wareho
     assert bag(people) == bag([(1, None), (2, ""), (3, "b")])
 
 
+def exported(spark, tmp_path, events):
+    """Flat files of events that are given as mappings of some of their columns."""
+    schema, folder = flat_files.FLAT_EVENT_SCHEMA, str(tmp_path / "flat")
+    rows = ([event.get(column) for column in schema.names] for event in events)
+    flat_files.export_flat_events(literal_table(spark, rows, schema), folder)
+    return folder
+
+
+def test_a_flat_dimension_has_no_members_but_its_own(spark, tmp_path, warehouse_dir):
+    events = [
+        *[{"sales_person_name": "x", "stage_name": "x", "service_name": "x"}] * 2,
+        {"sales_person_name": "", "stage_name": "x", "product_name": "x", "region_name": ""},
+    ]
+    fact = flat_files.star_from_flat_files(spark, exported(spark, tmp_path, events), warehouse_dir)
+
+    assert bag(row[:5] for row in fact.collect()) == {(2, 1, 1, 1, 1): 2, (1, 1, 2, 2, 1): 1}
+    for name, members in {
+        "sales_person": [(1, ""), (2, "x")],
+        "customer": [(1, None, None, None)],
+        "product": [(1, None, "x"), (2, "x", None)],
+        "branch": [(1, None, None), (2, None, "")],
+        "stage": [(1, "x")],
+    }.items():
+        dimension = Warehouse(spark, warehouse_dir).read(f"flat_dim_{name}")
+        assert dimension.columns == [f"{name}_key", *flat_files.FLAT_DIMENSIONS[name]]
+        assert bag(dimension) == bag(members)
+
+
+def test_the_flat_dimensions_share_one_scan_of_the_events(spark, tmp_path, monkeypatch, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", "1000")
+    folder = exported(spark, tmp_path, [{"stage_name": "lead"}])
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recorded(writer, path, **options):
+        plans[path] = writer._df._jdf.queryExecution().sparkPlan().toString()
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    flat_files.star_from_flat_files(spark, folder)
+
+    (parsed,) = (path for path, plan in plans.items() if "FileScan csv" in plan)
+    scans = sum(plan.count(parsed) for plan in plans.values())
+    assert scans == 2, "one scan for the dimensions and one for the fact"
+
+
 def test_a_hand_kept_file_with_japanese_headings_and_blank_cells_is_read(spark, tmp_path):
     cells = ["2024-01-15 10:30:00", *"abcdefghi", "500", "", "2024", "1"]
     lines = ("\t".join(line) + "\r\n" for line in (flat_files.JAPANESE_HEADER, cells))
