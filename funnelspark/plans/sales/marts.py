@@ -140,27 +140,24 @@ def _monthly_per_member(wide: DataFrame) -> DataFrame:
     """
     month = month_of("event_timestamp").alias("month")
     amount = total("amount").alias("amount")
-    # Ids that merely share a hash are carried along too, which costs little and changes no count.
-    is_split = F.count("*").over(Window.partitionBy(F.xxhash64("month", "event_id"))) > 1
+    # Grouping first leaves the window one row per combination, however often an id is repeated.
+    is_split = F.count("*").over(Window.partitionBy("event_id", "month")) > 1
     combinations = (
         wide.groupBy(month, "event_id", *(F.col(f"{d}_name").alias(d) for d in YOY_DIMENSIONS))
         .agg(_is_contract(), F.sum("contract_amount").alias("amount"))
         .withColumn("split_id", F.when(is_split, F.col("event_id")))
-        .groupBy("month", "split_id", *YOY_DIMENSIONS)
-        .agg(*_event_counts(), amount)
-    )
-    counts = ("deals", "contracts")
-    once_per_id = (
-        F.when(F.col("split_id").isNull(), F.sum(name)).otherwise(F.max(name)).alias(name)
-        for name in counts
     )
-    carried = ["month", "split_id", *counts, "amount"]
+    once_per_id = {
+        name: F.when(F.col("split_id").isNull(), F.col(name)).otherwise(F.least(name, F.lit(1)))
+        for name in ("deals", "contracts")
+    }
+    carried = ["month", "split_id", "event_id", "is_contract", "amount"]
     return (
         combinations.unpivot(carried, list(YOY_DIMENSIONS), "dimension", "member")
         .groupBy("dimension", "member", "month", "split_id")
-        .agg(*once_per_id, amount)
+        .agg(*_event_counts(), amount)
         .groupBy("dimension", "member", "month")
-        .agg(*(F.sum(name).alias(name) for name in counts), amount)
+        .agg(*(F.sum(count).alias(name) for name, count in once_per_id.items()), amount)
     )
 
 

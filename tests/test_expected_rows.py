@@ -55,6 +55,40 @@ def test_year_over_year_per_member(spark, tmp_path):
     )
 
 
+def test_an_event_id_counts_once_per_member_and_month(spark, tmp_path):
+    events = [
+        {"event_id": name, "branch_id": branch, "event_timestamp": at, "contract_amount": amount}
+        for name, branch, at, amount in (
+            *[("split", "w", JAN, 10)] * 2,
+            ("split", "e", JAN, -1),
+            ("split", None, JAN, 2),
+            ("split", "w", FEB, None),
+            ("", "w", JAN, 0),
+            (None, "w", JAN, 100),
+            (None, "e", JAN, 200),
+            (None, "e", FEB, 7),
+            ("timeless", "w", None, 1),
+        )
+    ]
+    branches = [("w", "West", None), ("e", "East", None), ("e", "", None)]
+    sources = write_sources(tmp_path, opportunity_events=events, branches=branches)
+    current = star.yoy_by_dimension(spark, sources).select(
+        "dimension", "member", "year_month", "deals_cur", "contracts_cur", "amount_cur"
+    )
+    unnamed = ("region", "channel", "service")
+    assert bag(current) == bag(
+        [
+            ("branch", "West", "2024-01", 2, 1, 120),
+            ("branch", "West", "2024-02", 1, 0, 0),
+            ("branch", None, "2024-01", 1, 1, 2),
+            *(("branch", name, "2024-01", 1, 0, 199) for name in ("East", "")),
+            *(("branch", name, "2024-02", 0, 0, 7) for name in ("East", "")),
+            *((d, None, "2024-01", 2, 1, 520) for d in unnamed),
+            *((d, None, "2024-02", 1, 0, 14) for d in unnamed),
+        ]
+    )
+
+
 def test_open_deals_until_they_are_won_or_lost(spark, tmp_path):
     events = [
         event("won", datetime(2023, 6, 1), "lead", 10),

@@ -78,6 +78,17 @@ def test_year_over_year_reads_only_its_years_and_columns(spark, sample_dir, set_
     assert "customer_id" not in plan and "SinglePartition" not in plan
 
 
+def test_year_over_year_per_member_shuffles_no_more_than_it_needs(spark, sample_dir):
+    wide = wide_events(Sources(spark, sample_dir))
+    plan = executed_plan(marts.year_over_year_by_dimension(wide))
+    _, *shuffles = plan.split("Exchange hashpartitioning")
+    (marking,) = (stage for stage in shuffles if "Window" in stage)
+
+    assert "Expand" in marking, "events are added up per member where split ids are marked"
+    assert "xxhash64" not in plan, "a hash would travel with every row and doesn't compress"
+    assert "partial_sum" in shuffles[-1], "a hot id shrinks before its first shuffle"
+
+
 def test_the_batches_of_a_stateless_stream_run_with_adaptive_execution(spark, sample_dir, table):
     plans = []
 
