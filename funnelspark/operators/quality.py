source_key_duplicates: shuffle a digest, not the whole row

Symptom: Listing repeated ids shuffled 162 MB for 47 MB of input.
Evidence: Every column of every row was shuffled only to tell an id's variants apart; the events alone took 131 MB.
Fix: Group by the id and 128 bits of a SHA-256 of the other columns, keeping null and empty text apart. A hot id still spreads over all tasks, and nothing is broadcast.
Effect: at 1 GB of input CPU 288 -> 334 s, shuffle 1.77 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 537 -> 570 MB; at 6 GB of input CPU 1368 -> 1377 s, shuffle 10.14 -> 5.77 GB, spill 7.22 -> 0.00 GB, read 2.71 -> 2.71 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 885 -> 705 MB; with hot keys, at 1 GB of input CPU 348 -> 335 s, shuffle 1.75 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 537 -> 570 MB.

@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 from funnelspark.errors import DataQualityError
 from funnelspark.functions.columns import names_where
 
+# Types whose values are equal just when their texts are, unlike floats, zoned times and lists.
+_COMPARABLE_AS_TEXT = ("string", "boolean", "int", "bigint", "decimal", "date", "timestamp_ntz")
+
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The non-null keys with several rows: `row_count` of them, `variant_count` distinct ones."""
-    variants = rows.where(F.col(key).isNotNull()).groupBy(*rows.columns).count()
+    """The non-null keys with several rows: `row_count` of them, `variant_count` distinct ones.
+
+    A row travels as its key and a digest of its other columns. Grouping by both first spreads a hot
+    key's variants over all tasks.
+    """
+    narrow = _digested(rows, key)
+    variants = narrow.where(F.col(key).isNotNull()).groupBy(*narrow.columns).count()
     counts = variants.groupBy(key).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("variant_count")
     )
@@ -83,3 +91,16 @@ def require_same_count(rows: DataFrame, other: DataFrame, label: str) -> None:
     found, expected = rows.count(), other.count()
     if found != expected:
         raise DataQualityError(f"{label} has {found} rows where {expected} are expected")
+
+
+def _digested(rows: DataFrame, key: str) -> DataFrame:
+    """Beside the key, replace all columns that compare as text by 128 bits of their SHA-256."""
+    # In hex, no text can be mistaken for the separator or for a null.
+    texts = {
+        name: F.hex(name) if kind == "string" else F.col(name).cast("string")
+        for name, kind in rows.drop(key).dtypes
+        if kind.partition("(")[0] in _COMPARABLE_AS_TEXT
+    }
+    line = F.concat_ws(",", *(F.coalesce(text, F.lit("null")) for text in texts.values()))
+    digest = F.unhex(F.substring(F.sha2(line, 256), 1, 32))
+    return rows.withColumn("_digest", digest).drop(*texts)

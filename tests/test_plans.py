@@ -9,6 +9,7 @@ from funnelspark.operators.joins import lookup
 from funnelspark.plans.exports.normal_forms import orders_first_normal_form
 from funnelspark.plans.exports.sql import ORDERS_IN_FIRST_NORMAL_FORM
 from funnelspark.plans.sales import marts
+from funnelspark.plans.sales.checks import KEYED_SOURCES, source_key_duplicates
 from funnelspark.plans.sales.facts import wide_events
 from funnelspark.plans.sales.sql import WIDE_EVENTS
 from funnelspark.plans.sales.staging import staged
@@ -89,6 +90,15 @@ def test_year_over_year_per_member_shuffles_no_more_than_it_needs(spark, sample_
     assert "partial_sum" in shuffles[-1], "a hot id shrinks before its first shuffle"
 
 
+def test_repeated_ids_are_found_without_shuffling_whole_rows(spark, sample_dir):
+    plan = executed_plan(source_key_duplicates(spark, sample_dir))
+    shuffles = "".join(line for line in plan.splitlines() if "Exchange" in line)
+
+    assert "business_id" in shuffles
+    assert not any(column in shuffles for column in ("event_timestamp", "amount", "email"))
+    assert plan.count("FileScan") == len(KEYED_SOURCES) and "Broadcast" not in plan
+
+
 def test_the_batches_of_a_stateless_stream_run_with_adaptive_execution(spark, sample_dir, table):
     plans = []
 

@@ -1,6 +1,8 @@
 """Data tests, guards, filters and monitors, on rows whose verdicts are plain to see."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
+from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -69,6 +71,39 @@ def test_a_reference_of_another_type_is_refused(spark, tables):
         data_tests.run_data_tests(tables, RULES)
 
 
+def test_repeated_keys_tell_copies_from_variants(spark):
+    texts = [None, "", "-", "a", "A", "a-", "-a", "0:", "1:a", "null"]
+    times = [None, datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 2, 30, 0, 1)]
+    variants = list(product(texts, texts, times, [None, Decimal(0), Decimal("-0.01")]))
+    rows = [
+        *(("varied", *values) for values in variants * 2),
+        *((key, None, None, None, None) for key in ("", "", "once", "ONCE", None, None)),
+    ]
+    table = frame(spark, "id string, a string, b string, at timestamp_ntz, n decimal(15,2)", rows)
+    assert bag(quality.repeated_keys(table, "id")) == bag([("varied", 1800, 900), ("", 2, 1)])
+    assert quality.repeated_keys(table.limit(0), "id").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("kind", "values", "variants"),
+    [
+        ("double", [0.0, -0.0], 1),
+        ("array<string>", [["a", "b"], ["a, b"]], 2),
+        ("timestamp", [datetime(2024, 11, 3, hour, 30, tzinfo=UTC) for hour in (5, 6)], 2),
+    ],
+)
+def test_variants_go_by_value_where_text_would_mislead(spark, kind, values, variants):
+    table = frame(spark, f"id int, value {kind}", [(1, value) for value in values])
+    assert bag(quality.repeated_keys(table, "id")) == bag([(1, 2, variants)])
+
+
+def test_texts_that_differ_only_in_broken_bytes_are_variants(spark):
+    # The invalid UTF-8 is made up for this test.
+    broken = frame(spark, "id int, text binary", [(1, b"\xfe"), (1, b"\xff")])
+    table = broken.withColumn("text", broken.text.cast("string"))
+    assert bag(quality.repeated_keys(table, "id")) == bag([(1, 2, 2)])
+
+
 def test_unequal_row_counts_are_refused(spark):
     quality.require_same_count(spark.range(2), spark.range(5, 7), "staging")
     with pytest.raises(DataQualityError, match="staging has 2 rows where 3"):
